@@ -11,15 +11,42 @@ def versions(figures: DataFrame) -> DataFrame:
 
     Deliveries are first reduced to one per key and day, which bounds every window by the number of days.
     """
-    daily = figures.groupBy(*INDICATOR_KEY, INGESTION_DATE).agg(F.max("value").alias("value"))
     by_date = Window.partitionBy(*INDICATOR_KEY).orderBy(INGESTION_DATE)
-    changes = daily.withColumn("previous", F.lag("value").over(by_date)).where(
-        ~F.col("value").eqNullSafe(F.col("previous"))
-    )
-    return changes.select(
+    deliveries = _daily(figures).withColumn("previous", F.lag("value").over(by_date))
+    return deliveries.where(~F.col("value").eqNullSafe(F.col("previous"))).select(
         *INDICATOR_KEY,
         F.row_number().over(by_date).alias("version"),
         "value",
         F.col(INGESTION_DATE).alias("valid_from"),
         F.lead(INGESTION_DATE).over(by_date).alias("valid_to"),
     )
+
+
+def revision_sizes(figures: DataFrame) -> DataFrame:
+    """Per indicator, how far first releases can be trusted: how many ``figures`` were since raised or lowered.
+
+    A revision is the change from the first to the latest value, as a share of the larger one, so that a corrected
+    unit can't outweigh all others. ``mean_revision`` shows a bias and ``mean_revision_size`` the usual size; both
+    are over the revised figures, and null without any.
+    """
+    first, latest = (pick("value", INGESTION_DATE).cast("double") for pick in (F.min_by, F.max_by))
+    share = F.when(first != latest, (latest - first) / F.greatest(F.abs(first), F.abs(latest)))
+    revision = F.col("revision")
+    return (
+        _daily(figures)
+        .groupBy(*INDICATOR_KEY)
+        .agg(share.alias("revision"))
+        .groupBy("indicator")
+        .agg(
+            F.count("*").alias("figures"),
+            F.count_if(revision > 0).alias("raised"),
+            F.count_if(revision < 0).alias("lowered"),
+            F.avg(revision).alias("mean_revision"),
+            F.avg(F.abs(revision)).alias("mean_revision_size"),
+        )
+    )
+
+
+def _daily(figures: DataFrame) -> DataFrame:
+    """One value per key and ingestion date: the greatest."""
+    return figures.groupBy(*INDICATOR_KEY, INGESTION_DATE).agg(F.max("value").alias("value"))

@@ -28,7 +28,7 @@ def gold_first_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def country_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's place for every indicator and year."""
-    return reports.country_ranks(_cells(spark, data_dir))
+    return reports.country_ranks(_indicators(spark, data_dir))
 
 
 def revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +36,16 @@ def revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.versions(economy.readable_figures(read_table(spark, data_dir, "wb_bronze")))
 
 
+def revision_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often, which way and how far each economy indicator's first releases were revised."""
+    return history.revision_sizes(economy.readable_figures(read_table(spark, data_dir, "wb_bronze")))
+
+
+def gold_repaired_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gold indicators with estimates in place of their zeros and wrong units."""
+    return wide.repaired_gold_figures(_indicators(spark, data_dir))
+
+
 def pivot_all_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the exploration table and check each of its columns."""
     path = scratch_path(spark, "all-indicators")
@@ -62,7 +72,7 @@ def approx_indicator_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def indicator_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver figures far from the rest of their series, such as those in the wrong unit."""
-    return series.outliers(_cells(spark, data_dir))
+    return series.mark_outliers(_cells(spark, data_dir)).where("is_outlier").drop("is_outlier")
 
 
 def series_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:

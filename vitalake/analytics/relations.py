@@ -27,15 +27,16 @@ def correlate_with_life(cells: DataFrame, life: DataFrame, by: Sequence[str], mi
 
 def correlate_indicators(cells: DataFrame, min_pairs: int = 30) -> DataFrame:
     """The correlation of every two indicators that share enough country-years."""
-    pairs = correlate_pairs(cells, "indicator", COUNTRY_YEAR, min_pairs)
+    pairs = correlate_pairs(materialise(cells), "indicator", COUNTRY_YEAR, min_pairs)
     return pairs.withColumnsRenamed({"a": "indicator_a", "b": "indicator_b"})
 
 
 def redundant_indicators(cells: DataFrame, min_pairs: int = 60, min_correlation: float = 0.9) -> DataFrame:
     """Group indicators by chains of strong correlations; the one with the most cells represents its group."""
-    links = correlate_indicators(cells, min_pairs).where(F.abs("correlation") >= min_correlation)
+    cells = materialise(cells)
+    links = correlate_pairs(cells, "indicator", COUNTRY_YEAR, min_pairs).where(F.abs("correlation") >= min_correlation)
     sizes = cells.groupBy("indicator").agg(F.count("*").alias("cell_count"))
-    members = materialise(label_components(sizes, "indicator", links.select("indicator_a", "indicator_b")))
+    members = materialise(label_components(sizes, "indicator", links.select("a", "b")))
     groups = members.groupBy("component").agg(
         F.min_by("indicator", F.struct(-F.col("cell_count"), "indicator")).alias("representative"),
         F.count("*").cast("int").alias("group_size"),

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitalake.operators.ordering import rank_within, sort_evenly
+from vitalake.analytics.cells import cells
+from vitalake.operators.ordering import MAX_WINDOW_ROWS, rank_in_slices, rank_in_window, sort_evenly
 from vitalake.schemas import LAST_TRAINING_YEAR
 
 
@@ -17,9 +18,14 @@ def first_rows(gold: DataFrame, count: int = 10) -> DataFrame:
     return gold.orderBy(*gold.columns).limit(count)
 
 
-def country_ranks(cells: DataFrame) -> DataFrame:
-    """Each cell's rank among the countries of its indicator and year, highest first, and the places gained."""
-    ranked = rank_within(cells, ["indicator", "year"], "value", descending=True)
+def country_ranks(indicators: DataFrame, max_window_rows: int = MAX_WINDOW_ROWS) -> DataFrame:
+    """Each cell's rank among the countries of its indicator and year, highest first, and the places gained.
+
+    No group has more cells than there are countries, so their number decides whether one task may rank it.
+    """
+    (countries,) = indicators.select(F.approx_count_distinct("country")).first()
+    rank = rank_in_window if countries <= max_window_rows else rank_in_slices
+    ranked = rank(cells(indicators), ["indicator", "year"], "value", descending=True)
     in_order = Window.partitionBy("indicator", "country").orderBy("year")
     rank_before = F.when(F.lag("year").over(in_order) == F.col("year") - 1, F.lag("rank").over(in_order))
     return ranked.select(

@@ -11,21 +11,24 @@ SERIES_KEY = ["indicator", "country"]
 _FLAT = 1e-9
 
 
-def outliers(cells: DataFrame, min_cells: int = 5, deviations: float = 10.0) -> DataFrame:
-    """The cells that are further from their series' median than both ``deviations`` MADs and half that median."""
+def mark_outliers(cells: DataFrame, min_cells: int = 5, deviations: float = 10.0) -> DataFrame:
+    """Each cell with its series_median and series_mad (median absolute deviation), and whether it ``is_outlier``.
+
+    An outlier is further from the median than both ``deviations`` MADs and half that median. Short series have none.
+    """
     centre = F.col("series_median")
     series = (
         cells.groupBy(*SERIES_KEY)
         .agg(F.collect_list(F.struct("year", "value")).alias("points"))
-        .where(F.size("points") >= min_cells)
         .withColumn("series_median", _median(F.col("points.value")))
         .withColumn("distances", F.transform("points.value", lambda value: F.abs(value - centre)))
         .withColumn("series_mad", _median(F.col("distances")))
     )
     limit = F.greatest(deviations * F.col("series_mad"), F.abs(centre) / 2)
     return (
-        series.select(*SERIES_KEY, F.inline("points"), "series_median", "series_mad")
-        .where(F.abs(F.col("value") - centre) > limit)
+        series.select(*SERIES_KEY, F.inline("points"), "series_median", "series_mad", F.size("points").alias("length"))
+        .withColumn("is_outlier", (F.col("length") >= min_cells) & (F.abs(F.col("value") - centre) > limit))
+        .drop("length")
     )
 
 

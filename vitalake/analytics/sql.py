@@ -1,6 +1,7 @@
 """What the reports and explorations return, stated independently in DuckDB SQL. The tests compare the two."""
 
 from vitalake.feeds.sql import DEATHS, READABLE_ECONOMY_FIGURES
+from vitalake.schemas import GOLD_INDICATORS
 
 
 def _correlation(x: str, y: str) -> str:
@@ -46,6 +47,19 @@ SELECT indicator, country, year, (row_number() OVER dates)::INTEGER AS version,
 FROM changes WINDOW dates AS (PARTITION BY indicator, country, year ORDER BY ingestion_date)
 """
 
+REVISION_SIZES = f"""
+WITH ends AS (
+    SELECT indicator, first(value ORDER BY ingestion_date, value DESC)::DOUBLE AS released,
+           first(value ORDER BY ingestion_date DESC, value DESC)::DOUBLE AS latest,
+           nullif(latest - released, 0) / greatest(abs(released), abs(latest)) AS revision
+    FROM ({READABLE_ECONOMY_FIGURES}) GROUP BY indicator, country, year
+)
+SELECT indicator, count(*) AS figures, count(*) FILTER (latest > released) AS raised,
+       count(*) FILTER (latest < released) AS lowered, avg(revision) AS mean_revision,
+       avg(abs(revision)) AS mean_revision_size
+FROM ends GROUP BY ALL
+"""
+
 WIDE_COLUMN_TOTALS = """
 WITH means AS (SELECT indicator, country, year, avg(value) AS cell FROM stored_indicators GROUP BY ALL),
 sized AS (SELECT *, (SELECT count(DISTINCT (country, year)) FROM means) AS table_rows FROM means)
@@ -75,8 +89,10 @@ SELECT *, median(abs(value - series_median)) OVER (PARTITION BY indicator, count
 QUALIFY abs(value - series_median) > greatest(10 * series_mad, 0.5 * abs(series_median))
 """
 
-FILLED_SERIES = f"""
-WITH cells AS ({CELLS}), grid AS (
+
+def _filled(cells: str) -> str:
+    return f"""
+WITH cells AS ({cells}), grid AS (
     SELECT *, unnest(range(2000, 2019))::INTEGER AS year FROM (SELECT DISTINCT indicator, country FROM cells)
 )
 SELECT g.*,
@@ -88,6 +104,19 @@ ASOF LEFT JOIN cells p ON g.indicator = p.indicator AND g.country = p.country AN
 ASOF LEFT JOIN cells n ON g.indicator = n.indicator AND g.country = n.country AND g.year <= n.year
 """
 
+
+FILLED_SERIES = _filled(CELLS)
+
+_SOUND_CELLS = f"SELECT * FROM ({CELLS}) ANTI JOIN ({SERIES_OUTLIERS}) USING (indicator, country, year)"
+_NAMED_CODES = {code: name for code, name in GOLD_INDICATORS.items() if name}
+
+REPAIRED_GOLD_FIGURES = f"""
+SELECT country, year,
+       {", ".join(f"max(value) FILTER (indicator = '{code}') AS {name}" for code, name in _NAMED_CODES.items())},
+       count(*) FILTER (origin <> 'observed') AS estimated_figures
+FROM ({_filled(_SOUND_CELLS)}) WHERE indicator IN {tuple(_NAMED_CODES)} GROUP BY ALL
+"""
+
 SERIES_TRENDS = f"""
 SELECT indicator, country, count(*)::INTEGER AS year_count, min(year) AS first_year, max(year) AS last_year,
        arg_min(value, year) AS start_value, arg_max(value, year) AS end_value,

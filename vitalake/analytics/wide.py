@@ -1,10 +1,12 @@
-"""The exploration table, with one column for every indicator in silver."""
+"""Wide tables for exploring and modelling, with one column per indicator."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitalake.functions.names import code_to_column, column_to_code, quote, text_literal
-from vitalake.schemas import COUNTRY_YEAR, INDICATOR_KEY
+from vitalake.analytics.cells import cells
+from vitalake.analytics.series import fill_gaps, mark_outliers
+from vitalake.functions.names import code_to_column, column_to_code, quote, text_array
+from vitalake.schemas import COUNTRY_YEAR, GOLD_INDICATORS, INDICATOR_KEY
 
 
 def pivot_all(indicators: DataFrame) -> DataFrame:
@@ -25,10 +27,9 @@ def pivot_all(indicators: DataFrame) -> DataFrame:
 def check_columns(wide: DataFrame) -> DataFrame:
     """For each indicator column of a ``pivot_all`` table: its rows, its non-zero cells, their sum and maximum."""
     names = [name for name in wide.columns if name not in COUNTRY_YEAR]
-    cells = ", ".join(map(quote, names))
-    codes = ", ".join(text_literal(column_to_code(name)) for name in names)
+    columns = ", ".join(map(quote, names))
     totals = (
-        wide.selectExpr(f"posexplode(CAST(array({cells}) AS ARRAY<DOUBLE>)) AS (position, cell)")
+        wide.selectExpr(f"posexplode(CAST(array({columns}) AS ARRAY<DOUBLE>)) AS (position, cell)")
         .groupBy("position")
         .agg(
             F.count("*").alias("table_rows"),
@@ -37,4 +38,21 @@ def check_columns(wide: DataFrame) -> DataFrame:
             F.max("cell").alias("column_max"),
         )
     )
-    return totals.selectExpr(f"string(array({codes})[position]) AS indicator", "* EXCEPT (position)")
+    code = F.get(text_array(map(column_to_code, names)), "position")
+    return totals.select(code.alias("indicator"), "*").drop("position")
+
+
+def repaired_gold_figures(indicators: DataFrame) -> DataFrame:
+    """The nine gold figures per country code and covered year, with estimates for their gaps and outliers.
+
+    ``estimated_figures`` says how many of a row's figures weren't observed. A figure is null, not 0, only if the
+    country never reported it.
+    """
+    names = {code: name for code, name in GOLD_INDICATORS.items() if name}
+    marked = mark_outliers(cells(indicators.where(F.col("indicator").isin(*names))))
+    figures = (F.max(F.when(F.col("indicator") == code, F.col("value"))).alias(name) for code, name in names.items())
+    return (
+        fill_gaps(marked.where(~F.col("is_outlier")))
+        .groupBy(*COUNTRY_YEAR)
+        .agg(*figures, F.count_if(F.col("origin") != "observed").alias("estimated_figures"))
+    )

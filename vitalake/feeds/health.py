@@ -9,11 +9,13 @@ from vitalake.functions.numbers import is_decimal, is_integer, to_float, to_inte
 from vitalake.operators.upsert import greatest_per_key
 from vitalake.schemas import FIRST_YEAR, INGESTION_DATE, LAST_YEAR
 
-# The feed's codes: life expectancy at 60, which would give the target away; two publish states; both sexes.
+# The feed's codes: life expectancy at 60, which would give the target away; two publish states; the sexes.
 LIFE_EXPECTANCY_AT_60 = "WHOSIS_000015"
 PUBLISHED = "PUBLISHED"
 WITHDRAWN = "VOID"
 BOTH_SEXES = "BTSX"
+FEMALE = "FMLE"
+MALE = "MLE"
 
 # The columns that tell one reported figure from another.
 BREAKDOWN_KEY = [
@@ -86,6 +88,21 @@ def current_breakdowns(bronze: DataFrame) -> DataFrame:
     return latest.where(~F.col("withdrawn")).select(*BREAKDOWN_KEY, "value", INGESTION_DATE)
 
 
+def sex_gaps(bronze: DataFrame) -> DataFrame:
+    """The current ``female`` and ``male`` figure of each breakdown that has both, and the ``gap`` between them.
+
+    Silver drops these rows, so bronze is the only place to compare them.
+    """
+    sex = F.col("sex_code")
+    female, male = (F.max(F.when(sex == code, F.col("value"))) for code in (FEMALE, MALE))
+    return (
+        current_breakdowns(bronze.where(sex.isin(FEMALE, MALE)))
+        .groupBy(*(name for name in BREAKDOWN_KEY if name != "sex_code"))
+        .agg(female.alias("female"), male.alias("male"), (female.cast("double") - male).alias("gap"))
+        .dropna(subset=["gap"])
+    )
+
+
 def outcome() -> Column:
     """What ``normalise`` does with a bronze row: the first reason to drop it, else how it is kept."""
     pieces = _period_pieces()

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vitalake.feeds import economy, gold, health, overdoses
 from vitalake.operators.ordering import sort_evenly
 from vitalake.schemas import COUNTRY_YEAR
-from vitalake.sources.datasets import read_table, spread
+from vitalake.sources.datasets import read_silver, read_table, spread
 
 
 def who_normalise(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,6 +28,11 @@ def who_breakdown_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.current_breakdowns(read_table(spark, data_dir, "who_bronze"))
 
 
+def who_sex_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each current health figure for women lies above or below the same one for men."""
+    return health.sex_gaps(read_table(spark, data_dir, "who_bronze"))
+
+
 def wb_normalise(spark: SparkSession, data_dir: str) -> DataFrame:
     """Economy bronze rows in silver form."""
     return economy.normalise(read_table(spark, data_dir, "wb_bronze"))
@@ -50,9 +55,8 @@ def overdoses_reshape(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature view of the stored silver tables, by country and year."""
-    health_figures = gold.health_indicators(read_table(spark, data_dir, "stored_indicators"))
-    features = gold.all_indicators(health_figures, read_table(spark, data_dir, "stored_overdoses"))
-    return sort_evenly(features, *COUNTRY_YEAR)
+    indicators, deaths = read_silver(spark, data_dir)
+    return sort_evenly(gold.all_indicators(gold.health_indicators(indicators), deaths), *COUNTRY_YEAR)
 
 
 def feature_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -161,6 +161,13 @@ SELECT {_BREAKDOWN}, max({to_float("numeric")}) AS value, ingestion_date
 FROM latest GROUP BY ALL HAVING bool_and(publishstate_code = 'PUBLISHED')
 """
 
+GAPS_BETWEEN_SEXES = f"""
+SELECT *, female::DOUBLE - male AS gap
+FROM (SELECT * EXCLUDE (ingestion_date) FROM ({CURRENT_BREAKDOWNS}))
+PIVOT (max(value) FOR sex_code IN ('FMLE' AS female, 'MLE' AS male))
+WHERE gap IS NOT NULL
+"""
+
 READABLE_ECONOMY_FIGURES = f"""
 SELECT * FROM (
     SELECT indicator_code AS indicator, country_iso3 AS country, {to_integer("b.year")} AS year,

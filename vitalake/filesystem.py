@@ -31,6 +31,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return fs.isFile(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in all files under a path."""
+    fs, location = _locate(spark, path)
+    return fs.getContentSummary(location).getLength()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder; none if the folder is missing."""
     fs, location = _locate(spark, folder)
@@ -86,6 +92,19 @@ def publish(spark: SparkSession, staged: str, target: str) -> None:
     _made_here.discard(staged)
 
 
+def claim(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small control file along with its folder in one step, and tell whether it now holds this text.
+
+    Renaming a file may overwrite its target, but renaming a folder never replaces the files of another. So the
+    file travels in its folder, and of several processes that claim the same path exactly one succeeds.
+    """
+    parent, folder, name = path.rsplit("/", 2)
+    staged = fresh_path(parent, "_claim")
+    write_text(spark, f"{staged}/{name}", text)
+    publish(spark, staged, f"{parent}/{folder}")
+    return read_text(spark, path) == text
+
+
 def discard(spark: SparkSession, path: str, *, at_exit: bool = False) -> bool:
     """Remove a folder if this process made it, and tell whether it did. Any other path is left alone."""
     if path not in _made_here:

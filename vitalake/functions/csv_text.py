@@ -1,29 +1,12 @@
-"""CSV text as data: lines, cells and quotes."""
+"""CSV text as data: the cells of a line, and their quotes."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A quote inside a quoted cell is doubled, and spaces around a cell belong to it.
-CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-
+# A cell may start with quoted text, in which commas don't count and a quote is doubled.
 _CELL_AND_COMMA = r'((?:"[^"]*+")*+[^,]*+),'
 
 
-def split_lines(content: Column) -> Column:
-    """The lines of a file. Those that ended in CRLF still carry their CR; see ``chomp``."""
-    return F.split(content, "\n")
-
-
-def chomp(line: Column) -> Column:
-    """The line without the CR of a CRLF line end."""
-    return F.rtrim(line, F.lit("\r"))
-
-
-def is_filled(line: Column) -> Column:
-    """Whether the line holds more than white space."""
-    return line.rlike(r"\S")
-
-
 def raw_cells(line: Column) -> Column:
     """However many cells the line has, still in their quotes."""
     return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CELL_AND_COMMA), 1)

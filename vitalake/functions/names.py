@@ -1,7 +1,7 @@
 """Column names: making raw headers fit for a table, and quoting names for SQL."""
 
 import re
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
@@ -46,3 +46,8 @@ def quote(identifier: str) -> str:
 def text_literal(text: str) -> str:
     """Text as a SQL string literal."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def text_array(texts: Iterable[str]) -> Column:
+    """A constant list of texts, built in one call to the JVM however long it is."""
+    return F.expr(f"CAST(array({', '.join(map(text_literal, texts))}) AS ARRAY<STRING>)")

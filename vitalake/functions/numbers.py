@@ -28,5 +28,5 @@ def to_integer(text: Column, data_type: str = "int") -> Column:
 
 def to_float(text: Column) -> Column:
     """The text as a finite 32-bit float, else null."""
-    number = F.when(is_decimal(text), text.try_cast("float"))
-    return F.when(F.abs(number) < float("inf"), number)
+    number = text.try_cast("float")
+    return F.when(is_decimal(text) & (F.abs(number) < float("inf")), number)

@@ -11,9 +11,9 @@ from dataclasses import dataclass
 
 from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from vitalake import filesystem
 from vitalake.operators.lookup import lookup
@@ -47,17 +47,18 @@ class AdditiveModel:
         The ridge ``penalty`` is a number of rows: a weight is halved if no more rows than that support it.
         """
         spark = cells.sparkSession
-        with cached(_believable(examples)) as examples, cached(cells.join(examples, COUNTRY_YEAR, "left_semi")) as cells:
-            example_count = examples.count()
-            scales = sorted(_scales(cells).take(MAX_FEATURES + 1))
+        with cached(examples), cached(cells.join(examples, COUNTRY_YEAR, "left_semi")) as known:
+            labels = _middle_range(examples.select(F.col("label").alias("value"))).first()
+            scales = sorted(_scales(known).take(MAX_FEATURES + 1))
             if len(scales) > MAX_FEATURES:
                 raise ValueError(f"cannot fit more than {MAX_FEATURES} indicators")
             intercept, weights = 0.0, []
-            if example_count:
+            if labels["count"]:
                 numbered = ((*scale, position) for position, scale in enumerate(scales))
-                scores = _scores(cells, literal_table(spark, numbered, f"{_SCALE_COLUMNS}, position int"))
-                regression = LinearRegression(regParam=penalty / example_count, standardization=False)
-                fitted = regression.fit(_with_vectors(examples, scores, max(len(scales), 1)))
+                scores = _scores(known, literal_table(spark, numbered, f"{_SCALE_COLUMNS}, position int"))
+                regression = LinearRegression(regParam=penalty / labels["count"], standardization=False)
+                with cached(_with_vectors(_believable(examples, labels), scores, max(len(scales), 1))) as vectors:
+                    fitted = regression.fit(vectors)
                 intercept, weights = fitted.intercept, fitted.coefficients.toArray()
         terms = ((*scale, weight) for scale, weight in zip(scales, weights, strict=False))
         return cls(intercept, literal_table(spark, terms, f"{_SCALE_COLUMNS}, weight double"))
@@ -93,24 +94,20 @@ def _middle_range(values: DataFrame, *keys: str) -> DataFrame:
     value = F.col("value")
     on_grid = F.coalesce(F.signum(value) * F.exp(F.rint(F.ln(F.abs(value)) * 500) / 500), F.lit(0.0))
     quantiles = F.percentile("value", [0.16, 0.5, 0.84], F.col("count"))
-    return (
-        values.groupBy(*keys, on_grid.alias("value"))
-        .count()
-        .groupBy(*keys)
-        .agg(F.sum("count").alias("count"), *(quantiles[i].alias(name) for i, name in enumerate(["low", "median", "high"])))
-    )
+    named = (quantiles[position].alias(name) for position, name in enumerate(["low", "median", "high"]))
+    tallies = values.groupBy(*keys, on_grid.alias("value")).count()
+    return tallies.groupBy(*keys).agg(F.sum("count").alias("count"), *named)
 
 
-def _believable(examples: DataFrame) -> DataFrame:
-    """The examples whose label is no obvious mistake. A single one in the wrong unit would ruin a least-squares fit."""
-    _, low, median, high = _middle_range(examples.select(F.col("label").alias("value"))).first()
-    if low == high:
+def _believable(examples: DataFrame, labels: Row) -> DataFrame:
+    """The examples whose label is no obvious mistake. One in the wrong unit would ruin a least-squares fit."""
+    if labels.low == labels.high:
         return examples
-    return examples.where(F.abs(F.col("label") - median) <= MAX_SPREADS * (high - low) / 2)
+    return examples.where(F.abs(F.col("label") - labels.median) <= MAX_SPREADS * (labels.high - labels.low) / 2)
 
 
 def _scales(cells: DataFrame) -> DataFrame:
-    """Each indicator's scale. ``asinh(value / unit)`` is a logarithm far above the unit and a straight line below it."""
+    """Each indicator's scale. ``asinh(value / unit)`` is a logarithm far above the unit and linear below it."""
     low, median, high = F.col("low"), F.col("median"), F.col("high")
     return (
         _middle_range(cells, "indicator")
@@ -147,5 +144,5 @@ def _with_vectors(examples: DataFrame, scores: DataFrame, size: int) -> DataFram
         F.coalesce("entries.position", F.array()).alias("indices"),
         F.coalesce("entries.score", F.array()).alias("values"),
     )
-    decoded = F.from_json(F.to_json(F.struct(vector.alias("features"))), StructType([StructField("features", VectorUDT())]))
+    decoded = F.from_json(F.to_json(F.struct(vector.alias("features"))), StructType().add("features", VectorUDT()))
     return examples.join(entries, COUNTRY_YEAR, "left").select("label", decoded["features"].alias("features"))

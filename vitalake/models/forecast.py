@@ -6,6 +6,7 @@ together, by forecasting past years from the years before them.
 """
 
 from collections.abc import Sequence
+from math import log
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,27 +21,31 @@ _TRIAL_ORIGINS = 3
 # A figure this many times larger or smaller than its country's median is taken for a mistake.
 _MAX_RATIO = 50.0
 
+# What a figure counts as if it has no logarithm.
+_NEXT_TO_NOTHING = 1e-30
 
-def forecast(figures: DataFrame, last_year: int = LAST_TRAINING_YEAR, horizon: int = 2, min_years: int = 5) -> DataFrame:
+
+def forecast(
+    figures: DataFrame, last_year: int = LAST_TRAINING_YEAR, horizon: int = 2, min_years: int = 5
+) -> DataFrame:
     """The ``actual`` figure and the ``forecast`` of the years after ``last_year``, for countries with enough history.
 
     ``figures`` has one ``value`` per country and year. Only those up to ``last_year`` are learned from.
     """
     country = Window.partitionBy("country")
-    logarithm = F.ln("value")
-    plausible = F.abs(logarithm - F.median(logarithm).over(country)) < F.ln(F.lit(_MAX_RATIO))
+    logarithm = F.ln(F.greatest("value", F.lit(_NEXT_TO_NOTHING)))
+    # This median is one of the country's own figures, so at least that one is kept.
+    plausible = F.abs(logarithm - F.percentile_approx(logarithm, 0.5).over(country)) < log(_MAX_RATIO)
     history = (
         figures.where(F.col("year") <= last_year)
-        .select("country", "year", F.when(plausible, logarithm).alias("level"), F.count("*").over(country).alias("years"))
-        .where(F.col("years") >= min_years)
+        .withColumns({"level": F.when(plausible, logarithm), "years": F.count("*").over(country)})
+        .where((F.col("years") >= min_years) & F.col("level").isNotNull())
+        .select("country", "year", "level")
     )
     discount, damping = _best_settings(history, last_year, horizon)
     ahead = _extrapolate(history, [last_year], [discount], [damping], horizon)
     return ahead.join(figures, ["country", "year"], "left").select(
-        "country",
-        "year",
-        F.col("value").alias("actual"),
-        F.coalesce(finite_exp(F.col("expected")), F.lit(0.0)).alias("forecast"),
+        "country", "year", F.col("value").alias("actual"), finite_exp(F.col("expected")).alias("forecast")
     )
 
 
@@ -72,7 +77,7 @@ def _extrapolate(
     ).otherwise(0.0)
     lines = (
         history.withColumn("origin", F.explode(F.lit(list(origins))))
-        .where((time <= 0) & level.isNotNull())
+        .where(time <= 0)
         .withColumn("discount", F.explode(F.lit(list(discounts))))
         .groupBy("country", "origin", "discount")
         .agg(

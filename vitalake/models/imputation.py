@@ -28,7 +28,8 @@ def impute(cells: DataFrame, indicator: str, hold_out_every: int = 5) -> DataFra
         .join(countries, "country")
         .select(*COUNTRY_YEAR, (F.col("rank") % hold_out_every == 0).alias("held_out"), "actual")
     )
-    examples = rows.where(~F.col("held_out") & (F.col("actual") > 0)).select(*COUNTRY_YEAR, F.ln("actual").alias("label"))
+    training = rows.where(~F.col("held_out") & (F.col("actual") > 0))
+    examples = training.select(*COUNTRY_YEAR, F.ln("actual").alias("label"))
     others = cells.where(~is_target)
     predicted = AdditiveModel.fit(others, examples, _PENALTY).predict(rows, others)
     return predicted.select(*rows.columns, finite_exp(F.col("prediction")).alias("estimate"))

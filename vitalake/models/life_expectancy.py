@@ -43,7 +43,8 @@ def explain(model: AdditiveModel, indicators: DataFrame, overdoses: DataFrame) -
       most negative values are those that the model blames. Only stretches with the feature at both ends add to it.
     """
     life = cells(indicators.where(F.col("indicator") == LIFE_EXPECTANCY))
-    falling = declines(life).select("country", F.explode(F.sequence("peak_year", "end_year")).alias("year"), "peak_year", "end_year")
+    year_in_stretch = F.explode(F.sequence("peak_year", "end_year")).alias("year")
+    falling = declines(life).select("country", year_in_stretch, "peak_year", "end_year")
     examples = materialise(life.select(*COUNTRY_YEAR).join(falling, COUNTRY_YEAR, "left"))
     at_peak, at_end = (F.col("year") == F.col(end) for end in ("peak_year", "end_year"))
     all_years, falling_years, stretches = examples.agg(F.count("*"), F.count("peak_year"), F.count_if(at_peak)).first()

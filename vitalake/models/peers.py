@@ -57,4 +57,5 @@ def cluster(gold: DataFrame, clusters: int = 5, starts: int = 8) -> DataFrame:
         "cluster int, prediction int, centre array<double>",
     )
     squares = sum((F.col(name) - F.col("centre")[index]) ** 2 for index, name in enumerate(GOLD_FIGURES))
-    return assigned.join(F.broadcast(centres), "prediction").select("country", "cluster", F.sqrt(squares).alias("distance"))
+    distance = F.sqrt(squares).alias("distance")
+    return assigned.join(F.broadcast(centres), "prediction").select("country", "cluster", distance)

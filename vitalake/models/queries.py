@@ -8,7 +8,7 @@ from vitalake.models import forecast, imputation, life_expectancy, linear, peers
 from vitalake.models.additive import AdditiveModel
 from vitalake.schemas import DOCTOR_DENSITY
 from vitalake.scratch import scratch_path
-from vitalake.sources.datasets import read_table
+from vitalake.sources.datasets import read_silver, read_table
 
 
 def forward_feature_selection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +28,7 @@ def life_expectancy_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def life_expectancy_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Life expectancy after 2016, predicted by a saved model of all silver indicators and overdose deaths."""
-    silver = _silver(spark, data_dir)
+    silver = read_silver(spark, data_dir)
     path = scratch_path(spark, "life-expectancy-model")
     life_expectancy.train(*silver).save(path)
     return life_expectancy.score(AdditiveModel.load(spark, path), *silver)
@@ -36,7 +36,7 @@ def life_expectancy_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def life_expectancy_explained(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which features move that model's predictions, overall and where life expectancy falls."""
-    silver = _silver(spark, data_dir)
+    silver = read_silver(spark, data_dir)
     return life_expectancy.explain(life_expectancy.train(*silver), *silver)
 
 
@@ -59,7 +59,3 @@ def opioid_deaths_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def country_peer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five groups of countries with similar gold figures."""
     return peers.cluster(read_table(spark, data_dir, "stored_gold"))
-
-
-def _silver(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "stored_indicators"), read_table(spark, data_dir, "stored_overdoses")

@@ -31,30 +31,33 @@ def correlate_pairs(
     observation: Sequence[str],
     min_pairs: int,
     *,
-    cells_per_shard: int = 500_000,
+    cells_per_shard: int = 1_000_000,
     variables_per_block: int = 1024,
 ) -> DataFrame:
     """The pair_count and correlation of all variables ``a`` < ``b`` that share at least ``min_pairs`` observations.
 
-    ``cells`` has one non-null ``value`` per variable (text) and observation. The correlation is null if either
-    side is constant over the shared observations.
+    ``cells`` has one non-null ``value`` per variable (text) and observation, and is read more than once. The
+    correlation is null if either side is constant over the shared observations.
     """
-    cells = materialise(cells.select(F.col(variable).alias("variable"), *observation, "value"))
+    cells = cells.select(F.col(variable).alias("variable"), *observation, "value")
+    # Measuring from the value nearest to zero removes a large offset, and no outlier can make it add one.
     variables = materialise(
         cells.groupBy("variable")
-        .agg(F.count("*").alias("cells"), F.percentile_approx("value", 0.5, 100).alias("centre"))
+        .agg(F.count("*").alias("cells"), F.min_by("value", F.abs("value")).alias("origin"))
         .where(F.col("cells") >= min_pairs)
     )
-    variable_count, cell_count = variables.agg(F.count("*"), F.sum("cells")).first()
-    centred = lookup(cells, variables, ["variable"], "inner").select(
-        "variable", *observation, (F.col("value") - F.col("centre")).alias("value")
+    shifted = lookup(cells, variables, ["variable"], "inner").select(
+        "variable", *observation, (F.col("value") - F.col("origin")).alias("value")
     )
+    variable_count, cell_count = variables.agg(F.count("*"), F.coalesce(F.sum("cells"), F.lit(1))).first()
     blocks = max(1, ceil(variable_count / variables_per_block))
-    shards = max(1, ceil((cell_count or 0) / cells_per_shard))
-    sums = _shard_sums(centred, list(observation), shards, blocks).groupBy("a", "b")
+    full_shards = cell_count / cells_per_shard
+    # Shards shrink to as little as a tenth of their size rather than leave cores idle.
+    shards = max(ceil(full_shards), min(ceil(10 * full_shards), cells.sparkSession.sparkContext.defaultParallelism))
+
+    sums = _shard_sums(shifted, list(observation), shards, blocks).groupBy("a", "b")
     totals = sums.agg(*(F.sum(name).alias(name) for name in _SUMS)).where(F.col("pair_count") >= min_pairs)
     pairs = materialise(_from_sums(totals))
-
     doubtful = pairs.where("doubtful").select("a", "b")
     settled = pairs.where(~F.col("doubtful")).drop("doubtful")
     return settled if doubtful.isEmpty() else settled.union(_by_join(doubtful, cells, observation))
@@ -63,21 +66,21 @@ def correlate_pairs(
 def _shard_sums(cells: DataFrame, observation: list[str], shards: int, blocks: int) -> DataFrame:
     """The ``_SUMS`` of each pair in each shard. A tile holds the cells of two blocks and answers for their pairs."""
     block = F.pmod(F.xxhash64("variable"), F.lit(blocks))
+    tile = F.least(block, "other_block") * blocks + F.greatest(block, "other_block")
+    shard = F.pmod(F.xxhash64(*observation), F.lit(shards))
     tiled = cells.withColumn("other_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).select(
-        *cells.columns,
-        block.alias("block"),
-        (F.least(block, "other_block") * blocks + F.greatest(block, "other_block")).alias("tile"),
-        F.pmod(F.xxhash64(*observation), F.lit(shards)).alias("shard"),
+        *cells.columns, block.cast("int").alias("block"), (tile * shards + shard).cast("int").alias("task")
     )
 
-    def sum_pairs(shard: pd.DataFrame) -> pd.DataFrame:
+    def sum_pairs(key: tuple, shard: pd.DataFrame) -> pd.DataFrame:
         columns, names = pd.factorize(shard["variable"], sort=True)
-        chunks, rows = np.divmod(shard.groupby(observation, sort=False).ngroup().to_numpy(), _OBSERVATIONS_PER_PRODUCT)
+        observations = shard.groupby(observation, sort=False).ngroup().to_numpy()
+        chunks, rows = np.divmod(observations, _OBSERVATIONS_PER_PRODUCT)
         values = shard["value"].to_numpy()
         counts, sums, squares, products = np.zeros((4, len(names), len(names)))
         for chunk in range(chunks.max() + 1):
-            chosen = chunks == chunk
-            present, matrix = np.zeros((2, _OBSERVATIONS_PER_PRODUCT, len(names)))
+            chosen = np.flatnonzero(chunks == chunk)
+            present, matrix = np.zeros((2, rows[chosen].max() + 1, len(names)))
             present[rows[chosen], columns[chosen]] = 1
             matrix[rows[chosen], columns[chosen]] = values[chosen]
             counts += present.T @ present
@@ -88,14 +91,13 @@ def _shard_sums(cells: DataFrame, observation: list[str], shards: int, blocks: i
         block_of = np.zeros(len(names), dtype=int)
         block_of[columns] = shard["block"]
         tile_of = np.minimum.outer(block_of, block_of) * blocks + np.maximum.outer(block_of, block_of)
-        a, b = np.nonzero(np.triu(counts, 1) * (tile_of == shard["tile"].iloc[0]))
+        a, b = np.nonzero(np.triu(counts, 1) * (tile_of == key[0] // shards))
         totals = counts[a, b], sums[a, b], sums[b, a], squares[a, b], squares[b, a], products[a, b]
         return pd.DataFrame({"a": names[a], "b": names[b], **dict(zip(_SUMS, totals, strict=True))})
 
     schema = "a string, b string, " + ", ".join(f"{name} double" for name in _SUMS)
-    # A fixed number of tasks, because the shards are small in bytes and heavy in arithmetic.
-    tasks = shards * blocks * (blocks + 1) // 2
-    return tiled.repartition(tasks, "tile", "shard").groupBy("tile", "shard").applyInPandas(sum_pairs, schema)
+    # One task each, because the shards are small in bytes and heavy in arithmetic.
+    return tiled.repartitionById(shards * blocks**2, "task").groupBy("task").applyInPandas(sum_pairs, schema)
 
 
 def _from_sums(totals: DataFrame) -> DataFrame:
@@ -105,7 +107,11 @@ def _from_sums(totals: DataFrame) -> DataFrame:
     correlation = F.try_divide(products - sum_a * sum_b / count, F.sqrt(spread_a) * F.sqrt(spread_b))
     doubtful = (spread_a < _TRUSTED_VARIANCE_SHARE * squares_a) | (spread_b < _TRUSTED_VARIANCE_SHARE * squares_b)
     return totals.select(
-        "a", "b", count.cast("long").alias("pair_count"), clip(correlation, 1.0).alias("correlation"), doubtful.alias("doubtful")
+        "a",
+        "b",
+        count.cast("long").alias("pair_count"),
+        clip(correlation, 1.0).alias("correlation"),
+        doubtful.alias("doubtful"),
     )
 
 

@@ -17,27 +17,18 @@ def sort_evenly(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.orderBy(*columns, F.spark_partition_id())
 
 
-def rank_within(
-    rows: DataFrame,
-    group: Sequence[str],
-    column: str,
-    *,
-    descending: bool = False,
-    max_window_rows: int = MAX_WINDOW_ROWS,
-) -> DataFrame:
+def rank_in_window(rows: DataFrame, group: Sequence[str], column: str, *, descending: bool = False) -> DataFrame:
     """Add each row's ``rank`` by ``column`` within its group (ties share a rank) and the ``group_size``.
 
-    A window does this when every group is measured to fit in a task, ``rank_in_slices`` otherwise.
+    Each group goes to one task, so this is for groups that are known to have at most ``MAX_WINDOW_ROWS``.
     """
-    if not rows.groupBy(*group).count().where(F.col("count") > max_window_rows).isEmpty():
-        return rank_in_slices(rows, group, column, descending=descending)
-    whole = Window.partitionBy(*group)
-    ordered = whole.orderBy(F.desc(column) if descending else F.asc(column))
+    ordered = Window.partitionBy(*group).orderBy(F.desc(column) if descending else F.asc(column))
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return rows.withColumns({"rank": F.rank().over(ordered).cast("long"), "group_size": F.count("*").over(whole)})
 
 
 def rank_in_slices(rows: DataFrame, group: Sequence[str], column: str, *, descending: bool = False) -> DataFrame:
-    """``rank_within`` for groups of any size, or for the whole table if ``group`` is empty.
+    """``rank_in_window`` for groups of any size, or for the whole table if ``group`` is empty.
 
     Equal values are counted first. The counts are cut into ordered slices, and a value's rank is the number of
     rows in earlier slices plus the number before it in its own. The slices are written down because Spark

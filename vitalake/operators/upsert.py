@@ -3,11 +3,15 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalake.functions.names import quote
-from vitalake.operators.lookup import lookup
+from vitalake.operators.groups import HOT_GROUP_ROWS, key_hash, with_group_totals
+
+# A load is small if it has no more than this many rows, and no more than this share of the table's.
+SMALL_LOAD_ROWS = 2_000_000
+SMALL_LOAD_SHARE = 0.1
 
 
 @dataclass(frozen=True)
@@ -21,6 +25,7 @@ class MergeRule:
         columns: The columns to write besides the keys; by default all that arrive.
         nulls_match: Whether a null key equals a null key. If not, such a row is always inserted.
         only_newer: Whether a stored row stays unless the winner is greater, by the same comparison.
+        strict: Whether the merge fails, as SQL's MERGE does, when several arriving rows match a stored one.
     """
 
     keys: Sequence[str]
@@ -28,6 +33,11 @@ class MergeRule:
     columns: Sequence[str] | None = None
     nulls_match: bool = False
     only_newer: bool = False
+    strict: bool = False
+
+    def written(self, arriving: DataFrame) -> list[str]:
+        """The columns of a load that are written, besides the keys."""
+        return [name for name in (arriving.columns if self.columns is None else self.columns) if name not in self.keys]
 
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -36,38 +46,80 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     return rows.groupBy(*map(quote, keys)).agg(best).select(*map(quote, keys), "_best.*")
 
 
-def upsert(stored: DataFrame, arriving: DataFrame, rule: MergeRule) -> DataFrame:
-    """The stored rows after the arriving ones are merged into them.
+def upsert(
+    stored: DataFrame,
+    arriving: DataFrame,
+    rule: MergeRule,
+    *,
+    cluster_by: str | None = None,
+    hot_group_rows: int = HOT_GROUP_ROWS,
+) -> DataFrame:
+    """The stored rows after the arriving ones are merged into them, from a single shuffle of both.
 
     Every matched stored row, repeats too, takes the winning arriving row. Unmatched arriving rows are all
     inserted, and unmatched stored rows stay. A written column that the table lacks is added, null in untouched
     rows. A stored column that isn't written keeps its values, and is null in inserted rows.
 
-    Both joins look up a summary that is no larger than the load, so a small load never shuffles the table.
+    If ``cluster_by`` names one of the keys, the same shuffle also sorts the rows by it and then by the others.
     """
-    keys = list(rule.keys)
-    columns = arriving.columns if rule.columns is None else rule.columns
-    written = [name for name in columns if name not in keys]
-    order = list(dict.fromkeys([*rule.precedence, *written]))
-
-    stored_types = {field.name: field.dataType for field in stored.schema}
-    added = [field for field in arriving.schema if field.name in written and field.name not in stored_types]
-    stored = stored.select("*", *(F.lit(None).cast(field.dataType).alias(field.name) for field in added))
-    arriving = arriving.withColumns(
-        {name: F.col(quote(name)).cast(stored_types[name]) for name in keys + written if name in stored_types}
+    keys = sorted(rule.keys, key=lambda key: key != cluster_by)
+    written = rule.written(arriving)
+    ranks = {f"_rank_{position}": _column(name) for position, name in enumerate(rule.precedence)}
+    load = arriving.withColumns(ranks).select(*_as_stored(stored, keys + written), *ranks)
+    both = stored.withColumn("_stored", F.lit(True)).unionByName(load, allowMissingColumns=True)
+
+    arrived = F.col("_stored").isNull()
+    totals = {"_winner": F.max(F.when(arrived, F.struct(*ranks, *map(quote, written)))), "_known": F.max("_stored")}
+    if rule.strict:
+        totals["_arrivals"] = F.count_if(arrived)
+    rows = with_group_totals(both, keys, totals, in_key_order=bool(cluster_by), hot_group_rows=hot_group_rows)
+
+    winner, matched = F.col("_winner"), _matched(rule)
+    updates = matched & (winner > F.struct(*map(quote, [*rule.precedence, *written]))) if rule.only_newer else matched
+    return (
+        rows.where(~(arrived & matched))
+        .withColumns({name: F.when(updates, winner[name]).otherwise(_column(name)) for name in written})
+        .drop("_stored", *ranks, *totals)
     )
 
-    def join(rows: DataFrame, per_key: DataFrame, how: str) -> DataFrame:
-        return lookup(rows, per_key, keys, how, nulls_match=rule.nulls_match)
 
-    compared = F.struct(*map(quote, order))
-    winners = arriving.groupBy(*map(quote, keys)).agg(F.max(compared).alias("_winner"))
-    winner = F.col("_winner")
-    wins = winner > compared if rule.only_newer else winner.isNotNull()
-    updated = join(stored, winners, "left").withColumns(
-        {name: F.when(wins, winner[name]).otherwise(F.col(quote(name))) for name in written}
-    )
+def insert_all(stored: DataFrame, arriving: DataFrame, rule: MergeRule) -> DataFrame:
+    """``upsert`` without a shuffle, for when nothing can match, as in a table that is still empty."""
+    load = arriving.select(*_as_stored(stored, [*rule.keys, *rule.written(arriving)]))
+    return stored.unionByName(load, allowMissingColumns=True)
 
-    matched_keys = join(stored.select(*map(quote, keys)), winners, "left_semi").distinct()
-    inserted = join(arriving.select(*map(quote, keys + written)), matched_keys, "left_anti")
-    return updated.drop("_winner").unionByName(inserted, allowMissingColumns=True)
+
+def split_by_load(stored: DataFrame, arriving: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame] | None:
+    """The stored rows that a small load may match, and all the others. None if the load isn't small.
+
+    The load's keys are broadcast, as eight bytes each, so the table isn't shuffled.
+    """
+    load_rows = arriving.count()
+    if load_rows > SMALL_LOAD_ROWS or load_rows > SMALL_LOAD_SHARE * stored.count():
+        return None
+    hashes = F.broadcast(arriving.select(*_as_stored(stored, keys)).select(key_hash(keys).alias("_hash")))
+    same_hash = key_hash(keys) == F.col("_hash")
+    return stored.join(hashes, same_hash, "left_semi"), stored.join(hashes, same_hash, "left_anti")
+
+
+def _matched(rule: MergeRule) -> Column:
+    """Whether a row's key has both stored and arriving rows, and is one that can match."""
+    matched = F.col("_known").isNotNull() & F.col("_winner").isNotNull()
+    if not rule.nulls_match:
+        for key in rule.keys:
+            matched &= _column(key).isNotNull()
+    if not rule.strict:
+        return matched
+    key_text = F.to_json(F.struct(*map(quote, rule.keys)))
+    failure = F.raise_error(F.concat(F.lit("several arriving rows match the stored key "), key_text))
+    return F.when(matched & (F.col("_arrivals") > 1), failure).otherwise(matched)
+
+
+def _as_stored(stored: DataFrame, names: Sequence[str]) -> list[Column]:
+    """Columns of a load, in the types of the stored ones where those exist."""
+    types = {field.name: field.dataType for field in stored.schema}
+    return [_column(name).cast(types[name]).alias(name) if name in types else _column(name) for name in names]
+
+
+def _column(name: str) -> Column:
+    return F.col(quote(name))

@@ -10,17 +10,24 @@ from vitalake.operators.upsert import MergeRule
 from vitalake.plans.lake import FEED_SCHEMAS, FEEDS, INDICATOR_FEEDS, OVERDOSE, Lake
 from vitalake.schemas import COUNTRY_YEAR, DOCUMENT_MEMBERS
 from vitalake.session import in_parallel
+from vitalake.sources.landing import Landing
 from vitalake.streaming.ingest import INGEST_PACE, ingest_csv, ingest_json
 from vitalake.streaming.refine import refine_indicators, refine_overdoses
 from vitalake.streaming.runner import ONE_LOAD, Pace, read_table_stream
+from vitalake.tables.loads import Load
 from vitalake.tables.versioned import VersionedTable
 
 GOLD_MERGE = MergeRule(COUNTRY_YEAR)
 
 
-def run_bronze(spark: SparkSession, base_path: str, feed: str, pace: Pace = INGEST_PACE) -> DataFrame:
-    """Ingest a feed's new files, show the bronze table and return it."""
-    return show(_ingest(Lake.open(spark, base_path), feed, pace))
+def run_bronze(
+    spark: SparkSession, base_path: str, feed: str, pace: Pace = INGEST_PACE, *, landing: Landing | None = None
+) -> DataFrame:
+    """Ingest a feed's new files, show the bronze table and return it.
+
+    ``landing`` says where and how the files arrive, if not loose in the feed's folder under the base path.
+    """
+    return show(_ingest(Lake.open(spark, base_path), feed, pace, landing))
 
 
 def run_silver(
@@ -36,13 +43,25 @@ def run_silver(
 
     ``bronze_path`` names a bronze table that is kept outside the base path.
     """
-    return show(_refine(Lake.open(spark, base_path, database), feed, pace, bronze_path).read())
+    lake = Lake.open(spark, base_path, database)
+    tables = [lake.overdoses] if feed == OVERDOSE else [lake.indicators, lake.descriptions]
+    if pace.interval:
+        # A repeating stream doesn't end, so its readers need the names now.
+        _register(lake, tables)
+    _refine(lake, feed, pace, bronze_path)
+    _register(lake, tables)
+    return show(tables[0].read())
 
 
 def run_gold(spark: SparkSession, base_path: str, database: str) -> DataFrame:
-    """Rebuild the gold health table, merge the feature view into the all-indicators table and return that."""
+    """Rebuild the gold health table, merge the feature view into the all-indicators table and return that.
+
+    Gold takes each state of silver once. Merging it again would insert the rows without a country name again.
+    """
     lake = Lake.open(spark, base_path, database)
-    return publish_gold(lake, lake.indicators.create().read(), lake.overdoses.create().read())
+    indicators, overdoses = (table.create().snapshot().version for table in (lake.indicators, lake.overdoses))
+    state = Load("silver", indicators + overdoses)
+    return publish_gold(lake, lake.indicators.read(indicators), lake.overdoses.read(overdoses), state)
 
 
 def refresh(
@@ -66,11 +85,18 @@ def refresh(
                 _refine(lake, feed, ONE_LOAD, (bronze_paths or {}).get(feed))
 
     in_parallel(spark, partial(refine_in_turn, *INDICATOR_FEEDS), partial(refine_in_turn, OVERDOSE))
+    _register(lake, [lake.indicators, lake.descriptions, lake.overdoses])
     return run_gold(spark, base_path, database)
 
 
 def run_all(
-    spark: SparkSession, base_path: str, database: str, feeds: Sequence[str] = FEEDS, *, clean_up: bool = False
+    spark: SparkSession,
+    base_path: str,
+    database: str,
+    feeds: Sequence[str] = FEEDS,
+    *,
+    clean_up: bool = False,
+    landings: Mapping[str, Landing] | None = None,
 ) -> DataFrame:
     """Take the feeds from their landed files to gold, and return the all-indicators table.
 
@@ -81,45 +107,48 @@ def run_all(
     if clean_up:
         lake = lake.clean_up()
     lake.make_folders()
-    in_parallel(spark, *(partial(_ingest, lake, feed, INGEST_PACE) for feed in feeds))
+    in_parallel(spark, *(partial(_ingest, lake, feed, INGEST_PACE, (landings or {}).get(feed)) for feed in feeds))
     return refresh(spark, base_path, database, feeds)
 
 
-def rebuild_gold_health(lake: Lake, indicators: DataFrame) -> DataFrame:
+def rebuild_gold_health(lake: Lake, indicators: DataFrame, load: Load | None = None) -> DataFrame:
     """Replace the gold table of the ten selected indicators and return it."""
-    table = lake.gold_health.create().register()
-    table.replace(gold.health_indicators(indicators))
-    return table.read()
+    table = lake.gold_health.create()
+    table.replace(gold.health_indicators(indicators), load)
+    return table.register().read()
 
 
-def publish_gold(lake: Lake, indicators: DataFrame, overdoses: DataFrame) -> DataFrame:
+def publish_gold(lake: Lake, indicators: DataFrame, overdoses: DataFrame, load: Load | None = None) -> DataFrame:
     """Write both gold tables from silver rows. The join reads the written means, so silver is scanned once."""
-    table = lake.gold_all.create().register()
-    table.merge(gold.all_indicators(rebuild_gold_health(lake, indicators), overdoses), GOLD_MERGE)
-    return table.read()
+    table = lake.gold_all.create()
+    table.merge(gold.all_indicators(rebuild_gold_health(lake, indicators, load), overdoses), GOLD_MERGE, load)
+    return table.register().read()
 
 
 def show(table: DataFrame) -> DataFrame:
     """Print five rows and the row count, for the job's log."""
-    table.show(5)
-    print(f"{table.count()} rows")
+    _, count = in_parallel(table.sparkSession, partial(table.show, 5), table.count)
+    print(f"{count} rows")
     return table
 
 
-def _ingest(lake: Lake, feed: str, pace: Pace) -> DataFrame:
-    paths = lake.landing(feed), lake.bronze(feed).path, lake.checkpoint(f"{feed}_bronze")
+def _ingest(lake: Lake, feed: str, pace: Pace, landing: Landing | None) -> DataFrame:
+    places = landing or lake.landing(feed), lake.bronze(feed).path, lake.checkpoint(f"{feed}_bronze")
     if feed == OVERDOSE:
-        return ingest_json(lake.spark, *paths, DOCUMENT_MEMBERS, pace=pace).read()
-    return ingest_csv(lake.spark, *paths, FEED_SCHEMAS[feed], pace=pace).read()
+        return ingest_json(lake.spark, *places, DOCUMENT_MEMBERS, pace=pace).read()
+    return ingest_csv(lake.spark, *places, FEED_SCHEMAS[feed], pace=pace).read()
 
 
-def _refine(lake: Lake, feed: str, pace: Pace, bronze_path: str | None) -> VersionedTable:
+def _refine(lake: Lake, feed: str, pace: Pace, bronze_path: str | None) -> None:
     bronze = lake.bronze(feed)
-    pending = read_table_stream(lake.spark, bronze_path or bronze.path, bronze.schema, pace)
+    pending = read_table_stream(lake.spark, bronze_path or bronze.create().path, bronze.schema, pace)
     checkpoint = lake.checkpoint(f"{feed}_silver")
     if feed == OVERDOSE:
-        refine_overdoses(pending, lake.overdoses.create().register(), checkpoint, pace)
-        return lake.overdoses
-    tables = lake.indicators.create().register(), lake.descriptions.create().register()
-    refine_indicators(pending, INDICATOR_FEEDS[feed], *tables, checkpoint, pace)
-    return lake.indicators
+        refine_overdoses(pending, lake.overdoses.create(), checkpoint, pace)
+    else:
+        tables = lake.indicators.create(), lake.descriptions.create()
+        refine_indicators(pending, INDICATOR_FEEDS[feed], *tables, checkpoint, pace)
+
+
+def _register(lake: Lake, tables: Sequence[VersionedTable]) -> None:
+    in_parallel(lake.spark, *(table.create().register for table in tables))

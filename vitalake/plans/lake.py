@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from vitalake import filesystem, schemas
 from vitalake.feeds import economy, health
+from vitalake.sources.landing import Landing
 from vitalake.tables import catalog
 from vitalake.tables.appended import AppendedTable
 from vitalake.tables.versioned import VersionedTable
@@ -63,8 +64,8 @@ class Lake:
     def root(self) -> str:
         return f"{self.base_path}/edition-{self.edition:04d}"
 
-    def landing(self, feed: str) -> str:
-        return f"{self.base_path}/landing/{feed}"
+    def landing(self, feed: str, *, packed: bool = False) -> Landing:
+        return Landing(f"{self.base_path}/landing/{feed}", packed)
 
     def checkpoint(self, stream: str) -> str:
         return f"{self.root}/checkpoints/{stream}"
@@ -98,8 +99,10 @@ class Lake:
 
     def make_folders(self) -> None:
         """Create the landing folders and those of the three layers."""
-        for path in [*map(self.landing, FEEDS), *(f"{self.root}/{layer}" for layer in ("bronze", "silver", "gold"))]:
-            filesystem.make_folder(self.spark, path)
+        for feed in FEEDS:
+            filesystem.make_folder(self.spark, self.landing(feed).path)
+        for layer in ("bronze", "silver", "gold"):
+            filesystem.make_folder(self.spark, f"{self.root}/{layer}")
 
     def clean_up(self) -> "Lake":
         """Drop the database and start an edition without tables or checkpoints. Landed files stay.

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from vitalake.functions.json_text import member_count
 from vitalake.plans import jobs
 from vitalake.plans.lake import ECONOMY, FEEDS, HEALTH, OVERDOSE
-from vitalake.plans.trial import STORED_TABLES, counterparts, land, new_lake, restore
+from vitalake.plans.trial import STORED_TABLES, counterparts, landings, new_lake, restore
 from vitalake.schemas import INGESTION_DATE
 from vitalake.sources.datasets import read_table, table_path
 from vitalake.tables import catalog
@@ -46,8 +46,8 @@ def overdoses_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def who_landing_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the health files through both of their jobs into a new silver table."""
-    lake = land(new_lake(spark), data_dir, HEALTH)
-    jobs.run_bronze(spark, lake.base_path, HEALTH)
+    lake = new_lake(spark)
+    jobs.run_bronze(spark, lake.base_path, HEALTH, landing=landings(data_dir)[HEALTH])
     return jobs.run_silver(spark, lake.base_path, lake.database, HEALTH)
 
 
@@ -66,8 +66,8 @@ def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first scheduled run: all three feeds from their files to gold."""
-    lake = land(new_lake(spark), data_dir, *FEEDS)
-    return jobs.run_all(spark, lake.base_path, lake.database)
+    lake = new_lake(spark)
+    return jobs.run_all(spark, lake.base_path, lake.database, landings=landings(data_dir))
 
 
 def scheduled_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,16 +79,16 @@ def scheduled_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_up_and_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give up the stored tables, rebuild from the economy and overdose files, and count each new table's rows."""
-    lake = land(restore(new_lake(spark), data_dir, *STORED_TABLES), data_dir, ECONOMY, OVERDOSE)
+    lake = restore(new_lake(spark), data_dir, *STORED_TABLES)
     for table in counterparts(lake).values():
         table.register()
-    jobs.run_all(spark, lake.base_path, lake.database, [ECONOMY, OVERDOSE], clean_up=True)
+    jobs.run_all(spark, lake.base_path, lake.database, [ECONOMY, OVERDOSE], clean_up=True, landings=landings(data_dir))
     return catalog.table_sizes(spark, lake.database).drop("column_count")
 
 
 def _ingested(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
-    lake = land(new_lake(spark), data_dir, feed)
-    return jobs.run_bronze(spark, lake.base_path, feed).drop(INGESTION_DATE)
+    bronze = jobs.run_bronze(spark, new_lake(spark).base_path, feed, landing=landings(data_dir)[feed])
+    return bronze.drop(INGESTION_DATE)
 
 
 def _refined(spark: SparkSession, data_dir: str, feed: str, *stored: str) -> DataFrame:

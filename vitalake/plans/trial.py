@@ -7,12 +7,12 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalake.plans.lake import Lake
+from vitalake.plans.lake import FEEDS, Lake
 from vitalake.schemas import INGESTION_DATE
 from vitalake.scratch import scratch_path
 from vitalake.session import in_parallel
-from vitalake.sources.datasets import read_landed_files, read_table, spread
-from vitalake.sources.landing import deliver
+from vitalake.sources.datasets import read_table, table_path
+from vitalake.sources.landing import Landing
 from vitalake.tables.versioned import VersionedTable
 
 STORED_TABLES = ("stored_indicators", "stored_descriptions", "stored_overdoses", "stored_gold")
@@ -42,14 +42,9 @@ def restore(lake: Lake, data_dir: str, *names: str) -> Lake:
     return lake
 
 
-def land(lake: Lake, data_dir: str, *feeds: str) -> Lake:
-    """Put the exported files of some feeds into the lake's landing folders."""
-
-    def unpack(feed: str) -> None:
-        deliver(spread(read_landed_files(lake.spark, data_dir, feed)), lake.landing(feed))
-
-    in_parallel(lake.spark, *(partial(unpack, feed) for feed in feeds))
-    return lake
+def landings(data_dir: str) -> dict[str, Landing]:
+    """Each feed's exported files, which are a packed landing as they stand."""
+    return {feed: Landing(table_path(data_dir, f"{feed}_files"), packed=True) for feed in FEEDS}
 
 
 def two_loads(bronze: DataFrame) -> tuple[DataFrame, DataFrame]:

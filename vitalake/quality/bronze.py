@@ -67,4 +67,5 @@ def export_and_compare(economy_bronze: DataFrame, csv_path: str, table_path: str
     if economy_bronze.isEmpty():
         # A partitioned folder without rows has no file that a query could take its schema from.
         return totals("table", economy_bronze)
-    return totals("csv", query_csv_folder(spark, csv_path)).union(totals("table", query_table_folder(spark, table_path)))
+    from_csv, from_table = query_csv_folder(spark, csv_path), query_table_folder(spark, table_path)
+    return totals("csv", from_csv).union(totals("table", from_table))

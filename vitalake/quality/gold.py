@@ -1,14 +1,19 @@
-"""What the gold tables leave out, and what they make up."""
+"""What the gold tables leave out, make up and overwrite."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitalake.feeds.gold import selected
-from vitalake.schemas import COUNTRY_YEAR, GOLD_HEALTH_COLUMNS, OVERDOSE_KEY
+from vitalake.operators.lookup import lookup
+from vitalake.operators.upsert import greatest_per_key
+from vitalake.schemas import COUNTRY_YEAR, DEATH_COLUMNS, GOLD_FIGURES, GOLD_HEALTH_COLUMNS, OVERDOSE_KEY
 
 # A cell's state is the bitwise OR over its values: 1 for a zero, 2 for anything else.
 _CELL_STATES = {"absent_cells": 0, "zero_cells": 1, "diluted_cells": 3, "real_cells": 2}
 
+# Means of the same values can differ by this share, depending on the order in which they are added.
+_ROUNDING = 1e-9
+
 
 def join_losses(indicators: DataFrame, overdoses: DataFrame) -> DataFrame:
     """The country-years that only one silver table has, the side that ``lacks`` them, and the rows lost."""
@@ -40,3 +45,44 @@ def filled_cells(indicators: DataFrame) -> DataFrame:
         .groupBy("year", "indicator")
         .agg(*(F.count_if(F.col("state") == state).alias(name) for name, state in _CELL_STATES.items()))
     )
+
+
+def name_collisions(indicators: DataFrame, overdoses: DataFrame) -> DataFrame:
+    """The gold keys that several country codes write to, so that one country's figures replace another's."""
+    reaching_gold = selected(indicators).select(F.col("country").alias("country_code"), "year").distinct()
+    return (
+        overdoses.select(F.col("country_name").alias("country"), *OVERDOSE_KEY)
+        .dropna()
+        .distinct()
+        .transform(lookup, reaching_gold, OVERDOSE_KEY, "left_semi")
+        .groupBy(*COUNTRY_YEAR)
+        .agg(
+            F.count("*").alias("codes"),
+            F.min("country_code").alias("first_code"),
+            F.max("country_code").alias("last_code"),
+        )
+        .where(F.col("codes") > 1)
+    )
+
+
+def refresh_effects(features: DataFrame, stored_gold: DataFrame) -> DataFrame:
+    """Per year and figure, what merging the feature view would do to the stored gold cells that it matches.
+
+    A cell is ``filled`` if a 0 becomes a figure, ``erased`` if a figure becomes 0, and ``revised`` if a figure
+    becomes another. Many erased cells mean that a feed is missing from silver.
+    """
+    figures = GOLD_FIGURES + DEATH_COLUMNS
+    winners = greatest_per_key(features, COUNTRY_YEAR, figures).select(*COUNTRY_YEAR, F.struct(*figures).alias("fresh"))
+    pairs = ", ".join(f"'{name}', double({name}), double(fresh.{name})" for name in figures)
+    old, new = F.col("old"), F.col("new")
+    return (
+        lookup(stored_gold, winners, COUNTRY_YEAR, "inner")
+        .selectExpr("year", f"stack({len(figures)}, {pairs}) AS (figure, old, new)")
+        .groupBy("year", "figure")
+        .agg(
+            F.count("*").alias("matched_cells"),
+            F.count_if((old == 0) & (new != 0)).alias("filled"),
+            F.count_if((old != 0) & (new == 0)).alias("erased"),
+            F.count_if((old != 0) & (new != 0) & (F.abs(new - old) > _ROUNDING * F.abs(old))).alias("revised"),
+        )
+    )

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalake.feeds import economy, health
+from vitalake.feeds.gold import all_indicators, health_indicators
 from vitalake.operators.profile import profile_columns
 from vitalake.quality import bronze, files, gold, merges
 from vitalake.schemas import INGESTION_DATE
 from vitalake.scratch import scratch_path
-from vitalake.sources.datasets import read_landed_files, read_table, spread
+from vitalake.sources.datasets import read_landed_files, read_silver, read_table, spread
 from vitalake.sources.inference import csv_column_types, json_member_types
 
 
@@ -86,11 +87,21 @@ def merge_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_join_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The country-years that never reach gold."""
-    return gold.join_losses(
-        read_table(spark, data_dir, "stored_indicators"), read_table(spark, data_dir, "stored_overdoses")
-    )
+    return gold.join_losses(*read_silver(spark, data_dir))
 
 
 def gold_filled_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many gold cells are real figures, and how many are zeros standing in for gaps."""
     return gold.filled_cells(read_table(spark, data_dir, "stored_indicators"))
+
+
+def gold_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The names and years under which two countries overwrite each other in gold."""
+    return gold.name_collisions(*read_silver(spark, data_dir))
+
+
+def gold_refresh_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many stored gold cells the next refresh would fill, erase or revise."""
+    indicators, overdoses = read_silver(spark, data_dir)
+    features = all_indicators(health_indicators(indicators), overdoses)
+    return gold.refresh_effects(features, read_table(spark, data_dir, "stored_gold"))

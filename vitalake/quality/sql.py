@@ -4,6 +4,7 @@ from vitalake.feeds.sql import (
     GOLD_CODES,
     cleaned_economy,
     cleaned_health,
+    feature_view,
     is_decimal,
     is_integer,
     json_members,
@@ -11,6 +12,7 @@ from vitalake.feeds.sql import (
     to_integer,
 )
 from vitalake.plans.sql import clean_name, filled_lines, split_lines
+from vitalake.schemas import DEATH_COLUMNS, GOLD_FIGURES
 
 _CSV_LINES = f"""
 SELECT 'who' AS feed, * FROM {split_lines("who_files")} UNION ALL SELECT 'wb', * FROM {split_lines("wb_files")}
@@ -212,3 +214,28 @@ SELECT year, indicator, count(*) FILTER (NOT zeros AND NOT figures) AS absent_ce
        count(*) FILTER (NOT zeros AND figures) AS real_cells
 FROM cells GROUP BY ALL
 """
+
+SHARED_GOLD_KEYS = f"""
+SELECT country_name AS country, year, count(DISTINCT country_code) AS codes,
+       min(country_code) AS first_code, max(country_code) AS last_code
+FROM stored_overdoses o
+WHERE country_name IS NOT NULL AND EXISTS (
+    FROM stored_indicators i WHERE indicator IN ({GOLD_CODES}) AND i.country = o.country_code AND i.year = o.year
+)
+GROUP BY ALL HAVING codes > 1
+"""
+
+GOLD_REFRESH_EFFECTS = f"""
+WITH fresh AS MATERIALIZED (
+    SELECT * FROM {feature_view()}
+    QUALIFY row_number() OVER (PARTITION BY country, year ORDER BY ({", ".join(GOLD_FIGURES + DEATH_COLUMNS)}) DESC) = 1
+)""" + " UNION ALL ".join(
+    f"""
+    SELECT year, '{name}' AS figure, count(*) AS matched_cells,
+           count(*) FILTER (s.{name} = 0 AND f.{name} <> 0) AS filled,
+           count(*) FILTER (s.{name} <> 0 AND f.{name} = 0) AS erased,
+           count(*) FILTER (abs(nullif(f.{name}, 0)::DOUBLE / nullif(s.{name}, 0) - 1) > 1e-9) AS revised
+    FROM stored_gold s JOIN fresh f USING (country, year) GROUP BY year
+    """
+    for name in GOLD_FIGURES + DEATH_COLUMNS
+)

@@ -105,3 +105,8 @@ DESCRIPTIONS = text_schema(["indicator", "description"])
 OVERDOSES = StructType(fields(["country_name", "country_code"], StringType()) + _YEAR + _DEATHS)
 GOLD_HEALTH = StructType(_COUNTRY_YEAR + fields(GOLD_HEALTH_COLUMNS.values(), DoubleType()))
 GOLD_ALL = StructType(_COUNTRY_YEAR + fields(GOLD_FIGURES, DoubleType()) + _DEATHS)
+REVISION_ALERTS = (
+    dated(StructType(DESCRIPTIONS.fields + _COUNTRY_YEAR))
+    .add("new_value", FloatType())
+    .add("stored_value", DoubleType())
+)

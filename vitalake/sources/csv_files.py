@@ -2,22 +2,25 @@
 
 Spark's CSV source places cells by position, so one file with an extra column shifts all its values. Here every
 record is paired with the header of its own file. The header is a file's first non-blank line, and every later
-non-blank line is a record.
+non-blank line is a record. A cell goes to the column that its cleaned header names, in any case. Other cells are
+dropped, and absent or empty ones are null.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from vitalake.functions.csv_text import CSV_DIALECT, cells, chomp, is_filled, split_lines
-from vitalake.functions.names import clean_header, quote
+from vitalake.functions.csv_text import cells
+from vitalake.functions.names import clean_header, quote, text_array
 from vitalake.operators.lookup import lookup
 from vitalake.session import cached
+from vitalake.sources.landing import file_name_of
+from vitalake.sources.lines import BYTE_ORDER_MARK, chomp, filled_lines, is_filled
 
-_UP_TO_FIRST_TEXT = r"\A﻿?+(?:[^\S\n]*+\n)*+"
+_UP_TO_FIRST_TEXT = rf"\A{BYTE_ORDER_MARK}?+(?:[^\S\n]*+\n)*+"
 
 
 def with_header(files: DataFrame) -> DataFrame:
@@ -27,57 +30,59 @@ def with_header(files: DataFrame) -> DataFrame:
 
 
 def file_records(files: DataFrame, *carried: str) -> DataFrame:
-    """One row per record of whole files: the ``carried`` columns, ``line_number`` from 1, and ``line``."""
+    """The ``filled_lines`` of whole files, without their headers."""
     blank_lines = F.regexp_count(F.regexp_extract("content", _UP_TO_FIRST_TEXT, 0), F.lit("\n"))
-    return (
-        files.withColumn("_header_index", blank_lines)
-        .select(*carried, "_header_index", F.posexplode(split_lines(F.col("content"))).alias("_index", "line"))
-        .where((F.col("_index") > F.col("_header_index")) & is_filled(F.col("line")))
-        .select(*carried, (F.col("_index") + 1).alias("line_number"), chomp(F.col("line")).alias("line"))
-    )
+    lines = filled_lines(files.withColumn("_header_line", blank_lines + 1), *carried, "_header_line")
+    return lines.where(F.col("line_number") > F.col("_header_line")).drop("_header_line")
 
 
-def located_lines(text: DataFrame) -> DataFrame:
-    """The non-blank lines of a batch or streaming text source, each with its file and its split of that file."""
-    return text.where(is_filled(F.col("value"))).select(
-        F.col("_metadata.file_path").alias("file_uri"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        chomp(F.col("value")).alias("line"),
-    )
+def rows_of_files(files: DataFrame, schema: StructType, *carried: str) -> DataFrame:
+    """The records of whole files in the columns of ``schema``, then the ``carried`` ones. Nothing is shuffled."""
+    placed = with_header(files).withColumn("_names", _names(F.col("header")))
+    records = file_records(placed.withColumn("_positions", _positions(schema)), "_positions", *carried)
+    return _placed_cells(records, schema, carried)
 
 
 @contextmanager
-def aligned_records(lines: DataFrame, schema: StructType, *carried: str) -> Iterator[DataFrame]:
-    """The records among ``located_lines`` in the columns of ``schema``, followed by the ``carried`` columns.
+def rows_of_lines(lines: DataFrame, schema: StructType, *carried: str) -> Iterator[DataFrame]:
+    """The records among ``located_lines`` in the columns of ``schema``, then the ``carried`` ones.
 
-    A cell goes to the column that its file's cleaned header names, in any case. Other cells are dropped, and
-    absent or empty ones are null. Files of any size are read in splits: one pass finds the headers, and the
-    second joins them to the lines. The headers stay cached inside the block, so their size is known and the
-    lines aren't shuffled unless there are too many files to broadcast.
-
-    Both passes must see the same splits. That holds for the batch of a stream and for cached lines.
+    Files of any size are read in splits: one pass finds the headers, and the second joins them to the lines. The
+    headers stay cached inside the block, so their size is known and the lines aren't shuffled unless there are too
+    many files to broadcast. Both passes must see the same splits, as they do in the batch of a stream.
     """
     lines = lines.withColumn("_place", F.struct("split_start", F.monotonically_increasing_id()))
-    first = lines.groupBy("file_uri").agg(F.min(F.struct("_place", "line")).alias("first"))
-    names = F.transform(cells(F.col("first.line")), lambda cell: F.lower(clean_header(cell)))
-    wanted = F.lit([name.lower() for name in schema.names])
-    headers = first.withColumn("names", names).select(
-        "file_uri",
-        F.col("first._place").alias("_header_place"),
-        F.transform(wanted, lambda name: F.array_position("names", name).cast("int") - 1).alias("_positions"),
+    headers = (
+        lines.groupBy("file_uri")
+        .agg(F.min(F.struct("_place", "line")).alias("first"))
+        .withColumn("_names", _names(cells(F.col("first.line"))))
+        .select(
+            "file_uri",
+            file_name_of(F.col("file_uri")).alias("file_name"),
+            F.col("first._place").alias("_header_place"),
+            _positions(schema).alias("_positions"),
+        )
     )
     with cached(headers):
-        last_position = headers.agg(F.max(F.array_max("_positions"))).first()[0] or 0
-        by_position = [f"c{position}" for position in range(max(last_position, 0) + 1)]
-        parsed = F.from_csv("line", ", ".join(f"{name} string" for name in by_position), CSV_DIALECT)
-        records = (
-            lookup(lines, headers, ["file_uri"], "inner")
-            .where(F.col("_place") != F.col("_header_place"))
-            .withColumn("_parsed", parsed)
-            .withColumn("_cells", F.array("_parsed.*"))
-        )
-        picked = (
-            f"try_cast(get(_cells, _positions[{index}]) AS {field.dataType.simpleString()}) AS {quote(field.name)}"
-            for index, field in enumerate(schema)
-        )
-        yield records.selectExpr(*picked, *carried)
+        headers.count()
+        records = lookup(lines, headers, ["file_uri"], "inner").where(F.col("_place") != F.col("_header_place"))
+        yield _placed_cells(records, schema, carried)
+
+
+def _names(header: Column) -> Column:
+    return F.transform(header, lambda cell: F.lower(clean_header(cell)))
+
+
+def _positions(schema: StructType) -> Column:
+    """Where each column of the schema stands among a file's ``_names``, from 0; -1 if the file lacks it."""
+    wanted = text_array(name.lower() for name in schema.names)
+    return F.transform(wanted, lambda name: F.array_position("_names", name).cast("int") - 1)
+
+
+def _placed_cells(records: DataFrame, schema: StructType, carried: Sequence[str]) -> DataFrame:
+    picked = (
+        f"try_cast(nullif(get(_cells, _positions[{index}]), '') AS {field.dataType.simpleString()})"
+        f" AS {quote(field.name)}"
+        for index, field in enumerate(schema)
+    )
+    return records.withColumn("_cells", cells(F.col("line"))).selectExpr(*picked, *carried)

@@ -18,6 +18,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def read_silver(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The two tables that gold is made from: indicators and overdoses."""
+    return read_table(spark, data_dir, "stored_indicators"), read_table(spark, data_dir, "stored_overdoses")
+
+
 def read_landed_files(spark: SparkSession, data_dir: str, *feeds: str) -> DataFrame:
     """The landed files of some feeds, one row each: feed, file_name, landed_at and content."""
     tables = (read_table(spark, data_dir, f"{feed}_files").withColumn("feed", F.lit(feed)) for feed in feeds)
@@ -27,6 +32,6 @@ def read_landed_files(spark: SparkSession, data_dir: str, *feeds: str) -> DataFr
 def spread(rows: DataFrame) -> DataFrame:
     """Deal rows that are costly to decode to all cores, if they come from too few files to occupy them."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if len(rows.inputFiles()) < cores and rows.rdd.getNumPartitions() <= cores:
+    if rows.rdd.getNumPartitions() <= cores and len(rows.inputFiles()) < cores:
         return rows.repartition(cores)
     return rows

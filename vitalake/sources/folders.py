@@ -2,11 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitalake.functions.csv_text import CSV_DIALECT
 from vitalake.functions.names import quote, text_literal
 
 # With these, commas, quotes, line breaks and outer spaces in text survive writing and reading.
-_LOSSLESS_CSV = {**CSV_DIALECT, "header": "true", "multiLine": "true", "lineSep": "\n"}
+_LOSSLESS_CSV = {
+    "header": "true",
+    "escape": '"',
+    "multiLine": "true",
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def write_csv_folder(rows: DataFrame, path: str) -> None:

@@ -4,13 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from vitalake.functions.csv_text import raw_cells, split_lines, unquote
+from vitalake.functions.csv_text import raw_cells, unquote
 from vitalake.functions.json_text import is_json_object
 from vitalake.functions.names import clean_header, quote
 from vitalake.functions.numbers import is_decimal, to_integer
 from vitalake.schemas import fields
 from vitalake.session import default_settings
 from vitalake.sources.csv_files import file_records, with_header
+from vitalake.sources.lines import filled_lines
 
 # Each CSV type can hold the cells of those before it.
 _CSV_TYPES = ["int", "bigint", "double", "string"]
@@ -47,9 +48,8 @@ def csv_column_types(files: DataFrame) -> DataFrame:
 
 def json_member_types(files: DataFrame) -> DataFrame:
     """Per top-level member of one-line JSON documents: its ``data_type`` and the ``filled_documents``."""
-    lines = files.select(F.explode(split_lines(F.col("content"))).alias("line"))
     with default_settings(files.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
-        members = lines.where(is_json_object(F.col("line"))).select(
+        members = filled_lines(files).where(is_json_object(F.col("line"))).select(
             F.explode(F.try_parse_json("line").cast("map<string, variant>")).alias("field_name", "value")
         )
     kind = F.regexp_extract(F.schema_of_variant("value"), r"\w+", 0)

@@ -1,4 +1,6 @@
-"""Landing folders, where the feeds' files wait to be ingested."""
+"""Landing places, where the feeds' files wait to be ingested."""
+
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,34 +8,39 @@ from pyspark.sql import functions as F
 from vitalake import filesystem
 
 
-def deliver(files: DataFrame, landing_path: str) -> None:
-    """Unpack a table of files (file_name, content) into a landing folder, all in one step.
+@dataclass(frozen=True)
+class Landing:
+    """A folder of one feed's files, at any depth.
 
-    Spark names its output files itself, so each gets a folder ``file_name=<name>``; see ``landed_name``.
+    Attributes:
+        packed: Whether the files arrive packed into Parquet, one row (file_name, content) for each, which spares
+            storage and Spark millions of small files. Otherwise they lie there as they are, and may be of any size.
     """
-    spark = files.sparkSession
-    staged = filesystem.fresh_path(landing_path, "_delivery")
-    files.select("file_name", "content").write.partitionBy("file_name").text(staged)
-    filesystem.publish(spark, staged, filesystem.fresh_path(landing_path, "delivery"))
-
-
-def landed_name(file_uri: Column) -> Column:
-    """The name under which a file landed, whether it was put there directly or by ``deliver``."""
-
-    def decode(text: Column) -> Column:
-        return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
-
-    delivered_as = F.regexp_extract(file_uri, r"/file_name=([^/]+)/[^/]+\z", 1)
-    own_name = F.substring_index(file_uri, "/", -1)
-    return decode(F.when(delivered_as != "", decode(delivered_as)).otherwise(own_name))
-
 
-def read_files(spark: SparkSession, landing_path: str, feed: str = "") -> DataFrame:
-    """A landing folder as a table of whole files (feed, file_name, landed_at, content), for the file checks."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(landing_path)
-    return files.select(
-        F.lit(feed).alias("feed"),
-        landed_name(F.col("_metadata.file_path")).alias("file_name"),
-        F.col("modificationTime").alias("landed_at"),
-        F.col("content").cast("string").alias("content"),
-    )
+    path: str
+    packed: bool = False
+
+    def read(self, spark: SparkSession, feed: str = "") -> DataFrame:
+        """One row per whole file (feed, file_name, landed_at, content), for schema inference and the file checks."""
+        reader = spark.read.option("recursiveFileLookup", True)
+        if self.packed:
+            return reader.parquet(self.path).withColumn("feed", F.lit(feed))
+        return reader.load(self.path, format="binaryFile").select(
+            file_name_of(F.col("_metadata.file_path")).alias("file_name"),
+            F.col("modificationTime").alias("landed_at"),
+            F.col("content").cast("string").alias("content"),
+            F.lit(feed).alias("feed"),
+        )
+
+
+def deliver_packed(files: DataFrame, path: str) -> Landing:
+    """Add a table of whole files to a packed landing folder. A running stream sees all of them or none."""
+    staged = filesystem.fresh_path(path, "_delivery")
+    files.write.parquet(staged)
+    filesystem.publish(files.sparkSession, staged, filesystem.fresh_path(path, "delivery"))
+    return Landing(path, packed=True)
+
+
+def file_name_of(file_uri: Column) -> Column:
+    """The last part of a file's URI, without its percent escapes."""
+    return F.url_decode(F.replace(F.substring_index(file_uri, "/", -1), F.lit("+"), F.lit("%2B")))

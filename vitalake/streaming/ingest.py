@@ -10,22 +10,25 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 from vitalake import filesystem
 from vitalake.functions.json_text import member_texts
 from vitalake.schemas import INGESTION_DATE, dated, text_schema
-from vitalake.sources.csv_files import aligned_records, located_lines
+from vitalake.sources.csv_files import rows_of_files, rows_of_lines
+from vitalake.sources.datasets import spread
 from vitalake.sources.inference import infer_csv_schema, infer_json_schema
-from vitalake.sources.landing import landed_name, read_files
-from vitalake.streaming.runner import Pace, run_stream
+from vitalake.sources.landing import Landing
+from vitalake.sources.lines import filled_lines, located_lines
+from vitalake.streaming.runner import Pace, run_stream, streamable_path
 from vitalake.tables.appended import AppendedTable
 from vitalake.tables.loads import Load
 
 # Batches this large fill a cluster, and their headers still fit Spark's default broadcast threshold.
 INGEST_PACE = Pace.by_files(20_000)
 
+_PACKED_FILES = text_schema(["file_name", "content"])
 _LINEAGE = [StructField("file_name", StringType()), StructField("run_number", IntegerType())]
 
 
 def ingest_csv(
     spark: SparkSession,
-    landing_path: str,
+    landing: Landing,
     table_path: str,
     checkpoint_path: str,
     schema: StructType | None = None,
@@ -39,26 +42,28 @@ def ingest_csv(
         schema: The columns to keep. If not given, the first run infers them from the landed files.
         run_number: If given, each row also records its ``file_name`` and this ``run_number``.
     """
-    schema = schema or _settled_schema(spark, landing_path, checkpoint_path, infer_csv_schema)
+    schema = schema or _settled_schema(spark, landing, checkpoint_path, infer_csv_schema)
     lineage = [] if run_number is None else _LINEAGE
-    table = AppendedTable(spark, table_path, dated(StructType([*schema.fields, *lineage])))
-
-    def append(lines: DataFrame, load: Load) -> None:
-        with aligned_records(lines, schema, INGESTION_DATE, "file_uri") as records:
-            if lineage:
-                records = records.withColumns(
-                    {"file_name": landed_name(F.col("file_uri")), "run_number": F.lit(run_number)}
-                )
-            table.append(records.drop("file_uri"), load)
-
-    filesystem.make_folder(spark, table_path)
-    run_stream(_landed_lines(spark, landing_path, pace), append, checkpoint_path, pace)
+    carried = [INGESTION_DATE, "file_name"] if lineage else [INGESTION_DATE]
+    table = AppendedTable(spark, table_path, dated(StructType([*schema.fields, *lineage]))).create()
+
+    def append(rows: DataFrame, load: Load) -> None:
+        table.append(rows.withColumn("run_number", F.lit(run_number)) if lineage else rows, load)
+
+    def append_files(files: DataFrame, load: Load) -> None:
+        append(rows_of_files(spread(files), schema, *carried), load)
+
+    def append_lines(lines: DataFrame, load: Load) -> None:
+        with rows_of_lines(lines, schema, *carried) as rows:
+            append(rows, load)
+
+    run_stream(_arrivals(spark, landing, pace), append_files if landing.packed else append_lines, checkpoint_path, pace)
     return table
 
 
 def ingest_json(
     spark: SparkSession,
-    landing_path: str,
+    landing: Landing,
     table_path: str,
     checkpoint_path: str,
     members: Sequence[str] | None = None,
@@ -71,30 +76,33 @@ def ingest_json(
         members: The top-level members to keep, each as JSON text in a column of its lower-case name. If not
             given, the first run takes all that occur in the landed files.
     """
-    members = members or _settled_schema(spark, landing_path, checkpoint_path, infer_json_schema).names
-    table = AppendedTable(spark, table_path, dated(text_schema(members)))
-    documents = (
-        _landed_lines(spark, landing_path, pace)
-        .select(member_texts(F.col("line"), members).alias("document"), INGESTION_DATE)
-        .select("document.*", INGESTION_DATE)
-        .toDF(*table.schema.names)
-    )
-    filesystem.make_folder(spark, table_path)
-    run_stream(documents, table.append, checkpoint_path, pace)
+    members = members or _settled_schema(spark, landing, checkpoint_path, infer_json_schema).names
+    table = AppendedTable(spark, table_path, dated(text_schema(members))).create()
+
+    def append(batch: DataFrame, load: Load) -> None:
+        lines = filled_lines(spread(batch), INGESTION_DATE) if landing.packed else batch
+        documents = lines.select(member_texts(F.col("line"), members).alias("document"), INGESTION_DATE)
+        table.append(documents.select("document.*", INGESTION_DATE).toDF(*table.schema.names), load)
+
+    run_stream(_arrivals(spark, landing, pace), append, checkpoint_path, pace)
     return table
 
 
-def _landed_lines(spark: SparkSession, landing_path: str, pace: Pace) -> DataFrame:
-    """The lines of new files. In a stream ``current_date`` is the batch's, so a replay repeats the date."""
-    text = pace.reader(spark).text(landing_path, lineSep="\n", recursiveFileLookup=True)
-    return located_lines(text).withColumn(INGESTION_DATE, F.current_date())
+def _arrivals(spark: SparkSession, landing: Landing, pace: Pace) -> DataFrame:
+    """A stream of packed files, or of the lines of loose ones. The date is the batch's, so a replay repeats it."""
+    reader, path = pace.reader(spark).option("recursiveFileLookup", True), streamable_path(spark, landing.path)
+    if landing.packed:
+        arrivals = reader.schema(_PACKED_FILES).parquet(path)
+    else:
+        arrivals = located_lines(reader.text(path, lineSep="\n"))
+    return arrivals.withColumn(INGESTION_DATE, F.current_date())
 
 
 def _settled_schema(
-    spark: SparkSession, landing_path: str, checkpoint_path: str, infer: Callable[[DataFrame], StructType]
+    spark: SparkSession, landing: Landing, checkpoint_path: str, infer: Callable[[DataFrame], StructType]
 ) -> StructType:
     """Infer a schema once and keep it with the checkpoint, so that later files can't change the table's types."""
-    path = f"{checkpoint_path}/inferred_schema.json"
+    path = f"{checkpoint_path}/inferred/schema.json"
     if not filesystem.exists(spark, path):
-        filesystem.write_text(spark, path, infer(read_files(spark, landing_path)).json())
+        filesystem.claim(spark, path, infer(landing.read(spark)).json())
     return StructType.fromJson(json.loads(filesystem.read_text(spark, path)))

@@ -6,11 +6,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitalake.analytics.cells import cells, labels
+from vitalake.analytics.cells import labels
 from vitalake.feeds import economy
 from vitalake.functions.csv_text import is_tag
+from vitalake.operators.groups import with_group_totals
 from vitalake.operators.lookup import lookup
-from vitalake.schemas import INDICATOR_KEY, INGESTION_DATE
+from vitalake.operators.upsert import split_by_load
+from vitalake.schemas import INDICATOR_KEY, INGESTION_DATE, REVISION_ALERTS
 from vitalake.session import cached
 from vitalake.streaming.runner import ONE_LOAD, Pace, run_stream
 from vitalake.tables.appended import AppendedTable
@@ -66,18 +68,17 @@ def pass_on_once(
 
 
 def large_revisions(figures: DataFrame, stored: DataFrame, descriptions: DataFrame, share: float) -> DataFrame:
-    """The arriving figures that differ from their stored cell by more than ``share`` of it.
+    """The arriving figures that differ from the mean of their non-zero stored values by more than ``share`` of it.
 
-    Only the stored rows of arriving keys are averaged, so a small batch shuffles little of silver.
+    A small batch shuffles only the stored rows of its own keys.
     """
-    concerned = lookup(stored, figures.select(*INDICATOR_KEY).distinct(), INDICATOR_KEY, "left_semi")
-    known = cells(concerned).withColumnRenamed("value", "stored_value")
-    revised = lookup(figures, known, INDICATOR_KEY, "inner").where(
-        F.abs(F.col("value") - F.col("stored_value")) > share * F.abs("stored_value")
-    )
-    return lookup(revised, labels(descriptions), ["indicator"]).select(
-        "indicator", "description", "country", "year", INGESTION_DATE, F.col("value").alias("new_value"), "stored_value"
+    concerned, _ = split_by_load(stored, figures, INDICATOR_KEY) or (stored, None)
+    known = concerned.where(F.col("value") != 0).select(*INDICATOR_KEY, "value")
+    both = figures.withColumnRenamed("value", "new_value").unionByName(known, allowMissingColumns=True)
+    revised = with_group_totals(both, INDICATOR_KEY, {"stored_value": F.avg("value")}).where(
+        F.abs(F.col("new_value") - F.col("stored_value")) > share * F.abs("stored_value")
     )
+    return lookup(revised, labels(descriptions), ["indicator"]).select(*REVISION_ALERTS.names)
 
 
 def alert_on_revisions(
@@ -90,14 +91,11 @@ def alert_on_revisions(
     share: float = 0.1,
 ) -> AppendedTable:
     """Append the ``large_revisions`` in an economy bronze stream to a table, each once."""
-    figures = economy.readable_figures(bronze)
-    schema = large_revisions(figures, stored, descriptions, share).schema
-    table = AppendedTable(bronze.sparkSession, table_path, schema)
+    table = AppendedTable(bronze.sparkSession, table_path, REVISION_ALERTS)
 
     def append(batch: DataFrame, load: Load) -> None:
         with cached(batch):
-            if batch.count():
-                table.append(large_revisions(batch, stored, descriptions, share), load)
+            table.append(large_revisions(batch, stored, descriptions, share), load)
 
-    run_stream(figures, append, checkpoint_path, pace)
+    run_stream(economy.readable_figures(bronze), append, checkpoint_path, pace)
     return table

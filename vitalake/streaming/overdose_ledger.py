@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from vitalake.feeds import overdoses
 from vitalake.schemas import OVERDOSES
 from vitalake.session import cached, in_parallel
+from vitalake.sources.datasets import spread
 from vitalake.streaming.runner import ONE_LOAD, Pace, run_stream
 from vitalake.tables.loads import Load
 from vitalake.tables.versioned import VersionedTable
@@ -52,7 +53,7 @@ class OverdoseLedger:
         """Take in one load. After a failure halfway, taking it again completes it."""
         with (
             cached(overdoses.entities(documents).dropna(subset=["entity_id", "code"])) as entities,
-            cached(overdoses.latest_deaths(documents)) as figures,
+            cached(overdoses.latest_deaths(spread(documents))) as figures,
         ):
             touched = entities.select("entity_id").union(figures.select("entity_id")).distinct()
             buckets = self.deaths.partitions_of(self._bucketed(touched))

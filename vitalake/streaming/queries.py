@@ -11,8 +11,8 @@ from vitalake import schemas
 from vitalake.feeds import economy, health
 from vitalake.plans.lake import ECONOMY, FEED_SCHEMAS, HEALTH, OVERDOSE, Lake
 from vitalake.plans.trial import new_lake, restore, two_deliveries, two_loads
-from vitalake.sources.datasets import read_landed_files, read_table, spread, table_path
-from vitalake.sources.landing import deliver
+from vitalake.sources.datasets import read_table, table_path
+from vitalake.sources.landing import deliver_packed
 from vitalake.streaming import latest, monitors
 from vitalake.streaming.drill import stop_and_restart
 from vitalake.streaming.ingest import INGEST_PACE, ingest_csv
@@ -29,16 +29,16 @@ _TRIAL_BATCHES = 3
 def bronze_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the economy files in three runs, stopping the second once, and count each file's bronze rows."""
     lake = new_lake(spark)
-    landing = lake.landing(ECONOMY)
+    landing = lake.landing(ECONOMY, packed=True)
 
     def ingest(run_number: int, pace: Pace = INGEST_PACE) -> AppendedTable:
-        paths = landing, lake.bronze(ECONOMY).path, lake.checkpoint("wb_bronze")
-        return ingest_csv(spark, *paths, FEED_SCHEMAS[ECONOMY], run_number=run_number, pace=pace)
+        places = landing, lake.bronze(ECONOMY).path, lake.checkpoint("wb_bronze")
+        return ingest_csv(spark, *places, FEED_SCHEMAS[ECONOMY], run_number=run_number, pace=pace)
 
-    earlier, later = two_deliveries(spread(read_landed_files(spark, data_dir, ECONOMY)))
-    deliver(earlier, landing)
+    earlier, later = two_deliveries(read_table(spark, data_dir, "wb_files"))
+    deliver_packed(earlier, landing.path)
     ingest(1)
-    deliver(later, landing)
+    deliver_packed(later, landing.path)
     stop_and_restart(lambda pace: ingest(2, pace), INGEST_PACE)
     return ingest(3).read().groupBy("file_name", "run_number").agg(F.count("*").alias("row_count"))
 

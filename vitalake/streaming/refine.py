@@ -12,6 +12,7 @@ from vitalake.feeds import overdoses
 from vitalake.operators.upsert import MergeRule
 from vitalake.schemas import DEATH_COLUMNS, INDICATOR_KEY, INGESTION_DATE, OVERDOSE_KEY
 from vitalake.session import cached, in_parallel
+from vitalake.sources.datasets import spread
 from vitalake.streaming.runner import ONE_LOAD, Pace, run_stream
 from vitalake.tables.loads import Load
 from vitalake.tables.versioned import VersionedTable
@@ -57,6 +58,6 @@ def refine_overdoses(bronze: DataFrame, table: VersionedTable, checkpoint_path:
     """Merge a stream of overdose documents. Each load overwrites the country-years it carries, zeros included."""
 
     def merge(documents: DataFrame, load: Load) -> None:
-        table.merge(overdoses.reshape(documents), OVERDOSE_MERGE, load)
+        table.merge(overdoses.reshape(spread(documents)), OVERDOSE_MERGE, load)
 
     run_stream(bronze, merge, checkpoint_path, pace)

@@ -26,6 +26,7 @@ _LARGE_STATE = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -73,10 +74,12 @@ ONE_LOAD = Pace()
 
 def read_table_stream(spark: SparkSession, path: str, schema: StructType, pace: Pace = ONE_LOAD) -> DataFrame:
     """The rows of an append-only Parquet table as a stream."""
-    if filesystem.is_file(spark, path):
-        # The file source takes a single file only in the form of a pattern.
-        path = f"{path[:-1]}[{path[-1]}]"
-    return pace.reader(spark).schema(schema).parquet(path)
+    return pace.reader(spark).schema(schema).parquet(streamable_path(spark, path))
+
+
+def streamable_path(spark: SparkSession, path: str) -> str:
+    """The path for a file stream, which takes a single file only in the form of a pattern."""
+    return f"{path[:-1]}[{path[-1]}]" if filesystem.is_file(spark, path) else path
 
 
 def stream_name(checkpoint_path: str) -> str:

@@ -19,6 +19,11 @@ class AppendedTable:
     path: str
     schema: StructType
 
+    def create(self) -> "AppendedTable":
+        """Create the table's folder unless it exists, so that a stream can start on it before the first load."""
+        filesystem.make_folder(self.spark, self.path)
+        return self
+
     def append(self, rows: DataFrame, load: Load) -> None:
         """Add the rows of a load. Those of one date appear in one step, and not again if the load is replayed."""
         staged = filesystem.fresh_path(self.path, "_incoming")

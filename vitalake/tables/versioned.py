@@ -10,13 +10,15 @@ import logging
 import random
 import time
 from collections.abc import Callable, Collection
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType, IntegralType, StructType
 
 from vitalake import filesystem
-from vitalake.operators.upsert import MergeRule, upsert
+from vitalake.functions.names import quote
+from vitalake.operators.upsert import MergeRule, insert_all, split_by_load, upsert
 from vitalake.session import cached
 from vitalake.tables import catalog
 from vitalake.tables.loads import Load
@@ -39,6 +41,7 @@ class VersionedTable:
         name: The name that ``register`` gives it. Once registered, the name follows every change.
         attempts: How often a change is tried before ``WriteConflict`` is raised.
         kept_versions: How many versions stay readable, for queries that are still running and for audits.
+        large_bytes: The size from which an extra scan is cheaper than shuffling rows that a load leaves alone.
     """
 
     spark: SparkSession
@@ -48,6 +51,7 @@ class VersionedTable:
     name: catalog.TableName | None = None
     attempts: int = 5
     kept_versions: int = 30
+    large_bytes: int = 256 * 1024 * 1024
 
     def exists(self) -> bool:
         return self._has_version(0)
@@ -83,42 +87,75 @@ class VersionedTable:
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The names of the partitions that the rows fall in."""
-        return [row[0] for row in rows.selectExpr(self.snapshot().partition_name_sql).distinct().collect()]
+        current = self.snapshot()
+        if not current.partition_by:
+            return [WHOLE]
+        values = rows.select(quote(current.partition_by)).distinct()
+        return [name for (name,) in values.selectExpr(current.partition_name_sql).collect()]
 
     def replace(self, rows: DataFrame, load: Load | None = None) -> None:
         """Make the rows the table's whole content."""
         self.update(lambda _: rows, load=load)
 
-    def merge(self, rows: DataFrame, rule: MergeRule, load: Load | None = None) -> None:
-        """Upsert the rows. Partitions that receive none are neither read nor written."""
-        current = self.snapshot()
-        if current.partition_by and current.partition_by not in rule.keys:
-            raise ValueError(f"merge keys must include the partition column {current.partition_by}")
-        if not current.contains(load):
-            with cached(rows):
-                self.update(lambda stored: upsert(stored, rows, rule), self.partitions_of(rows), load)
-
     def update(
         self,
         change: Callable[[DataFrame], DataFrame],
         partitions: Collection[str] | None = None,
         load: Load | None = None,
     ) -> None:
-        """Replace the rows of some partitions, or of all, by ``change`` of them.
+        """Replace the rows of some partitions, or of all, by ``change`` of them."""
+
+        def changed(base: Snapshot) -> tuple[Snapshot, DataFrame]:
+            touched = base if partitions is None else base.only(partitions)
+            return touched, _rebalanced(change(touched.read(self.spark, self.path)), base.partition_by)
+
+        self._rewrite(changed, load)
+
+    def merge(self, rows: DataFrame, rule: MergeRule, load: Load | None = None) -> None:
+        """Upsert the rows. Partitions that receive none are neither read nor written.
+
+        When a small load meets a large table, only the rows that it may match are shuffled; the others are copied.
+        """
+        partition_by = self.snapshot().partition_by
+        if partition_by and partition_by not in rule.keys:
+            raise ValueError(f"merge keys must include the partition column {partition_by}")
+
+        def merged(base: Snapshot) -> tuple[Snapshot, DataFrame]:
+            if not base.parts:
+                return base, _rebalanced(insert_all(base.read(self.spark, self.path), rows, rule), partition_by)
+            touched = base.only(self.partitions_of(caches.enter_context(cached(rows))))
+            stored = touched.read(self.spark, self.path)
+            if self._size(touched) >= self.large_bytes and (split := split_by_load(stored, rows, rule.keys)):
+                concerned, others = split
+                changed = upsert(caches.enter_context(cached(concerned)), rows, rule, cluster_by=partition_by)
+                return touched, others.unionByName(changed, allowMissingColumns=True)
+            return touched, upsert(stored, rows, rule, cluster_by=partition_by)
+
+        with ExitStack() as caches:
+            self._rewrite(merged, load)
+
+    def expired_folders(self) -> list[str]:
+        """The folders that no kept version needs. Earlier runs made them, so removing them is the owner's call."""
+        oldest_kept = self._current_version() - self.kept_versions + 1
+        folders = [folder for version in range(oldest_kept) for folder in sorted(self._last_used_by(version))]
+        present = set(filesystem.list_names(self.spark, self.path))
+        return [f"{self.path}/{folder}" for folder in folders if folder in present]
+
+    def _rewrite(self, plan: Callable[[Snapshot], tuple[Snapshot, DataFrame]], load: Load | None) -> None:
+        """Publish the next version, unless the table already contains ``load``.
 
-        Nothing happens if the table already contains ``load``.
+        Given the current version, ``plan`` returns the partitions to give up and the rows that take their place.
         """
         for attempt in range(self.attempts):
             time.sleep(random.uniform(0, 0.1 * attempt**2))
             base = self.snapshot()
             if base.contains(load):
                 return
-            touched = base.partitions if partitions is None else set(partitions)
-            rows = change(base.only(touched).read(self.spark, self.path))
+            touched, rows = plan(base)
             part = self._write(rows, base.partition_by)
-            kept = base.only(base.partitions - touched).parts
-            loads = base.last_loads | ({load.writer: load.number} if load else {})
+            kept = base.only(base.partitions - touched.partitions).parts
             parts = [*kept, part] if part.partitions else kept
+            loads = base.last_loads | ({load.writer: load.number} if load else {})
             if self._commit(Snapshot(base.version + 1, rows.schema, base.partition_by, parts, loads)):
                 self._after_commit(base.version + 1)
                 return
@@ -126,36 +163,18 @@ class VersionedTable:
             self._discard(part.folder)
         raise WriteConflict(f"gave up on {self.path} after {self.attempts} attempts")
 
-    def expired_folders(self) -> list[str]:
-        """The folders that no kept version needs. Earlier runs made them, so removing them is the owner's call."""
-        oldest_kept = self._current_version() - self.kept_versions + 1
-        folders = [folder for version in range(oldest_kept) for folder in sorted(self._last_used_by(version))]
-        present = set(filesystem.list_names(self.spark, self.path))
-        return [f"{self.path}/{folder}" for folder in folders if folder in present]
-
     def _write(self, rows: DataFrame, partition_by: str | None) -> Part:
-        """Write rows to a new folder. Rebalancing splits a large partition and joins the pieces of small ones."""
         path = filesystem.fresh_path(self.path, "data")
-        if partition_by:
-            rows.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(path)
-            partitions = [name for name in filesystem.list_names(self.spark, path) if "=" in name]
-        else:
-            rows.write.parquet(path)
-            partitions = [WHOLE]
-        return Part(path.rpartition("/")[2], rows.columns, partitions)
+        rows.write.parquet(path, partitionBy=partition_by)
+        folders = (name for name in filesystem.list_names(self.spark, path) if "=" in name) if partition_by else [WHOLE]
+        return Part(path.rpartition("/")[2], rows.columns, list(folders))
 
-    def _commit(self, snapshot: Snapshot) -> bool:
-        """Claim the snapshot's version number and tell whether that worked.
+    def _size(self, snapshot: Snapshot) -> int:
+        """The bytes in the folders that a version uses."""
+        return sum(filesystem.size(self.spark, f"{self.path}/{folder}") for folder in snapshot.folders)
 
-        Renaming a file may overwrite its target, but renaming a folder never replaces the files of another.
-        So the version file travels in a folder, and whoever then finds their own file in place has won.
-        """
-        text = snapshot.to_json()
-        target, _, file_name = self._version_file(snapshot.version).rpartition("/")
-        staged = filesystem.fresh_path(f"{self.path}/_versions", "_claim")
-        filesystem.write_text(self.spark, f"{staged}/{file_name}", text)
-        filesystem.publish(self.spark, staged, target)
-        return filesystem.read_text(self.spark, f"{target}/{file_name}") == text
+    def _commit(self, snapshot: Snapshot) -> bool:
+        return filesystem.claim(self.spark, self._version_file(snapshot.version), snapshot.to_json())
 
     def _after_commit(self, version: int) -> None:
         if self.name and catalog.is_registered(self.spark, self.name):
@@ -187,3 +206,8 @@ class VersionedTable:
         if version < 0:
             raise FileNotFoundError(f"no table at {self.path}")
         return version
+
+
+def _rebalanced(rows: DataFrame, partition_by: str | None) -> DataFrame:
+    """Rows ready for a partitioned write: a large partition is split, and the pieces of a small one are joined."""
+    return rows.hint("rebalance", partition_by) if partition_by else rows
