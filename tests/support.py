@@ -2,6 +2,8 @@
 
 import math
 from collections import Counter
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -19,6 +21,13 @@ def assert_rows(frame: DataFrame, expected: list[tuple]) -> None:
     assert rows_of(frame) == Counter(expected)
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as ``explain`` prints it; the final adaptive one if the frame has been collected."""
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue().partition("== Initial Plan ==")[0]
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over the tables of an exported dataset."""
     with duckdb.connect() as connection:

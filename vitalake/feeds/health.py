@@ -14,8 +14,8 @@ LIFE_EXPECTANCY_AT_60 = "WHOSIS_000015"
 PUBLISHED = "PUBLISHED"
 WITHDRAWN = "VOID"
 BOTH_SEXES = "BTSX"
-FEMALE = "FMLE"
-MALE = "MLE"
+FEMALE = "F"
+MALE = "M"
 
 # The columns that tell one reported figure from another.
 BREAKDOWN_KEY = [

@@ -164,7 +164,7 @@ FROM latest GROUP BY ALL HAVING bool_and(publishstate_code = 'PUBLISHED')
 GAPS_BETWEEN_SEXES = f"""
 SELECT *, female::DOUBLE - male AS gap
 FROM (SELECT * EXCLUDE (ingestion_date) FROM ({CURRENT_BREAKDOWNS}))
-PIVOT (max(value) FOR sex_code IN ('FMLE' AS female, 'MLE' AS male))
+PIVOT (max(value) FOR sex_code IN ('F' AS female, 'M' AS male))
 WHERE gap IS NOT NULL
 """
 

@@ -12,10 +12,11 @@ from vitalake.functions.names import quote
 def is_json_object(text: Column) -> Column:
     """Whether the text is exactly one complete JSON object. Never null.
 
-    Spark's parsers stop at the end of the first value, so the text is put in a list to have its tail checked.
+    Spark's parsers stop at the end of the first value, so the text is put in a list with two more items.
+    Those are only reached if nothing follows the object.
     """
-    values = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
-    return F.coalesce(text.rlike(r'\A\s*+\{\s*+["}]') & (values == 1), F.lit(False))
+    values = F.json_array_length(F.concat(F.lit("["), text, F.lit(", 0, 0]")))
+    return F.coalesce(text.rlike(r'\A\s*+\{\s*+["}]') & (values == 3), F.lit(False))
 
 
 def object_members(text: Column, member_type: str) -> Column:

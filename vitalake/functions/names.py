@@ -44,8 +44,8 @@ def quote(identifier: str) -> str:
 
 
 def text_literal(text: str) -> str:
-    """Text as a SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """Text as a SQL string literal. Dollar signs are escaped too, or Spark would expand ``${...}`` as a variable."""
+    return "'" + text.translate(str.maketrans({"\\": r"\\", "'": r"\'", "$": r"\044"})) + "'"
 
 
 def text_array(texts: Iterable[str]) -> Column:

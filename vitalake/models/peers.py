@@ -38,14 +38,16 @@ def profiles(gold: DataFrame) -> DataFrame:
 def cluster(gold: DataFrame, clusters: int = 5, starts: int = 8) -> DataFrame:
     """Each country's ``cluster``, numbered from 0, and its ``distance`` to that cluster's mean profile.
 
-    k-means only finds a local optimum, so the best of several starts is kept.
+    There are no more clusters than distinct profiles. k-means only finds a local optimum, so the best of several
+    starts is kept.
     """
     points = profiles(gold).withColumn("features", array_to_vector(F.array(*GOLD_FIGURES)))
-    if points.isEmpty():
+    k = len(points.select(*GOLD_FIGURES).distinct().take(clusters))
+    if k < 2:
         return points.select("country", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=clusters, seed=seed, initSteps=clusters, maxIter=50, tol=0.005).fit(points)
+        return KMeans(k=k, seed=seed, initSteps=k, maxIter=50, tol=0.005).fit(points)
 
     models = in_parallel(gold.sparkSession, *(partial(fit, seed) for seed in range(starts)))
     assigned = min(models, key=lambda model: model.summary.trainingCost).transform(points)

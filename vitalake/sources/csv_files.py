@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vitalake.functions.csv_text import cells
-from vitalake.functions.names import clean_header, quote, text_array
+from vitalake.functions.names import clean_header, text_array
 from vitalake.operators.lookup import lookup
 from vitalake.session import cached
 from vitalake.sources.landing import file_name_of
@@ -82,7 +82,7 @@ def _positions(schema: StructType) -> Column:
 def _placed_cells(records: DataFrame, schema: StructType, carried: Sequence[str]) -> DataFrame:
     picked = (
         f"try_cast(nullif(get(_cells, _positions[{index}]), '') AS {field.dataType.simpleString()})"
-        f" AS {quote(field.name)}"
         for index, field in enumerate(schema)
     )
-    return records.withColumn("_cells", cells(F.col("line"))).selectExpr(*picked, *carried)
+    placed = records.withColumn("_cells", cells(F.col("line"))).selectExpr(*picked, *carried)
+    return placed.toDF(*schema.names, *carried)
