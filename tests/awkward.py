@@ -37,8 +37,11 @@ def awkward_tables() -> dict[str, list[tuple]]:
     def figure() -> float:
         return pick([0.0, -2.0, 0.5, 1.0, 1.0, 1.25, 2.0, 3.0, 4096.0])
 
+    def any_point() -> tuple:
+        return pick([1, 2, 3, 2**40, None]), pick([2000, "2001", 1999, "x"]), pick([figure(), None])
+
     def any_variable() -> dict:
-        points = [(pick([1, 2, 3, 2**40, None]), pick([2000, "2001", 1999, "x"]), pick([figure(), None])) for _ in "abc"]
+        points = [any_point() for _ in range(3)]
         fault = pick([{}, {}, {"values": [1.0]}, {"years": None}, {"datasetName": None}])
         updated_at = pick([None, "2020-01-01T03:00:00+02:00", "2020-01-01T02:00:00Z"])
         return variable(pick(["Opioid", "Drug", "opioid"]), updated_at, *points) | fault
@@ -68,7 +71,7 @@ def awkward_tables() -> dict[str, list[tuple]]:
         )
 
     def any_document() -> tuple:
-        entities = {pick([1, 2, 2**40, "x"]): (pick(_NAMES), pick(_COUNTRIES)) for _ in "ab"}
+        entities = {pick([1, 2, 2**40, "x"]): (pick(_NAMES), pick(_COUNTRIES)) for _ in range(2)}
         return overdose_row(entities, any_variable(), any_variable(), ingested=pick([1, 20]))
 
     years = range(2000, 2019)
@@ -82,7 +85,8 @@ def awkward_tables() -> dict[str, list[tuple]]:
         "stored_indicators": [(pick(_CODES), pick(_COUNTRIES), pick(years), figure()) for _ in range(1800)],
         "stored_descriptions": [(pick(_CODES), pick(_NAMES)) for _ in range(9)],
         "stored_overdoses": [
-            deaths_row(pick(_NAMES), pick(_COUNTRIES[:-1]), pick(years), opioids=figure(), cocaine=1.0) for _ in range(200)
+            deaths_row(pick(_NAMES), pick(_COUNTRIES[:-1]), pick(years), opioids=figure(), cocaine=1.0)
+            for _ in range(200)
         ],
         "stored_gold": [gold_row(pick(_NAMES), pick(years), medical_doctors=figure()) for _ in range(200)],
     }

@@ -8,26 +8,11 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StringType, StructType, TimestampNTZType
 
 from vitalake import schemas
-from vitalake.plans.lake import FEED_SCHEMAS
+from vitalake.sources.datasets import TABLE_SCHEMAS
 
-HEALTH_BRONZE, ECONOMY_BRONZE, OVERDOSE_BRONZE = map(schemas.dated, FEED_SCHEMAS.values())
-FILES = StructType().add("file_name", StringType()).add("landed_at", TimestampNTZType()).add("content", StringType())
-
-EXPORT_SCHEMAS = {
-    "who_files": FILES,
-    "wb_files": FILES,
-    "overdose_files": FILES,
-    "who_bronze": HEALTH_BRONZE,
-    "wb_bronze": ECONOMY_BRONZE,
-    "overdose_bronze": OVERDOSE_BRONZE,
-    "stored_indicators": schemas.INDICATORS,
-    "stored_descriptions": schemas.DESCRIPTIONS,
-    "stored_overdoses": schemas.OVERDOSES,
-    "stored_gold": schemas.GOLD_ALL,
-}
+HEALTH_BRONZE, ECONOMY_BRONZE, OVERDOSE_BRONZE = map(schemas.dated, schemas.FEED_SCHEMAS.values())
 
 
 def day(number: int) -> date:
@@ -91,7 +76,7 @@ def gold_row(country: str | None, year: int, **figures: float) -> tuple:
 def write_export(folder: Path, **tables: Iterable[tuple]) -> str:
     """Write an exported dataset. The tables that aren't given are empty."""
     folder.mkdir(exist_ok=True)
-    for name, schema in EXPORT_SCHEMAS.items():
+    for name, schema in TABLE_SCHEMAS.items():
         records = [dict(zip(schema.names, row, strict=True)) for row in tables.get(name, ())]
         pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(schema)), folder / f"{name}.parquet")
     return str(folder)

@@ -17,7 +17,7 @@ def test_reach_estimates_are_close_although_loads_overlap(spark, tmp_path):
     ]
     pairs = [("A", "B2000"), ("AB", "2000"), ("a", None), ("", ""), (None, "2000"), ("A", "B2000")]
     odd = [health_row(gho_code="odd", country_code=country, year_code=year) for country, year in pairs]
-    others = [health_row(gho_code="regional", country_code=None), health_row(gho_code="#tag"), health_row(gho_code=None)]
+    others = [health_row(gho_code=code, country_code=None) for code in ("regional", "#tag", None)]
     reach = queries.approx_indicator_reach(spark, write_export(tmp_path, who_bronze=wide + odd + others))
 
     found = {indicator: counts for indicator, *counts in reach.collect()}

@@ -125,9 +125,10 @@ def test_the_latest_instant_wins_and_then_the_greatest_value(frame):
         variable("Opioid", LATE, (1, 2001, 0.0)) | {"values": None},
     ]
     points = overdoses.latest_points(frame([overdose_row({}, version) for version in versions], OVERDOSE_BRONZE))
+    seven, eight = datetime(2020, 1, 1, 7), datetime(2020, 1, 1, 8)
     assert_rows(
         points.selectExpr("year", "CAST(updated_at AS TIMESTAMP_NTZ)", "value"),
-        [(2000, datetime(2020, 1, 1, 8), None), (2001, datetime(2020, 1, 1, 7), 2), (1990, None, 3), (1991, None, None)],
+        [(2000, eight, None), (2001, seven, 2), (1990, None, 3), (1991, None, None)],
     )
 
 
@@ -152,7 +153,8 @@ def test_gold_averages_zeros_in_and_needs_both_sides(frame):
         (DOCTOR_DENSITY, "AA", 2001, 1.0),
         (DOCTOR_DENSITY, None, 2000, 1.0),
     ]
-    deaths = [deaths_row("Aland", "AA", 2000, cocaine=3)] * 2 + [deaths_row(None, "BB", 2000), deaths_row("C", "CC", 2000)]
+    deaths = [deaths_row("Aland", "AA", 2000, cocaine=3)] * 2
+    deaths += [deaths_row(None, "BB", 2000), deaths_row("C", "CC", 2000)]
     means = gold.health_indicators(frame(figures, INDICATORS))
     features = gold.all_indicators(means, frame(deaths, OVERDOSES))
     assert (means.dtypes, features.dtypes) == (frame([], GOLD_HEALTH).dtypes, frame([], GOLD_ALL).dtypes)

@@ -90,4 +90,5 @@ def test_members_keep_their_json_value(frame):
 def test_correlation_with_a_constant_is_null(frame):
     rows = frame([(0.1, 1.0, -2.0), (0.1, 2.0, -4.0), (0.1, 4.0, -8.0)], "flat double, x double, y double")
     flat, x, y = map(F.col, rows.columns)
-    assert tuple(rows.select(statistics.pearson(flat, x), statistics.pearson(x, y)).first()) == (None, pytest.approx(-1))
+    correlations = rows.select(statistics.pearson(flat, x), statistics.pearson(x, y))
+    assert correlations.first() == (None, pytest.approx(-1))

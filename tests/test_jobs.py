@@ -1,6 +1,10 @@
 """The scheduled jobs from loose files to gold, mostly through the command line. The files are made up."""
 
 import json
+import time
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
+from queue import Queue
 from uuid import uuid4
 
 import pytest
@@ -11,6 +15,8 @@ from tests.support import assert_rows
 from vitalake import cli
 from vitalake.plans import jobs
 from vitalake.plans.lake import Lake
+from vitalake.quality import queries as quality
+from vitalake.streaming.runner import Pace, stop_stream
 from vitalake.tables import catalog
 
 HEALTH_FILE = """\
@@ -82,6 +88,37 @@ def test_single_stages_show_their_tables(spark, database, run, capsys):
     assert spark.table(f"{database}.gold_health_indicators").count() == 2
 
 
+def test_optional_streams_and_an_export_work_on_the_lake(spark, base, database, capsys):
+    jobs.run_bronze(spark, str(base), "wb")
+    jobs.run_silver(spark, str(base), database, "wb")
+    write_files(base / "landing" / "wb", {"copy.csv": ECONOMY_FILE.format(100), "new.csv": ECONOMY_FILE.format(200)})
+    jobs.run_bronze(spark, str(base), "wb")
+    for stream, rows in [("revision-alerts", 1), ("distinct-records", 2), ("latest-figures", 1), ("load-counts", 1)]:
+        cli.main(["follow", stream, "--base-path", str(base)])
+        assert capsys.readouterr().out.endswith(f"\n{rows} rows\n")
+
+    export = str(base / "export")
+    cli.main(["export", "--base-path", str(base), "--data-dir", export])
+    assert_rows(quality.redelivered_files(spark, export).drop("delay_seconds"), [("wb", "copy.csv", "a.csv")])
+    assert_rows(quality.merge_change_log(spark, export), [("NY.GDP.PCAP.CD", "AA", 2010, "update", 100, 200, 1)])
+
+
+def test_a_repeating_silver_job_may_start_before_the_first_load(spark, base, database):
+    written = Queue()
+    pace = replace(Pace().repeating("1 second"), after_batch=written.put)
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(jobs.run_silver, spark, str(base), database, "wb", pace)
+        try:
+            while not (spark.streams.active or running.done()):
+                time.sleep(0.1)
+            jobs.run_bronze(spark, str(base), "wb")
+            written.get(timeout=120)
+            assert_rows(spark.table(f"{database}.silver_health_indicators"), [("NY.GDP.PCAP.CD", "AA", 2010, 100)])
+        finally:
+            stop_stream(spark, Lake.open(spark, str(base)).checkpoint("wb_silver"))
+        running.result()
+
+
 def test_gold_waits_for_every_silver_stage(spark, base, database):
     write_files(base / "damaged", {"part.parquet": "no Parquet at all"})
     with pytest.raises(StreamingQueryException):

@@ -1,7 +1,7 @@
 """The general operators against brute-force versions."""
 
 import random
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
@@ -22,7 +22,8 @@ KEEP_ALL_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 @pytest.mark.parametrize("hot_group_rows", [1, 3, 1000])
 def test_group_totals_are_the_same_on_both_routes(frame, hot_group_rows):
     rows = [("a", 1), ("a", 2), ("a", None), (None, 4), (None, 5), (None, 5), ("b", 7)]
-    totals = with_group_totals(frame(rows, "key string, n int"), ["key"], {"sum": F.sum("n")}, hot_group_rows=hot_group_rows)
+    table = frame(rows, "key string, n int")
+    totals = with_group_totals(table, ["key"], {"sum": F.sum("n")}, hot_group_rows=hot_group_rows)
     assert_rows(totals, [(key, n, {"a": 3, None: 14, "b": 7}[key]) for key, n in rows])
 
 
@@ -71,7 +72,7 @@ def test_a_long_tie_is_sorted_by_several_tasks(spark, configure):
 def test_components_of_a_long_chain_a_hub_and_loners(frame, configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "16"})
     chain = random.Random(2).sample(range(100, 200), 100)
-    edges = [*zip(chain, chain[1:], strict=False), *((50, spoke) for spoke in range(10, 50)), (5, 5), (50, 10), (None, 6)]
+    edges = [*pairwise(chain), *((50, spoke) for spoke in range(10, 50)), (5, 5), (50, 10), (None, 6)]
     nodes = [*chain, *range(10, 51), 5, 6]
     labelled = label_components(frame([(node,) for node in nodes], "id int"), "id", frame(edges, "a int, b int"))
     assert_rows(labelled, [(node, 100 if node >= 100 else min(node, 10)) for node in nodes])

@@ -11,7 +11,8 @@ def test_ragged_lines_are_quarantined_with_their_place_in_the_file(spark, frame,
     landed = frame([("wb", "a.csv", content)], "feed string, file_name string, content string")
     quarantine = str(tmp_path / "quarantine")
     assert_rows(files.check_records(landed, quarantine), [("wb", "a.csv", "ragged", 3, 1, 1, 1)])
-    assert_rows(spark.read.parquet(quarantine), [("wb", "a.csv", 4, "short", "short"), ("wb", "a.csv", 6, "long", "1,2,3")])
+    ragged = [("wb", "a.csv", 4, "short", "short"), ("wb", "a.csv", 6, "long", "1,2,3")]
+    assert_rows(spark.read.parquet(quarantine), ragged)
 
 
 def test_dropped_rows_are_quarantined_whole(spark, frame, tmp_path):

@@ -6,6 +6,7 @@ from tests.awkward import awkward_tables
 from tests.samples import write_export
 from tests.support import assert_matches_sql, assert_same_table, run_sql
 from vitalake.analytics import queries as analytics
+from vitalake.analytics import reports
 from vitalake.analytics import sql as analytics_sql
 from vitalake.feeds import queries as feeds
 from vitalake.feeds import sql as feeds_sql
@@ -15,6 +16,7 @@ from vitalake.plans import queries as plans
 from vitalake.plans import sql as plans_sql
 from vitalake.quality import queries as quality
 from vitalake.quality import sql as quality_sql
+from vitalake.sources.datasets import read_table
 from vitalake.streaming import queries as streaming
 from vitalake.streaming import sql as streaming_sql
 
@@ -124,3 +126,8 @@ def test_matches_its_sql_on_awkward_rows(spark, awkward_dir, query):
 def test_rows_come_in_the_order_of_its_sql(spark, awkward_dir, query, columns):
     actual, expected = query(spark, awkward_dir).toArrow(), run_sql(REPORTS[query], awkward_dir)
     assert actual.select(columns).to_pylist() == expected.select(columns).to_pylist()
+
+
+def test_ranks_are_the_same_when_there_are_too_many_countries_for_a_window(spark, awkward_dir):
+    ranks = reports.country_ranks(read_table(spark, awkward_dir, "stored_indicators"), max_window_rows=2)
+    assert_matches_sql(ranks, analytics_sql.COUNTRY_RANKS, awkward_dir)

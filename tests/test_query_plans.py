@@ -34,7 +34,8 @@ def test_few_shuffles_and_no_python_cross_join_or_single_task(spark, data_dir, q
 
 
 def test_health_cleaning_reads_seven_columns_and_filters_in_the_scan(spark, data_dir):
-    pushed, _, columns = plan_of(feeds.who_normalise(spark, data_dir)).partition("PushedFilters")[2].partition("ReadSchema")
+    _, _, scan = plan_of(feeds.who_normalise(spark, data_dir)).partition("PushedFilters")
+    pushed, _, columns = scan.partition("ReadSchema")
     assert "EqualTo(publishstate_code,PUBLISHED)" in pushed
     assert columns.count(":string") == 7
 

@@ -65,7 +65,8 @@ def test_figures_and_descriptions_take_each_load_once(arrive, new_table, checkpo
     first = [economy_row(value="1"), economy_row(value="2", indicator_name="Harvesters")]
     second = [economy_row(value="9"), economy_row(value="3", ingestion_date=day(2)), economy_row(country_iso3=None)]
     for load in (first, second):
-        stop_and_restart(partial(refine_indicators, arrive(ECONOMY_BRONZE, *load), economy.normalise, *tables, checkpoint))
+        bronze = arrive(ECONOMY_BRONZE, *load)
+        stop_and_restart(partial(refine_indicators, bronze, economy.normalise, *tables, checkpoint))
     assert_rows(tables[0].read(), [("E.1", "AA", 2010, 3), ("E.1", "AA", 2010, 3), ("E.1", None, 2010, 1.5)])
     assert_rows(tables[1].read(), [("E.1", "Tractors")] * 2)
 
@@ -107,7 +108,8 @@ def test_a_repeating_stream_takes_late_rows_until_it_is_stopped(spark, arrive, n
         running = pool.submit(latest.keep_latest_figures, bronze, economy.normalise, table, checkpoint, pace)
         try:
             written.get(timeout=120)
-            arrive(ECONOMY_BRONZE, economy_row(value="7"), economy_row(year="2011"), economy_row(year="2011", value="2"))
+            late = economy_row(value="7"), economy_row(year="2011"), economy_row(year="2011", value="2")
+            arrive(ECONOMY_BRONZE, *late)
             written.get(timeout=120)
         finally:
             stop_stream(spark, checkpoint)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from vitalake.analytics.cells import cells
 from vitalake.operators.ordering import MAX_WINDOW_ROWS, rank_in_slices, rank_in_window, sort_evenly
 from vitalake.schemas import LAST_TRAINING_YEAR
+from vitalake.scratch import materialise
 
 
 def up_to_year(gold: DataFrame, *columns: str, last_year: int = LAST_TRAINING_YEAR) -> DataFrame:
@@ -24,8 +25,10 @@ def country_ranks(indicators: DataFrame, max_window_rows: int = MAX_WINDOW_ROWS)
     No group has more cells than there are countries, so their number decides whether one task may rank it.
     """
     (countries,) = indicators.select(F.approx_count_distinct("country")).first()
-    rank = rank_in_window if countries <= max_window_rows else rank_in_slices
-    ranked = rank(cells(indicators), ["indicator", "year"], "value", descending=True)
+    if countries <= max_window_rows:
+        ranked = rank_in_window(cells(indicators), ["indicator", "year"], "value", descending=True)
+    else:
+        ranked = rank_in_slices(materialise(cells(indicators)), ["indicator", "year"], "value", descending=True)
     in_order = Window.partitionBy("indicator", "country").orderBy("year")
     rank_before = F.when(F.lag("year").over(in_order) == F.col("year") - 1, F.lag("rank").over(in_order))
     return ranked.select(

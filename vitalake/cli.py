@@ -7,8 +7,9 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitalake.plans import jobs
-from vitalake.plans.lake import FEEDS, Lake
+from vitalake.plans import followers, jobs, trial
+from vitalake.plans.lake import Lake
+from vitalake.schemas import FEEDS
 from vitalake.session import build_session
 from vitalake.sources.landing import Landing
 from vitalake.streaming.ingest import INGEST_PACE
@@ -16,6 +17,15 @@ from vitalake.streaming.runner import DEFAULT_INTERVAL, ONE_LOAD, Pace
 
 _QUERY_PACKAGES = ("plans", "feeds", "maintenance", "streaming", "quality", "analytics", "models")
 
+# Each optional stream with its usual pace.
+_FOLLOWERS = {
+    "latest-figures": (followers.latest_figures, followers.SMALL_BATCHES),
+    "overdose-ledger": (followers.overdose_ledger, ONE_LOAD),
+    "load-counts": (followers.load_counts, ONE_LOAD),
+    "distinct-records": (followers.distinct_records, ONE_LOAD),
+    "revision-alerts": (followers.revision_alerts, ONE_LOAD),
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
@@ -57,6 +67,11 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
         case "run-all":
             settings = {"clean_up": options.clean_up, "landings": {feed: landing(feed) for feed in options.feeds}}
             jobs.show(jobs.run_all(spark, options.base_path, options.database, options.feeds, **settings))
+        case "follow":
+            follower, usual_pace = _FOLLOWERS[options.name]
+            jobs.show(follower(Lake.open(spark, options.base_path), pace(usual_pace)))
+        case "export":
+            trial.export(Lake.open(spark, options.base_path), options.data_dir, packed=options.packed)
         case "query" if options.output:
             available_queries()[options.name](spark, options.data_dir).write.parquet(options.output)
         case "query":
@@ -64,33 +79,37 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    session, lake, database, feeds, stream, files = (argparse.ArgumentParser(add_help=False) for _ in range(6))
+    session, lake, database, dataset, feed, feeds, pace, files = (
+        argparse.ArgumentParser(add_help=False) for _ in range(8)
+    )
     session.add_argument("--master", help="the Spark master, unless spark-submit names it")
     lake.add_argument("--base-path", required=True, help="the folder that holds the landed files and all tables")
     database.add_argument("--database", required=True, help="where the silver and gold tables are registered")
+    dataset.add_argument("--data-dir", required=True, help="the exported dataset: one Parquet file or folder per table")
+    feed.add_argument("--feed", required=True, choices=FEEDS)
     feeds.add_argument("--feeds", nargs="+", choices=FEEDS, default=FEEDS)
     files.add_argument("--packed", action="store_true", help="the files land packed into Parquet (file_name, content)")
-    stream.add_argument("--feed", required=True, choices=FEEDS)
-    stream.add_argument("--every", nargs="?", const=DEFAULT_INTERVAL, help="keep running, by default every %(const)s")
-    limits = stream.add_mutually_exclusive_group()
+    pace.add_argument("--every", nargs="?", const=DEFAULT_INTERVAL, help="keep running, by default every %(const)s")
+    limits = pace.add_mutually_exclusive_group()
     limits.add_argument("--max-files", type=int, help="the most files in one batch")
     limits.add_argument("--max-bytes", type=int, help="the most bytes in one batch")
 
     parser = argparse.ArgumentParser(prog="vitalake", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
+    commands.add_parser("list", help="name and describe the queries")
 
     def command(name: str, purpose: str, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        return commands.add_parser(name, help=purpose, description=purpose, parents=shared)
+        return commands.add_parser(name, help=purpose, description=purpose, parents=[session, *shared])
 
-    command("bronze", "ingest a feed's new files", session, lake, stream, files)
-    command("silver", "merge a feed's new bronze rows", session, lake, database, stream)
-    command("gold", "bring the gold tables up to date with silver", session, lake, database)
-    command("refresh", "silver for several feeds, then gold", session, lake, database, feeds)
-    run_all = command("run-all", "bronze, silver and gold for several feeds", session, lake, database, feeds, files)
+    command("bronze", "ingest a feed's new files", lake, feed, pace, files)
+    command("silver", "merge a feed's new bronze rows", lake, database, feed, pace)
+    command("gold", "bring the gold tables up to date with silver", lake, database)
+    command("refresh", "silver for several feeds, then gold", lake, database, feeds)
+    run_all = command("run-all", "bronze, silver and gold for several feeds", lake, database, feeds, files)
     run_all.add_argument("--clean-up", action="store_true", help="first give up the database, tables and checkpoints")
-    command("list", "name and describe the queries")
-    query = command("query", "run a query on an exported dataset", session)
+    command("follow", "run one of the optional streams on bronze", lake, pace).add_argument("name", choices=_FOLLOWERS)
+    command("export", "copy the lake into a new dataset for the queries", lake, dataset, files)
+    query = command("query", "run a query on an exported dataset", dataset)
     query.add_argument("name", choices=available_queries(), metavar="name")
-    query.add_argument("--data-dir", required=True, help="a folder with one Parquet file or folder per table")
     query.add_argument("--output", help="a new folder for the whole result; without it the first rows are shown")
     return parser

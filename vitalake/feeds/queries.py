@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitalake.feeds import economy, gold, health, overdoses
 from vitalake.operators.ordering import sort_evenly
+from vitalake.operators.partitioning import spread
 from vitalake.schemas import COUNTRY_YEAR
-from vitalake.sources.datasets import read_silver, read_table, spread
+from vitalake.sources.datasets import read_silver, read_table
 
 
 def who_normalise(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,13 +3,12 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from vitalake.maintenance.silver import backfill_years, collapse_repeats
 from vitalake.operators.upsert import MergeRule
-from vitalake.plans.lake import ECONOMY, INDICATOR_FEEDS
+from vitalake.plans.lake import INDICATOR_FEEDS
 from vitalake.plans.trial import STORED_TABLES, counterparts, new_lake, restore, two_loads
-from vitalake.schemas import INDICATOR_KEY, INGESTION_DATE
+from vitalake.schemas import ECONOMY, INDICATOR_KEY, INGESTION_DATE
 from vitalake.scratch import materialise
 from vitalake.session import in_parallel
 from vitalake.sources.datasets import read_table

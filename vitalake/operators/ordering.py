@@ -33,6 +33,8 @@ def rank_in_slices(rows: DataFrame, group: Sequence[str], column: str, *, descen
     Equal values are counted first. The counts are cut into ordered slices, and a value's rank is the number of
     rows in earlier slices plus the number before it in its own. The slices are written down because Spark
     picks their bounds from a sample, which a second evaluation would not repeat.
+
+    ``rows`` is read twice and must give exactly the same values both times, which freshly computed means may not.
     """
     order = F.desc(column) if descending else F.asc(column)
     tallies = rows.groupBy(*group, column).agg(F.count("*").alias("_rows"))

@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitalake.feeds import gold
 from vitalake.operators.upsert import MergeRule
-from vitalake.plans.lake import FEED_SCHEMAS, FEEDS, INDICATOR_FEEDS, OVERDOSE, Lake
-from vitalake.schemas import COUNTRY_YEAR, DOCUMENT_MEMBERS
+from vitalake.plans.lake import INDICATOR_FEEDS, Lake
+from vitalake.schemas import COUNTRY_YEAR, DOCUMENT_MEMBERS, FEED_SCHEMAS, FEEDS, OVERDOSE
 from vitalake.session import in_parallel
 from vitalake.sources.landing import Landing
 from vitalake.streaming.ingest import INGEST_PACE, ingest_csv, ingest_json
 from vitalake.streaming.refine import refine_indicators, refine_overdoses
-from vitalake.streaming.runner import ONE_LOAD, Pace, read_table_stream
+from vitalake.streaming.runner import ONE_LOAD, Pace
 from vitalake.tables.loads import Load
 from vitalake.tables.versioned import VersionedTable
 
@@ -27,7 +27,7 @@ def run_bronze(
 
     ``landing`` says where and how the files arrive, if not loose in the feed's folder under the base path.
     """
-    return show(_ingest(Lake.open(spark, base_path), feed, pace, landing))
+    return show(ingest_feed(Lake.open(spark, base_path), feed, pace, landing))
 
 
 def run_silver(
@@ -37,31 +37,36 @@ def run_silver(
     feed: str,
     pace: Pace = ONE_LOAD,
     *,
-    bronze_path: str | None = None,
+    bronze_paths: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Merge a feed's new bronze rows, show the silver table and return it.
 
-    ``bronze_path`` names a bronze table that is kept outside the base path.
+    ``bronze_paths`` names, by feed, bronze tables that are kept outside the base path.
     """
-    lake = Lake.open(spark, base_path, database)
+    lake = Lake.open(spark, base_path, database).with_bronze(bronze_paths)
     tables = [lake.overdoses] if feed == OVERDOSE else [lake.indicators, lake.descriptions]
     if pace.interval:
         # A repeating stream doesn't end, so its readers need the names now.
         _register(lake, tables)
-    _refine(lake, feed, pace, bronze_path)
+    refine_feed(lake, feed, pace)
     _register(lake, tables)
     return show(tables[0].read())
 
 
-def run_gold(spark: SparkSession, base_path: str, database: str) -> DataFrame:
+def run_gold(
+    spark: SparkSession, base_path: str, database: str, *, silver: tuple[DataFrame, DataFrame] | None = None
+) -> DataFrame:
     """Rebuild the gold health table, merge the feature view into the all-indicators table and return that.
 
-    Gold takes each state of silver once. Merging it again would insert the rows without a country name again.
+    Gold takes each state of the lake's silver tables once, because merging it again would insert the rows without
+    a country name again. ``silver`` gives indicator and overdose rows to merge in their place.
     """
     lake = Lake.open(spark, base_path, database)
+    if silver:
+        return _publish_gold(lake, *silver)
     indicators, overdoses = (table.create().snapshot().version for table in (lake.indicators, lake.overdoses))
     state = Load("silver", indicators + overdoses)
-    return publish_gold(lake, lake.indicators.read(indicators), lake.overdoses.read(overdoses), state)
+    return _publish_gold(lake, lake.indicators.read(indicators), lake.overdoses.read(overdoses), state)
 
 
 def refresh(
@@ -77,12 +82,12 @@ def refresh(
     The indicator feeds share their tables and take turns, so that the same one always wins a shared key.
     The overdose feed runs beside them.
     """
-    lake = Lake.open(spark, base_path, database)
+    lake = Lake.open(spark, base_path, database).with_bronze(bronze_paths)
 
     def refine_in_turn(*candidates: str) -> None:
         for feed in candidates:
             if feed in feeds:
-                _refine(lake, feed, ONE_LOAD, (bronze_paths or {}).get(feed))
+                refine_feed(lake, feed)
 
     in_parallel(spark, partial(refine_in_turn, *INDICATOR_FEEDS), partial(refine_in_turn, OVERDOSE))
     _register(lake, [lake.indicators, lake.descriptions, lake.overdoses])
@@ -107,10 +112,28 @@ def run_all(
     if clean_up:
         lake = lake.clean_up()
     lake.make_folders()
-    in_parallel(spark, *(partial(_ingest, lake, feed, INGEST_PACE, (landings or {}).get(feed)) for feed in feeds))
+    in_parallel(spark, *(partial(ingest_feed, lake, feed, INGEST_PACE, (landings or {}).get(feed)) for feed in feeds))
     return refresh(spark, base_path, database, feeds)
 
 
+def ingest_feed(lake: Lake, feed: str, pace: Pace = INGEST_PACE, landing: Landing | None = None) -> DataFrame:
+    """Append a feed's new files to its bronze table and return that."""
+    places = landing or lake.landing(feed), lake.bronze(feed).path, lake.checkpoint(f"{feed}_bronze")
+    if feed == OVERDOSE:
+        return ingest_json(lake.spark, *places, DOCUMENT_MEMBERS, pace=pace).read()
+    return ingest_csv(lake.spark, *places, FEED_SCHEMAS[feed], pace=pace).read()
+
+
+def refine_feed(lake: Lake, feed: str, pace: Pace = ONE_LOAD) -> None:
+    """Merge a feed's new bronze rows into its silver tables, which are created if absent."""
+    pending, checkpoint = lake.bronze_stream(feed, pace), lake.checkpoint(f"{feed}_silver")
+    if feed == OVERDOSE:
+        refine_overdoses(pending, lake.overdoses.create(), checkpoint, pace)
+    else:
+        tables = lake.indicators.create(), lake.descriptions.create()
+        refine_indicators(pending, INDICATOR_FEEDS[feed], *tables, checkpoint, pace)
+
+
 def rebuild_gold_health(lake: Lake, indicators: DataFrame, load: Load | None = None) -> DataFrame:
     """Replace the gold table of the ten selected indicators and return it."""
     table = lake.gold_health.create()
@@ -118,13 +141,6 @@ def rebuild_gold_health(lake: Lake, indicators: DataFrame, load: Load | None = N
     return table.register().read()
 
 
-def publish_gold(lake: Lake, indicators: DataFrame, overdoses: DataFrame, load: Load | None = None) -> DataFrame:
-    """Write both gold tables from silver rows. The join reads the written means, so silver is scanned once."""
-    table = lake.gold_all.create()
-    table.merge(gold.all_indicators(rebuild_gold_health(lake, indicators, load), overdoses), GOLD_MERGE, load)
-    return table.register().read()
-
-
 def show(table: DataFrame) -> DataFrame:
     """Print five rows and the row count, for the job's log."""
     _, count = in_parallel(table.sparkSession, partial(table.show, 5), table.count)
@@ -132,22 +148,11 @@ def show(table: DataFrame) -> DataFrame:
     return table
 
 
-def _ingest(lake: Lake, feed: str, pace: Pace, landing: Landing | None) -> DataFrame:
-    places = landing or lake.landing(feed), lake.bronze(feed).path, lake.checkpoint(f"{feed}_bronze")
-    if feed == OVERDOSE:
-        return ingest_json(lake.spark, *places, DOCUMENT_MEMBERS, pace=pace).read()
-    return ingest_csv(lake.spark, *places, FEED_SCHEMAS[feed], pace=pace).read()
-
-
-def _refine(lake: Lake, feed: str, pace: Pace, bronze_path: str | None) -> None:
-    bronze = lake.bronze(feed)
-    pending = read_table_stream(lake.spark, bronze_path or bronze.create().path, bronze.schema, pace)
-    checkpoint = lake.checkpoint(f"{feed}_silver")
-    if feed == OVERDOSE:
-        refine_overdoses(pending, lake.overdoses.create(), checkpoint, pace)
-    else:
-        tables = lake.indicators.create(), lake.descriptions.create()
-        refine_indicators(pending, INDICATOR_FEEDS[feed], *tables, checkpoint, pace)
+def _publish_gold(lake: Lake, indicators: DataFrame, overdoses: DataFrame, load: Load | None = None) -> DataFrame:
+    """Write both gold tables from silver rows. The join reads the written means, so silver is scanned once."""
+    table = lake.gold_all.create()
+    table.merge(gold.all_indicators(rebuild_gold_health(lake, indicators, load), overdoses), GOLD_MERGE, load)
+    return table.register().read()
 
 
 def _register(lake: Lake, tables: Sequence[VersionedTable]) -> None:

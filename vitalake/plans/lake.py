@@ -14,34 +14,24 @@ the next one.
 
 import logging
 import re
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from vitalake import filesystem, schemas
 from vitalake.feeds import economy, health
 from vitalake.sources.landing import Landing
+from vitalake.streaming.runner import Pace, read_table_stream
 from vitalake.tables import catalog
 from vitalake.tables.appended import AppendedTable
 from vitalake.tables.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
-HEALTH = "who"
-ECONOMY = "wb"
-OVERDOSE = "overdose"
-
-# Each feed's bronze columns, in the order in which the feeds are merged: on a shared key the later one wins.
-FEED_SCHEMAS = {
-    HEALTH: schemas.text_schema(schemas.HEALTH_COLUMNS),
-    ECONOMY: schemas.text_schema(schemas.ECONOMY_COLUMNS),
-    OVERDOSE: schemas.text_schema(schemas.DOCUMENT_MEMBERS),
-}
-FEEDS = tuple(FEED_SCHEMAS)
-
 # The CSV feeds that share the indicator tables, with their cleaning steps.
-INDICATOR_FEEDS = {HEALTH: health.normalise, ECONOMY: economy.normalise}
+INDICATOR_FEEDS = {schemas.HEALTH: health.normalise, schemas.ECONOMY: economy.normalise}
 
 
 @dataclass(frozen=True)
@@ -52,6 +42,7 @@ class Lake:
     base_path: str
     database: str | None
     edition: int
+    outside_bronze: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
     def open(cls, spark: SparkSession, base_path: str, database: str | None = None) -> "Lake":
@@ -60,6 +51,10 @@ class Lake:
         found = (re.fullmatch(r"edition-(\d+)", name) for name in filesystem.list_names(spark, base_path))
         return cls(spark, base_path, database, max((int(match[1]) for match in found if match), default=1))._start()
 
+    def with_bronze(self, paths: Mapping[str, str] | None) -> "Lake":
+        """The same lake, but streaming some feeds from bronze tables that are kept elsewhere."""
+        return replace(self, outside_bronze=paths or {})
+
     @property
     def root(self) -> str:
         return f"{self.base_path}/edition-{self.edition:04d}"
@@ -71,7 +66,11 @@ class Lake:
         return f"{self.root}/checkpoints/{stream}"
 
     def bronze(self, feed: str) -> AppendedTable:
-        return AppendedTable(self.spark, f"{self.root}/bronze/{feed}", schemas.dated(FEED_SCHEMAS[feed]))
+        return AppendedTable(self.spark, f"{self.root}/bronze/{feed}", schemas.dated(schemas.FEED_SCHEMAS[feed]))
+
+    def bronze_stream(self, feed: str, pace: Pace) -> DataFrame:
+        own = self.bronze(feed)
+        return read_table_stream(self.spark, self.outside_bronze.get(feed) or own.create().path, own.schema, pace)
 
     @property
     def indicators(self) -> VersionedTable:
@@ -99,7 +98,7 @@ class Lake:
 
     def make_folders(self) -> None:
         """Create the landing folders and those of the three layers."""
-        for feed in FEEDS:
+        for feed in schemas.FEEDS:
             filesystem.make_folder(self.spark, self.landing(feed).path)
         for layer in ("bronze", "silver", "gold"):
             filesystem.make_folder(self.spark, f"{self.root}/{layer}")
@@ -112,7 +111,7 @@ class Lake:
         """
         if self.database:
             catalog.drop_database(self.spark, self.database)
-        fresh = Lake(self.spark, self.base_path, self.database, self.edition + 1)._start()
+        fresh = replace(self, edition=self.edition + 1)._start()
         if not filesystem.discard(self.spark, self.root):
             log.warning("%s is no longer used and can be removed", self.root)
         return fresh

@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from vitalake.functions.json_text import member_count
 from vitalake.plans import jobs
-from vitalake.plans.lake import ECONOMY, FEEDS, HEALTH, OVERDOSE
-from vitalake.plans.trial import STORED_TABLES, counterparts, landings, new_lake, restore
-from vitalake.schemas import INGESTION_DATE
-from vitalake.sources.datasets import read_table, table_path
+from vitalake.plans.trial import STORED_TABLES, bronze_paths, counterparts, landings, new_lake, restore
+from vitalake.schemas import ECONOMY, HEALTH, INGESTION_DATE, OVERDOSE
+from vitalake.sources.datasets import read_silver, read_table
 from vitalake.tables import catalog
 
 
@@ -59,9 +58,7 @@ def gold_health_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the stored gold table up to date with stored silver."""
     lake = restore(new_lake(spark), data_dir, "stored_gold")
-    return jobs.publish_gold(
-        lake, read_table(spark, data_dir, "stored_indicators"), read_table(spark, data_dir, "stored_overdoses")
-    )
+    return jobs.run_gold(spark, lake.base_path, lake.database, silver=read_silver(spark, data_dir))
 
 
 def run_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,8 +70,7 @@ def run_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def scheduled_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """A later scheduled run: all pending bronze rows into the stored tables."""
     lake = restore(new_lake(spark), data_dir, *STORED_TABLES)
-    bronze_paths = {feed: table_path(data_dir, f"{feed}_bronze") for feed in FEEDS}
-    return jobs.refresh(spark, lake.base_path, lake.database, bronze_paths=bronze_paths)
+    return jobs.refresh(spark, lake.base_path, lake.database, bronze_paths=bronze_paths(data_dir))
 
 
 def clean_up_and_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,5 +89,4 @@ def _ingested(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
 
 def _refined(spark: SparkSession, data_dir: str, feed: str, *stored: str) -> DataFrame:
     lake = restore(new_lake(spark), data_dir, *stored)
-    bronze_path = table_path(data_dir, f"{feed}_bronze")
-    return jobs.run_silver(spark, lake.base_path, lake.database, feed, bronze_path=bronze_path)
+    return jobs.run_silver(spark, lake.base_path, lake.database, feed, bronze_paths=bronze_paths(data_dir))

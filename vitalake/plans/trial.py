@@ -1,4 +1,4 @@
-"""Trial runs: set up a private lake from an exported dataset, so that jobs can run without touching the export."""
+"""Trial runs: export a lake, and set up a private one from the export, so that jobs can be tried without harm."""
 
 from datetime import date
 from functools import partial
@@ -7,8 +7,8 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalake.plans.lake import FEEDS, Lake
-from vitalake.schemas import INGESTION_DATE
+from vitalake.plans.lake import Lake
+from vitalake.schemas import FEEDS, INGESTION_DATE
 from vitalake.scratch import scratch_path
 from vitalake.session import in_parallel
 from vitalake.sources.datasets import read_table, table_path
@@ -22,6 +22,16 @@ SECOND_LOAD_FROM = date(2024, 3, 15)
 SECOND_DELIVERY_FROM = date(2024, 4, 8)
 
 
+def export(lake: Lake, data_dir: str, *, packed: bool = False) -> None:
+    """Copy a lake's landed files, bronze tables and stored tables into a new exported dataset."""
+    lake.make_folders()
+    tables = {name: table.create().read() for name, table in counterparts(lake).items()}
+    for feed in FEEDS:
+        tables[f"{feed}_files"] = lake.landing(feed, packed=packed).read(lake.spark).drop("feed")
+        tables[f"{feed}_bronze"] = lake.bronze(feed).read()
+    in_parallel(lake.spark, *(partial(rows.write.parquet, table_path(data_dir, name)) for name, rows in tables.items()))
+
+
 def new_lake(spark: SparkSession) -> Lake:
     """An empty lake with a database of its own, in the cluster's shared folder."""
     return Lake.open(spark, scratch_path(spark, "lake"), f"trial_{uuid4().hex}")
@@ -47,6 +57,11 @@ def landings(data_dir: str) -> dict[str, Landing]:
     return {feed: Landing(table_path(data_dir, f"{feed}_files"), packed=True) for feed in FEEDS}
 
 
+def bronze_paths(data_dir: str) -> dict[str, str]:
+    """Each feed's exported bronze table, which can be streamed where it is."""
+    return {feed: table_path(data_dir, f"{feed}_bronze") for feed in FEEDS}
+
+
 def two_loads(bronze: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Bronze rows as an earlier and a later load."""
     earlier = F.col(INGESTION_DATE) < SECOND_LOAD_FROM

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from vitalake.feeds import overdoses
 from vitalake.feeds.rules import KEPT, KEPT_AS_ZERO
 from vitalake.functions.csv_text import is_tag
+from vitalake.operators.partitioning import rebalanced
 from vitalake.schemas import INGESTION_DATE
 from vitalake.session import in_parallel
 from vitalake.sources.folders import query_csv_folder, query_table_folder, write_csv_folder
@@ -53,7 +54,7 @@ def document_faults(documents: DataFrame) -> DataFrame:
 def export_and_compare(economy_bronze: DataFrame, csv_path: str, table_path: str) -> DataFrame:
     """Save economy rows as a CSV folder and as a table folder, and take the same daily totals from each."""
     spark = economy_bronze.sparkSession
-    by_date = economy_bronze.hint("rebalance", INGESTION_DATE).write.partitionBy(INGESTION_DATE)
+    by_date = rebalanced(economy_bronze, INGESTION_DATE).write.partitionBy(INGESTION_DATE)
     in_parallel(spark, lambda: write_csv_folder(economy_bronze, csv_path), lambda: by_date.parquet(table_path))
 
     def totals(storage: str, rows: DataFrame) -> DataFrame:

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from vitalake.feeds import economy, health
 from vitalake.feeds.gold import all_indicators, health_indicators
+from vitalake.operators.partitioning import spread
 from vitalake.operators.profile import profile_columns
 from vitalake.quality import bronze, files, gold, merges
 from vitalake.schemas import INGESTION_DATE
 from vitalake.scratch import scratch_path
-from vitalake.sources.datasets import read_landed_files, read_silver, read_table, spread
+from vitalake.sources.datasets import read_landed_files, read_silver, read_table, table_path
 from vitalake.sources.inference import csv_column_types, json_member_types
 
 
@@ -67,7 +68,7 @@ def query_by_path(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, nulls and distinct values of every column of the CSV bronze tables and the silver figures."""
     profiles = (
-        profile_columns(read_table(spark, data_dir, name)).select(F.lit(name).alias("table_name"), "*")
+        profile_columns(spark.read.parquet(table_path(data_dir, name))).select(F.lit(name).alias("table_name"), "*")
         for name in ("who_bronze", "wb_bronze", "stored_indicators", "stored_overdoses")
     )
     return reduce(DataFrame.union, profiles)

@@ -11,6 +11,7 @@ from pyspark.sql.types import (
     StringType,
     StructField,
     StructType,
+    TimestampNTZType,
 )
 
 # The years that silver and gold cover.
@@ -22,6 +23,11 @@ LAST_TRAINING_YEAR = 2016
 
 INGESTION_DATE = "ingestion_date"
 
+# The names of the three feeds.
+HEALTH = "who"
+ECONOMY = "wb"
+OVERDOSE = "overdose"
+
 # The columns of the health CSV feed, as cleaned names in file order.
 HEALTH_COLUMNS = """
     gho_code gho_display gho_url
@@ -96,6 +102,16 @@ def dated(schema: StructType) -> StructType:
     return StructType([*schema.fields, StructField(INGESTION_DATE, DateType())])
 
 
+# Each feed's bronze columns, in the order in which the feeds are merged: on a shared key the later one wins.
+FEED_SCHEMAS = {
+    HEALTH: text_schema(HEALTH_COLUMNS),
+    ECONOMY: text_schema(ECONOMY_COLUMNS),
+    OVERDOSE: text_schema(DOCUMENT_MEMBERS),
+}
+FEEDS = tuple(FEED_SCHEMAS)
+
+LANDED_FILES = text_schema(["file_name"]).add("landed_at", TimestampNTZType()).add("content", StringType())
+
 _YEAR = fields(["year"], IntegerType())
 _COUNTRY_YEAR = fields(["country"], StringType()) + _YEAR
 _DEATHS = fields(DEATH_COLUMNS, FloatType())

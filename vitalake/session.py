@@ -44,7 +44,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     if rows.is_cached:
         yield rows
         return
-    rows.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+    # Without this setting, Spark caches every shuffle partition by itself, however small.
+    with default_settings(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist(StorageLevel.MEMORY_AND_DISK_DESER)
     try:
         yield rows
     finally:

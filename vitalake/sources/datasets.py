@@ -1,7 +1,7 @@
 """An exported dataset: a folder with one Parquet file or folder per table.
 
-It holds up to three stages of the data: landed files (``who_files``, ``wb_files``, ``overdose_files``), bronze
-rows that wait to be merged (``*_bronze``), and the tables that older loads left (``stored_*``).
+It holds up to three stages of the data: landed files (``*_files``), bronze rows that wait to be merged
+(``*_bronze``), and the tables that older loads left (``stored_*``).
 """
 
 from functools import reduce
@@ -9,13 +9,25 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitalake import schemas
+
+TABLE_SCHEMAS = {
+    **{f"{feed}_files": schemas.LANDED_FILES for feed in schemas.FEEDS},
+    **{f"{feed}_bronze": schemas.dated(columns) for feed, columns in schemas.FEED_SCHEMAS.items()},
+    "stored_indicators": schemas.INDICATORS,
+    "stored_descriptions": schemas.DESCRIPTIONS,
+    "stored_overdoses": schemas.OVERDOSES,
+    "stored_gold": schemas.GOLD_ALL,
+}
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
+    """A table in its declared columns."""
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def read_silver(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -24,14 +36,6 @@ def read_silver(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
 
 
 def read_landed_files(spark: SparkSession, data_dir: str, *feeds: str) -> DataFrame:
-    """The landed files of some feeds, one row each: feed, file_name, landed_at and content."""
+    """The landed files of some feeds, one row each: file_name, landed_at, content and feed."""
     tables = (read_table(spark, data_dir, f"{feed}_files").withColumn("feed", F.lit(feed)) for feed in feeds)
-    return reduce(DataFrame.unionByName, tables)
-
-
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows that are costly to decode to all cores, if they come from too few files to occupy them."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() <= cores and len(rows.inputFiles()) < cores:
-        return rows.repartition(cores)
-    return rows
+    return reduce(DataFrame.union, tables)

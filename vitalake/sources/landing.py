@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalake import filesystem
+from vitalake.schemas import LANDED_FILES
 
 
 @dataclass(frozen=True)
@@ -21,13 +22,16 @@ class Landing:
     packed: bool = False
 
     def read(self, spark: SparkSession, feed: str = "") -> DataFrame:
-        """One row per whole file (feed, file_name, landed_at, content), for schema inference and the file checks."""
+        """One row per whole file (file_name, landed_at, content, feed), for schema inference and the file checks.
+
+        Spark doesn't list loose files of zero bytes, so those are missing here.
+        """
         reader = spark.read.option("recursiveFileLookup", True)
         if self.packed:
-            return reader.parquet(self.path).withColumn("feed", F.lit(feed))
+            return reader.schema(LANDED_FILES).parquet(self.path).withColumn("feed", F.lit(feed))
         return reader.load(self.path, format="binaryFile").select(
             file_name_of(F.col("_metadata.file_path")).alias("file_name"),
-            F.col("modificationTime").alias("landed_at"),
+            F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("landed_at"),
             F.col("content").cast("string").alias("content"),
             F.lit(feed).alias("feed"),
         )

@@ -9,9 +9,9 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from vitalake import filesystem
 from vitalake.functions.json_text import member_texts
+from vitalake.operators.partitioning import spread
 from vitalake.schemas import INGESTION_DATE, dated, text_schema
 from vitalake.sources.csv_files import rows_of_files, rows_of_lines
-from vitalake.sources.datasets import spread
 from vitalake.sources.inference import infer_csv_schema, infer_json_schema
 from vitalake.sources.landing import Landing
 from vitalake.sources.lines import filled_lines, located_lines

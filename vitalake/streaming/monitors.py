@@ -12,7 +12,7 @@ from vitalake.functions.csv_text import is_tag
 from vitalake.operators.groups import with_group_totals
 from vitalake.operators.lookup import lookup
 from vitalake.operators.upsert import split_by_load
-from vitalake.schemas import INDICATOR_KEY, INGESTION_DATE, REVISION_ALERTS
+from vitalake.schemas import ECONOMY, HEALTH, INDICATOR_KEY, INGESTION_DATE, REVISION_ALERTS
 from vitalake.session import cached
 from vitalake.streaming.runner import ONE_LOAD, Pace, run_stream
 from vitalake.tables.appended import AppendedTable
@@ -28,8 +28,8 @@ def count_loads(
     There is no watermark, so rows count however late they come. The state is one row per feed and day.
     """
     feeds = [
-        health.select(F.lit("who"), INGESTION_DATE, "gho_code", "country_code", "numeric"),
-        economy_rows.select(F.lit("wb"), INGESTION_DATE, "indicator_code", "country_iso3", "value"),
+        health.select(F.lit(HEALTH), INGESTION_DATE, "gho_code", "country_code", "numeric"),
+        economy_rows.select(F.lit(ECONOMY), INGESTION_DATE, "indicator_code", "country_iso3", "value"),
     ]
     counts = (
         reduce(DataFrame.union, feeds)

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalake.feeds import overdoses
+from vitalake.operators.partitioning import spread
 from vitalake.schemas import OVERDOSES
 from vitalake.session import cached, in_parallel
-from vitalake.sources.datasets import spread
 from vitalake.streaming.runner import ONE_LOAD, Pace, run_stream
 from vitalake.tables.loads import Load
 from vitalake.tables.versioned import VersionedTable

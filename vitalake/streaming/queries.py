@@ -1,24 +1,23 @@
 """Trial runs of the streams on an exported dataset, over several runs or batches. Each returns its final table."""
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from functools import partial
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalake import schemas
-from vitalake.feeds import economy, health
-from vitalake.plans.lake import ECONOMY, FEED_SCHEMAS, HEALTH, OVERDOSE, Lake
-from vitalake.plans.trial import new_lake, restore, two_deliveries, two_loads
-from vitalake.sources.datasets import read_table, table_path
+from vitalake.operators.partitioning import rebalanced
+from vitalake.plans import followers, jobs
+from vitalake.plans.lake import Lake
+from vitalake.plans.trial import bronze_paths, new_lake, restore, two_deliveries, two_loads
+from vitalake.schemas import ECONOMY, FEED_SCHEMAS, HEALTH, INDICATORS, INGESTION_DATE, OVERDOSE
+from vitalake.sources.datasets import read_table
 from vitalake.sources.landing import deliver_packed
-from vitalake.streaming import latest, monitors
+from vitalake.streaming import latest
 from vitalake.streaming.drill import stop_and_restart
 from vitalake.streaming.ingest import INGEST_PACE, ingest_csv
-from vitalake.streaming.overdose_ledger import OverdoseLedger
-from vitalake.streaming.refine import refine_indicators, refine_overdoses
-from vitalake.streaming.runner import DEFAULT_MAX_FILES, ONE_LOAD, Pace, read_table_stream
+from vitalake.streaming.runner import DEFAULT_MAX_FILES, Pace, read_table_stream
 from vitalake.tables.appended import AppendedTable
 from vitalake.tables.loads import Load
 
@@ -39,104 +38,88 @@ def bronze_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     deliver_packed(earlier, landing.path)
     ingest(1)
     deliver_packed(later, landing.path)
-    stop_and_restart(lambda pace: ingest(2, pace), INGEST_PACE)
+    stop_and_restart(partial(ingest, 2), INGEST_PACE)
     return ingest(3).read().groupBy("file_name", "run_number").agg(F.count("*").alias("row_count"))
 
 
 def silver_merge_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge two health loads, stopping the second between its merge and its checkpoint."""
     lake = restore(new_lake(spark), data_dir, "stored_indicators")
-    tables = lake.indicators, lake.descriptions.create()
-    arrivals = _arriving_in_two_loads(lake, data_dir, HEALTH)
-
-    def refine(bronze: DataFrame, pace: Pace = ONE_LOAD) -> None:
-        refine_indicators(bronze, health.normalise, *tables, lake.checkpoint("who_silver"), pace)
-
-    refine(next(arrivals))
-    stop_and_restart(partial(refine, next(arrivals)))
+    append_earlier, append_later = _two_appends(lake, data_dir, HEALTH)
+    append_earlier()
+    jobs.refine_feed(lake, HEALTH)
+    append_later()
+    stop_and_restart(partial(jobs.refine_feed, lake, HEALTH))
     return lake.indicators.read()
 
 
 def overdoses_successive_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge two overdose loads in two runs; the second overwrites what the first wrote."""
     lake = restore(new_lake(spark), data_dir, "stored_overdoses")
-    for bronze in _arriving_in_two_loads(lake, data_dir, OVERDOSE):
-        refine_overdoses(bronze, lake.overdoses, lake.checkpoint("overdose_silver"))
+    for append_load in _two_appends(lake, data_dir, OVERDOSE):
+        append_load()
+        jobs.refine_feed(lake, OVERDOSE)
     return lake.overdoses.read()
 
 
 def overdoses_stream_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take two overdose loads into the ledger, where the newest version of each figure wins."""
-    lake = new_lake(spark)
-    ledger = OverdoseLedger(spark, f"{lake.root}/silver/overdose_ledger")
-    for bronze in _arriving_in_two_loads(lake, data_dir, OVERDOSE):
-        ledger.follow(bronze, lake.checkpoint("overdose_ledger"))
-    return ledger.read()
+    return _followed_in_two_runs(spark, data_dir, OVERDOSE, followers.overdose_ledger)
 
 
 def stream_drop_redelivered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass on each economy record once over two runs."""
-    lake = new_lake(spark)
-    for bronze in _arriving_in_two_loads(lake, data_dir, ECONOMY):
-        table = monitors.pass_on_once(
-            bronze, schemas.ECONOMY_COLUMNS, f"{lake.root}/bronze/wb_distinct", lake.checkpoint("wb_distinct")
-        )
-    return table.read().drop(schemas.INGESTION_DATE)
+    return _followed_in_two_runs(spark, data_dir, ECONOMY, followers.distinct_records).drop(INGESTION_DATE)
 
 
 def continuous_silver_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the newest economy figures while the rows arrive in several batches, out of order."""
     lake = new_lake(spark)
-    table = lake.table("silver", "latest_figures", schemas.dated(schemas.INDICATORS), partition_by="year").create()
-    bronze = _arriving_in_batches(lake, data_dir, "wb_bronze")
-    latest.keep_latest_figures(bronze, economy.normalise, table, lake.checkpoint("latest_figures"))
-    return table.read()
+    pace = _write_in_batches(read_table(spark, data_dir, "wb_bronze"), lake.bronze(ECONOMY).path)
+    return followers.latest_figures(lake, pace)
 
 
 def stream_gold_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the gold health table from stored silver rows that arrive in several batches."""
     lake = new_lake(spark)
-    added = _arriving_in_batches(lake, data_dir, "stored_indicators")
-    latest.keep_gold_health(added, lake.gold_health.create(), lake.checkpoint("gold_health"))
+    path = f"{lake.root}/silver/added_figures"
+    pace = _write_in_batches(read_table(spark, data_dir, "stored_indicators"), path)
+    added = read_table_stream(spark, path, INDICATORS, pace)
+    latest.keep_gold_health(added, lake.gold_health.create(), lake.checkpoint("gold_health"), pace)
     return lake.gold_health.read()
 
 
 def stream_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count what each load brought into the two CSV bronze tables."""
-    lake = new_lake(spark)
-    streams = (_exported_stream(lake, data_dir, feed) for feed in (HEALTH, ECONOMY))
-    return monitors.count_loads(*streams, f"{lake.root}/bronze/load_counts", lake.checkpoint("load_counts")).read()
+    return followers.load_counts(new_lake(spark).with_bronze(bronze_paths(data_dir)))
 
 
 def stream_revision_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert on pending economy figures that differ from stored silver by more than a tenth."""
-    lake = new_lake(spark)
-    alerts = monitors.alert_on_revisions(
-        _exported_stream(lake, data_dir, ECONOMY),
-        read_table(spark, data_dir, "stored_indicators"),
-        read_table(spark, data_dir, "stored_descriptions"),
-        f"{lake.root}/silver/revision_alerts",
-        lake.checkpoint("revision_alerts"),
-    )
-    return alerts.read()
+    silver = read_table(spark, data_dir, "stored_indicators"), read_table(spark, data_dir, "stored_descriptions")
+    return followers.revision_alerts(new_lake(spark).with_bronze(bronze_paths(data_dir)), silver=silver)
 
 
-def _exported_stream(lake: Lake, data_dir: str, feed: str) -> DataFrame:
-    return read_table_stream(lake.spark, table_path(data_dir, f"{feed}_bronze"), lake.bronze(feed).schema)
+def _two_appends(lake: Lake, data_dir: str, feed: str) -> list[Callable[[], None]]:
+    """The steps that append the earlier and the later load of a feed to the lake's bronze table."""
+    loads = enumerate(two_loads(read_table(lake.spark, data_dir, f"{feed}_bronze")))
+    append = lake.bronze(feed).append
+    return [partial(append, rebalanced(rows, INGESTION_DATE), Load("export", number)) for number, rows in loads]
 
 
-def _arriving_in_two_loads(lake: Lake, data_dir: str, feed: str) -> Iterator[DataFrame]:
-    """Append one load to the lake's bronze table at each step, and yield that table as a stream."""
-    bronze = lake.bronze(feed)
-    for number, rows in enumerate(two_loads(read_table(lake.spark, data_dir, f"{feed}_bronze"))):
-        bronze.append(rows.hint("rebalance", schemas.INGESTION_DATE), Load("export", number))
-        yield read_table_stream(lake.spark, bronze.path, bronze.schema)
+def _followed_in_two_runs(
+    spark: SparkSession, data_dir: str, feed: str, follower: Callable[[Lake], DataFrame]
+) -> DataFrame:
+    lake = new_lake(spark)
+    append_earlier, append_later = _two_appends(lake, data_dir, feed)
+    append_earlier()
+    follower(lake)
+    append_later()
+    return follower(lake)
 
 
-def _arriving_in_batches(lake: Lake, data_dir: str, name: str) -> DataFrame:
-    """An exported table as a stream of several batches, each a mix of rows from all over the table."""
-    rows = read_table(lake.spark, data_dir, name)
+def _write_in_batches(rows: DataFrame, path: str) -> Pace:
+    """Write files that each mix rows from all over a table, and return the pace that takes them in a few batches."""
     files_per_batch = max(DEFAULT_MAX_FILES, ceil(rows.rdd.getNumPartitions() / _TRIAL_BATCHES))
-    path = f"{lake.root}/bronze/{name}"
     rows.repartition(files_per_batch * _TRIAL_BATCHES).write.parquet(path)
-    return read_table_stream(lake.spark, path, rows.schema, Pace.by_files(files_per_batch))
+    return Pace.by_files(files_per_batch)

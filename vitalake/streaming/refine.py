@@ -9,10 +9,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from vitalake.feeds import overdoses
+from vitalake.operators.partitioning import spread
 from vitalake.operators.upsert import MergeRule
 from vitalake.schemas import DEATH_COLUMNS, INDICATOR_KEY, INGESTION_DATE, OVERDOSE_KEY
 from vitalake.session import cached, in_parallel
-from vitalake.sources.datasets import spread
 from vitalake.streaming.runner import ONE_LOAD, Pace, run_stream
 from vitalake.tables.loads import Load
 from vitalake.tables.versioned import VersionedTable

@@ -115,8 +115,11 @@ def run_stream(
         .foreachBatch(on_batch)
     )
     writer = writer.trigger(processingTime=pace.interval) if pace.interval else writer.trigger(availableNow=True)
-    with default_settings(spark, _stream_settings(spark, output_mode)):
-        query = writer.start()
+    # Left to itself, Spark looks up each file of a batch in a task of its own.
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(_task_count(spark))}
+    with default_settings(spark, listing):
+        with default_settings(spark, _state_settings(spark, output_mode)):
+            query = writer.start()
         try:
             query.awaitTermination()
         finally:
@@ -130,10 +133,15 @@ def stop_stream(spark: SparkSession, checkpoint_path: str) -> None:
             query.stop()
 
 
-def _stream_settings(spark: SparkSession, output_mode: str) -> dict[str, str]:
-    """Size listing and state by the cluster: Spark would list each file in a task of its own and keep 200 stores."""
-    cores = str(spark.sparkContext.defaultParallelism)
-    settings = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
-    if output_mode != "append":
-        settings["spark.sql.shuffle.partitions"] = cores
-    return settings | _LARGE_STATE if output_mode == "update" else settings
+def _state_settings(spark: SparkSession, output_mode: str) -> dict[str, str]:
+    """How a new stream keeps its state. Here, one that appends has none, and one that rewrites all has little."""
+    if output_mode == "append":
+        return {}
+    stores = {"spark.sql.shuffle.partitions": str(_task_count(spark))}
+    return stores | _LARGE_STATE if output_mode == "update" else stores
+
+
+def _task_count(spark: SparkSession) -> int:
+    """One task per core, but no fewer than Spark's usual 200 on a cluster, which may still be growing."""
+    context = spark.sparkContext
+    return max(context.defaultParallelism, 1 if context.master.startswith("local") else 200)

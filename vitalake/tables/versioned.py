@@ -18,6 +18,7 @@ from pyspark.sql.types import DateType, IntegralType, StructType
 
 from vitalake import filesystem
 from vitalake.functions.names import quote
+from vitalake.operators.partitioning import rebalanced
 from vitalake.operators.upsert import MergeRule, insert_all, split_by_load, upsert
 from vitalake.session import cached
 from vitalake.tables import catalog
@@ -107,7 +108,7 @@ class VersionedTable:
 
         def changed(base: Snapshot) -> tuple[Snapshot, DataFrame]:
             touched = base if partitions is None else base.only(partitions)
-            return touched, _rebalanced(change(touched.read(self.spark, self.path)), base.partition_by)
+            return touched, rebalanced(change(touched.read(self.spark, self.path)), base.partition_by)
 
         self._rewrite(changed, load)
 
@@ -122,7 +123,7 @@ class VersionedTable:
 
         def merged(base: Snapshot) -> tuple[Snapshot, DataFrame]:
             if not base.parts:
-                return base, _rebalanced(insert_all(base.read(self.spark, self.path), rows, rule), partition_by)
+                return base, rebalanced(insert_all(base.read(self.spark, self.path), rows, rule), partition_by)
             touched = base.only(self.partitions_of(caches.enter_context(cached(rows))))
             stored = touched.read(self.spark, self.path)
             if self._size(touched) >= self.large_bytes and (split := split_by_load(stored, rows, rule.keys)):
@@ -206,8 +207,3 @@ class VersionedTable:
         if version < 0:
             raise FileNotFoundError(f"no table at {self.path}")
         return version
-
-
-def _rebalanced(rows: DataFrame, partition_by: str | None) -> DataFrame:
-    """Rows ready for a partitioned write: a large partition is split, and the pieces of a small one are joined."""
-    return rows.hint("rebalance", partition_by) if partition_by else rows
