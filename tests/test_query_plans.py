@@ -17,7 +17,7 @@ MOST_SHUFFLES = {
     feeds.overdose_entities: 1,
     feeds.gold_join: 2,
     quality.gold_join_losses: 1,
-    quality.merge_change_log: 2,
+    quality.merge_change_log: 1,
     analytics.gold_first_rows: 0,
     analytics.series_gap_fill: 2,
     analytics.series_trends: 2,

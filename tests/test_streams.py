@@ -24,8 +24,9 @@ from vitalake.feeds import economy
 from vitalake.streaming import latest, monitors
 from vitalake.streaming.drill import stop_and_restart
 from vitalake.streaming.overdose_ledger import OverdoseLedger
+from vitalake.streaming.readers import read_table_stream
 from vitalake.streaming.refine import refine_indicators, refine_overdoses
-from vitalake.streaming.runner import Pace, read_table_stream, stop_stream
+from vitalake.streaming.runner import Pace, stop_stream
 from vitalake.tables.versioned import VersionedTable
 
 EARLY, LATE = "2020-01-01T00:00:00Z", "2021-01-01T00:00:00Z"

@@ -111,6 +111,7 @@ def test_a_failed_merge_leaves_the_old_version(loaded, figures):
     with pytest.raises(SparkRuntimeException, match="several arriving rows"):
         loaded.merge(figures(("Y", "AA", 2000, 1.0), OLD[1], OLD[1]), replace(RULE, strict=True))
     assert_rows(loaded.read(), OLD)
+    assert len(list(Path(loaded.path).glob("data-*"))) == 1
 
 
 def test_merge_keys_must_include_the_partition_column(loaded, figures):

@@ -1,6 +1,6 @@
 """How one indicator develops in one country. All functions take ``cells``, so no series outgrows its years."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalake.schemas import FIRST_YEAR, INDICATOR_KEY, LAST_YEAR
@@ -16,18 +16,13 @@ def mark_outliers(cells: DataFrame, min_cells: int = 5, deviations: float = 10.0
 
     An outlier is further from the median than both ``deviations`` MADs and half that median. Short series have none.
     """
-    centre = F.col("series_median")
-    series = (
-        cells.groupBy(*SERIES_KEY)
-        .agg(F.collect_list(F.struct("year", "value")).alias("points"))
-        .withColumn("series_median", _median(F.col("points.value")))
-        .withColumn("distances", F.transform("points.value", lambda value: F.abs(value - centre)))
-        .withColumn("series_mad", _median(F.col("distances")))
-    )
-    limit = F.greatest(deviations * F.col("series_mad"), F.abs(centre) / 2)
+    series = Window.partitionBy(*SERIES_KEY)
+    distance = F.abs(F.col("value") - F.col("series_median"))
+    limit = F.greatest(deviations * F.col("series_mad"), F.abs("series_median") / 2)
     return (
-        series.select(*SERIES_KEY, F.inline("points"), "series_median", "series_mad", F.size("points").alias("length"))
-        .withColumn("is_outlier", (F.col("length") >= min_cells) & (F.abs(F.col("value") - centre) > limit))
+        cells.withColumns({"series_median": F.median("value").over(series), "length": F.count("*").over(series)})
+        .withColumn("series_mad", F.median(distance).over(series))
+        .withColumn("is_outlier", (F.col("length") >= min_cells) & (distance > limit))
         .drop("length")
     )
 
@@ -90,8 +85,3 @@ def declines(cells: DataFrame, min_falls: int = 2) -> DataFrame:
         )
         .where(F.col("falls") >= min_falls)
     )
-
-
-def _median(values: Column) -> Column:
-    ordered, count = F.sort_array(values), F.size(values)
-    return (F.get(ordered, F.shiftright(count - 1, 1)) + F.get(ordered, F.shiftright(count, 1))) / 2

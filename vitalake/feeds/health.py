@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from vitalake.feeds.rules import Rules, first_outcome, in_covered_years, or_zero, passes
 from vitalake.functions.csv_text import is_tag
 from vitalake.functions.numbers import is_decimal, is_integer, to_float, to_integer
-from vitalake.operators.upsert import greatest_per_key
+from vitalake.operators.groups import greatest_per_key
 from vitalake.schemas import FIRST_YEAR, INGESTION_DATE, LAST_YEAR
 
 # The feed's codes: life expectancy at 60, which would give the target away; two publish states; the sexes.
@@ -17,6 +17,9 @@ BOTH_SEXES = "BTSX"
 FEMALE = "F"
 MALE = "M"
 
+# The columns that ``normalise`` reads.
+USED_IN_SILVER = ["gho_code", "gho_display", "publishstate_code", "year_code", "country_code", "sex_code", "numeric"]
+
 # The columns that tell one reported figure from another.
 BREAKDOWN_KEY = [
     "gho_code",

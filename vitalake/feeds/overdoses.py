@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from vitalake.feeds.rules import in_covered_years, or_zero
 from vitalake.functions.json_text import object_members
 from vitalake.functions.numbers import to_float, to_integer
-from vitalake.operators.upsert import greatest_per_key
+from vitalake.operators.groups import greatest_per_key
 from vitalake.schemas import DEATH_COLUMNS, DEATH_DATASETS
 
 POINT_LISTS = ["entities", "years", "values"]
@@ -83,10 +83,9 @@ def combine_latest_deaths(earlier: DataFrame, later: DataFrame) -> DataFrame:
     return earlier.unionByName(later).groupBy("entity_id", "year").agg(*winners)
 
 
-def name_countries(deaths: DataFrame, directory: DataFrame) -> DataFrame:
-    """``latest_deaths`` under every name of their entity, for ``entities`` that have a country code."""
-    return deaths.join(directory.where(F.col("code").isNotNull()), "entity_id").select(
-        "entity_id",
+def silver_form(named_deaths: DataFrame) -> DataFrame:
+    """The silver rows among ``latest_deaths`` joined with ``entities``: those with a country code and a year."""
+    return named_deaths.where(F.col("code").isNotNull() & F.col("year").isNotNull()).select(
         F.col("name").alias("country_name"),
         F.col("code").alias("country_code"),
         "year",
@@ -95,5 +94,5 @@ def name_countries(deaths: DataFrame, directory: DataFrame) -> DataFrame:
 
 
 def reshape(documents: DataFrame) -> DataFrame:
-    """The silver form: the latest deaths of six kinds for each country and year, 0 where there is no figure."""
-    return name_countries(latest_deaths(documents), entities(documents)).drop("entity_id")
+    """The latest deaths of six kinds for each year and each name of a country, 0 where there is no figure."""
+    return silver_form(latest_deaths(documents).join(entities(documents), "entity_id"))

@@ -3,6 +3,8 @@
 Nothing else in the library deletes files, and ``discard`` only accepts folders that this process made.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -80,6 +82,17 @@ def fresh_path(parent: str, prefix: str) -> str:
     return path
 
 
+@contextmanager
+def writing(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """A ``fresh_path`` that is discarded if the block fails, so that no half-written folder is left."""
+    path = fresh_path(parent, prefix)
+    try:
+        yield path
+    except Exception:
+        discard(spark, path)
+        raise
+
+
 def publish(spark: SparkSession, staged: str, target: str) -> None:
     """Give a finished folder its final name in one step, or discard it if that name is taken."""
     fs, source = _locate(spark, staged)

@@ -1,4 +1,4 @@
-"""Giving every row the totals of its group, when a single group may hold a large share of the rows."""
+"""The totals and the greatest rows of groups, when a single group may hold a large share of the rows."""
 
 from collections.abc import Mapping, Sequence
 
@@ -49,6 +49,15 @@ def with_group_totals(
     return by_window(rows.where(~is_hot)).unionByName(crowded)
 
 
+def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """For each key, the ``order`` columns of its greatest row. Every task reduces its rows before the shuffle.
+
+    Spark sorts by the grouping columns to find such a maximum. With a hash in front, it rarely has to compare text.
+    """
+    best = F.max(F.struct(*map(quote, order))).alias("_best")
+    return rows.groupBy(key_hash(keys), *map(quote, keys)).agg(best).select(*map(quote, keys), "_best.*")
+
+
 def key_hash(keys: Sequence[str]) -> Column:
     """Eight bytes that stand for a key of any length. Different keys rarely share them."""
     return F.xxhash64(*map(quote, keys))

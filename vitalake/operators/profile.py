@@ -1,30 +1,31 @@
-"""Exact column profiles of a table, from one scan."""
+"""Exact column profiles of a table, from one scan of its data."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructField
 
-from vitalake.functions.names import quote
+from vitalake.functions.names import quote, text_array
 
 
 def profile_columns(table: DataFrame) -> DataFrame:
     """The row_count, null_count and distinct_count of each column.
 
-    All cells are stacked as (column, text) and counted by value, which combines repeats before the shuffle and
-    spreads the values of even a single column over all tasks.
+    The non-null cells are stacked as (column, text) and counted by value, which combines repeats before the shuffle
+    and spreads the values of even a single column over all tasks.
     """
     texts = ", ".join(map(_as_text, table.schema))
-    tallies = table.selectExpr(f"posexplode(array({texts})) AS (position, text)").groupBy("position", "text").count()
-    # Without these, an empty table would have no columns to report.
+    cells = table.selectExpr(f"posexplode(array({texts})) AS (position, text)").where(F.col("text").isNotNull())
+    # Without these, a column that has no values wouldn't be reported.
     placeholders = table.sparkSession.range(0, len(table.columns), 1, 1).selectExpr("int(id)", "NULL", "0L")
+    row_count = table.select(F.count("*")).scalar()
     return (
-        tallies.union(placeholders)
-        .groupBy(F.get(F.lit(table.columns), "position").alias("column_name"))
-        .agg(
-            F.sum("count").alias("row_count"),
-            F.sum(F.when(F.col("text").isNull(), F.col("count"))).alias("null_count"),
-            F.count("text").alias("distinct_count"),
-        )
+        cells.groupBy("position", "text")
+        .count()
+        .union(placeholders)
+        .groupBy(F.get(text_array(table.columns), "position").alias("column_name"))
+        .agg(F.sum("count").alias("filled"), F.count("text").alias("distinct_count"))
+        .withColumn("row_count", row_count)
+        .selectExpr("column_name", "row_count", "row_count - filled AS null_count", "distinct_count")
     )
 
 

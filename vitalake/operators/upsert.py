@@ -40,12 +40,6 @@ class MergeRule:
         return [name for name in (arriving.columns if self.columns is None else self.columns) if name not in self.keys]
 
 
-def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """For each key, the ``order`` columns of its greatest row. Every task reduces its rows before the shuffle."""
-    best = F.max(F.struct(*map(quote, order))).alias("_best")
-    return rows.groupBy(*map(quote, keys)).agg(best).select(*map(quote, keys), "_best.*")
-
-
 def upsert(
     stored: DataFrame,
     arriving: DataFrame,

@@ -23,7 +23,8 @@ from pyspark.sql.types import StructType
 from vitalake import filesystem, schemas
 from vitalake.feeds import economy, health
 from vitalake.sources.landing import Landing
-from vitalake.streaming.runner import Pace, read_table_stream
+from vitalake.streaming.readers import read_table_stream
+from vitalake.streaming.runner import Pace
 from vitalake.tables import catalog
 from vitalake.tables.appended import AppendedTable
 from vitalake.tables.versioned import VersionedTable

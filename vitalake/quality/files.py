@@ -1,13 +1,13 @@
 """Checks of landed files before they are ingested. Each takes a table of whole files."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalake.functions.csv_text import is_tag, raw_cells, unquote
 from vitalake.functions.names import clean_header
 from vitalake.operators.lookup import lookup
 from vitalake.scratch import materialise
-from vitalake.sources.csv_files import file_records, with_header
+from vitalake.sources.csv_files import csv_lines, with_header
 
 _FILE = ["feed", "file_name"]
 
@@ -40,29 +40,27 @@ def header_drift(files: DataFrame) -> DataFrame:
 
 def check_records(files: DataFrame, quarantine_path: str) -> DataFrame:
     """Count each CSV file's records and give it a status. Lines that don't fit their header go to a quarantine."""
-    files = with_header(files).withColumn("header_cells", F.array_size("header"))
-    records = file_records(files, *_FILE, "header_cells").withColumn("cells", raw_cells(F.col("line")))
-    surplus = F.size("cells") - F.col("header_cells")
-    fault = F.when(surplus < 0, "short").when(surplus > 0, "long").alias("fault")
-    records.where(surplus != 0).select(*_FILE, "line_number", fault, "line").write.parquet(quarantine_path)
+    findings = materialise(_line_findings(files))
+    fault = F.col("fault")
+    findings.where(fault.isNotNull()).select(*_FILE, "line_number", "fault", "line").write.parquet(quarantine_path)
+
+    def total(name: str) -> Column:
+        return F.coalesce(F.sum(name), F.lit(0))
 
-    tagged = F.col("line").contains("#") & F.exists("cells", lambda cell: is_tag(unquote(cell)))
-    # One more row stands for each file itself, so that files without records are counted too.
-    facts = records.select(*_FILE, "line_number", fault, tagged.alias("tagged")).unionByName(
-        files.select(*_FILE, "header_cells"), allowMissingColumns=True
-    )
     status = (
-        F.when(F.count("header_cells") == 0, "empty")
-        .when(F.count("line_number") == 0, "header_only")
-        .when(F.count("fault") > 0, "ragged")
+        F.when(F.count("records") == 0, "empty")
+        .when(total("records") == 0, "header_only")
+        .when(F.count(fault) > 0, "ragged")
         .otherwise("ok")
     )
+    # One more row stands for each file itself, so that files without lines are reported too.
+    facts = findings.unionByName(files.select(*_FILE), allowMissingColumns=True)
     return facts.groupBy(*_FILE).agg(
         status.alias("status"),
-        F.count("line_number").alias("record_count"),
-        F.count_if(F.col("fault") == "short").alias("short_records"),
-        F.count_if(F.col("fault") == "long").alias("long_records"),
-        F.count_if("tagged").alias("tag_rows"),
+        total("records").alias("record_count"),
+        F.count_if(fault == "short").alias("short_records"),
+        F.count_if(fault == "long").alias("long_records"),
+        total("tag_rows").alias("tag_rows"),
     )
 
 
@@ -86,3 +84,16 @@ def redeliveries(files: DataFrame) -> DataFrame:
             (F.col("landed_at") - F.col("original.landed_at")).cast("long").alias("delay_seconds"),
         )
     )
+
+
+def _line_findings(files: DataFrame) -> DataFrame:
+    """All that one reading of the files finds: a row for each line with a ``fault``, and one for a file's others."""
+    sized = with_header(files).withColumn("header_cells", F.array_size("header"))
+    lines = csv_lines(sized, *_FILE, "header_cells").withColumn("cells", raw_cells(F.col("line")))
+    surplus = F.size("cells") - F.col("header_cells")
+    fault = F.when(surplus < 0, "short").when(surplus > 0, "long").alias("fault")
+    details = (F.when(surplus != 0, F.col(name)).alias(name) for name in ("line_number", "line"))
+    tagged = F.col("is_record") & F.col("line").contains("#") & F.exists("cells", lambda cell: is_tag(unquote(cell)))
+    return lines.groupBy(*_FILE, fault, *details).agg(
+        F.count_if("is_record").alias("records"), F.count_if(tagged).alias("tag_rows")
+    )

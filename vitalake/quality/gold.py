@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitalake.feeds.gold import selected
+from vitalake.operators.groups import greatest_per_key
 from vitalake.operators.lookup import lookup
-from vitalake.operators.upsert import greatest_per_key
 from vitalake.schemas import COUNTRY_YEAR, DEATH_COLUMNS, GOLD_FIGURES, GOLD_HEALTH_COLUMNS, OVERDOSE_KEY
 
 # A cell's state is the bitwise OR over its values: 1 for a zero, 2 for anything else.

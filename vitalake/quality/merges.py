@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitalake.operators.upsert import greatest_per_key
+from vitalake.operators.groups import key_hash
 from vitalake.schemas import INDICATOR_KEY, INGESTION_DATE
 
 
@@ -18,21 +18,27 @@ def ambiguous_keys(arriving: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def change_log(arriving: DataFrame, stored: DataFrame) -> DataFrame:
-    """For each arriving key with a country, whether the merge would insert it, update it or leave it unchanged."""
-    winners = greatest_per_key(arriving.where(F.col("country").isNotNull()), INDICATOR_KEY, [INGESTION_DATE, "value"])
-    before = stored.groupBy(*INDICATOR_KEY).agg(
-        F.min("value").alias("least_value"), F.max("value").alias("old_value"), F.count("*").alias("stored_rows")
-    )
-    value = F.col("value")
+    """For each arriving key with a country, whether the merge would insert it, update it or leave it unchanged.
+
+    Both sides are reduced in one aggregation, so there is one shuffle and no join.
+    """
+    offers = arriving.select(*INDICATOR_KEY, F.struct(INGESTION_DATE, "value").alias("offer"))
+    new_value, old_value, stored_rows = F.max("offer")["value"], F.max("value"), F.count("value")
     action = (
-        F.when(F.col("stored_rows").isNull(), "insert")
-        .when((F.col("least_value") == value) & (F.col("old_value") == value), "unchanged")
+        F.when(stored_rows == 0, "insert")
+        .when((F.min("value") == new_value) & (old_value == new_value), "unchanged")
         .otherwise("update")
     )
-    return winners.join(before, INDICATOR_KEY, "left").select(
-        *INDICATOR_KEY,
-        action.alias("action"),
-        "old_value",
-        value.alias("new_value"),
-        F.coalesce("stored_rows", F.lit(0)).alias("stored_rows"),
+    return (
+        offers.unionByName(stored.select(*INDICATOR_KEY, "value"), allowMissingColumns=True)
+        .where(F.col("country").isNotNull())
+        .groupBy(key_hash(INDICATOR_KEY).alias("_hash"), *INDICATOR_KEY)
+        .agg(
+            action.alias("action"),
+            old_value.alias("old_value"),
+            new_value.alias("new_value"),
+            stored_rows.alias("stored_rows"),
+        )
+        .where(F.col("new_value").isNotNull())
+        .drop("_hash")
     )

@@ -29,18 +29,18 @@ def with_header(files: DataFrame) -> DataFrame:
     return files.withColumn("header", F.when(is_filled(line), cells(line)))
 
 
-def file_records(files: DataFrame, *carried: str) -> DataFrame:
-    """The ``filled_lines`` of whole files, without their headers."""
+def csv_lines(files: DataFrame, *carried: str) -> DataFrame:
+    """The ``filled_lines`` of whole files, and for each whether it ``is_record`` rather than the header."""
     blank_lines = F.regexp_count(F.regexp_extract("content", _UP_TO_FIRST_TEXT, 0), F.lit("\n"))
     lines = filled_lines(files.withColumn("_header_line", blank_lines + 1), *carried, "_header_line")
-    return lines.where(F.col("line_number") > F.col("_header_line")).drop("_header_line")
+    return lines.withColumn("is_record", F.col("line_number") > F.col("_header_line")).drop("_header_line")
 
 
 def rows_of_files(files: DataFrame, schema: StructType, *carried: str) -> DataFrame:
     """The records of whole files in the columns of ``schema``, then the ``carried`` ones. Nothing is shuffled."""
     placed = with_header(files).withColumn("_names", _names(F.col("header")))
-    records = file_records(placed.withColumn("_positions", _positions(schema)), "_positions", *carried)
-    return _placed_cells(records, schema, carried)
+    lines = csv_lines(placed.withColumn("_positions", _positions(schema)), "_positions", *carried)
+    return _placed_cells(lines.where("is_record"), schema, carried)
 
 
 @contextmanager

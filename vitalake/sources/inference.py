@@ -10,7 +10,7 @@ from vitalake.functions.names import clean_header, quote
 from vitalake.functions.numbers import is_decimal, to_integer
 from vitalake.schemas import fields
 from vitalake.session import default_settings
-from vitalake.sources.csv_files import file_records, with_header
+from vitalake.sources.csv_files import csv_lines, with_header
 from vitalake.sources.lines import filled_lines
 
 # Each CSV type can hold the cells of those before it.
@@ -30,17 +30,15 @@ def csv_column_types(files: DataFrame) -> DataFrame:
         .when(to_integer(cell).isNull(), _CSV_TYPES.index("bigint"))
         .otherwise(_CSV_TYPES.index("int"))
     )
-    filled = (
-        file_records(named, "feed", "names")
-        .select("feed", "names", F.posexplode(raw_cells(F.col("line"))).alias("position", "cell"))
-        .where((F.col("position") < F.size("names")) & ~cell.isin("", '""'))
-        .withColumn("cell", unquote(cell))
-        .select("feed", F.get("names", "position").alias("column_name"), type_rank.alias("type_rank"))
-    )
-    declared = named.select("feed", F.explode("names").alias("column_name"))
+    ranks = F.when(F.col("is_record"), type_rank).alias("type_rank")
     widest = F.coalesce(F.get(F.lit(_CSV_TYPES), F.max("type_rank")), F.lit("string"))
+    # The header's own cells have no rank, but keep the columns without any filled cell in the result.
     return (
-        filled.unionByName(declared, allowMissingColumns=True)
+        csv_lines(named, "feed", "names")
+        .select("feed", "names", "is_record", F.posexplode(raw_cells(F.col("line"))).alias("position", "cell"))
+        .where((F.col("position") < F.size("names")) & ~(F.col("is_record") & cell.isin("", '""')))
+        .withColumn("cell", unquote(cell))
+        .select("feed", F.get("names", "position").alias("column_name"), ranks)
         .groupBy("feed", "column_name")
         .agg(widest.alias("data_type"), F.count("type_rank").alias("filled_cells"))
     )

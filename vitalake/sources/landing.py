@@ -39,8 +39,8 @@ class Landing:
 
 def deliver_packed(files: DataFrame, path: str) -> Landing:
     """Add a table of whole files to a packed landing folder. A running stream sees all of them or none."""
-    staged = filesystem.fresh_path(path, "_delivery")
-    files.write.parquet(staged)
+    with filesystem.writing(files.sparkSession, path, "_delivery") as staged:
+        files.write.parquet(staged)
     filesystem.publish(files.sparkSession, staged, filesystem.fresh_path(path, "delivery"))
     return Landing(path, packed=True)
 

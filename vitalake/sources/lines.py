@@ -8,7 +8,7 @@ BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 def chomp(line: Column) -> Column:
     """The line without the CR of a CRLF line end."""
-    return F.rtrim(line, F.lit("\r"))
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
 def is_filled(line: Column) -> Column:

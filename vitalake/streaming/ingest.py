@@ -14,15 +14,15 @@ from vitalake.schemas import INGESTION_DATE, dated, text_schema
 from vitalake.sources.csv_files import rows_of_files, rows_of_lines
 from vitalake.sources.inference import infer_csv_schema, infer_json_schema
 from vitalake.sources.landing import Landing
-from vitalake.sources.lines import filled_lines, located_lines
-from vitalake.streaming.runner import Pace, run_stream, streamable_path
+from vitalake.sources.lines import filled_lines
+from vitalake.streaming.readers import read_file_stream, read_line_stream
+from vitalake.streaming.runner import Pace, run_stream
 from vitalake.tables.appended import AppendedTable
 from vitalake.tables.loads import Load
 
 # Batches this large fill a cluster, and their headers still fit Spark's default broadcast threshold.
 INGEST_PACE = Pace.by_files(20_000)
 
-_PACKED_FILES = text_schema(["file_name", "content"])
 _LINEAGE = [StructField("file_name", StringType()), StructField("run_number", IntegerType())]
 
 
@@ -90,11 +90,10 @@ def ingest_json(
 
 def _arrivals(spark: SparkSession, landing: Landing, pace: Pace) -> DataFrame:
     """A stream of packed files, or of the lines of loose ones. The date is the batch's, so a replay repeats it."""
-    reader, path = pace.reader(spark).option("recursiveFileLookup", True), streamable_path(spark, landing.path)
     if landing.packed:
-        arrivals = reader.schema(_PACKED_FILES).parquet(path)
+        arrivals = read_file_stream(spark, landing, pace)
     else:
-        arrivals = located_lines(reader.text(path, lineSep="\n"))
+        arrivals = read_line_stream(spark, landing.path, pace)
     return arrivals.withColumn(INGESTION_DATE, F.current_date())
 
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitalake.feeds import gold
-from vitalake.operators.upsert import MergeRule, greatest_per_key
+from vitalake.operators.groups import greatest_per_key
+from vitalake.operators.upsert import MergeRule
 from vitalake.schemas import COUNTRY_YEAR, INDICATOR_KEY, INGESTION_DATE
 from vitalake.streaming.refine import Cleaner
 from vitalake.streaming.runner import ONE_LOAD, Pace, run_stream

@@ -1,76 +1,63 @@
 """Overdose deaths that are right over all documents so far, however those were split into loads.
 
 The plain silver merge lets a late or partial document overwrite newer figures. The ledger instead keeps what a
-later load has to be compared with: the entities seen so far, and the version of each winning figure.
+later load has to be compared with: the version of each winning figure, and also the entities that have no figures
+yet and the figures that have no country yet.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalake.feeds import overdoses
 from vitalake.operators.partitioning import spread
-from vitalake.schemas import OVERDOSES
-from vitalake.session import cached, in_parallel
+from vitalake.session import cached
 from vitalake.streaming.runner import ONE_LOAD, Pace, run_stream
 from vitalake.tables.loads import Load
 from vitalake.tables.versioned import VersionedTable
 
 
 class OverdoseLedger:
-    """Three tables under a path, created if absent.
+    """The table at a path, created if absent.
 
-    They are partitioned by a hash of the entity, so a load rewrites only the buckets of its own entities. The
-    number of buckets is fixed for the life of the tables.
+    It is partitioned by a hash of the entity, so a load rewrites only the buckets of its own entities. The number
+    of buckets is fixed for the life of the table. It doesn't limit the number of tasks or files.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 8) -> None:
+    def __init__(self, spark: SparkSession, path: str, buckets: int = 16) -> None:
         self._buckets = buckets
         self._bucket_column = f"bucket_of_{buckets}"
-
-        def table(name: str, shape: DataFrame) -> VersionedTable:
-            made = VersionedTable(spark, f"{path}/{name}", self._bucketed(shape).schema, self._bucket_column).create()
-            if made.snapshot().partition_by != self._bucket_column:
-                raise ValueError(f"the table at {made.path} doesn't have {buckets} buckets")
-            return made
-
         no_documents = spark.sql("SELECT '' AS entitykey, '' AS variables WHERE false")
-        entities, figures = overdoses.entities(no_documents), overdoses.latest_deaths(no_documents)
-        self.entities = table("entities", entities)
-        self.figures = table("figures", figures)
-        self.deaths = table("deaths", overdoses.name_countries(figures, entities))
+        schema = self._entries(overdoses.latest_deaths(no_documents), overdoses.entities(no_documents)).schema
+        self.table = VersionedTable(spark, path, schema, self._bucket_column).create()
+        if self.table.snapshot().partition_by != self._bucket_column:
+            raise ValueError(f"the table at {path} doesn't have {buckets} buckets")
 
     def read(self) -> DataFrame:
         """The current deaths, in the columns of the overdoses silver table."""
-        return self.deaths.read().select(*OVERDOSES.names)
+        return overdoses.silver_form(self.table.read())
 
     def follow(self, bronze: DataFrame, checkpoint_path: str, pace: Pace = ONE_LOAD) -> None:
         """Take in a stream of documents."""
         run_stream(bronze, self.take, checkpoint_path, pace)
 
     def take(self, documents: DataFrame, load: Load | None = None) -> None:
-        """Take in one load. After a failure halfway, taking it again completes it."""
+        """Take in one load, all at once. The rows of entities that it doesn't mention stay as they are."""
         with (
             cached(overdoses.entities(documents).dropna(subset=["entity_id", "code"])) as entities,
             cached(overdoses.latest_deaths(spread(documents))) as figures,
         ):
-            touched = entities.select("entity_id").union(figures.select("entity_id")).distinct()
-            buckets = self.deaths.partitions_of(self._bucketed(touched))
 
-            def update(table: VersionedTable, change: Callable[[DataFrame], DataFrame]) -> None:
-                table.update(lambda rows: self._bucketed(change(rows.drop(self._bucket_column))), buckets, load)
+            def with_load(entries: DataFrame) -> DataFrame:
+                known_figures = entries.where(F.col("year").isNotNull()).select(*figures.columns)
+                known_entities = entries.where(F.col("code").isNotNull()).select(*entities.columns)
+                all_figures = overdoses.combine_latest_deaths(known_figures, figures)
+                return self._entries(all_figures, known_entities.union(entities).distinct())
 
-            def of_touched(table: VersionedTable) -> DataFrame:
-                return table.read(partitions=buckets).join(touched, "entity_id", "left_semi")
+            touched = self._bucketed(entities.select("entity_id").union(figures.select("entity_id")))
+            self.table.update(with_load, self.table.partitions_of(touched), load)
 
-            in_parallel(
-                documents.sparkSession,
-                lambda: update(self.entities, lambda known: known.unionByName(entities).distinct()),
-                lambda: update(self.figures, lambda known: overdoses.combine_latest_deaths(known, figures)),
-            )
-            fresh = overdoses.name_countries(of_touched(self.figures), of_touched(self.entities))
-            update(self.deaths, lambda rows: rows.join(touched, "entity_id", "left_anti").unionByName(fresh))
+    def _entries(self, figures: DataFrame, entities: DataFrame) -> DataFrame:
+        return self._bucketed(figures.join(entities, "entity_id", "full"))
 
     def _bucketed(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(self._bucket_column, F.pmod(F.xxhash64("entity_id"), F.lit(self._buckets)))

@@ -1,13 +1,13 @@
 """Trial runs of the streams on an exported dataset, over several runs or batches. Each returns its final table."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalake.operators.partitioning import rebalanced
+from vitalake.feeds import health
 from vitalake.plans import followers, jobs
 from vitalake.plans.lake import Lake
 from vitalake.plans.trial import bronze_paths, new_lake, restore, two_deliveries, two_loads
@@ -17,9 +17,9 @@ from vitalake.sources.landing import deliver_packed
 from vitalake.streaming import latest
 from vitalake.streaming.drill import stop_and_restart
 from vitalake.streaming.ingest import INGEST_PACE, ingest_csv
-from vitalake.streaming.runner import DEFAULT_MAX_FILES, Pace, read_table_stream
+from vitalake.streaming.readers import read_table_stream
+from vitalake.streaming.runner import DEFAULT_MAX_FILES, Pace
 from vitalake.tables.appended import AppendedTable
-from vitalake.tables.loads import Load
 
 # Trials of the streams that work in small batches cut the export into this many, whatever its size.
 _TRIAL_BATCHES = 3
@@ -45,7 +45,7 @@ def bronze_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_merge_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge two health loads, stopping the second between its merge and its checkpoint."""
     lake = restore(new_lake(spark), data_dir, "stored_indicators")
-    append_earlier, append_later = _two_appends(lake, data_dir, HEALTH)
+    append_earlier, append_later = _two_appends(lake, data_dir, HEALTH, [*health.USED_IN_SILVER, INGESTION_DATE])
     append_earlier()
     jobs.refine_feed(lake, HEALTH)
     append_later()
@@ -100,11 +100,10 @@ def stream_revision_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return followers.revision_alerts(new_lake(spark).with_bronze(bronze_paths(data_dir)), silver=silver)
 
 
-def _two_appends(lake: Lake, data_dir: str, feed: str) -> list[Callable[[], None]]:
-    """The steps that append the earlier and the later load of a feed to the lake's bronze table."""
-    loads = enumerate(two_loads(read_table(lake.spark, data_dir, f"{feed}_bronze")))
-    append = lake.bronze(feed).append
-    return [partial(append, rebalanced(rows, INGESTION_DATE), Load("export", number)) for number, rows in loads]
+def _two_appends(lake: Lake, data_dir: str, feed: str, columns: Sequence[str] = ("*",)) -> list[Callable[[], None]]:
+    """The steps that copy the earlier and the later load of a feed into the lake's bronze folder."""
+    loads = two_loads(read_table(lake.spark, data_dir, f"{feed}_bronze").select(*columns))
+    return [partial(rows.write.mode("append").parquet, lake.bronze(feed).path) for rows in loads]
 
 
 def _followed_in_two_runs(

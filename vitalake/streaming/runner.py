@@ -7,7 +7,6 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructType
 
 from vitalake import filesystem
 from vitalake.session import default_settings
@@ -72,16 +71,6 @@ class Pace:
 ONE_LOAD = Pace()
 
 
-def read_table_stream(spark: SparkSession, path: str, schema: StructType, pace: Pace = ONE_LOAD) -> DataFrame:
-    """The rows of an append-only Parquet table as a stream."""
-    return pace.reader(spark).schema(schema).parquet(streamable_path(spark, path))
-
-
-def streamable_path(spark: SparkSession, path: str) -> str:
-    """The path for a file stream, which takes a single file only in the form of a pattern."""
-    return f"{path[:-1]}[{path[-1]}]" if filesystem.is_file(spark, path) else path
-
-
 def stream_name(checkpoint_path: str) -> str:
     """The name of the stream that owns a checkpoint: the folder's name, made unique by a hash of its path."""
     path = checkpoint_path.rstrip("/")

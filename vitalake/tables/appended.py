@@ -26,8 +26,8 @@ class AppendedTable:
 
     def append(self, rows: DataFrame, load: Load) -> None:
         """Add the rows of a load. Those of one date appear in one step, and not again if the load is replayed."""
-        staged = filesystem.fresh_path(self.path, "_incoming")
-        rows.write.partitionBy(INGESTION_DATE).parquet(staged)
+        with filesystem.writing(self.spark, self.path, "_incoming") as staged:
+            rows.write.partitionBy(INGESTION_DATE).parquet(staged)
         for partition in filesystem.list_names(self.spark, staged):
             if partition.startswith(f"{INGESTION_DATE}="):
                 target = f"{self.path}/{partition}/load-{load.writer}-{load.number}"

@@ -165,8 +165,8 @@ class VersionedTable:
         raise WriteConflict(f"gave up on {self.path} after {self.attempts} attempts")
 
     def _write(self, rows: DataFrame, partition_by: str | None) -> Part:
-        path = filesystem.fresh_path(self.path, "data")
-        rows.write.parquet(path, partitionBy=partition_by)
+        with filesystem.writing(self.spark, self.path, "data") as path:
+            rows.write.parquet(path, partitionBy=partition_by)
         folders = (name for name in filesystem.list_names(self.spark, path) if "=" in name) if partition_by else [WHOLE]
         return Part(path.rpartition("/")[2], rows.columns, list(folders))
 
