@@ -74,7 +74,8 @@ def test_components_of_a_long_chain_a_hub_and_loners(frame, configure):
     chain = random.Random(2).sample(range(100, 200), 100)
     edges = [*pairwise(chain), *((50, spoke) for spoke in range(10, 50)), (5, 5), (50, 10), (None, 6)]
     nodes = [*chain, *range(10, 51), 5, 6]
-    labelled = label_components(frame([(node,) for node in nodes], "id int"), "id", frame(edges, "a int, b int"))
+    node_table, edge_table = frame([(node,) for node in nodes], "id int"), frame(edges, "a int, b int")
+    labelled = label_components(node_table, "id", edge_table, edges_per_task=16)
     assert_rows(labelled, [(node, 100 if node >= 100 else min(node, 10)) for node in nodes])
 
 

@@ -7,6 +7,7 @@ Neither step gathers the neighbours of a node, so a hub is no harder than any ot
 """
 
 from collections.abc import Iterator
+from math import ceil
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,11 +18,12 @@ from vitalake.operators.lookup import lookup
 from vitalake.scratch import materialise
 
 
-def label_components(nodes: DataFrame, column: str, edges: DataFrame) -> DataFrame:
+def label_components(nodes: DataFrame, column: str, edges: DataFrame, *, edges_per_task: int = 500_000) -> DataFrame:
     """Add to ``nodes`` the ``component`` of each: the least node that the two-column ``edges`` connect it with."""
-    links = materialise(_shorten_locally(_downhill(edges)))
+    links = materialise(_shorten_locally(_downhill(edges), edges_per_task))
     while not _are_stars(links):
-        links = materialise(_shorten_locally(_small_star(_large_star(links))))
+        rewired = _small_star(_large_star(links)).repartition(ceil(links.count() / edges_per_task))
+        links = materialise(_shorten_locally(rewired, edges_per_task))
     roots = links.distinct().toDF(column, "component")
     return lookup(nodes, roots, [column]).withColumn("component", F.coalesce("component", column))
 
@@ -54,22 +56,31 @@ def _are_stars(links: DataFrame) -> bool:
     return claims.groupBy("node").agg(varies(F.col("parent")).alias("torn")).where("torn").isEmpty()
 
 
-def _shorten_locally(links: DataFrame) -> DataFrame:
-    """Replace each Arrow batch of edges by the stars of its own components."""
+def _shorten_locally(links: DataFrame, max_edges: int) -> DataFrame:
+    """Replace a task's edges by the stars of their own components, holding about ``max_edges`` of them at a time."""
 
     def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def root(parents: dict, node):
+        parents = {}
+
+        def root(node):
             while node in parents:
                 parents[node] = parents.get(parents[node], parents[node])
                 node = parents[node]
             return node
 
+        def stars(schema: pa.Schema) -> pa.RecordBatch:
+            found = pa.record_batch([list(parents), list(map(root, parents))], schema=schema)
+            parents.clear()
+            return found
+
         for batch in batches:
-            parents = {}
             for ends in zip(batch["node"].to_pylist(), batch["parent"].to_pylist(), strict=True):
-                lesser, greater = sorted(root(parents, end) for end in ends)
+                lesser, greater = sorted(map(root, ends))
                 if lesser != greater:
                     parents[greater] = lesser
-            yield pa.record_batch([list(parents), [root(parents, node) for node in parents]], schema=batch.schema)
+            if len(parents) >= max_edges:
+                yield stars(batch.schema)
+        if parents:
+            yield stars(batch.schema)
 
     return links.mapInArrow(shorten, links.schema)

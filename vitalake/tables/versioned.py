@@ -81,10 +81,9 @@ class VersionedTable:
         version = self._current_version() if version is None else version
         return Snapshot.from_json(filesystem.read_text(self.spark, self._version_file(version)))
 
-    def read(self, version: int | None = None, partitions: Collection[str] | None = None) -> DataFrame:
+    def read(self, version: int | None = None) -> DataFrame:
         """The rows of the current version, or of an earlier one. Later changes don't affect the result."""
-        snapshot = self.snapshot(version)
-        return (snapshot if partitions is None else snapshot.only(partitions)).read(self.spark, self.path)
+        return self.snapshot(version).read(self.spark, self.path)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The names of the partitions that the rows fall in."""
