@@ -23,7 +23,10 @@ SECOND_DELIVERY_FROM = date(2024, 4, 8)
 
 
 def export(lake: Lake, data_dir: str, *, packed: bool = False) -> None:
-    """Copy a lake's landed files, bronze tables and stored tables into a new exported dataset."""
+    """Copy a lake's landed files, bronze tables and stored tables into a new exported dataset.
+
+    Bronze is copied whole, so trial runs and merge previews on the export treat all of it as pending.
+    """
     lake.make_folders()
     tables = {name: table.create().read() for name, table in counterparts(lake).items()}
     for feed in FEEDS:

@@ -28,8 +28,11 @@ def read_file_stream(spark: SparkSession, landing: Landing, pace: Pace = ONE_LOA
 
 
 def read_line_stream(spark: SparkSession, path: str, pace: Pace = ONE_LOAD) -> DataFrame:
-    """The ``located_lines`` of loose files of any size."""
-    return located_lines(pace.reader(spark).text(_streamable(spark, path), lineSep="\n", recursiveFileLookup=True))
+    """The ``located_lines`` of loose files of any size. A Parquet file among them stops the stream."""
+    lines = located_lines(pace.reader(spark).text(_streamable(spark, path), lineSep="\n", recursiveFileLookup=True))
+    file_uri = F.col("file_uri")
+    is_text = F.assert_true(~file_uri.endswith(".parquet"), F.concat(file_uri, F.lit(" belongs in a packed landing")))
+    return lines.where(is_text.isNull())
 
 
 def read_csv_stream(
