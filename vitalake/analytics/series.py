@@ -55,7 +55,8 @@ def fill_gaps(cells: DataFrame) -> DataFrame:
 
 def trends(cells: DataFrame, min_cells: int = 3) -> DataFrame:
     """The span, the end values and the least-squares slope per year of each series."""
-    slope = F.regr_slope("value", "year")
+    # Small numbers for the years give the same slope with less rounding.
+    slope = F.regr_slope("value", F.col("year") - FIRST_YEAR)
     return (
         cells.groupBy(*SERIES_KEY)
         .agg(
