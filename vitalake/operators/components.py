@@ -9,13 +9,16 @@ Neither step gathers the neighbours of a node, so a hub is no harder than any ot
 from collections.abc import Iterator
 from math import ceil
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitalake.functions.statistics import varies
 from vitalake.operators.lookup import lookup
 from vitalake.scratch import materialise
+from vitalake.shipping import ship_library
 
 
 def label_components(nodes: DataFrame, column: str, edges: DataFrame, *, edges_per_task: int = 500_000) -> DataFrame:
@@ -28,6 +31,17 @@ def label_components(nodes: DataFrame, column: str, edges: DataFrame, *, edges_p
     return lookup(nodes, roots, [column]).withColumn("component", F.coalesce("component", column))
 
 
+def least_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each of the nodes 0 to ``size`` - 1 of a graph in memory, the least node that its edges connect it with."""
+    least = np.arange(size)
+    while (apart := least[left] != least[right]).any():
+        left, right = least[left[apart]], least[right[apart]]
+        np.minimum.at(least, np.maximum(left, right), np.minimum(left, right))
+        while ((above := least[least]) != least).any():
+            least = above
+    return least
+
+
 def _downhill(edges: DataFrame) -> DataFrame:
     """Each edge once, from its greater end (node) to its lesser end (parent)."""
     proper = edges.toDF("a", "b").where(F.col("a") != F.col("b"))
@@ -60,27 +74,20 @@ def _shorten_locally(links: DataFrame, max_edges: int) -> DataFrame:
     """Replace a task's edges by the stars of their own components, holding about ``max_edges`` of them at a time."""
 
     def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parents = {}
-
-        def root(node):
-            while node in parents:
-                parents[node] = parents.get(parents[node], parents[node])
-                node = parents[node]
-            return node
-
-        def stars(schema: pa.Schema) -> pa.RecordBatch:
-            found = pa.record_batch([list(parents), list(map(root, parents))], schema=schema)
-            parents.clear()
-            return found
-
+        held = []
         for batch in batches:
-            for ends in zip(batch["node"].to_pylist(), batch["parent"].to_pylist(), strict=True):
-                lesser, greater = sorted(map(root, ends))
-                if lesser != greater:
-                    parents[greater] = lesser
-            if len(parents) >= max_edges:
-                yield stars(batch.schema)
-        if parents:
-            yield stars(batch.schema)
-
+            held.append(batch)
+            if sum(map(len, held)) >= max_edges:
+                yield _stars(pa.concat_batches(held))
+                held.clear()
+        if held:
+            yield _stars(pa.concat_batches(held))
+
+    ship_library(links.sparkSession)
     return links.mapInArrow(shorten, links.schema)
+
+
+def _stars(edges: pa.RecordBatch) -> pa.RecordBatch:
+    nodes = pa.concat_arrays(edges.columns).unique().sort()
+    least = least_connected(len(nodes), *(pc.index_in(ends, nodes).to_numpy() for ends in edges.columns))
+    return pa.record_batch([nodes, nodes.take(least)], schema=edges.schema).filter(least != np.arange(len(nodes)))

@@ -1,8 +1,8 @@
-"""Sorting and ranking that don't put all rows of one group or one tie into a single task."""
+"""Sorting, ranking and running totals that don't put all rows of one group or one tie into a single task."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from vitalake.operators.lookup import lookup
@@ -30,30 +30,48 @@ def rank_in_window(rows: DataFrame, group: Sequence[str], column: str, *, descen
 def rank_in_slices(rows: DataFrame, group: Sequence[str], column: str, *, descending: bool = False) -> DataFrame:
     """``rank_in_window`` for groups of any size, or for the whole table if ``group`` is empty.
 
-    Equal values are counted first. The counts are cut into ordered slices, and a value's rank is the number of
-    rows in earlier slices plus the number before it in its own. The slices are written down because Spark
-    picks their bounds from a sample, which a second evaluation would not repeat.
+    Equal values are counted first, and a value's rank follows from the counts before it.
 
     ``rows`` is read twice and must give exactly the same values both times, which freshly computed means may not.
     """
     order = F.desc(column) if descending else F.asc(column)
     tallies = rows.groupBy(*group, column).agg(F.count("*").alias("_rows"))
-    sliced = materialise(tallies.repartitionByRange(*group, order).withColumn("_slice", F.spark_partition_id()))
+    ranks = running_total(tallies, group, [order], "_rows").select(
+        *group, column, (F.col("total_before") + 1).alias("rank"), F.col("group_total").alias("group_size")
+    )
+    return lookup(rows, ranks, [*group, column], nulls_match=True)
+
+
+def running_total(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], amount: Column | str
+) -> DataFrame:
+    """Add ``total_before``, the sum of ``amount`` over the earlier rows of each row's group, and the ``group_total``.
 
+    A group may have any size. The rows are cut into ordered slices, and a row's total is that of the earlier
+    slices plus that of the rows before it in its own. The slices are written down because Spark picks their
+    bounds from a sample, which a second evaluation would not repeat. ``order`` should leave no ties.
+    """
+    sliced = materialise(rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id()))
     whole = Window.partitionBy(*group)
     slices = (
         sliced.groupBy(*group, "_slice")
-        .agg(F.sum("_rows").alias("_rows"))
+        .agg(F.sum(amount).alias("_amount"))
         .select(
             *group,
             "_slice",
-            (F.sum("_rows").over(whole.orderBy("_slice")) - F.col("_rows")).alias("_in_earlier_slices"),
-            F.sum("_rows").over(whole).alias("group_size"),
+            sum_before("_amount", whole.orderBy("_slice")).alias("_in_earlier_slices"),
+            F.sum("_amount").over(whole).alias("group_total"),
         )
     )
-    in_own_slice = F.sum("_rows").over(Window.partitionBy(*group, "_slice").orderBy(order)) - F.col("_rows")
-    ranks = sliced.withColumn("_in_own_slice", in_own_slice)
-    ranks = lookup(ranks, slices, [*group, "_slice"], nulls_match=True).select(
-        *group, column, (F.col("_in_earlier_slices") + F.col("_in_own_slice") + 1).alias("rank"), "group_size"
+    own_slice = Window.partitionBy(*group, "_slice").orderBy(*order)
+    summed = sliced.withColumn("total_before", sum_before(amount, own_slice))
+    return (
+        lookup(summed, slices, [*group, "_slice"], nulls_match=True)
+        .withColumn("total_before", F.col("_in_earlier_slices") + F.col("total_before"))
+        .drop("_slice", "_in_earlier_slices")
     )
-    return lookup(rows, ranks, [*group, column], nulls_match=True)
+
+
+def sum_before(amount: Column | str, ordered: WindowSpec) -> Column:
+    """The sum over the earlier rows of an ordered window, which is 0 for the first."""
+    return F.coalesce(F.sum(amount).over(ordered.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
