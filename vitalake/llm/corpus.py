@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalake.scratch import materialise
 from vitalake.sources.datasets import table_path
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -55,4 +54,4 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
         .limit(max_rows)
     )
     texts = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
-    return materialise(texts.groupBy("doc_id", "label").agg(F.max("text").alias("text")))
+    return texts.groupBy("doc_id", "label").agg(F.max("text").alias("text"))

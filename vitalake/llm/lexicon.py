@@ -10,10 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalake.llm import ragged
+from vitalake.llm.hashing import shingle_hashes
 from vitalake.llm.tasks import map_texts
 from vitalake.llm.words import WHITE_SPACE, Words
-from vitalake.operators.lookup import lookup
-from vitalake.scratch import materialise
 
 # A term is a whole word, or its first so many letters followed by an asterisk.
 _STEM_LENGTHS = (4, 6)
@@ -25,20 +24,15 @@ _AROUND_WORDS = WHITE_SPACE + string.punctuation + "¡¿«»‘’“”„…"
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Terms with their ``strength``, a lower bound on the share of their documents that are toxic.
-
-    A ``core`` term is the strongest term of at least two toxic documents. That leaves out the harmless words that
-    look strong only because they are in a toxic text with many near copies.
-    """
+    """Terms with their ``strength``, a lower bound on the share of their documents that are toxic."""
 
     terms: pa.Array
     strength: np.ndarray
-    core: np.ndarray
 
-    def look_up(self, plain: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """For each plain word, the strength of its strongest term (0 without one), and whether it has a core term."""
+    def look_up(self, plain: pa.Array) -> np.ndarray:
+        """For each plain word, the strength of its strongest term; 0 without one."""
         found = np.stack([pc.index_in(terms, self.terms).fill_null(-1).to_numpy() for terms in _terms(plain)])
-        return np.append(self.strength, 0)[found].max(axis=0), np.append(self.core, False)[found].any(axis=0)
+        return np.append(self.strength, 0)[found].max(axis=0)
 
 
 def plain_words(forms: pa.Array) -> pa.Array:
@@ -47,36 +41,42 @@ def plain_words(forms: pa.Array) -> pa.Array:
     return pc.replace_substring_regex(ragged.as_strings(_LOOK_ALIKES[data], bounds).cast(pa.string()), "[-._*]", "")
 
 
+def text_family(text: Column | str) -> Column:
+    """A number that near copies mostly share: the least hash of a text's runs of five words."""
+
+    def least_hashes(texts: pa.Array) -> pa.Array:
+        words = Words.split(texts).lowered()
+        shingles, bounds = shingle_hashes(words.hashes(), words.bounds, 5)
+        return pa.array(np.minimum.reduceat(shingles, bounds[:-1]).astype(np.int64))
+
+    return map_texts(text, least_hashes, "long")
+
+
 def learn_lexicons(sample: DataFrame, folds: int, *, min_strength: float, max_terms: int) -> list[Lexicon]:
-    """Lexicons from rows of ``doc_id``, ``text``, ``label`` and ``fold``: one without each fold, then one from all.
+    """Lexicons from rows of ``text``, ``label``, ``family`` and ``fold``: one without each fold, then one from all.
 
-    The ``max_terms`` best entries of all lexicons together are kept, core terms first.
+    A ``text_family`` counts once, or all rare words of a much copied toxic text would look abusive. Of all lexicons
+    together, the ``max_terms`` strongest entries are collected.
     """
 
-    def uses(rows: DataFrame) -> DataFrame:
-        terms = map_texts("text", _distinct_terms, "array<string>")
-        return rows.select("doc_id", "fold", "label", F.explode(terms).alias("term"))
-
     def without(fold: int) -> Column:
         label = F.when(F.col("fold") != fold, F.col("label"))
         return _least_share(F.sum(label), F.count(label))
 
-    strengths = F.array(*map(without, range(folds + 1))).alias("strengths")
-    by_term = uses(sample).groupBy("term").agg(strengths)
-    scored = by_term.select("term", F.posexplode("strengths").alias("lexicon", "strength"))
-    strong = materialise(scored.where(F.col("strength") >= min_strength))
-
-    choices = (
-        lookup(uses(sample.where("label = 1")), strong, ["term"], "inner")
-        .where(F.col("fold") != F.col("lexicon"))
-        .groupBy("lexicon", "doc_id")
-        .agg(F.max(F.struct("strength", "term"))["term"].alias("term"))
+    entries = (
+        sample.groupBy("family", "fold", "label")
+        .agg(F.max("text").alias("text"))
+        .select("fold", "label", F.explode(map_texts("text", _distinct_terms, "array<string>")).alias("term"))
+        .groupBy("term")
+        .agg(F.array(*map(without, range(folds + 1))).alias("strengths"))
+        .select("term", F.posexplode("strengths").alias("lexicon", "strength"))
+        .where(F.col("strength") >= min_strength)
+        .orderBy(F.desc("strength"), "term", "lexicon")
+        .limit(max_terms)
+        .toArrow()
     )
-    votes = choices.groupBy("lexicon", "term").agg((F.count("*") >= 2).alias("core"))
-    entries = strong.join(votes, ["lexicon", "term"], "left").fillna({"core": False})
-    kept = entries.orderBy(F.desc("core"), F.desc("strength"), "term", "lexicon").limit(max_terms).toArrow()
-    parts = (kept.filter(pc.field("lexicon") == number) for number in range(folds + 1))
-    return [Lexicon(p["term"].combine_chunks(), p["strength"].to_numpy(), p["core"].to_numpy()) for p in parts]
+    parts = (entries.filter(pc.field("lexicon") == number) for number in range(folds + 1))
+    return [Lexicon(part["term"].combine_chunks(), part["strength"].to_numpy()) for part in parts]
 
 
 def _least_share(hits: Column, rows: Column) -> Column:

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 from vitalake.llm import ragged
-from vitalake.llm.hashing import hash_strings, scramble, shingle_hashes, shingle_runs
+from vitalake.llm.hashing import scramble, shingle_hashes, shingle_runs
 from vitalake.llm.words import Words
 
 # The bytes that are kept of each MinHash value. Chance agreements are rare, and can only keep a pair.
@@ -58,7 +58,7 @@ class Similarity:
     def signatures(self, texts: pa.Array) -> pa.Array:
         """The MinHash values of each text as bytes, band by band."""
         words = Words.split(texts).lowered()
-        shingles, bounds = shingle_hashes(hash_strings(words.forms)[words.form_of], words.bounds, self.shingle_words)
+        shingles, bounds = shingle_hashes(words.hashes(), words.bounds, self.shingle_words)
         shingles, permuted = shingles.astype(np.uint32), np.empty(len(shingles), np.uint32)
         factors = scramble(np.arange(self.bands * self.hashes_per_band)).astype(np.uint32) | 1
         least = [np.minimum.reduceat(np.multiply(shingles, factor, permuted), bounds[:-1]) for factor in factors]

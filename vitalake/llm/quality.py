@@ -17,7 +17,7 @@ from vitalake.llm import ragged
 from vitalake.llm.boosting import BINS, Binning, Tree, prior_margin, residuals, sigmoid
 from vitalake.llm.corpus import labelled_sample
 from vitalake.llm.features import character_counts, collect_features, share
-from vitalake.llm.hashing import hash_strings, shingle_hashes
+from vitalake.llm.hashing import shingle_hashes
 from vitalake.llm.tasks import map_texts
 from vitalake.llm.words import Words
 
@@ -109,7 +109,7 @@ def quality_features(texts: pa.Array) -> np.ndarray:
     written = Words.split(texts)
     characters = character_counts(written)
     words = written.lowered()
-    lengths, hashes = pc.utf8_length(words.forms).to_numpy(), hash_strings(words.forms)[words.form_of]
+    lengths, hashes = pc.utf8_length(words.forms).to_numpy(), words.hashes()
     visible = words.totals(lengths)
     _, uses, distinct_words = ragged.distinct_items((hashes >> 32).astype(np.int64), words.bounds)
     trigrams, trigram_bounds = shingle_hashes(hashes, words.bounds, 3)

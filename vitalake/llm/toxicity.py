@@ -19,15 +19,16 @@ from vitalake.llm import ragged
 from vitalake.llm.boosting import BoostedTrees, Calibration
 from vitalake.llm.corpus import labelled_sample
 from vitalake.llm.features import character_counts, collect_features, share
-from vitalake.llm.lexicon import Lexicon, learn_lexicons, plain_words
+from vitalake.llm.lexicon import Lexicon, learn_lexicons, plain_words, text_family
 from vitalake.llm.tasks import map_texts
 from vitalake.llm.words import Words
+from vitalake.scratch import materialise
 
 FEATURES = (
-    "core_terms",
-    "core_density",
+    "lexicon_words",
     "lexicon_density",
-    "strongest_term",
+    "strongest_word",
+    "second_strongest_word",
     "second_person_rate",
     "second_person_proximity",
     "capital_rate",
@@ -74,8 +75,9 @@ def train_toxicity_model(
     A term enters the lexicon if the toxic share of its documents is surely above ``min_strength``, which should lie
     well above the share of all documents. With labels of one class, every text gets that class, and with no labels 0.
     """
-    # Exact copies share a fold, so that none is judged by what was learnt from another.
-    sample = labelled_sample(docs, labels, "toxic", max_rows).withColumn("fold", F.pmod(F.hash("text"), F.lit(_FOLDS)))
+    sample = materialise(labelled_sample(docs, labels, "toxic", max_rows).withColumn("family", text_family("text")))
+    # Copies share a fold, so that none is judged by what was learnt from another.
+    sample = sample.withColumn("fold", F.pmod("family", F.lit(_FOLDS)))
     *without_fold, lexicon = learn_lexicons(sample, _FOLDS, min_strength=min_strength, max_terms=max_terms)
     folds = [
         collect_features(sample.where(F.col("fold") == fold), FEATURES, partial(toxicity_features, others))
@@ -105,16 +107,16 @@ def toxicity_features(lexicon: Lexicon, texts: pa.Array) -> np.ndarray:
     written = Words.split(texts)
     characters = character_counts(written)
     words = written.rewritten(plain_words(written.forms))
-    strength, core = lexicon.look_up(words.forms)
+    strength = lexicon.look_up(words.forms)
     pronoun = pc.is_in(words.forms, pa.array(SECOND_PERSON)).to_numpy(zero_copy_only=False)
-    core_terms = words.totals(core)
+    lexicon_words, (strongest, second_strongest) = words.totals(strength > 0), _two_strongest(words, strength)
     features = {
-        "core_terms": core_terms,
-        "core_density": share(core_terms, words.counts),
-        "lexicon_density": share(words.totals(strength > 0), words.counts),
-        "strongest_term": ragged.reduce_each(np.maximum, strength[words.form_of], words.bounds),
+        "lexicon_words": lexicon_words,
+        "lexicon_density": share(lexicon_words, words.counts),
+        "strongest_word": strongest,
+        "second_strongest_word": second_strongest,
         "second_person_rate": share(words.totals(pronoun), words.counts),
-        "second_person_proximity": _proximity(words, core, pronoun),
+        "second_person_proximity": _proximity(words, strength > 0, pronoun),
         "capital_rate": share(characters["upper"], characters["upper"] + characters["lower"]),
         "punctuation_rate": share(characters["punctuation"] + characters["symbol"], sum(characters.values())),
         "exclamation_rate": share(characters["exclamation"], words.counts),
@@ -124,6 +126,14 @@ def toxicity_features(lexicon: Lexicon, texts: pa.Array) -> np.ndarray:
     return np.column_stack([features[name] for name in FEATURES])
 
 
+def _two_strongest(words: Words, strength: np.ndarray) -> list[np.ndarray]:
+    """For each text, the strength of its strongest word and of the next. A single word may be there by chance."""
+    places = np.flatnonzero((strength > 0)[words.form_of])
+    found, bounds = strength[words.form_of[places]], np.searchsorted(places, words.bounds)
+    descending = np.append(found[np.lexsort((-found, ragged.owners(bounds)))], 0)
+    return [descending[np.where(np.diff(bounds) > rank, bounds[:-1] + rank, -1)] for rank in range(2)]
+
+
 def _proximity(words: Words, abusive: np.ndarray, pronoun: np.ndarray) -> np.ndarray:
     """For each text, 1 over the least distance in words from an abusive word to a pronoun; 0 if it lacks either."""
     places = np.flatnonzero((abusive | pronoun)[words.form_of])

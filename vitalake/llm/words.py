@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from vitalake.llm import ragged
+from vitalake.llm.hashing import hash_strings
 
 # The characters with Unicode's White_Space property.
 WHITE_SPACE = (
@@ -53,6 +54,10 @@ class Words:
         """The words in lower case, without white space."""
         return self.rewritten(pc.utf8_lower(pc.utf8_ltrim(self.forms, WHITE_SPACE)))
 
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of every word in turn."""
+        return hash_strings(self.forms)[self.form_of]
+
     def matching(self, pattern: str) -> np.ndarray:
         """For each form, whether a regular expression is found in it."""
         return pc.match_substring_regex(self.forms, pattern).to_numpy(zero_copy_only=False)
