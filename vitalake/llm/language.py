@@ -57,10 +57,16 @@ _RULED_OUT = -1e4
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``weights`` has a row for each n-gram bucket and ``candidates`` one for each script, and both a column for
-    each of the ``languages``, the most frequent first."""
+    """What is known of the ``languages``, most frequent first. The arrays have a column for each.
+
+    Attributes:
+        priors: The logarithm of each language's share of the documents.
+        weights: The log-likelihoods of each n-gram bucket.
+        candidates: For each script, whether the language is written in it.
+    """
 
     languages: list[str]
+    priors: np.ndarray
     weights: np.ndarray
     candidates: np.ndarray
 
@@ -96,7 +102,8 @@ def train_language_model(
     weights = np.log(ngrams + smoothing * ngrams.mean(axis=1, keepdims=True) + 1e-12) / _LONGEST_NGRAM
     candidates = scripts >= min_script_share
     candidates[~candidates.any(axis=1)] = True
-    return LanguageModel([lang for lang, _ in sizes] or [UNDETERMINED], weights.astype(np.float32), candidates)
+    languages, documents = zip(*sizes or [(UNDETERMINED, 1)], strict=True)
+    return LanguageModel([*languages], np.log(np.divide(documents, sum(documents))), weights.astype(np.float32), candidates)
 
 
 def identify_language(
@@ -216,6 +223,7 @@ def _identify(texts: pa.Array, model: LanguageModel, penalty: float, max_evidenc
     spelt = np.flatnonzero(form_letters[words.form_of])
     forms, bounds = words.form_of[spelt], np.searchsorted(spelt, words.bounds)
     scores = form_scores.take(forms, axis=0)
+    scores[bounds[:-1][np.diff(bounds) > 0]] += model.priors
     path = best_paths(scores, bounds, penalty)
 
     span_bounds = np.union1d(np.flatnonzero(np.diff(path)) + 1, bounds)
