@@ -8,8 +8,8 @@ token is reported if it is much likelier under the first.
 import string
 from collections.abc import Callable
 from dataclasses import dataclass
-from math import log
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,22 +41,19 @@ class RandomnessModel:
 def train_randomness_model(samples: DataFrame, *, smoothing: float = 20.0) -> RandomnessModel:
     """Count the steps between characters in each ``sample``, apart for those that are and aren't ``is_random``.
 
-    Each state gets ``smoothing`` imagined steps, spread evenly. Rows with a null are ignored and repeated rows count
-    each time. Without samples of both classes, every ratio is 1, so nothing looks random. At most two counts for
-    each pair of states are collected.
+    Each state gets ``smoothing`` imagined steps, spread like all characters of the class. Rows with a null are ignored
+    and repeated rows count each time. Without samples of both classes, every ratio is 1, so nothing looks random. At
+    most two counts for each pair of states are collected.
     """
-    steps = samples.select("sample", "is_random").dropna().select("is_random", F.explode(_steps("sample")).alias("step"))
-    counts = {label: [0] * _STATES**2 for label in (True, False)}
+    labelled = samples.select("sample", F.col("is_random").cast("int")).dropna()
+    steps = labelled.select("is_random", F.explode(_steps("sample")).alias("step"))
+    counts = np.zeros((2, _STATES, _STATES))
     for is_random, step, count in steps.groupBy("is_random", "step").count().collect():
-        counts[bool(is_random)][step] = count
-    if not all(map(any, counts.values())):
-        return RandomnessModel([0.0] * _STATES**2)
-
-    def log_chances(own: list[int]) -> list[float]:
-        leaving = [sum(own[state * _STATES : (state + 1) * _STATES]) for state in range(_STATES)]
-        return [log((n + smoothing / _STATES) / (leaving[step // _STATES] + smoothing)) for step, n in enumerate(own)]
-
-    return RandomnessModel([a - b for a, b in zip(log_chances(counts[True]), log_chances(counts[False]), strict=True)])
+        counts[is_random].flat[step] = count
+    characters = counts.sum(axis=1, keepdims=True) + 1
+    smoothed = counts + smoothing * characters / characters.sum(axis=2, keepdims=True)
+    ordinary, random = np.log(smoothed / smoothed.sum(axis=2, keepdims=True))
+    return RandomnessModel(((random - ordinary) * counts.any(axis=(1, 2)).all()).ravel().tolist())
 
 
 def samples_from_corpus(docs: DataFrame, *, max_docs: int = 1_000) -> DataFrame:
@@ -104,13 +101,13 @@ def randomness(token: Column | str, model: RandomnessModel) -> Column:
 
 
 def find_secrets(
-    text: Column | str, model: RandomnessModel, *, min_length: int = 20, min_log_ratio: float = 10.0
+    text: Column | str, model: RandomnessModel, *, min_length: int = 16, min_log_ratio: float = 10.0
 ) -> Column:
     """The secrets of a text as an array of ``start``, ``end`` and ``kind``, by start and then in the order of ``KINDS``.
 
     Positions count code points from 0, end exclusive. Each pattern gives its leftmost matches that don't overlap,
     though matches of different kinds may. A token of ``min_length`` characters is ``random`` if its ``randomness``
-    reaches ``min_log_ratio`` and no pattern's match contains it.
+    reaches ``min_log_ratio``. Inside a pattern's match, that tells a real secret from a placeholder.
 
     A null or empty text has no secrets. A long one is scanned whole, in time n log n for n matches. Every row gets its
     own value, whatever other rows and columns there are.
@@ -124,7 +121,7 @@ def find_secrets(
     def all_kinds(whole: Column) -> Column:
         return F.sort_array(F.concat(*(_spans(whole, kind, patterns[kind], conditions.get(kind)) for kind in KINDS)))
 
-    return _bind(_bind(readable(text), all_kinds), _without_covered_guesses)
+    return F.transform(_bind(readable(text), all_kinds), lambda span: span.dropFields("place"))
 
 
 def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -132,14 +129,14 @@ def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
-def _scan(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    """The running sum or maximum of an array, in log n passes that each look twice as far back."""
+def _running_sums(values: Column) -> Column:
+    """The running sums of an array, in log n passes that each look twice as far back."""
 
-    def widen(partial: Column, power: Column) -> Column:
+    def widen(sums: Column, power: Column) -> Column:
         back = F.pow(F.lit(2), power).cast("int")
-        return F.transform(partial, lambda x, i: F.when(i >= back, combine(x, F.get(partial, i - back))).otherwise(x))
+        return F.transform(sums, lambda own, at: own + F.coalesce(F.get(sums, at - back), F.lit(0)))
 
-    return _bind(values, lambda start: F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(start) + 1))), start, widen))
+    return _bind(values, lambda own: F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(own) + 1))), own, widen))
 
 
 def _steps(token: Column | str) -> Column:
@@ -155,7 +152,7 @@ def _spans(text: Column, kind: str, pattern: str, condition: Callable[[Column],
 
     def located(matches: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(matches))
-        ends = _scan(F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + match["length"]), lambda a, b: a + b)
+        ends = _running_sums(F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + match["length"]))
         spans = F.zip_with(matches, ends, lambda match, end: F.when(match["holds"], span(end - match["length"], end)))
         return F.when(F.exists(matches, lambda match: match["holds"]), F.array_compact(spans)).otherwise(F.array())
 
@@ -167,10 +164,3 @@ def _spans(text: Column, kind: str, pattern: str, condition: Callable[[Column],
         return F.struct(F.length(match).alias("length"), (condition(match) if condition else F.lit(True)).alias("holds"))
 
     return _bind(F.transform(F.regexp_extract_all(text, F.lit(pattern), 0), judged), located)
-
-
-def _without_covered_guesses(spans: Column) -> Column:
-    def uncovered(reach: Column) -> Column:
-        return F.filter(spans, lambda span, i: (span["kind"] != "random") | (i == 0) | (span["end"] > F.get(reach, i - 1)))
-
-    return F.transform(_bind(_scan(spans["end"], F.greatest), uncovered), lambda span: span.dropFields("place"))
