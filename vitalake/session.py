@@ -1,8 +1,10 @@
 """Starting a Spark session and sharing it between jobs."""
 
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import StorageLevel, inheritable_thread_target
@@ -18,6 +20,10 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# How many running blocks rely on each default setting of each session.
+_holders: Counter[tuple[SparkSession, str]] = Counter()
+_holding = Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without a master, the one given to ``spark-submit`` applies."""
@@ -27,15 +33,25 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those settings that the session has not chosen itself."""
-    missing = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in missing:
-        spark.conf.set(key, settings[key])
+    """Apply, for the length of the block, those settings that the session has not chosen itself.
+
+    Blocks in parallel threads share a setting, and the last one to end takes it back.
+    """
+    with _holding:
+        held = [key for key in settings if _holders[spark, key] or spark.conf.get(key, None) is None]
+        for key in held:
+            if not _holders[spark, key]:
+                spark.conf.set(key, settings[key])
+            _holders[spark, key] += 1
     try:
         yield
     finally:
-        for key in missing:
-            spark.conf.unset(key)
+        with _holding:
+            for key in held:
+                _holders[spark, key] -= 1
+                if not _holders[spark, key]:
+                    del _holders[spark, key]
+                    spark.conf.unset(key)
 
 
 @contextmanager

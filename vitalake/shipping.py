@@ -1,32 +1,33 @@
 """Sending this library to the executors, so that their Python workers can import it without an installation."""
 
-from functools import cache
 from importlib.resources import files
 from importlib.resources.abc import Traversable
 from io import BytesIO
+from threading import Lock
 from zipfile import ZipFile
 
-from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 from vitalake import filesystem
 from vitalake.scratch import scratch_path
 
+# The applications that have the library.
+_supplied: set[str] = set()
+_supplying = Lock()
+
 
 def ship_library(spark: SparkSession) -> None:
     """Add the library's source to the application's Python files, once."""
-    _ship(spark.sparkContext)
-
-
-@cache
-def _ship(context: SparkContext) -> None:
-    spark = SparkSession.active()
-    with ZipFile(packed := BytesIO(), "w") as archive:
-        _add_sources(archive, files(__package__), __package__)
-    folder = scratch_path(spark, "library")
-    filesystem.write_bytes(spark, path := f"{folder}/{__package__}-source.zip", packed.getvalue())
-    filesystem.discard(spark, folder, at_exit=True)
-    context.addPyFile(filesystem.qualify(spark, path))
+    with _supplying:
+        if spark.sparkContext.applicationId in _supplied:
+            return
+        with ZipFile(packed := BytesIO(), "w") as archive:
+            _add_sources(archive, files(__package__), __package__)
+        folder = scratch_path(spark, "library")
+        filesystem.write_bytes(spark, path := f"{folder}/{__package__}-source.zip", packed.getvalue())
+        filesystem.discard(spark, folder, at_exit=True)
+        spark.sparkContext.addPyFile(filesystem.qualify(spark, path))
+        _supplied.add(spark.sparkContext.applicationId)
 
 
 def _add_sources(archive: ZipFile, folder: Traversable, name: str) -> None:
