@@ -1,8 +1,8 @@
 """A regression on all indicators at once, made for silver's sparse and dirty cells.
 
 Every indicator is put on a common scale: logarithmic if it is positive by nature, then centred on its median and
-divided by a spread that outliers don't move. A cell that is missing, or too far out to be believed, counts as
-typical and contributes nothing. A prediction is the intercept plus one contribution per cell, so scoring is a join
+divided by a spread that outliers don't move. A missing cell counts as typical and contributes nothing, and one far
+out counts as just at the limit. A prediction is the intercept plus one contribution per cell, so scoring is a join
 and a sum over the cells that exist, and the contributions explain it exactly.
 """
 
@@ -16,17 +16,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vitalake import filesystem
+from vitalake.functions.statistics import clip
 from vitalake.operators.lookup import lookup
 from vitalake.schemas import COUNTRY_YEAR, INDICATOR_KEY
 from vitalake.session import cached
 from vitalake.sources.literals import literal_table
 
-# A value more spreads than this from the centre is taken for a mistake, such as a wrong unit.
+# By default, a value further from the centre than this many spreads may be a mistake, such as a wrong unit.
 MAX_SPREADS = 5.0
 
-# An indicator with fewer training cells than this would only be memorised.
-MIN_CELLS = 30
-
 # The weights are held and broadcast as one vector; more features than this is an error.
 MAX_FEATURES = 100_000
 
@@ -35,16 +33,20 @@ _SCALE_COLUMNS = "indicator string, unit double, centre double, spread double"
 
 @dataclass(frozen=True)
 class AdditiveModel:
-    """An intercept, and ``terms``: each feature's indicator, scale (unit, centre, spread) and weight."""
+    """An intercept, ``terms`` with each feature's indicator, scale and weight, and the limit on a feature's score."""
 
     intercept: float
     terms: DataFrame
+    max_spreads: float = MAX_SPREADS
 
     @classmethod
-    def fit(cls, cells: DataFrame, examples: DataFrame, penalty: float) -> "AdditiveModel":
-        """Learn the ``label`` of ``examples`` (country, year, label) from the cells of the same country-years.
+    def fit(
+        cls, cells: DataFrame, examples: DataFrame, penalty: float, max_spreads: float = MAX_SPREADS
+    ) -> "AdditiveModel":
+        """Learn the ``label`` of ``examples`` (country, year, label) from all cells of the same country-years.
 
-        The ridge ``penalty`` is a number of rows: a weight is halved if no more rows than that support it.
+        The ridge ``penalty`` is a number of rows: a weight is halved if no more rows than that support it, which
+        keeps rare indicators from being memorised. Beyond ``max_spreads``, cells are clipped and labels weigh less.
         """
         spark = cells.sparkSession
         with cached(examples), cached(cells.join(examples, COUNTRY_YEAR, "left_semi")) as known:
@@ -55,28 +57,32 @@ class AdditiveModel:
             intercept, weights = 0.0, []
             if labels["count"]:
                 numbered = ((*scale, position) for position, scale in enumerate(scales))
-                scores = _scores(known, literal_table(spark, numbered, f"{_SCALE_COLUMNS}, position int"))
-                regression = LinearRegression(regParam=penalty / labels["count"], standardization=False)
-                with cached(_with_vectors(_believable(examples, labels), scores, max(len(scales), 1))) as vectors:
+                scores = _scores(known, literal_table(spark, numbered, f"{_SCALE_COLUMNS}, position int"), max_spreads)
+                weighted = examples.withColumn("trust", _trust(labels, max_spreads))
+                regression = LinearRegression(
+                    regParam=penalty / labels["count"], standardization=False, weightCol="trust"
+                )
+                with cached(_with_vectors(weighted, scores, max(len(scales), 1))) as vectors:
                     fitted = regression.fit(vectors)
                 intercept, weights = fitted.intercept, fitted.coefficients.toArray()
         terms = ((*scale, weight) for scale, weight in zip(scales, weights, strict=False))
-        return cls(intercept, literal_table(spark, terms, f"{_SCALE_COLUMNS}, weight double"))
+        return cls(intercept, literal_table(spark, terms, f"{_SCALE_COLUMNS}, weight double"), max_spreads)
 
     def save(self, path: str) -> None:
         """Write the model to a new folder."""
         self.terms.write.parquet(f"{path}/terms")
-        filesystem.write_text(self.terms.sparkSession, f"{path}/model.json", json.dumps({"intercept": self.intercept}))
+        settings = {"intercept": self.intercept, "max_spreads": self.max_spreads}
+        filesystem.write_text(self.terms.sparkSession, f"{path}/model.json", json.dumps(settings))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "AdditiveModel":
         saved = json.loads(filesystem.read_text(spark, f"{path}/model.json"))
-        return cls(saved["intercept"], spark.read.parquet(f"{path}/terms"))
+        return cls(terms=spark.read.parquet(f"{path}/terms"), **saved)
 
     def contributions(self, cells: DataFrame) -> DataFrame:
-        """What each believable cell of a known indicator adds to the prediction for its country and year."""
+        """What each cell of a known indicator adds to the prediction for its country and year."""
         contribution = F.col("weight") * F.col("score")
-        return _scores(cells, self.terms).select(*INDICATOR_KEY, contribution.alias("contribution"))
+        return _scores(cells, self.terms, self.max_spreads).select(*INDICATOR_KEY, contribution.alias("contribution"))
 
     def predict(self, rows: DataFrame, cells: DataFrame) -> DataFrame:
         """Add a ``prediction`` to rows of distinct country-years, also to those without any cell."""
@@ -99,39 +105,41 @@ def _middle_range(values: DataFrame, *keys: str) -> DataFrame:
     return tallies.groupBy(*keys).agg(F.sum("count").alias("count"), *named)
 
 
-def _believable(examples: DataFrame, labels: Row) -> DataFrame:
-    """The examples whose label is no obvious mistake. One in the wrong unit would ruin a least-squares fit."""
+def _trust(labels: Row, max_spreads: float) -> Column:
+    """An example's weight, which falls with the square of its label's distance beyond the limit.
+
+    At full weight, a single label in the wrong unit would ruin a least-squares fit.
+    """
     if labels.low == labels.high:
-        return examples
-    return examples.where(F.abs(F.col("label") - labels.median) <= MAX_SPREADS * (labels.high - labels.low) / 2)
+        return F.lit(1.0)
+    limit = max_spreads * (labels.high - labels.low) / 2
+    return (limit / F.greatest(F.abs(F.col("label") - labels.median), F.lit(limit))) ** 2
 
 
 def _scales(cells: DataFrame) -> DataFrame:
-    """Each indicator's scale. ``asinh(value / unit)`` is a logarithm far above the unit and linear below it."""
+    """Each indicator's scale. ``asinh(value / unit)`` is a logarithm far above the unit and linear below it.
+
+    An indicator whose middle is a single value gets a spread of 1 on that scale.
+    """
     low, median, high = F.col("low"), F.col("median"), F.col("high")
-    return (
-        _middle_range(cells, "indicator")
-        .where((F.col("count") >= MIN_CELLS) & (low < high))
-        .withColumn("unit", F.when(low > 0, median / 100).otherwise(3 * (high - low)))
-        .select("indicator", "unit", _compress(median), (_compress(high) - _compress(low)) / 2)
-    )
+    unit = F.when(low > 0, median / 100).when(low < high, 3 * (high - low)).when(low < 0, -low).otherwise(1.0)
+    spread = F.when(low < high, (_compress(high) - _compress(low)) / 2).otherwise(1.0)
+    ranges = _middle_range(cells, "indicator").withColumn("unit", unit)
+    return ranges.select("indicator", "unit", _compress(median), spread)
 
 
 def _compress(value: Column) -> Column:
     return F.asinh(value / F.col("unit"))
 
 
-def _scores(cells: DataFrame, scales: DataFrame) -> DataFrame:
-    """The believable cells with their ``score``: the distance from their indicator's centre, in spreads."""
-    return (
-        lookup(cells, F.broadcast(scales), ["indicator"], "inner")
-        .withColumn("score", (_compress(F.col("value")) - F.col("centre")) / F.col("spread"))
-        .where(F.abs("score") <= MAX_SPREADS)
-    )
+def _scores(cells: DataFrame, scales: DataFrame, max_spreads: float) -> DataFrame:
+    """The cells with their ``score``: the distance from their indicator's centre in spreads, clipped to the limit."""
+    distance = (_compress(F.col("value")) - F.col("centre")) / F.col("spread")
+    return lookup(cells, F.broadcast(scales), ["indicator"], "inner").withColumn("score", clip(distance, max_spreads))
 
 
 def _with_vectors(examples: DataFrame, scores: DataFrame, size: int) -> DataFrame:
-    """Each example's label and sparse ``features`` vector.
+    """Each example's label, trust and sparse ``features`` vector.
 
     Spark has no function that builds a sparse vector, but it reads one from JSON, which keeps Python out of it.
     """
@@ -145,4 +153,4 @@ def _with_vectors(examples: DataFrame, scores: DataFrame, size: int) -> DataFram
         F.coalesce("entries.score", F.array()).alias("values"),
     )
     decoded = F.from_json(F.to_json(F.struct(vector.alias("features"))), StructType().add("features", VectorUDT()))
-    return examples.join(entries, COUNTRY_YEAR, "left").select("label", decoded["features"].alias("features"))
+    return examples.join(entries, COUNTRY_YEAR, "left").select("label", "trust", decoded["features"].alias("features"))

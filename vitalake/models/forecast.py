@@ -18,24 +18,26 @@ _DISCOUNTS = (0.5, 0.65, 0.8, 0.95)
 _DAMPINGS = (0.5, 0.8, 1.0)
 _TRIAL_ORIGINS = 3
 
-# A figure this many times larger or smaller than its country's median is taken for a mistake.
-_MAX_RATIO = 50.0
-
 # What a figure counts as if it has no logarithm.
 _NEXT_TO_NOTHING = 1e-30
 
 
 def forecast(
-    figures: DataFrame, last_year: int = LAST_TRAINING_YEAR, horizon: int = 2, min_years: int = 5
+    figures: DataFrame,
+    last_year: int = LAST_TRAINING_YEAR,
+    horizon: int = 2,
+    min_years: int = 5,
+    max_ratio: float = 50.0,
 ) -> DataFrame:
     """The ``actual`` figure and the ``forecast`` of the years after ``last_year``, for countries with enough history.
 
-    ``figures`` has one ``value`` per country and year. Only those up to ``last_year`` are learned from.
+    ``figures`` has one ``value`` per country and year. Only those up to ``last_year`` are learned from, and
+    not those that are ``max_ratio`` times larger or smaller than their country's median, which are taken for mistakes.
     """
     country = Window.partitionBy("country")
     logarithm = F.ln(F.greatest("value", F.lit(_NEXT_TO_NOTHING)))
     # This median is one of the country's own figures, so at least that one is kept.
-    plausible = F.abs(logarithm - F.percentile_approx(logarithm, 0.5).over(country)) < log(_MAX_RATIO)
+    plausible = F.abs(logarithm - F.percentile_approx(logarithm, 0.5).over(country)) < log(max_ratio)
     history = (
         figures.where(F.col("year") <= last_year)
         .withColumns({"level": F.when(plausible, logarithm), "years": F.count("*").over(country)})

@@ -33,7 +33,7 @@ def score(
 
 
 def explain(model: AdditiveModel, indicators: DataFrame, overdoses: DataFrame) -> DataFrame:
-    """One row per feature of the model, most important first. All figures are in years of life.
+    """One row per feature, most important first. All figures are in years of life, and 0 if training never saw it.
 
     - ``effect``: what one typical spread more of the feature adds to a prediction.
     - ``importance``: the mean size of its contribution over all country-years that have a life expectancy, of
@@ -71,7 +71,12 @@ def explain(model: AdditiveModel, indicators: DataFrame, overdoses: DataFrame) -
         mean(F.col("change"), stretches).alias("change_in_declines"),
     )
     return (
-        summary.join(model.terms, "indicator")
+        features(indicators, overdoses)
+        .select("indicator")
+        .distinct()
+        .join(summary, "indicator", "left")
+        .join(model.terms, "indicator", "full")
+        .fillna(0, ["weight", "country_years", "importance", *(summary.columns[-2:] if stretches else [])])
         .select(
             F.col("indicator").alias("feature"),
             F.when(F.col("indicator").isin(DEATH_COLUMNS), "deaths").otherwise("indicator").alias("kind"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from vitalake.functions.statistics import nonzero_mean
 from vitalake.schemas import GOLD_FIGURES
 from vitalake.scratch import materialise
-from vitalake.session import in_parallel
+from vitalake.session import cached, in_parallel
 from vitalake.sources.literals import literal_table
 
 # Means of equal values can differ in their last digit. A deviation that small beside the mean is none.
@@ -49,7 +49,8 @@ def cluster(gold: DataFrame, clusters: int = 5, starts: int = 8) -> DataFrame:
     def fit(seed: int) -> KMeansModel:
         return KMeans(k=k, seed=seed, initSteps=k, maxIter=50, tol=0.005).fit(points)
 
-    models = in_parallel(gold.sparkSession, *(partial(fit, seed) for seed in range(starts)))
+    with cached(points):
+        models = in_parallel(gold.sparkSession, *(partial(fit, seed) for seed in range(starts)))
     assigned = min(models, key=lambda model: model.summary.trainingCost).transform(points)
 
     found = sorted(assigned.groupBy("prediction").agg(F.array(*map(F.avg, GOLD_FIGURES))).collect())
