@@ -31,6 +31,8 @@ def test_only_finite_decimals_are_read(frame, configure, ansi):
     expected = {"1.5": 1.5, " -2 ": -2.0, ".5": 0.5, "5.": 5.0, "3.1e+04": 31000.0, "1E2": 100.0}
     expected |= dict.fromkeys([None, "", ".", "..", "NaN", "Infinity", "1e50", "1,204.50", "4,1", "1f", "0x1p3", "n/a"])
     assert applied(frame, numbers.to_float, expected) == expected
+    expected |= {"1e50": float("inf"), "-1e50": float("-inf")}
+    assert applied(frame, lambda text: numbers.to_float(text, finite=False), expected) == expected
 
 
 def test_headers_are_cleaned_alike_as_names_and_as_data(frame):
@@ -71,6 +73,8 @@ def test_a_huge_quoted_cell_is_read_whole(frame):
 def test_only_one_complete_object_counts_as_json(frame):
     expected = dict.fromkeys(["{}", ' {"a": [1, {"b": null}]} '], True)
     expected |= dict.fromkeys([None, "", "[]", "null", '{"a": 1', '{"a": 1} x', "{}, {}", "{}] [", "<html>"], False)
+    lenient = ["""{"a": {'b': 1}}""", '{"a": ["raw\ttab"]}', '{"a": {"b": NaN}}', '{"a": 01}', "{}, 0, 0]"]
+    expected |= dict.fromkeys(lenient, False)
     assert applied(frame, json_text.is_json_object, expected) == expected
 
 

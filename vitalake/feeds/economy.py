@@ -16,14 +16,15 @@ from vitalake.schemas import INGESTION_DATE
 def normalise(bronze: DataFrame, *carried: str) -> DataFrame:
     """Usable figures as indicator, description, country, year and value.
 
-    An unreadable value becomes 0. The ``carried`` bronze columns are passed through.
+    An unreadable value becomes 0, and one too large for a 32-bit float infinite. The ``carried`` bronze columns are
+    passed through.
     """
     return bronze.where(passes(_rules())).select(
         F.col("indicator_code").alias("indicator"),
         F.col("indicator_name").alias("description"),
         F.col("country_iso3").alias("country"),
         to_integer(F.col("year")).alias("year"),
-        or_zero(to_float(F.col("value"))).alias("value"),
+        or_zero(to_float(F.col("value"), finite=False)).alias("value"),
         *carried,
     )
 

@@ -36,15 +36,15 @@ BREAKDOWN_KEY = [
 def normalise(bronze: DataFrame, *carried: str) -> DataFrame:
     """Published figures for both sexes as indicator, description, country, year and value.
 
-    A period such as '2003-2005' gives a row for each of its ends. An unreadable value becomes 0.
-    The ``carried`` bronze columns are passed through.
+    A period such as '2003-2005' gives a row for each of its ends. An unreadable value becomes 0, and one too large for
+    a 32-bit float infinite. The ``carried`` bronze columns are passed through.
     """
     return _at_period_ends(bronze).select(
         F.col("gho_code").alias("indicator"),
         F.col("gho_display").alias("description"),
         F.col("country_code").alias("country"),
         "year",
-        or_zero(to_float(F.col("numeric"))).alias("value"),
+        or_zero(to_float(F.col("numeric"), finite=False)).alias("value"),
         *carried,
     )
 

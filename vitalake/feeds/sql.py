@@ -20,6 +20,11 @@ def to_float(text: str) -> str:
     return f"CASE WHEN {is_decimal(text)} AND isfinite({number}) THEN {number} END"
 
 
+def _silver_value(text: str) -> str:
+    too_large = f"CASE WHEN trim({text}) LIKE '-%' THEN '-inf' ELSE 'inf' END::FLOAT"
+    return f"CASE WHEN {is_decimal(text)} THEN coalesce(TRY_CAST(trim({text}) AS FLOAT), {too_large}) ELSE 0 END"
+
+
 def json_object(text: str) -> str:
     return f"CASE WHEN json_valid({text}) THEN CASE WHEN json_type({text}) = 'OBJECT' THEN {text}::JSON END END"
 
@@ -46,18 +51,18 @@ def _period_ends(bronze: str) -> str:
     """
 
 
-def cleaned_health(bronze: str = "who_bronze") -> str:
+def cleaned_health(bronze: str = "who_bronze", carried: str = "ingestion_date") -> str:
     return f"""(
     SELECT gho_code AS indicator, gho_display AS description, country_code AS country, year,
-           coalesce({to_float("numeric")}, 0) AS value, ingestion_date
+           {_silver_value("numeric")} AS value, {carried}
     FROM ({_period_ends(bronze)})
     )"""
 
 
-def cleaned_economy(bronze: str = "wb_bronze") -> str:
+def cleaned_economy(bronze: str = "wb_bronze", carried: str = "ingestion_date") -> str:
     return rf"""(
     SELECT indicator_code AS indicator, indicator_name AS description, country_iso3 AS country,
-           {to_integer("b.year")} AS year, coalesce({to_float("b.value")}, 0) AS value, ingestion_date
+           {to_integer("b.year")} AS year, {_silver_value("b.value")} AS value, {carried}
     FROM {bronze} b
     WHERE {to_integer("b.year")} BETWEEN 2000 AND 2018
       AND NOT regexp_matches(indicator_code, '^(#|SP\.DYN\.(LE|AMRT|TO)|P[AX]\.)|\.(FE|MA|CN|KN)$|\.(FE|MA)\.')

@@ -8,15 +8,19 @@ from pyspark.sql import functions as F
 
 from vitalake.functions.names import quote
 
+# By default Spark also reads single quotes, NaN and Infinity, which aren't JSON.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def is_json_object(text: Column) -> Column:
-    """Whether the text is exactly one complete JSON object. Never null.
+    """Whether the text is exactly one complete JSON object, by the strict grammar. Never null.
 
-    Spark's parsers stop at the end of the first value, so the text is put in a list with two more items.
-    Those are only reached if nothing follows the object.
+    Spark's parsers stop at the end of the first value, so the text is put in a list with an end mark after it.
+    That is only the second item if nothing follows the object.
     """
-    values = F.json_array_length(F.concat(F.lit("["), text, F.lit(", 0, 0]")))
-    return F.coalesce(text.rlike(r'\A\s*+\{\s*+["}]') & (values == 3), F.lit(False))
+    listed = F.concat(F.lit("["), text, F.lit(', {"_end_mark": "here"}]'))
+    marks = F.from_json(listed, "array<struct<_end_mark: string>>", _STRICT)["_end_mark"]
+    return F.coalesce(text.rlike(r"\A\s*+\{") & (F.slice(marks, 2, 2) == F.lit(["here"])), F.lit(False))
 
 
 def object_members(text: Column, member_type: str) -> Column:

@@ -26,7 +26,7 @@ def to_integer(text: Column, data_type: str = "int") -> Column:
     return F.when(is_integer(text), text.try_cast(data_type))
 
 
-def to_float(text: Column) -> Column:
-    """The text as a finite 32-bit float, else null."""
+def to_float(text: Column, *, finite: bool = True) -> Column:
+    """The text as a 32-bit float, else null. A number too large for that is null too, or infinite if not ``finite``."""
     number = text.try_cast("float")
-    return F.when(is_decimal(text) & (F.abs(number) < float("inf")), number)
+    return F.when(is_decimal(text) & (F.abs(number) < float("inf")) if finite else is_decimal(text), number)
