@@ -19,12 +19,15 @@ _SETTINGS = {
     "spark.sql.shuffle.partitions": "4",
     "spark.sql.maxMetadataStringLength": "5000",
     "spark.ui.showConsoleProgress": "false",
+    "spark.eventLog.enabled": "true",
+    "spark.eventLog.compress": "false",
+    "spark.eventLog.rolling.enabled": "false",
 }
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
-    session = build_session("local[4]", _SETTINGS)
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
+    session = build_session("local[4]", _SETTINGS | {"spark.eventLog.dir": str(tmp_path_factory.mktemp("events"))})
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
@@ -38,6 +41,8 @@ def frame(spark: SparkSession) -> Callable[..., DataFrame]:
 
 @pytest.fixture(scope="session")
 def data_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the dataset sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

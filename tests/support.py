@@ -1,14 +1,16 @@
 """Helpers for comparing Spark results with DuckDB and with hand-written rows."""
 
+import json
 import math
 from collections import Counter
-from contextlib import redirect_stdout
-from io import StringIO
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
+from io import SEEK_END, StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def rows_of(frame: DataFrame) -> Counter:
@@ -28,6 +30,31 @@ def plan_of(frame: DataFrame) -> str:
     return printed.getvalue().partition("== Initial Plan ==")[0]
 
 
+@contextmanager
+def counting_rows(spark: SparkSession) -> Iterator[Counter]:
+    """After the block, how many rows its tasks ``read``, ``shuffled`` and ``wrote``, from Spark's event log."""
+    (path,) = Path(spark.conf.get("spark.eventLog.dir")).glob(f"{spark.sparkContext.applicationId}*")
+    events, totals = spark._jsc.sc().listenerBus(), Counter()
+    events.waitUntilEmpty()
+    with path.open("rb") as log:
+        log.seek(0, SEEK_END)
+        yield totals
+        events.waitUntilEmpty()
+        for line in log:
+            if line.startswith(b'{"Event":"SparkListenerTaskEnd"') and (task := json.loads(line).get("Task Metrics")):
+                totals["read"] += task["Input Metrics"]["Records Read"]
+                totals["shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+                totals["wrote"] += task["Output Metrics"]["Records Written"]
+
+
+def lose_executor_data(spark: SparkSession) -> None:
+    """Make Spark forget all shuffle output and cached blocks, as it does when an executor dies."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for rdd_id in spark._jsc.getPersistentRDDs():
+        environment.blockManager().master().removeRdd(rdd_id, True)
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over the tables of an exported dataset."""
     with duckdb.connect() as connection:

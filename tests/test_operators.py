@@ -7,13 +7,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, plan_of
+from tests.support import assert_rows, counting_rows, plan_of
 from vitalake.operators.components import label_components
 from vitalake.operators.correlation import correlate_pairs
 from vitalake.operators.groups import with_group_totals
 from vitalake.operators.lookup import lookup
 from vitalake.operators.moments import moments_by
-from vitalake.operators.ordering import rank_in_slices, rank_in_window, sort_evenly
+from vitalake.operators.ordering import rank_in_slices, rank_in_window, running_total, sort_evenly
 from vitalake.operators.profile import profile_columns
 
 KEEP_ALL_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -61,6 +61,19 @@ def test_ranks_count_the_greater_values(frame, configure, rank):
     assert_rows(rank(frame(rows, "g string, v int"), ["g"], "v", descending=True), [with_rank(*row) for row in rows])
 
 
+def test_running_totals_go_on_across_slices(frame, configure):
+    configure(KEEP_ALL_TASKS)
+    chance = random.Random(5)
+    rows = [(chance.choice(["big"] * 6 + ["small", None]), at, chance.randrange(9)) for at in range(300)]
+
+    def with_totals(group: str, at: int, amount: int) -> tuple:
+        own = [row for row in rows if row[0] == group]
+        return group, at, amount, sum(row[2] for row in own if row[1] < at), sum(row[2] for row in own)
+
+    totals = running_total(frame(rows, "g string, at int, amount int"), ["g"], ["at"], "amount")
+    assert_rows(totals, [with_totals(*row) for row in rows])
+
+
 def test_a_long_tie_is_sorted_by_several_tasks(spark, configure):
     configure(KEEP_ALL_TASKS)
     rows = spark.range(0, 4000, numPartitions=8).selectExpr("if(id % 10 = 0, id % 7, 3) AS year")
@@ -104,6 +117,19 @@ def test_pair_correlations_match_numpy(frame, sizes):
     assert sorted(map(tuple, found)) == expected
 
 
+@pytest.mark.parametrize("cells_per_shard", [20_000, 10_000_000], ids=["shards", "chunks"])
+def test_pairs_that_meet_far_from_their_medians_keep_their_digits_without_a_join(spark, frame, cells_per_shard):
+    chance = np.random.default_rng(6)
+    shared = 1e10 + chance.normal(size=(30, 200)) + chance.normal(size=200)
+    rows = [(f"v{name:02}", at, value) for name, values in enumerate(shared) for at, value in enumerate(values)]
+    rows += [(f"v{name:02}", 1000 * (name + 1) + at, chance.normal()) for name in range(30) for at in range(300)]
+    cells = frame(chance.permutation(np.array(rows, object)).tolist(), "name string, at int, value double")
+    with counting_rows(spark) as counted:
+        found = sorted(correlate_pairs(cells, "name", ["at"], 10, cells_per_shard=cells_per_shard).collect())
+    assert [row.correlation for row in found] == pytest.approx(np.corrcoef(shared)[np.triu_indices(30, 1)], abs=1e-6)
+    assert counted["shuffled"] < 1.5 * len(rows)
+
+
 def test_moments_of_folds_add_up_to_those_of_all_rows(frame):
     values = np.random.default_rng(4).normal([1e6, 0, 0.1], [1, 3, 0], size=(50, 3))
     rows = frame([(at % 2, *row) for at, row in enumerate(values)], "fold int, a double, b double, c double")

@@ -1,8 +1,11 @@
 """Pearson correlation of every pair of sparse variables, over the observations that each pair shares.
 
 Joining the cells to themselves would emit every pair of every observation. Instead the observations are dealt
-into shards of bounded size, and matrix products give a shard's sums for all pairs at once. Only those sums are
+into shards of bounded size, and matrix products give a shard's moments for all pairs at once. Only those are
 shuffled. Many variables are cut into blocks, so that no matrix outgrows a task either.
+
+Moments are kept about each pair's own means and combined by the rule of Chan, Golub and LeVeque (1979), so neither
+an offset nor an outlier costs digits, and one pass over the cells is enough.
 """
 
 from collections.abc import Sequence
@@ -10,19 +13,20 @@ from math import ceil
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitalake.functions.statistics import clip, pearson
+from vitalake.functions.statistics import clip, varies
 from vitalake.operators.lookup import lookup
 from vitalake.scratch import materialise
+from vitalake.shipping import ship_library
 
 _OBSERVATIONS_PER_PRODUCT = 2048
 
 # If a variance is a smaller share of its sum of squares than this, subtraction has eaten too many of its digits.
 _TRUSTED_VARIANCE_SHARE = 1e-5
 
-_SUMS = ["pair_count", "sum_a", "sum_b", "squares_a", "squares_b", "products"]
+_MOMENTS = ["pair_count", "mean_a", "mean_b", "squares_a", "squares_b", "products"]
 
 
 def correlate_pairs(
@@ -40,31 +44,20 @@ def correlate_pairs(
     correlation is null if either side is constant over the shared observations.
     """
     cells = cells.select(F.col(variable).alias("variable"), *observation, "value")
-    # Measuring from the value nearest to zero removes a large offset, and no outlier can make it add one.
-    variables = materialise(
-        cells.groupBy("variable")
-        .agg(F.count("*").alias("cells"), F.min_by("value", F.abs("value")).alias("origin"))
-        .where(F.col("cells") >= min_pairs)
-    )
-    shifted = lookup(cells, variables, ["variable"], "inner").select(
-        "variable", *observation, (F.col("value") - F.col("origin")).alias("value")
-    )
+    sizes = cells.groupBy("variable").agg(F.count("*").alias("cells"))
+    variables = materialise(sizes.where(F.col("cells") >= min_pairs))
     variable_count, cell_count = variables.agg(F.count("*"), F.coalesce(F.sum("cells"), F.lit(1))).first()
     blocks = max(1, ceil(variable_count / variables_per_block))
     full_shards = cell_count / cells_per_shard
     # Shards shrink to as little as a tenth of their size rather than leave cores idle.
     shards = max(ceil(full_shards), min(ceil(10 * full_shards), cells.sparkSession.sparkContext.defaultParallelism))
 
-    sums = _shard_sums(shifted, list(observation), shards, blocks).groupBy("a", "b")
-    totals = sums.agg(*(F.sum(name).alias(name) for name in _SUMS)).where(F.col("pair_count") >= min_pairs)
-    pairs = materialise(_from_sums(totals))
-    doubtful = pairs.where("doubtful").select("a", "b")
-    settled = pairs.where(~F.col("doubtful")).drop("doubtful")
-    return settled if doubtful.isEmpty() else settled.union(_by_join(doubtful, cells, observation))
+    moments = _shard_moments(lookup(cells, variables, ["variable"], "semi"), list(observation), shards, blocks)
+    return _combined(moments).where(F.col("pair_count") >= min_pairs)
 
 
-def _shard_sums(cells: DataFrame, observation: list[str], shards: int, blocks: int) -> DataFrame:
-    """The ``_SUMS`` of each pair in each shard. A tile holds the cells of two blocks and answers for their pairs."""
+def _shard_moments(cells: DataFrame, observation: list[str], shards: int, blocks: int) -> DataFrame:
+    """The ``_MOMENTS`` of each pair in each shard. A tile holds the cells of two blocks and answers for their pairs."""
     block = F.pmod(F.xxhash64("variable"), F.lit(blocks))
     tile = F.least(block, "other_block") * blocks + F.greatest(block, "other_block")
     shard = F.pmod(F.xxhash64(*observation), F.lit(shards))
@@ -76,52 +69,71 @@ def _shard_sums(cells: DataFrame, observation: list[str], shards: int, blocks: i
         columns, names = pd.factorize(shard["variable"], sort=True)
         observations = shard.groupby(observation, sort=False).ngroup().to_numpy()
         chunks, rows = np.divmod(observations, _OBSERVATIONS_PER_PRODUCT)
-        values = shard["value"].to_numpy()
-        counts, sums, squares, products = np.zeros((4, len(names), len(names)))
+        values, medians = shard["value"].to_numpy(), shard["value"].groupby(columns).median().to_numpy()
+        counts, means, squares, products = np.zeros((4, len(names), len(names)))
         for chunk in range(chunks.max() + 1):
             chosen = np.flatnonzero(chunks == chunk)
             present, matrix = np.zeros((2, rows[chosen].max() + 1, len(names)))
             present[rows[chosen], columns[chosen]] = 1
             matrix[rows[chosen], columns[chosen]] = values[chosen]
-            counts += present.T @ present
-            sums += matrix.T @ present
-            squares += (matrix**2).T @ present
-            products += matrix.T @ matrix
+            own_counts, own_means, own_squares, own_products = _moments(matrix, present, medians)
+            share, gap = own_counts / np.maximum(counts + own_counts, 1), own_means - means
+            squares += own_squares + gap**2 * counts * share
+            products += own_products + gap * gap.T * counts * share
+            means += gap * share
+            counts += own_counts
 
         block_of = np.zeros(len(names), dtype=int)
         block_of[columns] = shard["block"]
         tile_of = np.minimum.outer(block_of, block_of) * blocks + np.maximum.outer(block_of, block_of)
         a, b = np.nonzero(np.triu(counts, 1) * (tile_of == key[0] // shards))
-        totals = counts[a, b], sums[a, b], sums[b, a], squares[a, b], squares[b, a], products[a, b]
-        return pd.DataFrame({"a": names[a], "b": names[b], **dict(zip(_SUMS, totals, strict=True))})
+        totals = counts[a, b], means[a, b], means[b, a], squares[a, b], squares[b, a], products[a, b]
+        return pd.DataFrame({"a": names[a], "b": names[b], **dict(zip(_MOMENTS, totals, strict=True))})
 
-    schema = "a string, b string, " + ", ".join(f"{name} double" for name in _SUMS)
+    schema = "a string, b string, " + ", ".join(f"{name} double" for name in _MOMENTS)
+    ship_library(cells.sparkSession)
     # One task each, because the shards are small in bytes and heavy in arithmetic.
     return tiled.repartitionById(shards * blocks**2, "task").groupBy("task").applyInPandas(sum_pairs, schema)
 
 
-def _from_sums(totals: DataFrame) -> DataFrame:
-    count, sum_a, sum_b, squares_a, squares_b, products = map(F.col, _SUMS)
-    spread_a = squares_a - sum_a * sum_a / count
-    spread_b = squares_b - sum_b * sum_b / count
-    correlation = F.try_divide(products - sum_a * sum_b / count, F.sqrt(spread_a) * F.sqrt(spread_b))
-    doubtful = (spread_a < _TRUSTED_VARIANCE_SHARE * squares_a) | (spread_b < _TRUSTED_VARIANCE_SHARE * squares_b)
-    return totals.select(
-        "a",
-        "b",
-        count.cast("long").alias("pair_count"),
-        clip(correlation, 1.0).alias("correlation"),
-        doubtful.alias("doubtful"),
-    )
-
-
-def _by_join(pairs: DataFrame, cells: DataFrame, observation: Sequence[str]) -> DataFrame:
-    """Recompute a few pairs from their cells, with running moments that don't lose digits."""
-    side_a = cells.withColumnsRenamed({"variable": "a", "value": "value_a"})
-    side_b = cells.withColumnsRenamed({"variable": "b", "value": "value_b"})
-    return (
-        side_a.join(pairs, "a")
-        .join(side_b, ["b", *observation])
-        .groupBy("a", "b")
-        .agg(F.count("*").alias("pair_count"), pearson(F.col("value_a"), F.col("value_b")).alias("correlation"))
-    )
+def _moments(matrix: np.ndarray, present: np.ndarray, origins: np.ndarray) -> tuple[np.ndarray, ...]:
+    """For columns a and b over the rows that have both: the count, a's mean, a's centred squares and the products."""
+    shifted = (matrix - origins) * present
+    counts, sums, raw_squares = present.T @ present, shifted.T @ present, (shifted**2).T @ present
+    offsets = sums / np.maximum(counts, 1)
+    means, squares = origins[:, None] + offsets, raw_squares - sums * offsets
+    products = shifted.T @ shifted - sums * offsets.T
+
+    # Pairs that lie far from their origins where they meet are measured again, from one of their own rows.
+    doubtful = squares < _TRUSTED_VARIANCE_SHARE * raw_squares
+    doubtful = np.triu(doubtful | doubtful.T, 1)
+    for a in np.flatnonzero(doubtful.any(axis=1)):
+        rows, b = np.flatnonzero(present[:, a])[:, None], np.flatnonzero(doubtful[a])
+        shared = present[rows, b]
+        first = rows[shared.argmax(axis=0), 0]
+        centred = []
+        for own, other in ((a, b), (b, a)):
+            steps = (matrix[rows, own] - matrix[first, own]) * shared
+            offset = steps.sum(axis=0) / counts[a, b]
+            centred.append((steps - offset) * shared)
+            means[own, other], squares[own, other] = matrix[first, own] + offset, (centred[-1] ** 2).sum(axis=0)
+        products[a, b] = (centred[0] * centred[1]).sum(axis=0)
+    return counts, means, squares, products
+
+
+def _combined(shards: DataFrame) -> DataFrame:
+    """Each pair's count and correlation from its one row a shard. The shards' means add their own scatter."""
+    pair, count = Window.partitionBy("a", "b"), F.col("pair_count")
+    gaps = {
+        f"gap_{side}": F.col(f"mean_{side}") - F.sum(count * F.col(f"mean_{side}")).over(pair) / F.sum(count).over(pair)
+        for side in "ab"
+    }
+
+    def scatter(side: str) -> Column:
+        within, between = F.sum(f"squares_{side}"), F.sum(count * F.col(f"gap_{side}") ** 2)
+        return F.sqrt(within + F.when(varies(F.col(f"mean_{side}")), between).otherwise(0.0))
+
+    together = F.sum(F.col("products") + count * F.col("gap_a") * F.col("gap_b"))
+    correlation = clip(F.try_divide(together, scatter("a") * scatter("b")), 1.0)
+    totals = F.sum(count).cast("long").alias("pair_count"), correlation.alias("correlation")
+    return shards.withColumns(gaps).groupBy("a", "b").agg(*totals)
