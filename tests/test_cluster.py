@@ -1,34 +1,30 @@
 """What only a cluster or a lot of data would show: very frequent keys, lost executors and shared settings."""
 
+from contextlib import ExitStack
 from types import SimpleNamespace
+from zipfile import ZipFile
 
 import pytest
+from pyspark import SparkFiles
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, lose_executor_data, rows_of
 from vitalake.operators.groups import HOT_GROUP_ROWS
 from vitalake.operators.ordering import rank_in_slices
 from vitalake.operators.upsert import MergeRule, upsert
 from vitalake.schemas import INDICATOR_KEY, INDICATORS
 from vitalake.scratch import scratch_path
 from vitalake.session import cached, default_settings, in_parallel
+from vitalake.shipping import ship_library
 from vitalake.tables.versioned import VersionedTable
 
 
-def lose_executor_data(spark) -> None:
-    """Make Spark forget all shuffle output and cached blocks, as it does when an executor dies."""
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    for rdd_id in spark._jsc.getPersistentRDDs():
-        environment.blockManager().master().removeRdd(rdd_id, True)
-
-
 def test_a_table_takes_a_load_in_which_one_key_holds_a_third_of_the_rows(spark, tmp_path):
     hot_rows = 2 * HOT_GROUP_ROWS
     rows = spark.range(0, 3 * hot_rows, numPartitions=4).selectExpr(
         "'X' AS indicator", "if(id % 3 = 0, 'hot', string(id)) AS country", "2000 AS year", "float(id) AS value"
     )
-    table = VersionedTable(spark, str(tmp_path), INDICATORS, "year").create()
+    table = VersionedTable(spark, str(tmp_path), INDICATORS, "year", broadcast_bytes=0).create()
     table.replace(rows.where("country = '1'"))
     table.merge(rows, MergeRule(INDICATOR_KEY))
 
@@ -63,6 +59,22 @@ def test_default_settings_yield_to_the_session_and_do_not_outlast_their_block(sp
     assert spark.conf.get(unset, None) is None
 
 
+def test_overlapping_blocks_keep_a_shared_default_until_the_last_one_ends(spark):
+    key = "spark.sql.pivotMaxValues"
+    with ExitStack() as outlasting:
+        with default_settings(spark, {key: "77"}):
+            outlasting.enter_context(default_settings(spark, {key: "77"}))
+        assert spark.conf.get(key) == "77"
+    assert spark.conf.get(key, None) is None
+
+
+def test_executors_import_the_library_that_was_shipped_to_them(spark):
+    ship_library(spark)
+    ship_library(spark)
+    (archive,) = (name for name in spark.sparkContext.listFiles if name.endswith("vitalake-source.zip"))
+    assert "vitalake/operators/components.py" in ZipFile(SparkFiles.get(archive.rpartition("/")[2])).namelist()
+
+
 def test_parallel_steps_all_end_before_a_failure_is_raised(spark):
     counts = []
     with pytest.raises(ZeroDivisionError):

@@ -18,7 +18,7 @@ from tests.samples import (
     overdose_row,
     variable,
 )
-from tests.support import assert_rows
+from tests.support import assert_rows, counting_rows
 from vitalake import schemas
 from vitalake.feeds import economy
 from vitalake.streaming import latest, monitors
@@ -27,6 +27,8 @@ from vitalake.streaming.overdose_ledger import OverdoseLedger
 from vitalake.streaming.readers import read_table_stream
 from vitalake.streaming.refine import refine_indicators, refine_overdoses
 from vitalake.streaming.runner import Pace, stop_stream
+from vitalake.tables.loads import Load
+from vitalake.tables.newest import NewestTable
 from vitalake.tables.versioned import VersionedTable
 
 EARLY, LATE = "2020-01-01T00:00:00Z", "2021-01-01T00:00:00Z"
@@ -100,8 +102,46 @@ def test_the_ledger_keeps_newer_figures_and_untouched_entities(spark, arrive, ch
         OverdoseLedger(spark, output, buckets=8)
 
 
+def test_the_ledger_does_not_shuffle_the_entities_that_a_load_leaves_alone(spark, frame, output):
+    def documents(entities: range, updated_at: str, deaths: int):
+        points = [(entity, year, deaths) for entity in entities for year in range(2000, 2019)]
+        named = {entity: (f"Land {entity}", f"C{entity}") for entity in entities}
+        return frame([overdose_row(named, variable("Opioid", updated_at, *points))], OVERDOSE_BRONZE)
+
+    ledger = OverdoseLedger(spark, output)
+    ledger.take(documents(range(800), EARLY, 1))
+    with counting_rows(spark) as rows:
+        ledger.take(documents(range(40), LATE, 2))
+    assert rows["wrote"] > 600 * 19
+    assert rows["shuffled"] < 8 * 40 * 19
+    assert_rows(ledger.read().groupBy("opioids_deaths").count(), [(1, 760 * 19), (2, 40 * 19)])
+
+
+def test_many_small_batches_write_rows_in_proportion_to_the_input(spark, frame, new_table, checkpoint, output):
+    rows = [economy_row(country_iso3=f"C{number}", value=str(number)) for number in range(32_000)]
+    frame(rows, ECONOMY_BRONZE).repartition(16).write.parquet(output)
+    table = latest.latest_figures_table(new_table("latest", schemas.dated(schemas.INDICATORS), "year"))
+    sizes = []
+    pace = replace(Pace.by_files(1), after_batch=lambda _: sizes.append(table.read().count()))
+    with counting_rows(spark) as counted:
+        bronze = read_table_stream(spark, output, ECONOMY_BRONZE, pace)
+        latest.keep_latest_figures(bronze, economy.normalise, table, checkpoint, pace)
+    assert sizes == pytest.approx(range(2000, 32_001, 2000), abs=50)
+    # Rewriting the table for each batch would write 8.5 times the input.
+    assert len(rows) <= counted["wrote"] < 4 * len(rows)
+
+
+def test_a_new_checkpoint_overrides_the_appended_batches_of_an_old_one(spark, frame, new_table):
+    base = new_table("means", spark.range(0).selectExpr("id", "id AS value").schema)
+    base.replace(spark.range(10_000).selectExpr("id", "id AS value"))
+    table = NewestTable(base, ["id"])
+    for load, value in [(Load("old", 5), 9), (Load("old", 6), 8), (Load("old", 6), 99), (Load("new", 0), 7)]:
+        table.add(frame([(1, value), (load.number, value)], base.schema), load)
+    assert_rows(table.read().where("id != value"), [(1, 7), (0, 7), (5, 9), (6, 8)])
+
+
 def test_a_repeating_stream_takes_late_rows_until_it_is_stopped(spark, arrive, new_table, checkpoint):
-    table = new_table("latest", schemas.dated(schemas.INDICATORS), "year")
+    table = latest.latest_figures_table(new_table("latest", schemas.dated(schemas.INDICATORS), "year"))
     written = Queue()
     pace = replace(Pace().repeating("1 second"), after_batch=written.put)
     bronze = arrive(ECONOMY_BRONZE, economy_row(value="1", ingestion_date=day(9)), economy_row(country_iso3=None))
@@ -119,7 +159,7 @@ def test_a_repeating_stream_takes_late_rows_until_it_is_stopped(spark, arrive, n
 
 
 def test_running_means_count_no_row_twice(arrive, new_table, checkpoint):
-    table = new_table("gold", schemas.GOLD_HEALTH)
+    table = latest.running_means_table(new_table("gold", schemas.GOLD_HEALTH))
     life = schemas.LIFE_EXPECTANCY
     for load in ([(life, None, 2000, 60.0), (life, "AA", 2000, 70.0)], [(life, None, 2000, 0.0)] * 2):
         stop_and_restart(partial(latest.keep_gold_health, arrive(schemas.INDICATORS, *load), table, checkpoint))

@@ -1,5 +1,6 @@
 """Tables change all at once, take each load once, and never delete what they didn't make."""
 
+import re
 from dataclasses import replace
 from functools import partial
 from pathlib import Path
@@ -9,9 +10,9 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from tests.samples import day
-from tests.support import assert_rows, plan_of
+from tests.support import assert_rows, counting_rows, plan_of
 from vitalake import filesystem
-from vitalake.operators.upsert import MergeRule
+from vitalake.operators.upsert import MergeRule, upsert_small
 from vitalake.schemas import INDICATOR_KEY, INDICATORS, dated, text_schema
 from vitalake.scratch import materialise
 from vitalake.session import in_parallel
@@ -86,17 +87,51 @@ def test_a_filter_through_the_name_prunes_partitions(spark, loaded):
     assert "= 2001)" in plan.partition("PartitionFilters")[2].partition("PushedFilters")[0]
 
 
-def test_a_small_load_into_a_large_table_gives_the_same_rows(table, figures, frame):
+@pytest.mark.parametrize("broadcast_bytes", [0, 10_000])
+def test_a_load_gives_the_same_rows_whether_or_not_it_is_broadcast(table, figures, frame, broadcast_bytes):
     stored = [("X", f"C{number}", 2000 + number % 2, 1.0) for number in range(60)]
-    large = replace(table, large_bytes=0).create()
+    large = replace(table, broadcast_bytes=broadcast_bytes).create()
     large.replace(figures(*stored))
     load = [("X", "C0", 2000, 5.0, day(1)), ("X", None, 2001, 6.0, day(1))]
     large.merge(frame(load, dated(INDICATORS)), RULE)
     assert_rows(large.read(), [*load, *((*row, None) for row in stored[1:])])
 
 
+@pytest.mark.parametrize(("broadcast_bytes", "most_shuffled"), [(10_000, 100), (0, 10_100)], ids=["small", "large"])
+def test_a_merge_scans_the_stored_rows_twice_at_most(spark, table, figures, broadcast_bytes, most_shuffled):
+    table = replace(table, broadcast_bytes=broadcast_bytes).create()
+    table.replace(figures(*(("X", f"C{number}", 2000 + number % 2, 1.0) for number in range(10_000))))
+    with counting_rows(spark) as rows:
+        table.merge(figures(("X", "C0", 2000, 5.0), ("X", "new", 2001, 6.0)), RULE)
+    assert rows["wrote"] == 10_001
+    assert rows["read"] < 20_100
+    assert rows["shuffled"] < most_shuffled
+
+
+def test_the_second_scan_of_a_small_merge_reads_only_the_keys(loaded, figures):
+    plan = plan_of(upsert_small(loaded.read(), figures(*OLD), RULE))
+    scans = sorted(re.findall(r"ReadSchema: struct<(.*)>", plan))
+    assert scans == ["indicator:string,country:string", "indicator:string,country:string,value:float"]
+
+
+def test_an_update_by_key_sees_only_the_rows_of_those_keys(loaded, figures, frame):
+    loaded.merge(figures(("X", None, 2000, 3.0), ("X", "BB", 2000, 4.0)), RULE)
+    keys = frame([(None, 2000), ("AA", 2000), ("ZZ", 2005)], "country string, year int")
+    assert_rows(loaded.read_keys(keys), [OLD[0], ("X", None, 2000, 3.0)])
+    loaded.update_keys(keys, lambda rows: rows.where("country IS NULL").replace(3.0, 9.0))
+    assert_rows(loaded.read(), [OLD[1], ("X", None, 2000, 9.0), ("X", "BB", 2000, 4.0)])
+
+
+@pytest.mark.parametrize("kind", [VersionedTable, AppendedTable])
+def test_storage_without_atomic_renames_is_refused(spark, kind):
+    with pytest.raises(ValueError, match="atomically"):
+        kind(spark, "s3a://made-up-bucket/table", INDICATORS).create()
+
+
 def test_an_empty_load_changes_nothing(loaded, figures):
-    loaded.merge(figures(), RULE)
+    before = loaded.snapshot()
+    loaded.merge(figures(), RULE, Load("feed"))
+    assert loaded.snapshot() == before
     assert_rows(loaded.read(), OLD)
 
 

@@ -1,13 +1,15 @@
 """The merge operator against a row-by-row version, on every route that rows can take."""
 
+from functools import partial
+
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, plan_of, rows_of
-from vitalake.operators.upsert import MergeRule, split_by_load, upsert
+from tests.support import assert_rows, plan_of
+from vitalake.operators.upsert import MergeRule, narrow_to_load, upsert, upsert_small
 
 STORED = "name string, year int, value int"
 ARRIVING = f"{STORED}, day int"
@@ -17,6 +19,8 @@ names = st.sampled_from(["a", "A", "b", "c", None])
 years = st.integers(1, 3)
 values = st.none() | st.integers(0, 3)
 
+on_both_routes = pytest.mark.parametrize("merge", [upsert, upsert_small])
+
 
 def merge_row_by_row(stored: list[tuple], arriving: list[tuple], nulls_match: bool) -> list[tuple]:
     def partners(row: tuple, others: list[tuple]) -> list[tuple]:
@@ -29,7 +33,11 @@ def merge_row_by_row(stored: list[tuple], arriving: list[tuple], nulls_match: bo
     return updated + [row[:3] for row in arriving if not partners(row, stored)]
 
 
-@pytest.mark.parametrize("route", [{}, {"hot_group_rows": 3, "cluster_by": "year"}], ids=["window", "hot keys"])
+@pytest.mark.parametrize(
+    "route",
+    [upsert, partial(upsert, hot_group_rows=3, cluster_by="year"), partial(upsert_small, cluster_by="year")],
+    ids=["window", "hot keys", "broadcast"],
+)
 @given(
     stored=st.lists(st.tuples(names, years, values), min_size=10, max_size=20),
     arriving=st.lists(st.tuples(names, years, values, values), min_size=15, max_size=30),
@@ -37,31 +45,34 @@ def merge_row_by_row(stored: list[tuple], arriving: list[tuple], nulls_match: bo
 )
 def test_matches_a_merge_row_by_row(frame, route, stored, arriving, nulls_match):
     rule = MergeRule(KEYS, precedence=["day"], columns=["value"], nulls_match=nulls_match)
-    merged = upsert(frame(stored, STORED), frame(arriving, ARRIVING), rule, **route)
+    merged = route(frame(stored, STORED), frame(arriving, ARRIVING), rule)
     assert_rows(merged, merge_row_by_row(stored, arriving, nulls_match))
 
 
-def test_new_columns_are_added_and_unwritten_ones_kept(frame):
+@on_both_routes
+def test_new_columns_are_added_and_unwritten_ones_kept(frame, merge):
     stored = frame([(1, 10, "one"), (2, 20, "two")], "id int, value int, note string")
     arriving = frame([(2, 21, "kg"), (3, 30, "km")], "id bigint, value bigint, `the.unit` string")
-    merged = upsert(stored, arriving, MergeRule(["id"]))
+    merged = merge(stored, arriving, MergeRule(["id"]))
     assert merged.dtypes == [*stored.dtypes, ("the.unit", "string")]
     assert_rows(merged, [(1, 10, "one", None), (2, 21, "two", "kg"), (3, 30, None, "km")])
 
 
-def test_only_newer_rows_replace_stored_ones_if_asked(frame):
+@on_both_routes
+def test_only_newer_rows_replace_stored_ones_if_asked(frame, merge):
     stored = frame([("a", 1, 10, 5), ("b", 1, 10, 5), ("c", 1, 10, 5)], ARRIVING)
     arriving = frame([("a", 1, 99, 4), ("b", 1, 11, 5), ("c", 1, 1, 6)], ARRIVING)
-    merged = upsert(stored, arriving, MergeRule(KEYS, precedence=["day"], only_newer=True))
+    merged = merge(stored, arriving, MergeRule(KEYS, precedence=["day"], only_newer=True))
     assert_rows(merged, [("a", 1, 10, 5), ("b", 1, 11, 5), ("c", 1, 1, 6)])
 
 
-def test_a_strict_merge_fails_only_where_repeats_meet_a_stored_row(frame):
+@on_both_routes
+def test_a_strict_merge_fails_only_where_repeats_meet_a_stored_row(frame, merge):
     rule = MergeRule(KEYS, strict=True)
     repeats = [("a", 1, 2), ("a", 1, 3)]
-    assert_rows(upsert(frame([("b", 1, 1)], STORED), frame(repeats, STORED), rule), [("b", 1, 1), *repeats])
+    assert_rows(merge(frame([("b", 1, 1)], STORED), frame(repeats, STORED), rule), [("b", 1, 1), *repeats])
     with pytest.raises(SparkRuntimeException, match='several arriving rows match the stored key {"name":"a"'):
-        upsert(frame([("a", 1, 1)], STORED), frame(repeats, STORED), rule).collect()
+        merge(frame([("a", 1, 1)], STORED), frame(repeats, STORED), rule).collect()
 
 
 def test_one_shuffle_merges_and_sorts_for_the_write(frame):
@@ -71,19 +82,26 @@ def test_one_shuffle_merges_and_sorts_for_the_write(frame):
     assert plan_of(merged).count("Exchange") == 1
 
 
-def test_a_key_with_a_third_of_the_rows_stays_spread_over_tasks(spark):
+@pytest.mark.parametrize("merge", [partial(upsert, hot_group_rows=10_000), upsert_small], ids=["shuffle", "broadcast"])
+def test_a_key_with_a_third_of_the_rows_stays_spread_over_tasks(spark, merge):
     rows = spark.range(0, 90_000, numPartitions=6).selectExpr("if(id % 3 = 0, 0, id) AS key", "id AS value")
-    merged = upsert(rows, rows.withColumn("value", -F.col("value") - 1), MergeRule(["key"]), hot_group_rows=10_000)
+    merged = merge(rows, rows.withColumn("value", -F.col("value") - 1), MergeRule(["key"]))
     tasks = merged.groupBy(F.spark_partition_id()).agg(
         F.count("*").alias("rows"), F.count_if((F.col("key") == 0) & (F.col("value") == -1)).alias("hot")
     )
     assert tasks.agg(F.sum("rows"), F.sum("hot"), F.max("hot")).first() == (90_000, 30_000, 5_000)
 
 
-def test_only_a_small_load_splits_the_table(spark, frame):
+def test_a_small_load_leaves_stored_rows_in_their_tasks(spark, frame):
+    stored = spark.range(0, 100, numPartitions=4).withColumn("value", F.lit(0))
+    merged = upsert_small(stored, frame([(7, 1), (7, 2), (500, 3)], "id int, value int"), MergeRule(["id"]))
+    in_place = [(number, 2 * (number == 7), number // 25) for number in range(100)]
+    assert_rows(merged.withColumn("task", F.least(F.spark_partition_id(), F.lit(4))), [*in_place, (500, 3, 4)])
+
+
+def test_only_a_small_load_narrows_the_table(spark, frame):
     stored = spark.range(100)
-    concerned, others = split_by_load(stored, frame([(7,), (7,), (500,)], "id int"), ["id"])
+    concerned = narrow_to_load(stored, frame([(7,), (7,), (500,)], "id int"), ["id"])
     assert_rows(concerned, [(7,)])
-    assert rows_of(others) == rows_of(stored.where("id != 7"))
-    assert "Exchange hashpartitioning" not in plan_of(others)
-    assert split_by_load(stored, spark.range(50), ["id"]) is None
+    assert "Exchange hashpartitioning" not in plan_of(concerned)
+    assert narrow_to_load(stored, spark.range(50), ["id"]) is stored

@@ -11,6 +11,7 @@ from vitalake.feeds.rules import in_covered_years, or_zero
 from vitalake.functions.json_text import object_members
 from vitalake.functions.numbers import to_float, to_integer
 from vitalake.operators.groups import greatest_per_key
+from vitalake.operators.partitioning import spread
 from vitalake.schemas import DEATH_COLUMNS, DEATH_DATASETS
 
 POINT_LISTS = ["entities", "years", "values"]
@@ -61,7 +62,8 @@ def points(documents: DataFrame) -> DataFrame:
 
 def latest_points(documents: DataFrame) -> DataFrame:
     """The winning version of each dataset's figure for each entity and year."""
-    return greatest_per_key(points(documents), ["dataset_name", "entity_id", "year"], _VERSION_ORDER)
+    versions = points(_variables_to_decode(documents))
+    return greatest_per_key(versions, ["dataset_name", "entity_id", "year"], _VERSION_ORDER)
 
 
 def latest_deaths(documents: DataFrame) -> DataFrame:
@@ -74,7 +76,8 @@ def latest_deaths(documents: DataFrame) -> DataFrame:
         F.max(F.when(F.col("dataset_name") == dataset, version)).alias(column)
         for column, dataset in DEATH_DATASETS.items()
     )
-    return points(documents).where(in_covered_years(F.col("year"))).groupBy("entity_id", "year").agg(*winners)
+    covered = points(_variables_to_decode(documents)).where(in_covered_years(F.col("year")))
+    return covered.groupBy("entity_id", "year").agg(*winners)
 
 
 def combine_latest_deaths(earlier: DataFrame, later: DataFrame) -> DataFrame:
@@ -96,3 +99,8 @@ def silver_form(named_deaths: DataFrame) -> DataFrame:
 def reshape(documents: DataFrame) -> DataFrame:
     """The latest deaths of six kinds for each year and each name of a country, 0 where there is no figure."""
     return silver_form(latest_deaths(documents).join(entities(documents), "entity_id"))
+
+
+def _variables_to_decode(documents: DataFrame) -> DataFrame:
+    """The ``variables`` alone, ready for decoding. If they must be dealt out to more cores, repeats go on the way."""
+    return spread(documents.select("variables"), drop_repeats=True)

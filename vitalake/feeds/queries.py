@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitalake.feeds import economy, gold, health, overdoses
 from vitalake.operators.ordering import sort_evenly
-from vitalake.operators.partitioning import spread
 from vitalake.schemas import COUNTRY_YEAR
 from vitalake.sources.datasets import read_silver, read_table
 
@@ -46,12 +45,12 @@ def overdose_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overdose_latest_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest version of every figure of every overdose dataset."""
-    return overdoses.latest_points(spread(read_table(spark, data_dir, "overdose_bronze")))
+    return overdoses.latest_points(read_table(spark, data_dir, "overdose_bronze"))
 
 
 def overdoses_reshape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overdose documents in silver form."""
-    return overdoses.reshape(spread(read_table(spark, data_dir, "overdose_bronze")))
+    return overdoses.reshape(read_table(spark, data_dir, "overdose_bronze"))
 
 
 def gold_join(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,10 +5,15 @@ Nothing else in the library deletes files, and ``discard`` only accepts folders
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import quote, urlsplit
 from uuid import uuid4
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
+# Object stores, on which renaming a folder copies its files one by one.
+_NO_ATOMIC_RENAME = {"s3", "s3a", "s3n", "gs", "wasb", "wasbs", "oss", "cos", "cosn", "obs", "swift"}
+
 _made_here: set[str] = set()
 
 
@@ -23,6 +28,18 @@ def qualify(spark: SparkSession, path: str) -> str:
     return fs.makeQualified(location).toString()
 
 
+def require_atomic_renames(spark: SparkSession, path: str) -> None:
+    """Refuse storage on which ``publish`` and ``claim`` would show half a folder, or let two writers win."""
+    scheme = urlsplit(path).scheme or urlsplit(qualify(spark, path)).scheme
+    if scheme in _NO_ATOMIC_RENAME:
+        raise ValueError(f"{path} can't hold a table: {scheme} storage doesn't rename folders atomically")
+
+
+def open_in_task(qualified_path: str) -> tuple[FileSystem, str]:
+    """A file system and the path within it, for Python code on executors, which can't reach Spark's own."""
+    return FileSystem.from_uri(quote(qualified_path, safe=":/@"))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, location = _locate(spark, path)
     return fs.exists(location)
@@ -106,6 +123,8 @@ def publish(spark: SparkSession, staged: str, target: str) -> None:
         if not fs.exists(location):
             raise OSError(f"could not rename {staged} to {target}")
         discard(spark, staged)
+    elif staged in _made_here:
+        _made_here.add(target)
     _made_here.discard(staged)
 
 

@@ -23,7 +23,7 @@ def with_group_totals(
     keys: Sequence[str],
     aggregates: Mapping[str, Column],
     *,
-    in_key_order: bool = False,
+    cluster_by: str | None = None,
     hot_group_rows: int = HOT_GROUP_ROWS,
 ) -> DataFrame:
     """Add to every row the ``aggregates`` of all rows with its keys. Null keys are equal here.
@@ -31,14 +31,17 @@ def with_group_totals(
     Ordinary groups take one shuffle and a window. Hot groups stay where they are: every task reduces its share
     of them, and their few totals are broadcast back. A sample only picks the route; both give the same rows.
 
-    With ``in_key_order`` the shuffle sorts the ordinary groups by their keys, ready for a partitioned write.
+    If ``cluster_by`` names the first key, a task gets few of its values and sorts by it, ready for a partitioned write.
     """
     columns = [quote(key) for key in keys]
 
     def by_window(part: DataFrame) -> DataFrame:
         group = Window.partitionBy(*columns)
-        part = part.repartitionByRange(*columns) if in_key_order else part
-        return part.withColumns({name: aggregate.over(group) for name, aggregate in aggregates.items()})
+        if cluster_by:
+            buckets = max(int(part.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 4, 1)
+            part = part.withColumn("_bucket", F.pmod(key_hash(keys), F.lit(buckets)))
+            part, group = part.repartition(quote(cluster_by), "_bucket"), Window.partitionBy(*columns, "_bucket")
+        return part.withColumns({name: aggregate.over(group) for name, aggregate in aggregates.items()}).drop("_bucket")
 
     hot = _hot_hashes(rows, keys, hot_group_rows)
     if not hot:

@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows that are costly to decode to all cores, if they come from too few files to occupy them."""
+def spread(rows: DataFrame, *, drop_repeats: bool = False) -> DataFrame:
+    """Deal rows that are costly to decode to all cores, if they come from too few files to occupy them.
+
+    Where repeated rows make no difference, ``drop_repeats`` lets the same shuffle drop them.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if rows.rdd.getNumPartitions() <= cores and len(rows.inputFiles()) < cores:
-        return rows.repartition(cores)
+        return rows.repartition(cores, *rows.columns).distinct() if drop_repeats else rows.repartition(cores)
     return rows
 
 

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from vitalake.functions.names import quote
 from vitalake.operators.groups import HOT_GROUP_ROWS, key_hash, with_group_totals
+from vitalake.operators.lookup import lookup
+from vitalake.operators.partitioning import rebalanced
 
-# A load is small if it has no more than this many rows, and no more than this share of the table's.
+# A load narrows a table if it has no more than this many rows, and no more than this share of the table's.
 SMALL_LOAD_ROWS = 2_000_000
 SMALL_LOAD_SHARE = 0.1
 
@@ -54,27 +56,43 @@ def upsert(
     inserted, and unmatched stored rows stay. A written column that the table lacks is added, null in untouched
     rows. A stored column that isn't written keeps its values, and is null in inserted rows.
 
-    If ``cluster_by`` names one of the keys, the same shuffle also sorts the rows by it and then by the others.
+    If ``cluster_by`` names one of the keys, the same shuffle also prepares a write that is partitioned by it.
     """
     keys = sorted(rule.keys, key=lambda key: key != cluster_by)
+    load, ranks = _ranked_load(stored, arriving, rule)
     written = rule.written(arriving)
-    ranks = {f"_rank_{position}": _column(name) for position, name in enumerate(rule.precedence)}
-    load = arriving.withColumns(ranks).select(*_as_stored(stored, keys + written), *ranks)
     both = stored.withColumn("_stored", F.lit(True)).unionByName(load, allowMissingColumns=True)
 
     arrived = F.col("_stored").isNull()
     totals = {"_winner": F.max(F.when(arrived, F.struct(*ranks, *map(quote, written)))), "_known": F.max("_stored")}
     if rule.strict:
         totals["_arrivals"] = F.count_if(arrived)
-    rows = with_group_totals(both, keys, totals, in_key_order=bool(cluster_by), hot_group_rows=hot_group_rows)
+    rows = with_group_totals(both, keys, totals, cluster_by=cluster_by, hot_group_rows=hot_group_rows)
+    return _updated(rows.where(~(arrived & _matched(rule))), rule, written).drop("_stored", *ranks, *totals)
+
+
+def upsert_small(
+    stored: DataFrame, arriving: DataFrame, rule: MergeRule, *, cluster_by: str | None = None
+) -> DataFrame:
+    """``upsert`` without shuffling the stored rows, for a load that was measured to fit a broadcast.
+
+    The load's winner for each key is broadcast to one scan of the stored rows, which stay in their tasks however
+    often a key repeats. A second scan reads only the keys, to find which of the load's are new.
+    """
+    load, ranks = _ranked_load(stored, arriving, rule)
+    written, keys = rule.written(arriving), [quote(key) for key in rule.keys]
 
-    winner, matched = F.col("_winner"), _matched(rule)
-    updates = matched & (winner > F.struct(*map(quote, [*rule.precedence, *written]))) if rule.only_newer else matched
-    return (
-        rows.where(~(arrived & matched))
-        .withColumns({name: F.when(updates, winner[name]).otherwise(_column(name)) for name in written})
-        .drop("_stored", *ranks, *totals)
-    )
+    def joined(rows: DataFrame, per_key: DataFrame, how: str) -> DataFrame:
+        return lookup(rows, F.broadcast(per_key), rule.keys, how, nulls_match=rule.nulls_match)
+
+    winner = F.max(F.struct(*ranks, *map(quote, written)))
+    totals = {"_winner": winner, "_known": F.lit(True), "_arrivals": F.count("*")}
+    winners = load.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items()))
+    widened = insert_all(stored, arriving.limit(0), rule)
+    updated = _updated(joined(widened, winners, "left"), rule, written).drop(*totals)
+    known = joined(stored.select(*keys), load.select(*keys), "semi").distinct()
+    inserted = rebalanced(joined(load.drop(*ranks), known, "anti"), cluster_by)
+    return updated.unionByName(inserted, allowMissingColumns=True)
 
 
 def insert_all(stored: DataFrame, arriving: DataFrame, rule: MergeRule) -> DataFrame:
@@ -83,17 +101,31 @@ def insert_all(stored: DataFrame, arriving: DataFrame, rule: MergeRule) -> DataF
     return stored.unionByName(load, allowMissingColumns=True)
 
 
-def split_by_load(stored: DataFrame, arriving: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame] | None:
-    """The stored rows that a small load may match, and all the others. None if the load isn't small.
+def narrow_to_load(stored: DataFrame, arriving: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows that a small load may match; all of them if the load isn't small.
 
     The load's keys are broadcast, as eight bytes each, so the table isn't shuffled.
     """
     load_rows = arriving.count()
     if load_rows > SMALL_LOAD_ROWS or load_rows > SMALL_LOAD_SHARE * stored.count():
-        return None
+        return stored
     hashes = F.broadcast(arriving.select(*_as_stored(stored, keys)).select(key_hash(keys).alias("_hash")))
-    same_hash = key_hash(keys) == F.col("_hash")
-    return stored.join(hashes, same_hash, "left_semi"), stored.join(hashes, same_hash, "left_anti")
+    return stored.join(hashes, key_hash(keys) == F.col("_hash"), "left_semi")
+
+
+def _ranked_load(stored: DataFrame, arriving: DataFrame, rule: MergeRule) -> tuple[DataFrame, list[str]]:
+    """The keys and written columns of a load in the stored types, with copies of its precedence, and their names."""
+    ranks = {f"_rank_{position}": _column(name) for position, name in enumerate(rule.precedence)}
+    columns = _as_stored(stored, [*rule.keys, *rule.written(arriving)])
+    return arriving.withColumns(ranks).select(*columns, *ranks), list(ranks)
+
+
+def _updated(rows: DataFrame, rule: MergeRule, written: Sequence[str]) -> DataFrame:
+    """Rows with the values of their key's ``_winner``, where the rule lets it replace their own."""
+    winner, updates = F.col("_winner"), _matched(rule)
+    if rule.only_newer:
+        updates &= winner > F.struct(*map(quote, [*rule.precedence, *written]))
+    return rows.withColumns({name: F.when(updates, winner[name]).otherwise(_column(name)) for name in written})
 
 
 def _matched(rule: MergeRule) -> Column:

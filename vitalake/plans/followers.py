@@ -17,7 +17,7 @@ SMALL_BATCHES = Pace.by_files()
 
 def latest_figures(lake: Lake, pace: Pace = SMALL_BATCHES) -> DataFrame:
     """The newest economy figure of each key, however late or often its rows arrive."""
-    table = lake.table("silver", "latest_figures", dated(INDICATORS), partition_by="year").create()
+    table = latest.latest_figures_table(lake.table("silver", "latest_figures", dated(INDICATORS), "year").create())
     bronze = lake.bronze_stream(ECONOMY, pace)
     latest.keep_latest_figures(bronze, economy.normalise, table, lake.checkpoint("latest_figures"), pace)
     return table.read()

@@ -5,38 +5,42 @@ from pyspark.sql import functions as F
 
 from vitalake.feeds import gold
 from vitalake.operators.groups import greatest_per_key
-from vitalake.operators.upsert import MergeRule
 from vitalake.schemas import COUNTRY_YEAR, INDICATOR_KEY, INGESTION_DATE
 from vitalake.streaming.refine import Cleaner
 from vitalake.streaming.runner import ONE_LOAD, Pace, run_stream
 from vitalake.tables.loads import Load
+from vitalake.tables.newest import NewestTable
 from vitalake.tables.versioned import VersionedTable
 
 _NEWEST_FIRST = [INGESTION_DATE, "value"]
 
 
+def latest_figures_table(base: VersionedTable) -> NewestTable:
+    """Dated figures, of which the latest ingested and then the greatest counts."""
+    return NewestTable(base, INDICATOR_KEY, _NEWEST_FIRST)
+
+
+def running_means_table(base: VersionedTable) -> NewestTable:
+    """Gold health rows, of which the last written counts."""
+    return NewestTable(base, COUNTRY_YEAR)
+
+
 def keep_latest_figures(
-    bronze: DataFrame, clean: Cleaner, table: VersionedTable, checkpoint_path: str, pace: Pace = ONE_LOAD
+    bronze: DataFrame, clean: Cleaner, table: NewestTable, checkpoint_path: str, pace: Pace = ONE_LOAD
 ) -> None:
-    """Keep the newest figure of each key with its ingestion date, so that a late row never replaces a newer one."""
-    rule = MergeRule(INDICATOR_KEY, precedence=_NEWEST_FIRST, only_newer=True)
+    """Keep the newest figure of each key in a ``latest_figures_table``, where no late row replaces a newer one."""
 
-    def merge(rows: DataFrame, load: Load) -> None:
-        table.merge(greatest_per_key(rows, INDICATOR_KEY, _NEWEST_FIRST), rule, load)
+    def add(rows: DataFrame, load: Load) -> None:
+        table.add(greatest_per_key(rows, INDICATOR_KEY, _NEWEST_FIRST), load)
 
     figures = clean(bronze, INGESTION_DATE).where(F.col("country").isNotNull()).drop("description")
-    run_stream(figures, merge, checkpoint_path, pace)
+    run_stream(figures, add, checkpoint_path, pace)
 
 
-def keep_gold_health(added: DataFrame, table: VersionedTable, checkpoint_path: str, pace: Pace = ONE_LOAD) -> None:
-    """Keep the gold health table current from a stream of added silver rows.
+def keep_gold_health(added: DataFrame, table: NewestTable, checkpoint_path: str, pace: Pace = ONE_LOAD) -> None:
+    """Keep a ``running_means_table`` current from a stream of added silver rows.
 
-    The running sums are the stream's state, and each batch merges only the country-years that it changed.
+    The running sums are the stream's state, and each batch appends only the country-years that it changed. Where
+    silver rows are also updated, use ``plans.incremental`` instead.
     """
-    rule = MergeRule(COUNTRY_YEAR, nulls_match=True)
-
-    def merge(changed: DataFrame, _: Load) -> None:
-        # A replay writes the same means again. Skipping it would leave its state unsaved.
-        table.merge(changed, rule)
-
-    run_stream(gold.health_indicators(added), merge, checkpoint_path, pace, output_mode="update")
+    run_stream(gold.health_indicators(added), table.add, checkpoint_path, pace, output_mode="update")

@@ -11,7 +11,7 @@ from vitalake.feeds import economy
 from vitalake.functions.csv_text import is_tag
 from vitalake.operators.groups import with_group_totals
 from vitalake.operators.lookup import lookup
-from vitalake.operators.upsert import split_by_load
+from vitalake.operators.upsert import narrow_to_load
 from vitalake.schemas import ECONOMY, HEALTH, INDICATOR_KEY, INGESTION_DATE, REVISION_ALERTS
 from vitalake.session import cached
 from vitalake.streaming.runner import ONE_LOAD, Pace, run_stream
@@ -72,8 +72,7 @@ def large_revisions(figures: DataFrame, stored: DataFrame, descriptions: DataFra
 
     A small batch shuffles only the stored rows of its own keys.
     """
-    concerned, _ = split_by_load(stored, figures, INDICATOR_KEY) or (stored, None)
-    known = concerned.where(F.col("value") != 0).select(*INDICATOR_KEY, "value")
+    known = narrow_to_load(stored, figures, INDICATOR_KEY).where(F.col("value") != 0).select(*INDICATOR_KEY, "value")
     both = figures.withColumnRenamed("value", "new_value").unionByName(known, allowMissingColumns=True)
     revised = with_group_totals(both, INDICATOR_KEY, {"stored_value": F.avg("value")}).where(
         F.abs(F.col("new_value") - F.col("stored_value")) > share * F.abs("stored_value")

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalake.feeds import overdoses
-from vitalake.operators.partitioning import spread
 from vitalake.session import cached
 from vitalake.streaming.runner import ONE_LOAD, Pace, run_stream
 from vitalake.tables.loads import Load
@@ -41,10 +40,10 @@ class OverdoseLedger:
         run_stream(bronze, self.take, checkpoint_path, pace)
 
     def take(self, documents: DataFrame, load: Load | None = None) -> None:
-        """Take in one load, all at once. The rows of entities that it doesn't mention stay as they are."""
+        """Take in one load, all at once. Only its own entities are worked out anew; other rows are just copied."""
         with (
             cached(overdoses.entities(documents).dropna(subset=["entity_id", "code"])) as entities,
-            cached(overdoses.latest_deaths(spread(documents))) as figures,
+            cached(overdoses.latest_deaths(documents)) as figures,
         ):
 
             def with_load(entries: DataFrame) -> DataFrame:
@@ -53,8 +52,8 @@ class OverdoseLedger:
                 all_figures = overdoses.combine_latest_deaths(known_figures, figures)
                 return self._entries(all_figures, known_entities.union(entities).distinct())
 
-            touched = self._bucketed(entities.select("entity_id").union(figures.select("entity_id")))
-            self.table.update(with_load, self.table.partitions_of(touched), load)
+            touched = self._bucketed(entities.select("entity_id").union(figures.select("entity_id")).distinct())
+            self.table.update_keys(touched, with_load, load)
 
     def _entries(self, figures: DataFrame, entities: DataFrame) -> DataFrame:
         return self._bucketed(figures.join(entities, "entity_id", "full"))

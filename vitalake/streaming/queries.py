@@ -2,7 +2,6 @@
 
 from collections.abc import Callable, Sequence
 from functools import partial
-from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +20,8 @@ from vitalake.streaming.readers import read_table_stream
 from vitalake.streaming.runner import DEFAULT_MAX_FILES, Pace
 from vitalake.tables.appended import AppendedTable
 
-# Trials of the streams that work in small batches cut the export into this many, whatever its size.
-_TRIAL_BATCHES = 3
+# Trials of the streams that work in small batches cut even a small export into this many.
+_LEAST_BATCHES = 3
 
 
 def bronze_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,18 +74,19 @@ def stream_drop_redelivered(spark: SparkSession, data_dir: str) -> DataFrame:
 def continuous_silver_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the newest economy figures while the rows arrive in several batches, out of order."""
     lake = new_lake(spark)
-    pace = _write_in_batches(read_table(spark, data_dir, "wb_bronze"), lake.bronze(ECONOMY).path)
-    return followers.latest_figures(lake, pace)
+    _write_shuffled(read_table(spark, data_dir, "wb_bronze"), lake.bronze(ECONOMY).path)
+    return followers.latest_figures(lake)
 
 
 def stream_gold_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the gold health table from stored silver rows that arrive in several batches."""
     lake = new_lake(spark)
-    path = f"{lake.root}/silver/added_figures"
-    pace = _write_in_batches(read_table(spark, data_dir, "stored_indicators"), path)
+    path, pace = f"{lake.root}/silver/added_figures", followers.SMALL_BATCHES
+    _write_shuffled(read_table(spark, data_dir, "stored_indicators"), path)
     added = read_table_stream(spark, path, INDICATORS, pace)
-    latest.keep_gold_health(added, lake.gold_health.create(), lake.checkpoint("gold_health"), pace)
-    return lake.gold_health.read()
+    table = latest.running_means_table(lake.gold_health.create())
+    latest.keep_gold_health(added, table, lake.checkpoint("gold_health"), pace)
+    return table.read()
 
 
 def stream_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,8 +117,6 @@ def _followed_in_two_runs(
     return follower(lake)
 
 
-def _write_in_batches(rows: DataFrame, path: str) -> Pace:
-    """Write files that each mix rows from all over a table, and return the pace that takes them in a few batches."""
-    files_per_batch = max(DEFAULT_MAX_FILES, ceil(rows.rdd.getNumPartitions() / _TRIAL_BATCHES))
-    rows.repartition(files_per_batch * _TRIAL_BATCHES).write.parquet(path)
-    return Pace.by_files(files_per_batch)
+def _write_shuffled(rows: DataFrame, path: str) -> None:
+    """Write files that each mix rows from all over a table: as many as it has splits, and enough for a few batches."""
+    rows.repartition(max(rows.rdd.getNumPartitions(), DEFAULT_MAX_FILES * _LEAST_BATCHES)).write.parquet(path)

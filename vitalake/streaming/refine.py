@@ -1,20 +1,24 @@
 """Bronze to silver: clean the pending rows and merge them into the keyed tables.
 
-All rows that are pending when a batch starts form one load. Cutting a load would change the result: repeats of
-a new key are all inserted when they arrive together, but overwrite each other when they arrive apart.
+All rows that are pending when a run starts form one load, however its batches are cut. Cutting a load would change
+the result: repeats of a new key are all inserted when they arrive together, but overwrite each other when they
+arrive apart.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import replace
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 
 from vitalake.feeds import overdoses
-from vitalake.operators.partitioning import spread
 from vitalake.operators.upsert import MergeRule
 from vitalake.schemas import DEATH_COLUMNS, INDICATOR_KEY, INGESTION_DATE, OVERDOSE_KEY
 from vitalake.session import cached, in_parallel
 from vitalake.streaming.runner import ONE_LOAD, Pace, run_stream
+from vitalake.tables.backlog import Backlog
 from vitalake.tables.loads import Load
+from vitalake.tables.snapshot import Snapshot
 from vitalake.tables.versioned import VersionedTable
 
 # Turns bronze rows into indicator, description, country, year and value, passing the named columns through.
@@ -32,21 +36,26 @@ def refine_indicators(
     descriptions: VersionedTable,
     checkpoint_path: str,
     pace: Pace = ONE_LOAD,
+    *,
+    before_merge: Callable[[DataFrame, Load], None] | None = None,
 ) -> None:
     """Merge a bronze stream of any indicator feed into the shared figure and description tables.
 
     Cleaning is part of the stream's own plan, because only there do its filters and columns reach the scan.
+    ``before_merge`` is shown each load's cleaned rows, and again if the load is replayed.
     """
 
     def merge(rows: DataFrame, load: Load) -> None:
         with cached(rows):
+            if before_merge:
+                before_merge(rows, load)
             in_parallel(
                 rows.sparkSession,
                 lambda: figures.merge(rows, FIGURE_MERGE, load),
                 lambda: merge_descriptions(descriptions, rows, load),
             )
 
-    run_stream(clean(bronze, INGESTION_DATE), merge, checkpoint_path, pace)
+    _merge_as_one_load(clean(bronze, INGESTION_DATE), merge, [figures, descriptions], checkpoint_path, pace)
 
 
 def merge_descriptions(table: VersionedTable, cleaned: DataFrame, load: Load | None = None) -> None:
@@ -58,6 +67,38 @@ def refine_overdoses(bronze: DataFrame, table: VersionedTable, checkpoint_path:
     """Merge a stream of overdose documents. Each load overwrites the country-years it carries, zeros included."""
 
     def merge(documents: DataFrame, load: Load) -> None:
-        table.merge(overdoses.reshape(spread(documents)), OVERDOSE_MERGE, load)
+        table.merge(overdoses.reshape(documents), OVERDOSE_MERGE, load)
 
-    run_stream(bronze, merge, checkpoint_path, pace)
+    _merge_as_one_load(bronze, merge, [table], checkpoint_path, pace)
+
+
+def _merge_as_one_load(
+    rows: DataFrame,
+    merge: Callable[[DataFrame, Load], None],
+    tables: Sequence[VersionedTable],
+    checkpoint_path: str,
+    pace: Pace,
+) -> None:
+    """Hand all pending rows of a stream to ``merge`` at once.
+
+    Without a limit they are one batch. Limited batches are only written to a backlog, which is merged when the stream
+    has ended, under the number of its last batch. A run that finds such batches waiting adds its own to them.
+    """
+    if pace.limited and pace.interval:
+        raise ValueError("a repeating silver job takes no batch limit: it would never know that a load is whole")
+    backlog = Backlog(rows.sparkSession, f"{checkpoint_path}/backlog")
+
+    def versions() -> list[Snapshot]:
+        return [table.snapshot() for table in tables]
+
+    if pace.limited or backlog.waiting(*versions()):
+        run_stream(rows, backlog.add, checkpoint_path, replace(pace, interval=None))
+        before = versions()
+        # Batches that one table already holds are a load that was stopped halfway, which is finished by itself.
+        for _, batches in groupby(backlog.waiting(*before), lambda load: any(t.contains(load) for t in before)):
+            loads = list(batches)
+            merge(backlog.read(loads, rows.schema), loads[-1])
+        backlog.release(*versions())
+        if not pace.interval:
+            return
+    run_stream(rows, merge, checkpoint_path, pace)

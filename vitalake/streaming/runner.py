@@ -58,6 +58,10 @@ class Pace:
     def by_bytes(cls, max_bytes: int = DEFAULT_MAX_BYTES) -> "Pace":
         return cls(max_bytes=max_bytes)
 
+    @property
+    def limited(self) -> bool:
+        return bool(self.max_files or self.max_bytes)
+
     def repeating(self, interval: str = DEFAULT_INTERVAL) -> "Pace":
         return replace(self, interval=interval)
 

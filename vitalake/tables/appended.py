@@ -21,6 +21,7 @@ class AppendedTable:
 
     def create(self) -> "AppendedTable":
         """Create the table's folder unless it exists, so that a stream can start on it before the first load."""
+        filesystem.require_atomic_renames(self.spark, self.path)
         filesystem.make_folder(self.spark, self.path)
         return self
 

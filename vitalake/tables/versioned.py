@@ -9,17 +9,19 @@ version. Like Spark's own checkpoints, this needs a file system that renames ato
 import logging
 import random
 import time
-from collections.abc import Callable, Collection
+from collections.abc import Callable
 from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DateType, IntegralType, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegralType, NumericType, StructType
 
 from vitalake import filesystem
 from vitalake.functions.names import quote
+from vitalake.operators.lookup import lookup
 from vitalake.operators.partitioning import rebalanced
-from vitalake.operators.upsert import MergeRule, insert_all, split_by_load, upsert
+from vitalake.operators.upsert import MergeRule, insert_all, upsert, upsert_small
 from vitalake.session import cached
 from vitalake.tables import catalog
 from vitalake.tables.loads import Load
@@ -41,8 +43,8 @@ class VersionedTable:
         partition_by: The integer or date column by which ``create`` partitions a new table.
         name: The name that ``register`` gives it. Once registered, the name follows every change.
         attempts: How often a change is tried before ``WriteConflict`` is raised.
-        kept_versions: How many versions stay readable, for queries that are still running and for audits.
-        large_bytes: The size from which an extra scan is cheaper than shuffling rows that a load leaves alone.
+        kept_versions: How many versions stay readable, for queries that are still running.
+        broadcast_bytes: The largest load that is broadcast to the stored rows instead of being shuffled with them.
     """
 
     spark: SparkSession
@@ -51,14 +53,15 @@ class VersionedTable:
     partition_by: str | None = None
     name: catalog.TableName | None = None
     attempts: int = 5
-    kept_versions: int = 30
-    large_bytes: int = 256 * 1024 * 1024
+    kept_versions: int = 3
+    broadcast_bytes: int = 32 * 1024 * 1024
 
     def exists(self) -> bool:
         return self._has_version(0)
 
     def create(self) -> "VersionedTable":
         """Create the empty table unless it exists."""
+        filesystem.require_atomic_renames(self.spark, self.path)
         if not self.exists():
             if self.schema is None:
                 raise ValueError(f"a schema is needed to create the table at {self.path}")
@@ -85,51 +88,56 @@ class VersionedTable:
         """The rows of the current version, or of an earlier one. Later changes don't affect the result."""
         return self.snapshot(version).read(self.spark, self.path)
 
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The names of the partitions that the rows fall in."""
-        current = self.snapshot()
-        if not current.partition_by:
-            return [WHOLE]
-        values = rows.select(quote(current.partition_by)).distinct()
-        return [name for (name,) in values.selectExpr(current.partition_name_sql).collect()]
+    def read_keys(self, keys: DataFrame) -> DataFrame:
+        """The rows that agree with a row of ``keys`` in all its columns, nulls too. These include the partition's."""
+        touched, keys = self._reached_by(keys, self.snapshot())
+        return lookup(touched.read(self.spark, self.path), keys, keys.columns, "semi", nulls_match=True)
+
+    def size(self, snapshot: Snapshot) -> int:
+        """The bytes in the folders that a version uses."""
+        return sum(filesystem.size(self.spark, f"{self.path}/{folder}") for folder in snapshot.folders)
 
     def replace(self, rows: DataFrame, load: Load | None = None) -> None:
         """Make the rows the table's whole content."""
-        self.update(lambda _: rows, load=load)
+        self.update(lambda _: rows, load)
+
+    def update(self, change: Callable[[DataFrame], DataFrame], load: Load | None = None) -> None:
+        """Replace all rows by ``change`` of them."""
+
+        def changed(base: Snapshot) -> tuple[Snapshot, DataFrame]:
+            return base, rebalanced(change(base.read(self.spark, self.path)), base.partition_by)
+
+        self._rewrite(changed, load)
 
-    def update(
-        self,
-        change: Callable[[DataFrame], DataFrame],
-        partitions: Collection[str] | None = None,
-        load: Load | None = None,
-    ) -> None:
-        """Replace the rows of some partitions, or of all, by ``change`` of them."""
+    def update_keys(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame], load: Load | None = None) -> None:
+        """Replace the rows of ``read_keys`` by ``change`` of them. If the keys are few, no other row is shuffled."""
 
         def changed(base: Snapshot) -> tuple[Snapshot, DataFrame]:
-            touched = base if partitions is None else base.only(partitions)
-            return touched, rebalanced(change(touched.read(self.spark, self.path)), base.partition_by)
+            touched, wanted = self._reached_by(keys, base)
+            stored = touched.read(self.spark, self.path)
+            own, others = (lookup(stored, wanted, keys.columns, how, nulls_match=True) for how in ("semi", "anti"))
+            return touched, others.unionByName(rebalanced(change(own), base.partition_by))
 
         self._rewrite(changed, load)
 
     def merge(self, rows: DataFrame, rule: MergeRule, load: Load | None = None) -> None:
-        """Upsert the rows. Partitions that receive none are neither read nor written.
+        """Upsert the rows. Partitions that receive none are neither read nor written, and no rows make no version.
 
-        When a small load meets a large table, only the rows that it may match are shuffled; the others are copied.
+        The other partitions are scanned once whole and once for their keys. A small load doesn't shuffle them.
         """
         partition_by = self.snapshot().partition_by
         if partition_by and partition_by not in rule.keys:
             raise ValueError(f"merge keys must include the partition column {partition_by}")
+        used = [*rule.keys, *rule.precedence, *rule.written(rows)]
 
-        def merged(base: Snapshot) -> tuple[Snapshot, DataFrame]:
+        def merged(base: Snapshot) -> tuple[Snapshot, DataFrame] | None:
             if not base.parts:
                 return base, rebalanced(insert_all(base.read(self.spark, self.path), rows, rule), partition_by)
-            touched = base.only(self.partitions_of(caches.enter_context(cached(rows))))
-            stored = touched.read(self.spark, self.path)
-            if self._size(touched) >= self.large_bytes and (split := split_by_load(stored, rows, rule.keys)):
-                concerned, others = split
-                changed = upsert(caches.enter_context(cached(concerned)), rows, rule, cluster_by=partition_by)
-                return touched, others.unionByName(changed, allowMissingColumns=True)
-            return touched, upsert(stored, rows, rule, cluster_by=partition_by)
+            sizes = _bytes_by_partition(caches.enter_context(cached(rows)), used, base)
+            if not sizes and set(rule.written(rows)) <= set(base.schema.names):
+                return None
+            touched, route = base.only(sizes), upsert_small if sum(sizes.values()) <= self.broadcast_bytes else upsert
+            return touched, route(touched.read(self.spark, self.path), rows, rule, cluster_by=partition_by)
 
         with ExitStack() as caches:
             self._rewrite(merged, load)
@@ -141,17 +149,23 @@ class VersionedTable:
         present = set(filesystem.list_names(self.spark, self.path))
         return [f"{self.path}/{folder}" for folder in folders if folder in present]
 
-    def _rewrite(self, plan: Callable[[Snapshot], tuple[Snapshot, DataFrame]], load: Load | None) -> None:
+    def _reached_by(self, keys: DataFrame, base: Snapshot) -> tuple[Snapshot, DataFrame]:
+        """The partitions that some keys fall in, and the keys, marked for a broadcast if they are few enough."""
+        sizes = _bytes_by_partition(keys, keys.columns, base)
+        return base.only(sizes), F.broadcast(keys) if sum(sizes.values()) <= self.broadcast_bytes else keys
+
+    def _rewrite(self, plan: Callable[[Snapshot], tuple[Snapshot, DataFrame] | None], load: Load | None) -> None:
         """Publish the next version, unless the table already contains ``load``.
 
-        Given the current version, ``plan`` returns the partitions to give up and the rows that take their place.
+        Given the current version, ``plan`` returns the partitions to give up and the rows that take their place,
+        or None if there is nothing to change.
         """
         for attempt in range(self.attempts):
             time.sleep(random.uniform(0, 0.1 * attempt**2))
             base = self.snapshot()
-            if base.contains(load):
+            if base.contains(load) or not (planned := plan(base)):
                 return
-            touched, rows = plan(base)
+            touched, rows = planned
             part = self._write(rows, base.partition_by)
             kept = base.only(base.partitions - touched.partitions).parts
             parts = [*kept, part] if part.partitions else kept
@@ -169,10 +183,6 @@ class VersionedTable:
         folders = (name for name in filesystem.list_names(self.spark, path) if "=" in name) if partition_by else [WHOLE]
         return Part(path.rpartition("/")[2], rows.columns, list(folders))
 
-    def _size(self, snapshot: Snapshot) -> int:
-        """The bytes in the folders that a version uses."""
-        return sum(filesystem.size(self.spark, f"{self.path}/{folder}") for folder in snapshot.folders)
-
     def _commit(self, snapshot: Snapshot) -> bool:
         return filesystem.claim(self.spark, self._version_file(snapshot.version), snapshot.to_json())
 
@@ -206,3 +216,12 @@ class VersionedTable:
         if version < 0:
             raise FileNotFoundError(f"no table at {self.path}")
         return version
+
+
+def _bytes_by_partition(rows: DataFrame, columns: list[str], table: Snapshot) -> dict[str, int]:
+    """For each partition of a table that some rows fall in, about what these columns of them take in memory."""
+    varying = (name for name in columns if not isinstance(rows.schema[name].dataType, NumericType | DateType))
+    lengths = (F.coalesce(F.octet_length(F.col(quote(name)).cast("string")), F.lit(0)) for name in varying)
+    keys = [quote(table.partition_by)] if table.partition_by else []
+    sizes = rows.groupBy(*keys).agg(F.sum(sum(lengths, F.lit(16 * len(columns)))).alias("_bytes"))
+    return dict(sizes.where("_bytes > 0").selectExpr(table.partition_name_sql, "_bytes").collect())
