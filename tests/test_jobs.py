@@ -1,9 +1,12 @@
 """The scheduled jobs from loose files to gold, mostly through the command line. The files are made up."""
 
 import json
+import subprocess
+import sys
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
+from pathlib import Path
 from queue import Queue
 from uuid import uuid4
 
@@ -11,11 +14,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.samples import document, gold_row, variable, write_export, write_files
-from tests.support import assert_rows
+from tests.support import assert_rows, rows_of
 from vitalake import cli
 from vitalake.plans import jobs
 from vitalake.plans.lake import Lake
 from vitalake.quality import queries as quality
+from vitalake.sources.landing import deliver_loose
 from vitalake.streaming.runner import Pace, stop_stream
 from vitalake.tables import catalog
 
@@ -78,6 +82,39 @@ def test_the_schedule_builds_gold_and_then_takes_only_what_is_new(spark, base, d
     assert_gold(200)
 
 
+def test_a_load_of_mere_tag_rows_leaves_gold_the_same_row_for_row(spark, base, database, run):
+    run("run-all")
+    before = rows_of(spark.table(f"{database}.gold_all_indicators"))
+    write_files(base / "landing" / "who", {"tags.csv": "\n".join(HEALTH_FILE.splitlines()[:2])})
+    write_files(base / "landing" / "overdose", {"another-error.json": "<html>"})
+    run("run-all")
+    assert [country for country, *_ in before].count(None) == 1
+    assert rows_of(spark.table(f"{database}.gold_all_indicators")) == before
+
+
+def test_any_csv_folder_becomes_a_typed_table(spark, tmp_path, capsys):
+    places = [f"--{name}-path={tmp_path / name}" for name in ("landing", "table", "checkpoint")]
+    first = {"a.csv": "\N{BYTE ORDER MARK}Ward (Name),Beds\r\nEast, 12\r\n", "b.csv": "\nShare,Beds\n0.5,\nNaN,3"}
+    for files in (first, {}, {"c.csv": "Beds,Unknown\n7,x"}):
+        write_files(tmp_path / "landing", files)
+        cli.main(["ingest-csv", *places])
+    assert capsys.readouterr().out.endswith("\n4 rows\n")
+    table = spark.read.parquet(str(tmp_path / "table"))
+    assert table.dtypes == [("Beds", "int"), ("Share", "double"), ("Ward_Name", "string"), ("ingestion_date", "date")]
+    assert_rows(
+        table.selectExpr("Beds", "string(Share)", "Ward_Name"),
+        [(12, None, "East"), (None, "0.5", None), (3, "NaN", None), (7, None, None)],
+    )
+
+
+def test_unpacked_files_stay_in_their_folder_and_visible(spark, frame, tmp_path):
+    names = ["plain name.csv", "../outside.csv", "_hidden.csv", "c:d.csv", "looks packed.gz"]
+    files = frame([(name, "é") for name in names], "file_name string, content string")
+    landing = deliver_loose(files, f"{tmp_path}/in")
+    assert_rows(landing.read(spark).select("content"), [("é",)] * len(names))
+    assert [path.name for path in tmp_path.iterdir()] == ["in"]
+
+
 def test_single_stages_show_their_tables(spark, database, run, capsys):
     run("bronze", "--feed", "who")
     assert "4 rows" in capsys.readouterr().out
@@ -141,6 +178,21 @@ def test_clean_up_leaves_the_folders_of_earlier_runs_to_their_owner(spark, base,
     assert "edition-0007 is no longer used" in caplog.text
 
 
+def test_clean_up_reports_the_lake_of_another_process_and_touches_none_of_its_files(spark, base, database, run, capsys):
+    command = ["run-all", "--master=local[2]", f"--base-path={base}", f"--database={database}", "--feeds", "wb"]
+    root = Path(cli.__file__).parents[1]
+    subprocess.run([sys.executable, "-m", "vitalake", *command], cwd=root, check=True, timeout=600)
+    write_files(base / "edition-0001-copy", {"theirs.txt": "kept"})
+    files = {path: path.read_bytes() for path in base.rglob("*") if path.is_file()}
+
+    run("run-all", "--feeds", "who", "--clean-up")
+    assert spark.table(f"{database}.silver_health_indicators").count() == 3
+    assert {path: path.read_bytes() for path in files} == files
+    ((folder, size),) = Lake.open(spark, str(base)).unused_folders().items()
+    assert folder.endswith("/edition-0001") and size > 1000
+    assert f"no longer used, {size} bytes: {folder}" in capsys.readouterr().out
+
+
 def test_queries_are_listed_and_run_by_name(spark, tmp_path, capsys):
     cli.main(["list"])
     assert "gold_doctors_report" in capsys.readouterr().out

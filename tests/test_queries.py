@@ -46,6 +46,7 @@ REPORTS = {
     quality.overdose_document_check: quality_sql.DOCUMENT_FAULTS,
     quality.gold_join_losses: quality_sql.JOIN_LOSSES,
     quality.gold_filled_cells: quality_sql.FILLED_CELLS,
+    quality.gold_lineage: quality_sql.FILE_CONTRIBUTIONS,
     quality.gold_name_collisions: quality_sql.SHARED_GOLD_KEYS,
     quality.gold_refresh_preview: quality_sql.GOLD_REFRESH_EFFECTS,
     analytics.pivot_all_indicators: analytics_sql.WIDE_COLUMN_TOTALS,
@@ -64,6 +65,7 @@ REPORTS = {
     analytics.life_expectancy_declines: analytics_sql.LIFE_EXPECTANCY_DECLINES,
     analytics.overdose_life_correlation: analytics_sql.DEATHS_CORRELATION_WITH_LIFE,
     analytics.country_ranks: analytics_sql.COUNTRY_RANKS,
+    analytics.region_income_rollup: analytics_sql.REGION_AND_INCOME_SUMMARIES,
     analytics.country_alias_groups: analytics_sql.COUNTRY_ALIAS_GROUPS,
     analytics.redundant_indicator_groups: analytics_sql.REDUNDANT_INDICATOR_GROUPS,
 }
@@ -71,11 +73,15 @@ REPORTS = {
 JOBS = {
     plans.who_landing_to_bronze: plans_sql.INGESTED_HEALTH_ROWS,
     plans.wb_landing_to_bronze: plans_sql.INGESTED_ECONOMY_ROWS,
+    plans.csv_folder_to_bronze: quality_sql.CSV_VALUE_COUNTS,
     plans.who_bronze_to_silver: plans_sql.SILVER_AFTER_HEALTH_LOAD,
     plans.wb_bronze_to_silver: plans_sql.SILVER_AFTER_ECONOMY_LOAD,
     plans.overdoses_bronze_to_silver: plans_sql.OVERDOSES_AFTER_LOAD,
+    plans.small_load_merge: plans_sql.SILVER_AFTER_LAST_DAY,
     plans.gold_health_rebuild: plans_sql.GOLD_HEALTH,
     plans.silver_to_gold: plans_sql.GOLD_AFTER_MERGE,
+    plans.gold_rerun_unchanged: plans_sql.GOLD_AFTER_MERGE,
+    plans.gold_incremental_refresh: plans_sql.GOLD_HEALTH_AFTER_FOUR_RUNS,
     plans.who_landing_to_silver: plans_sql.SILVER_FROM_HEALTH_FILES,
     plans.run_all_sources: plans_sql.GOLD_FROM_ALL_FILES,
     plans.scheduled_refresh: plans_sql.GOLD_AFTER_REFRESH,
@@ -84,6 +90,7 @@ JOBS = {
     maintenance.merge_schema_evolution: maintenance_sql.SILVER_WITH_ADDED_DATE,
     maintenance.concurrent_silver_merges: plans_sql.SILVER_AFTER_BOTH_LOADS,
     maintenance.year_partition_backfill: maintenance_sql.SILVER_AFTER_BACKFILL,
+    maintenance.bad_load_rollback: maintenance_sql.SILVER_WITH_AND_WITHOUT_SECOND_LOAD,
     maintenance.silver_collapse_repeats: maintenance_sql.SILVER_WITHOUT_REPEATS,
     maintenance.create_and_register_tables: maintenance_sql.TABLE_SIZES_AFTER_SET_UP,
     streaming.bronze_ingest_restart: streaming_sql.RECORDS_PER_FILE_AND_RUN,

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalake.analytics import coverage, history, relations, reports, series, wide
+from vitalake.analytics import coverage, history, regions, relations, reports, series, wide
 from vitalake.analytics.cells import cells, death_cells, life_expectancy
 from vitalake.feeds import economy
 from vitalake.schemas import LIFE_EXPECTANCY
@@ -53,6 +53,12 @@ def pivot_all_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     return wide.check_columns(spark.read.parquet(path))
 
 
+def region_income_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every indicator by year for each region, each income group, both together and the world."""
+    groupings = regions.country_groupings(read_table(spark, data_dir, "who_bronze"))
+    return regions.roll_up(cells(_indicators(spark, data_dir)), groupings)
+
+
 def indicator_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How completely each indicator covers countries and years."""
     return coverage.coverage(_indicators(spark, data_dir), read_table(spark, data_dir, "stored_descriptions"))

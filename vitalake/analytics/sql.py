@@ -186,3 +186,23 @@ WITH RECURSIVE namings AS MATERIALIZED (
 )
 SELECT code AS country_code, min(member) AS group_code, count(DISTINCT member) AS group_size FROM reach GROUP BY ALL
 """
+
+
+def _commonest(code: str, name: str) -> str:
+    return f"""(
+    SELECT country_code AS country, {code} AS {name} FROM who_bronze WHERE {code} IS NOT NULL GROUP BY 1, 2
+    QUALIFY row_number() OVER (PARTITION BY country_code ORDER BY count(*) DESC, {code}) = 1
+    )"""
+
+
+REGION_AND_INCOME_SUMMARIES = f"""
+SELECT indicator, year, level,
+       CASE WHEN level LIKE 'region%' THEN region END AS region,
+       CASE WHEN level LIKE '%income' THEN income_group END AS income_group,
+       count(*) AS country_count, avg(value) AS mean_value, median(value) AS median_value
+FROM ({CELLS})
+LEFT JOIN {_commonest("region_code", "region")} USING (country)
+LEFT JOIN {_commonest("worldbankincomegroup_code", "income_group")} USING (country),
+unnest(['region_income', 'region', 'income', 'world']) AS levels(level)
+GROUP BY ALL
+"""

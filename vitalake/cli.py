@@ -3,12 +3,13 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from datetime import date
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitalake.plans import followers, jobs, trial
-from vitalake.plans.lake import Lake
+from vitalake.plans import followers, incremental, jobs, trial
+from vitalake.plans.lake import INDICATOR_FEEDS, Lake
 from vitalake.schemas import FEEDS
 from vitalake.session import build_session
 from vitalake.sources.landing import Landing
@@ -33,7 +34,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, query in available_queries().items():
             print(f"{name:30} {inspect.getdoc(query)}")
     else:
-        _run(build_session(options.master), options)
+        spark = build_session(options.master)
+        _run(spark, options)
+        if "base_path" in options:
+            for folder, size in Lake.open(spark, options.base_path).unused_folders().items():
+                print(f"no longer used, {size} bytes: {folder}")
 
 
 def available_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -58,8 +63,19 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     match options.command:
         case "bronze":
             jobs.run_bronze(spark, options.base_path, options.feed, pace(INGEST_PACE), landing=landing(options.feed))
+        case "ingest-csv":
+            folder = Landing(options.landing_path, options.packed)
+            jobs.run_csv_folder(spark, folder, options.table_path, options.checkpoint_path, pace(INGEST_PACE))
         case "silver":
             jobs.run_silver(spark, options.base_path, options.database, options.feed, pace(ONE_LOAD))
+        case "merge-day":
+            jobs.show(jobs.merge_day(spark, options.base_path, options.database, options.day))
+        case "silver-journalled":
+            jobs.show(jobs.run_journalled_silver(spark, options.base_path, options.database, options.feed))
+        case "withdraw":
+            jobs.show(jobs.withdraw_load(spark, options.base_path, options.database, options.feed, options.load))
+        case "refresh-touched":
+            jobs.show(incremental.refresh_touched(spark, options.base_path, options.database, options.run_number))
         case "gold":
             jobs.show(jobs.run_gold(spark, options.base_path, options.database))
         case "refresh":
@@ -79,14 +95,15 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    session, lake, database, dataset, feed, feeds, pace, files = (
-        argparse.ArgumentParser(add_help=False) for _ in range(8)
+    session, lake, database, dataset, feed, csv_feed, feeds, pace, files = (
+        argparse.ArgumentParser(add_help=False) for _ in range(9)
     )
     session.add_argument("--master", help="the Spark master, unless spark-submit names it")
     lake.add_argument("--base-path", required=True, help="the folder that holds the landed files and all tables")
     database.add_argument("--database", required=True, help="where the silver and gold tables are registered")
     dataset.add_argument("--data-dir", required=True, help="the exported dataset: one Parquet file or folder per table")
     feed.add_argument("--feed", required=True, choices=FEEDS)
+    csv_feed.add_argument("--feed", required=True, choices=INDICATOR_FEEDS)
     feeds.add_argument("--feeds", nargs="+", choices=FEEDS, default=FEEDS)
     files.add_argument("--packed", action="store_true", help="the files land packed into Parquet (file_name, content)")
     pace.add_argument("--every", nargs="?", const=DEFAULT_INTERVAL, help="keep running, by default every %(const)s")
@@ -102,7 +119,18 @@ def _parser() -> argparse.ArgumentParser:
         return commands.add_parser(name, help=purpose, description=purpose, parents=[session, *shared])
 
     command("bronze", "ingest a feed's new files", lake, feed, pace, files)
+    any_folder = command("ingest-csv", "ingest the new files of any CSV folder into a typed table", pace, files)
+    any_folder.add_argument("--landing-path", required=True, help="the folder of CSV files")
+    any_folder.add_argument("--table-path", required=True, help="the bronze table to append to")
+    any_folder.add_argument("--checkpoint-path", required=True, help="where the schema and the progress are kept")
     command("silver", "merge a feed's new bronze rows", lake, database, feed, pace)
+    one_day = command("merge-day", "merge one day's figures of both CSV feeds", lake, database)
+    one_day.add_argument("--day", required=True, type=date.fromisoformat, help="the ingestion date, as YYYY-MM-DD")
+    command("silver-journalled", "merge a feed's new rows so that they can be withdrawn", lake, database, csv_feed)
+    withdraw = command("withdraw", "take a journalled load out of silver again", lake, database, csv_feed)
+    withdraw.add_argument("--load", required=True, type=int, help="the load's number, from 1")
+    touched = command("refresh-touched", "silver for both CSV feeds, then only their rows of gold", lake, database)
+    touched.add_argument("--run-number", required=True, type=int, help="recorded in the gold rows that the run touches")
     command("gold", "bring the gold tables up to date with silver", lake, database)
     command("refresh", "silver for several feeds, then gold", lake, database, feeds)
     run_all = command("run-all", "bronze, silver and gold for several feeds", lake, database, feeds, files)

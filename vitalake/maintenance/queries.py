@@ -4,10 +4,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitalake.maintenance.silver import backfill_years, collapse_repeats
+from vitalake.maintenance.silver import backfill_years, collapse_repeats, compare_figures
 from vitalake.operators.upsert import MergeRule
+from vitalake.plans import jobs
 from vitalake.plans.lake import INDICATOR_FEEDS
-from vitalake.plans.trial import STORED_TABLES, counterparts, new_lake, restore, two_loads
+from vitalake.plans.trial import STORED_TABLES, counterparts, new_lake, restore, two_loads, weekly_loads
 from vitalake.schemas import ECONOMY, INDICATOR_KEY, INGESTION_DATE
 from vitalake.scratch import materialise
 from vitalake.session import in_parallel
@@ -54,6 +55,16 @@ def year_partition_backfill(
     return table.read()
 
 
+def bad_load_rollback(spark: SparkSession, data_dir: str, withdrawn: int = 2) -> DataFrame:
+    """Merge three economy loads, withdraw one from under the later ones, and compare silver before and after."""
+    lake = restore(new_lake(spark), data_dir, "stored_indicators")
+    for load in weekly_loads(read_table(spark, data_dir, "wb_bronze"), 3):
+        load.write.parquet(lake.bronze(ECONOMY).path, "append")
+        jobs.run_journalled_silver(spark, lake.base_path, lake.database, ECONOMY)
+    before = lake.indicators.read()
+    return compare_figures(before, jobs.withdraw_load(spark, lake.base_path, lake.database, ECONOMY, withdrawn))
+
+
 def silver_collapse_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the stored indicator table with one row per key."""
     table = restore(new_lake(spark), data_dir, "stored_indicators").indicators

@@ -20,3 +20,13 @@ def collapse_repeats(figures: DataFrame) -> DataFrame:
     return figures.groupBy(*INDICATOR_KEY).agg(
         F.avg("value").cast("float").alias("value"), F.count("*").alias("merged_rows")
     )
+
+
+def compare_figures(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per key of either state of the table, its number of rows and their mean in each."""
+    both = before.withColumn("side", F.lit("before")).unionByName(after.withColumn("side", F.lit("after")))
+    sides = {side: F.col("side") == side for side in ("before", "after")}
+    return both.groupBy(*INDICATOR_KEY).agg(
+        *(F.count_if(own).alias(f"rows_{side}") for side, own in sides.items()),
+        *(F.avg(F.when(own, F.col("value"))).alias(f"mean_{side}") for side, own in sides.items()),
+    )

@@ -1,7 +1,7 @@
 """What table maintenance leaves behind, stated independently in DuckDB SQL. The tests compare the two."""
 
 from vitalake.feeds.sql import cleaned_economy, cleaned_health
-from vitalake.plans.sql import merged, merged_figures
+from vitalake.plans.sql import in_march, merged, merged_figures
 
 
 def _merged_labels(stored: str, cleaned: str) -> str:
@@ -26,6 +26,19 @@ WITH corrections AS (SELECT * FROM {cleaned_economy()} WHERE year >= 2016)
 SELECT * FROM {merged_figures("stored_indicators", "corrections")}
 """
 
+_FIRST, _SECOND, _THIRD = (in_march("cleaned", *days) for days in [(None, 7), (8, 14), (15, None)])
+
+SILVER_WITH_AND_WITHOUT_SECOND_LOAD = f"""
+WITH cleaned AS MATERIALIZED {cleaned_economy()}
+SELECT indicator, country, year,
+       count(*) FILTER (NOT repaired) AS rows_before, count(*) FILTER (repaired) AS rows_after,
+       avg(value) FILTER (NOT repaired) AS mean_before, avg(value) FILTER (repaired) AS mean_after
+FROM (
+    SELECT *, false AS repaired FROM {merged_figures("stored_indicators", _FIRST, _SECOND, _THIRD)}
+    UNION ALL SELECT *, true FROM {merged_figures("stored_indicators", _FIRST, _THIRD)}
+) GROUP BY ALL
+"""
+
 SILVER_WITHOUT_REPEATS = """
 SELECT indicator, country, year, avg(value)::FLOAT AS value, count(*) AS merged_rows
 FROM stored_indicators GROUP BY ALL

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StructField
+from pyspark.sql.types import DoubleType, FloatType, NumericType, StructField
 
 from vitalake.functions.names import quote, text_array
 
@@ -29,6 +29,28 @@ def profile_columns(table: DataFrame) -> DataFrame:
     )
 
 
+def count_values(table: DataFrame) -> DataFrame:
+    """The ``row_count`` of each value of each column, null included: a ``number_value`` or else a ``text_value``."""
+
+    def cell(position: int, field: StructField) -> str:
+        values = ("NULL", quote(field.name)) if isinstance(field.dataType, NumericType) else (quote(field.name), "NULL")
+        return "{}, string({}), double({})".format(position, *values)
+
+    cells = ", ".join(cell(position, field) for position, field in enumerate(table.schema))
+    stacked = table.selectExpr(f"stack({len(table.columns)}, {cells}) AS (position, text_value, number_value)")
+    return (
+        stacked.groupBy(*stacked.columns)
+        .count()
+        .select(
+            F.get(text_array(table.columns), "position").alias("column_name"),
+            F.get(text_array(data_type for _, data_type in table.dtypes), "position").alias("data_type"),
+            "text_value",
+            "number_value",
+            F.col("count").alias("row_count"),
+        )
+    )
+
+
 def _as_text(field: StructField) -> str:
     """SQL for text that is equal exactly when the values are. Adding 0 turns -0.0 into 0.0."""
     is_floating = isinstance(field.dataType, FloatType | DoubleType)

@@ -1,18 +1,21 @@
 """The entry points of the scheduled jobs. Each can be rerun at any time and only does what is still pending."""
 
 from collections.abc import Mapping, Sequence
-from functools import partial
+from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vitalake.feeds import gold
+from vitalake.maintenance.journal import Journal
 from vitalake.operators.upsert import MergeRule
 from vitalake.plans.lake import INDICATOR_FEEDS, Lake
-from vitalake.schemas import COUNTRY_YEAR, DOCUMENT_MEMBERS, FEED_SCHEMAS, FEEDS, OVERDOSE
+from vitalake.schemas import COUNTRY_YEAR, DOCUMENT_MEMBERS, FEED_SCHEMAS, FEEDS, INGESTION_DATE, OVERDOSE
 from vitalake.session import in_parallel
 from vitalake.sources.landing import Landing
 from vitalake.streaming.ingest import INGEST_PACE, ingest_csv, ingest_json
-from vitalake.streaming.refine import refine_indicators, refine_overdoses
+from vitalake.streaming.refine import FIGURE_MERGE, refine_indicators, refine_overdoses
 from vitalake.streaming.runner import ONE_LOAD, Pace
 from vitalake.tables.loads import Load
 from vitalake.tables.versioned import VersionedTable
@@ -30,6 +33,16 @@ def run_bronze(
     return show(ingest_feed(Lake.open(spark, base_path), feed, pace, landing))
 
 
+def run_csv_folder(
+    spark: SparkSession, landing: Landing, table_path: str, checkpoint_path: str, pace: Pace = INGEST_PACE
+) -> DataFrame:
+    """Ingest the new files of any CSV folder, show the bronze table and return it.
+
+    The first run takes the table's columns, in their own spelling, and their types from all files that are there.
+    """
+    return show(ingest_csv(spark, landing, table_path, checkpoint_path, keep_case=True, pace=pace).read())
+
+
 def run_silver(
     spark: SparkSession,
     base_path: str,
@@ -53,13 +66,47 @@ def run_silver(
     return show(tables[0].read())
 
 
+def merge_day(
+    spark: SparkSession, base_path: str, database: str, day: date, *, bronze_paths: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Merge the figures that both indicator feeds ingested on one day, as one load, and return the silver table.
+
+    This is for schedules that go by date instead of by checkpoint. A day is merged once, so wait until it is over.
+    """
+    lake = Lake.open(spark, base_path, database).with_bronze(bronze_paths)
+    loads = (
+        clean(lake.bronze_rows(feed).where(F.col(INGESTION_DATE) == day), INGESTION_DATE).drop("description")
+        for feed, clean in INDICATOR_FEEDS.items()
+    )
+    table = lake.indicators.create()
+    table.merge(reduce(DataFrame.union, loads), FIGURE_MERGE, Load(f"day {day}"))
+    return table.register().read()
+
+
+def run_journalled_silver(spark: SparkSession, base_path: str, database: str, feed: str) -> DataFrame:
+    """Merge an indicator feed's new figures so that ``withdraw_load`` can undo it, and return the silver table."""
+    lake = Lake.open(spark, base_path, database)
+    pending, checkpoint = lake.bronze_stream(feed, ONE_LOAD), lake.checkpoint(f"{feed}_silver")
+    _journal(lake, feed).follow(pending, INDICATOR_FEEDS[feed], lake.descriptions.create(), checkpoint)
+    _register(lake, [lake.indicators, lake.descriptions])
+    return lake.indicators.read()
+
+
+def withdraw_load(spark: SparkSession, base_path: str, database: str, feed: str, number: int) -> DataFrame:
+    """Take a feed's ``number``-th load, counted from 1, out of silver again, and return the repaired table."""
+    lake = Lake.open(spark, base_path, database)
+    _journal(lake, feed).withdraw(number)
+    return lake.indicators.register().read()
+
+
 def run_gold(
     spark: SparkSession, base_path: str, database: str, *, silver: tuple[DataFrame, DataFrame] | None = None
 ) -> DataFrame:
     """Rebuild the gold health table, merge the feature view into the all-indicators table and return that.
 
     Gold takes each state of the lake's silver tables once, because merging it again would insert the rows without
-    a country name again. ``silver`` gives indicator and overdose rows to merge in their place.
+    a country name again. A load without rows makes no new state. ``silver`` gives indicator and overdose rows to
+    merge in their place.
     """
     lake = Lake.open(spark, base_path, database)
     if silver:
@@ -155,5 +202,9 @@ def _publish_gold(lake: Lake, indicators: DataFrame, overdoses: DataFrame, load:
     return table.register().read()
 
 
+def _journal(lake: Lake, feed: str) -> Journal:
+    return Journal(lake.indicators.create(), f"{lake.root}/silver/{feed}_journal")
+
+
 def _register(lake: Lake, tables: Sequence[VersionedTable]) -> None:
     in_parallel(lake.spark, *(table.create().register for table in tables))

@@ -27,6 +27,7 @@ from vitalake.streaming.readers import read_table_stream
 from vitalake.streaming.runner import Pace
 from vitalake.tables import catalog
 from vitalake.tables.appended import AppendedTable
+from vitalake.tables.newest import appended_batches
 from vitalake.tables.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -34,6 +35,8 @@ log = logging.getLogger(__name__)
 # The CSV feeds that share the indicator tables, with their cleaning steps.
 INDICATOR_FEEDS = {schemas.HEALTH: health.normalise, schemas.ECONOMY: economy.normalise}
 
+_LAYERS = ("bronze", "silver", "gold")
+
 
 @dataclass(frozen=True)
 class Lake:
@@ -69,6 +72,10 @@ class Lake:
     def bronze(self, feed: str) -> AppendedTable:
         return AppendedTable(self.spark, f"{self.root}/bronze/{feed}", schemas.dated(schemas.FEED_SCHEMAS[feed]))
 
+    def bronze_rows(self, feed: str) -> DataFrame:
+        own = self.bronze(feed)
+        return replace(own, path=self.outside_bronze.get(feed, own.path)).read()
+
     def bronze_stream(self, feed: str, pace: Pace) -> DataFrame:
         own = self.bronze(feed)
         return read_table_stream(self.spark, self.outside_bronze.get(feed) or own.create().path, own.schema, pace)
@@ -101,14 +108,27 @@ class Lake:
         """Create the landing folders and those of the three layers."""
         for feed in schemas.FEEDS:
             filesystem.make_folder(self.spark, self.landing(feed).path)
-        for layer in ("bronze", "silver", "gold"):
+        for layer in _LAYERS:
             filesystem.make_folder(self.spark, f"{self.root}/{layer}")
 
+    def unused_folders(self) -> dict[str, int]:
+        """The bytes in each folder that no job reads any more: older editions, expired versions and folded batches.
+
+        Earlier runs made them, so the library leaves their removal to the lake's owner.
+        """
+        editions = (replace(self, edition=number).root for number in range(1, self.edition))
+        folders = [folder for folder in editions if filesystem.exists(self.spark, folder)]
+        for layer in _LAYERS:
+            for name in filesystem.list_names(self.spark, f"{self.root}/{layer}"):
+                if (table := VersionedTable(self.spark, f"{self.root}/{layer}/{name}")).exists():
+                    folders += table.expired_folders() + appended_batches(table).spent_folders(table.snapshot())
+        return {folder: filesystem.size(self.spark, folder) for folder in folders}
+
     def clean_up(self) -> "Lake":
         """Drop the database and start an edition without tables or checkpoints. Landed files stay.
 
         The old edition is removed if this run made it. One from an earlier run is never read again, and is
-        left for its owner to remove: a mistyped base path must not cost anyone their data.
+        left among the ``unused_folders``: a mistyped base path must not cost anyone their data.
         """
         if self.database:
             catalog.drop_database(self.spark, self.database)

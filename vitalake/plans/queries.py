@@ -1,13 +1,22 @@
 """Trial runs of the scheduled jobs on an exported dataset. Each returns the table that it wrote."""
 
+from datetime import date
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitalake.functions.csv_text import is_tag
 from vitalake.functions.json_text import member_count
-from vitalake.plans import jobs
-from vitalake.plans.trial import STORED_TABLES, bronze_paths, counterparts, landings, new_lake, restore
+from vitalake.operators.profile import count_values
+from vitalake.plans import incremental, jobs
+from vitalake.plans.lake import INDICATOR_FEEDS
+from vitalake.plans.trial import STORED_TABLES, bronze_paths, counterparts, landings, new_lake, restore, weekly_loads
 from vitalake.schemas import ECONOMY, HEALTH, INGESTION_DATE, OVERDOSE
+from vitalake.scratch import scratch_path
+from vitalake.session import in_parallel
 from vitalake.sources.datasets import read_silver, read_table
+from vitalake.sources.landing import deliver_loose
 from vitalake.tables import catalog
 
 
@@ -28,6 +37,18 @@ def overdoses_landing_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+def csv_folder_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest both CSV feeds from loose files as if they were unknown, and count the values of every column."""
+
+    def ingested(feed: str) -> DataFrame:
+        folder = scratch_path(spark, "csv-folder")
+        landing = deliver_loose(read_table(spark, data_dir, f"{feed}_files"), f"{folder}/landing")
+        bronze = jobs.run_csv_folder(spark, landing, f"{folder}/bronze", f"{folder}/checkpoint")
+        return count_values(bronze.drop(INGESTION_DATE)).select(F.lit(feed).alias("feed"), "*")
+
+    return reduce(DataFrame.union, in_parallel(spark, *(partial(ingested, feed) for feed in INDICATOR_FEEDS)))
+
+
 def who_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the pending health rows into the stored indicator tables."""
     return _refined(spark, data_dir, HEALTH, "stored_indicators", "stored_descriptions")
@@ -43,6 +64,15 @@ def overdoses_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return _refined(spark, data_dir, OVERDOSE, "stored_overdoses")
 
 
+def small_load_merge(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
+    """The daily run: merge one day's figures of both CSV feeds, by default the last day's, into stored silver."""
+    if day is None:
+        days = (read_table(spark, data_dir, f"{feed}_bronze").select(INGESTION_DATE) for feed in INDICATOR_FEEDS)
+        day = reduce(DataFrame.union, days).agg(F.max(INGESTION_DATE)).first()[0] or date.today()
+    lake = restore(new_lake(spark), data_dir, "stored_indicators")
+    return jobs.merge_day(spark, lake.base_path, lake.database, day, bronze_paths=bronze_paths(data_dir))
+
+
 def who_landing_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the health files through both of their jobs into a new silver table."""
     lake = new_lake(spark)
@@ -61,6 +91,27 @@ def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.run_gold(spark, lake.base_path, lake.database, silver=read_silver(spark, data_dir))
 
 
+def gold_rerun_unchanged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the gold stage before and after a load of mere tag rows; the second run must change nothing."""
+    lake = restore(new_lake(spark), data_dir, "stored_indicators", "stored_overdoses", "stored_gold")
+    jobs.run_gold(spark, lake.base_path, lake.database)
+    tag_rows = read_table(spark, data_dir, "wb_bronze").where(is_tag(F.col("indicator_code")))
+    tag_rows.write.parquet(lake.bronze(ECONOMY).path)
+    jobs.refine_feed(lake, ECONOMY)
+    return jobs.run_gold(spark, lake.base_path, lake.database)
+
+
+def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge both CSV feeds in four weekly runs, each of which redoes only its own country-years in gold."""
+    lake = restore(new_lake(spark), data_dir, "stored_indicators")
+    loads = {feed: weekly_loads(read_table(spark, data_dir, f"{feed}_bronze"), 4) for feed in INDICATOR_FEEDS}
+    for run in range(4):
+        arrivals = (partial(own[run].write.parquet, lake.bronze(feed).path, "append") for feed, own in loads.items())
+        in_parallel(spark, *arrivals)
+        means = incremental.refresh_touched(spark, lake.base_path, lake.database, run + 1)
+    return means
+
+
 def run_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first scheduled run: all three feeds from their files to gold."""
     lake = new_lake(spark)

@@ -36,7 +36,7 @@ def clean_name(header: str) -> str:
 def _csv_bronze(files: str, columns: Sequence[str]) -> str:
     cells = ", ".join(f"nullif(cells[list_position(names, '{name}')], '') AS \"{name}\"" for name in columns)
     return f"""(
-    SELECT {cells}, DATE '2024-05-01' AS ingestion_date
+    SELECT {cells}, file_name, DATE '2024-05-01' AS ingestion_date
     FROM (SELECT *, [lower({clean_name("h")}) FOR h IN header] AS names FROM {split_lines(files)} WHERE number > 1)
     )"""
 
@@ -69,21 +69,28 @@ def merged_overdoses(stored: str, *loads: str) -> str:
     return stored
 
 
+def in_march(cleaned: str, first_day: int | None, last_day: int | None) -> str:
+    """The rows ingested from one day of March 2024 to another. None leaves that end open."""
+    first = f"2024-03-{first_day:02}" if first_day else "-infinity"
+    last = f"2024-03-{last_day:02}" if last_day else "infinity"
+    return f"(SELECT * FROM {cleaned} WHERE ingestion_date BETWEEN DATE '{first}' AND DATE '{last}')"
+
+
 def _merged_gold(features: str) -> str:
     return merged("stored_gold", features, ["country", "year"], GOLD_FIGURES + DEATH_COLUMNS)
 
 
-_HEALTH_BRONZE = _csv_bronze("who_files", HEALTH_COLUMNS)
-_ECONOMY_BRONZE = _csv_bronze("wb_files", ECONOMY_COLUMNS)
+HEALTH_BRONZE = _csv_bronze("who_files", HEALTH_COLUMNS)
+ECONOMY_BRONZE = _csv_bronze("wb_files", ECONOMY_COLUMNS)
 _OVERDOSE_BRONZE = f"""(
 SELECT nullif((document -> 'entityKey')::VARCHAR, 'null') AS entitykey,
        nullif((document -> 'variables')::VARCHAR, 'null') AS variables
 FROM (SELECT {feeds.json_object("line")} AS document FROM {filled_lines("overdose_files")})
 )"""
 
-INGESTED_HEALTH_ROWS = f"SELECT * EXCLUDE (ingestion_date) FROM {_HEALTH_BRONZE}"
+INGESTED_HEALTH_ROWS = f"SELECT * EXCLUDE (file_name, ingestion_date) FROM {HEALTH_BRONZE}"
 
-INGESTED_ECONOMY_ROWS = f"SELECT * EXCLUDE (ingestion_date) FROM {_ECONOMY_BRONZE}"
+INGESTED_ECONOMY_ROWS = f"SELECT * EXCLUDE (file_name, ingestion_date) FROM {ECONOMY_BRONZE}"
 
 SILVER_AFTER_HEALTH_LOAD = f"SELECT * FROM {merged_figures('stored_indicators', feeds.cleaned_health())}"
 
@@ -93,12 +100,39 @@ SILVER_AFTER_BOTH_LOADS = f"""
 SELECT * FROM {merged_figures("stored_indicators", feeds.cleaned_health(), feeds.cleaned_economy())}
 """
 
+SILVER_AFTER_LAST_DAY = f"""
+WITH last_day AS (
+    SELECT * FROM (FROM {feeds.cleaned_health()} UNION ALL FROM {feeds.cleaned_economy()})
+    WHERE ingestion_date = (
+        SELECT max(ingestion_date)
+        FROM (SELECT ingestion_date FROM who_bronze UNION SELECT ingestion_date FROM wb_bronze)
+    )
+)
+SELECT * FROM {merged_figures("stored_indicators", "last_day")}
+"""
+
 OVERDOSES_AFTER_LOAD = f"SELECT * FROM {merged_overdoses('stored_overdoses', feeds.reshaped_overdoses())}"
 
-SILVER_FROM_HEALTH_FILES = f"SELECT indicator, country, year, value FROM {feeds.cleaned_health(_HEALTH_BRONZE)}"
+SILVER_FROM_HEALTH_FILES = f"SELECT indicator, country, year, value FROM {feeds.cleaned_health(HEALTH_BRONZE)}"
 
 GOLD_HEALTH = f"SELECT * FROM {feeds.health_means()}"
 
+_WEEKS = [(None, 7), (8, 14), (15, 21), (22, None)]
+_WEEKLY_LOADS = [in_march(feed, *week) for week in _WEEKS for feed in ("health", "economy")]
+
+GOLD_HEALTH_AFTER_FOUR_RUNS = f"""
+WITH health AS MATERIALIZED {feeds.cleaned_health()}, economy AS MATERIALIZED {feeds.cleaned_economy()},
+figures AS {merged_figures("stored_indicators", *_WEEKLY_LOADS)},
+touched AS (
+    SELECT country, year, max(ingestion_date) AS day FROM (FROM health UNION ALL FROM economy)
+    WHERE indicator IN ({feeds.GOLD_CODES}) GROUP BY ALL
+)
+SELECT g.*, CASE WHEN day IS NULL THEN 0 WHEN day < DATE '2024-03-08' THEN 1 WHEN day < DATE '2024-03-15' THEN 2
+                 WHEN day < DATE '2024-03-22' THEN 3 ELSE 4 END AS last_run
+FROM {feeds.health_means("figures")} g
+LEFT JOIN touched t ON g.country IS NOT DISTINCT FROM t.country AND g.year = t.year
+"""
+
 GOLD_AFTER_MERGE = f"SELECT * FROM {_merged_gold(feeds.feature_view())}"
 
 GOLD_AFTER_REFRESH = f"""
@@ -108,13 +142,13 @@ SELECT * FROM {_merged_gold(feeds.feature_view("figures", "deaths"))}
 
 GOLD_FROM_ALL_FILES = f"""
 WITH health AS ({SILVER_FROM_HEALTH_FILES}),
-figures AS {merged_figures("health", feeds.cleaned_economy(_ECONOMY_BRONZE))},
+figures AS {merged_figures("health", feeds.cleaned_economy(ECONOMY_BRONZE))},
 deaths AS {feeds.reshaped_overdoses(_OVERDOSE_BRONZE)}
 SELECT * FROM {feeds.feature_view("figures", "deaths")}
 """
 
 TABLE_SIZES_AFTER_CLEAN_UP = f"""
-WITH figures AS {feeds.cleaned_economy(_ECONOMY_BRONZE)}, deaths AS {feeds.reshaped_overdoses(_OVERDOSE_BRONZE)}
+WITH figures AS {feeds.cleaned_economy(ECONOMY_BRONZE)}, deaths AS {feeds.reshaped_overdoses(_OVERDOSE_BRONZE)}
 SELECT 'silver_health_indicators' AS table_name, count(*) AS row_count FROM figures
 UNION ALL
 SELECT 'silver_health_indicators_descriptions', count(*) FROM (SELECT DISTINCT indicator, description FROM figures)

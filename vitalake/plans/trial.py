@@ -21,6 +21,9 @@ STORED_TABLES = ("stored_indicators", "stored_descriptions", "stored_overdoses",
 SECOND_LOAD_FROM = date(2024, 3, 15)
 SECOND_DELIVERY_FROM = date(2024, 4, 8)
 
+# Trials that need more runs give each one a week of bronze rows.
+SECOND_WEEK_FROM = date(2024, 3, 8)
+
 
 def export(lake: Lake, data_dir: str, *, packed: bool = False) -> None:
     """Copy a lake's landed files, bronze tables and stored tables into a new exported dataset.
@@ -71,6 +74,12 @@ def two_loads(bronze: DataFrame) -> tuple[DataFrame, DataFrame]:
     return bronze.where(earlier), bronze.where(~earlier)
 
 
+def weekly_loads(bronze: DataFrame, count: int) -> list[DataFrame]:
+    """Bronze rows as ``count`` loads of a week each. The first and the last also take all rows beyond them."""
+    week = F.floor(F.datediff(INGESTION_DATE, F.lit(SECOND_WEEK_FROM)) / 7) + 1
+    return [bronze.where(F.least(F.greatest(week, F.lit(0)), F.lit(count - 1)) == number) for number in range(count)]
+
+
 def two_deliveries(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Landed files as an earlier and a later delivery."""
     earlier = F.col("landed_at").cast("date") < SECOND_DELIVERY_FROM

@@ -9,7 +9,7 @@ from vitalake.feeds import economy, health
 from vitalake.feeds.gold import all_indicators, health_indicators
 from vitalake.operators.partitioning import spread
 from vitalake.operators.profile import profile_columns
-from vitalake.quality import bronze, files, gold, merges
+from vitalake.quality import bronze, files, gold, lineage, merges
 from vitalake.schemas import INGESTION_DATE
 from vitalake.scratch import scratch_path
 from vitalake.sources.datasets import read_landed_files, read_silver, read_table, table_path
@@ -96,6 +96,12 @@ def gold_filled_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.filled_cells(read_table(spark, data_dir, "stored_indicators"))
 
 
+def gold_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed files behind each gold indicator figure, and each file's part in it."""
+    landed = {feed: spread(read_landed_files(spark, data_dir, feed)) for feed in ("who", "wb")}
+    return lineage.file_contributions(landed)
+
+
 def gold_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names and years under which two countries overwrite each other in gold."""
     return gold.name_collisions(*read_silver(spark, data_dir))

@@ -11,7 +11,7 @@ from vitalake.feeds.sql import (
     json_object,
     to_integer,
 )
-from vitalake.plans.sql import clean_name, filled_lines, split_lines
+from vitalake.plans.sql import ECONOMY_BRONZE, HEALTH_BRONZE, clean_name, filled_lines, split_lines
 from vitalake.schemas import DEATH_COLUMNS, GOLD_FIGURES
 
 _CSV_LINES = f"""
@@ -40,6 +40,29 @@ SELECT feed, column_name,
 FROM named GROUP BY feed, column_name
 """
 
+CSV_VALUE_COUNTS = f"""
+WITH records AS (SELECT feed, cells, [{clean_name("h")} FOR h IN header] AS names FROM ({_CSV_LINES}) WHERE number > 1),
+placed AS (
+    SELECT feed, column_name, data_type, nullif(cells[list_position(names, column_name)], '') AS cell
+    FROM records JOIN ({CSV_COLUMN_TYPES}) USING (feed)
+)
+SELECT feed, column_name, data_type, CASE WHEN data_type = 'string' THEN cell END AS text_value,
+       CASE WHEN data_type <> 'string' THEN TRY_CAST(trim(cell) AS DOUBLE) END AS number_value, count(*) AS row_count
+FROM placed GROUP BY ALL
+"""
+
+FILE_CONTRIBUTIONS = f"""
+WITH figures AS (
+    SELECT 'who' AS feed, * FROM {cleaned_health(HEALTH_BRONZE, "file_name")}
+    UNION ALL SELECT 'wb', * FROM {cleaned_economy(ECONOMY_BRONZE, "file_name")}
+)
+SELECT indicator, country, year, feed, file_name, count(*) AS figure_count, count(*) FILTER (value = 0) AS zero_count,
+       sum(sum(value)) OVER cell / sum(count(*)) OVER cell AS gold_value,
+       sum(value) / sum(count(*)) OVER cell AS contribution
+FROM figures WHERE indicator IN ({GOLD_CODES}) GROUP BY indicator, country, year, feed, file_name
+WINDOW cell AS (PARTITION BY indicator, country, year)
+"""
+
 JSON_MEMBER_TYPES = f"""
 WITH members AS (
     SELECT m.key AS field_name, nullif(m.value::VARCHAR, 'null') AS text

@@ -67,14 +67,15 @@ def json_member_types(files: DataFrame) -> DataFrame:
     return kinds.groupBy("field_name").agg(data_type.alias("data_type"), F.count("kind").alias("filled_documents"))
 
 
-def infer_csv_schema(files: DataFrame) -> StructType:
-    """A schema for one feed's CSV files, with lower-case names in alphabetical order."""
+def infer_csv_schema(files: DataFrame, *, keep_case: bool = False) -> StructType:
+    """A schema for one feed's CSV files, in alphabetical order. Names are in lower case unless they ``keep_case``."""
     rank = F.array_position(F.lit(_CSV_TYPES), F.col("data_type"))
     columns = (
         csv_column_types(files)
         .where(F.col("column_name") != "")
-        .groupBy(F.lower("column_name").alias("name"))
-        .agg(F.max_by("data_type", rank))
+        .groupBy(F.lower("column_name").alias("lowered"))
+        .agg(F.min("column_name").alias("spelt"), F.max_by("data_type", rank).alias("data_type"))
+        .select("spelt" if keep_case else "lowered", "data_type")
     )
     return StructType.fromDDL(", ".join(f"{quote(name)} {kind}" for name, kind in _collect_columns(columns)))
 

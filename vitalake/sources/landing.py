@@ -1,12 +1,16 @@
 """Landing places, where the feeds' files wait to be ingested."""
 
+import re
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from vitalake import filesystem
 from vitalake.schemas import LANDED_FILES
+from vitalake.shipping import ship_library
 
 
 @dataclass(frozen=True)
@@ -45,6 +49,29 @@ def deliver_packed(files: DataFrame, path: str) -> Landing:
     return Landing(path, packed=True)
 
 
+def deliver_loose(files: DataFrame, path: str) -> Landing:
+    """Unpack a table of whole files into a landing folder, as UTF-8. A running stream sees all of them or none.
+
+    Slashes, colons and a leading dot or underscore in a name are percent-encoded, so that every file stays in the
+    folder and Spark lists it. The executors write the files, and a repeated task writes the same ones again.
+    """
+    spark = files.sparkSession
+    ship_library(spark)
+    with filesystem.writing(spark, path, "_delivery") as staged:
+        filesystem.make_folder(spark, staged)
+        files.select("file_name", "content").foreachPartition(partial(_unpack, filesystem.qualify(spark, staged)))
+    filesystem.publish(spark, staged, filesystem.fresh_path(path, "delivery"))
+    return Landing(path)
+
+
+def _unpack(path: str, files: Iterable[Row]) -> None:
+    store, folder = filesystem.open_in_task(path)
+    for name, content in files:
+        harmless = re.sub(r"^[._]|[/\\:%]", lambda found: f"%{ord(found[0]):02X}", name)
+        with store.open_output_stream(f"{folder}/{harmless}", compression=None) as file:
+            file.write(content.encode())
+
+
 def file_name_of(file_uri: Column) -> Column:
     """The last part of a file's URI, without its percent escapes."""
     return F.url_decode(F.replace(F.substring_index(file_uri, "/", -1), F.lit("+"), F.lit("%2B")))

@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +34,7 @@ def ingest_csv(
     checkpoint_path: str,
     schema: StructType | None = None,
     *,
+    keep_case: bool = False,
     run_number: int | None = None,
     pace: Pace = INGEST_PACE,
 ) -> AppendedTable:
@@ -40,9 +42,10 @@ def ingest_csv(
 
     Args:
         schema: The columns to keep. If not given, the first run infers them from the landed files.
+        keep_case: Whether inferred names are spelt as in the headers, not in lower case.
         run_number: If given, each row also records its ``file_name`` and this ``run_number``.
     """
-    schema = schema or _settled_schema(spark, landing, checkpoint_path, infer_csv_schema)
+    schema = schema or _settled_schema(spark, landing, checkpoint_path, partial(infer_csv_schema, keep_case=keep_case))
     lineage = [] if run_number is None else _LINEAGE
     carried = [INGESTION_DATE, "file_name"] if lineage else [INGESTION_DATE]
     table = AppendedTable(spark, table_path, dated(StructType([*schema.fields, *lineage]))).create()
