@@ -15,10 +15,9 @@ doesn't weaken the checksum around it.
 import struct
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache, partial
+from functools import partial
 from itertools import chain, pairwise
 from pathlib import Path
-from urllib.parse import quote
 from uuid import uuid4
 
 import numpy as np
@@ -28,13 +27,11 @@ from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
 from vitalake import filesystem
 from vitalake.llm import ragged
+from vitalake.llm.encoding import shared_encoder
 from vitalake.llm.tasks import readable, slices
-from vitalake.llm.words import WHITE_SPACE, FormMemo, Words
 from vitalake.operators.lookup import lookup
 from vitalake.operators.ordering import sort_evenly, sum_before
 from vitalake.scratch import materialise
@@ -117,46 +114,6 @@ def read_records(index: DataFrame, path: str, *, seed: int | None = None, task_b
     return ordered.mapInArrow(fetch, "doc_id long, start long, token_ids array<int>, ids_crc32 long")
 
 
-class _Encoder:
-    """A tokenizer that encodes each distinct word once, if it is of a kind that never looks beyond a word."""
-
-    def __init__(self, definition: str):
-        self._tokenizer = tokenizer = Tokenizer.from_str(definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        self.largest_id = max(tokenizer.get_vocab().values())
-        splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
-        self._by_word = (
-            tokenizer.normalizer is None
-            and isinstance(splitter, ByteLevel)
-            and splitter.use_regex
-            and not splitter.add_prefix_space
-            and not any(token.rstrip or set(token.content) & set(WHITE_SPACE) for token in added)
-        )
-        self._word_ids = FormMemo(self._encode, pa.list_(pa.uint16() if self.largest_id < 1 << 16 else pa.uint32()))
-
-    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, and their bounds."""
-        if self._by_word:
-            words = Words.split(texts)
-            return words.joined(self._word_ids(words.forms))
-        lists = pa.array(self._encode(texts.to_pylist()), pa.list_(pa.uint32()))
-        return lists.values.to_numpy(), lists.offsets.to_numpy()
-
-    def _encode(self, texts: list[str]) -> list[list[int]]:
-        return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-
-@lru_cache(1)
-def _encoder(definition: str) -> _Encoder:
-    """One encoder for each process, so that later tasks find the common words encoded."""
-    return _Encoder(definition)
-
-
-def _locate(path: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(quote(path, safe=":/@"))
-
-
 def _shard_name(shard: int) -> str:
     return f"shard-{shard:05}.records"
 
@@ -166,10 +123,10 @@ def _write_shard(path: str, definition: str, end_id: int, batches: Iterator[pa.R
     parts = (batch[part] for batch in batches for part in slices(pc.binary_length(batch["text"])))
     if (first := next(parts, None)) is None:
         return
-    encoder, shard = _encoder(definition), TaskContext.get().partitionId()
+    encoder, shard = shared_encoder(definition), TaskContext.get().partitionId()
     id_bytes = 2 if max(encoder.largest_id, end_id) < 1 << 16 else 4
     end, tokens = end_id.to_bytes(id_bytes, "little"), 0
-    store, folder = _locate(path)
+    store, folder = filesystem.open_in_task(path)
     with store.open_output_stream(unfinished := f"{folder}/_unfinished-{uuid4().hex}") as file:
         for docs in chain([first], parts):
             ids, bounds = encoder(docs["text"])
@@ -185,7 +142,7 @@ def _write_shard(path: str, definition: str, end_id: int, batches: Iterator[pa.R
 
 
 def _fetch(path: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    store, folder = _locate(path)
+    store, folder = filesystem.open_in_task(path)
     for entries in (batch[part] for batch in batches for part in slices(batch["n_bytes"])):
         sequences = _read_sequences(store, folder, entries)
         token_ids = ragged.as_lists(np.concatenate(sequences), ragged.bounds_of(list(map(len, sequences))))

@@ -9,7 +9,7 @@ so the table is worked out once for each distinct word.
 """
 
 from functools import lru_cache
-from itertools import pairwise
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -87,7 +87,7 @@ class _PrefixCounter:
         self._longest = max(map(len, self._pieces))
         self._ids = ids = lru_cache(1 << 16)(encode)
         self._may_follow = lru_cache(1 << 18)(lambda last, piece: encode(last + piece) == ids(last) + ids(piece))
-        self._steps = FormMemo(lambda words: list(map(self._word_steps, words)), pa.list_(pa.int16()))
+        self._steps = FormMemo(self._steps_of_words, pa.list_(pa.int16()))
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         # The tokenizer puts a space before every text but an empty one. Its place in the table is the empty prefix's.
@@ -99,8 +99,16 @@ class _PrefixCounter:
         counts[starts] = 0
         return ragged.as_lists(counts, bounds)
 
-    def _word_steps(self, word: str) -> list[int]:
-        """By how much each character of a word changes the token count."""
+    def _steps_of_words(self, forms: pa.Array) -> pa.Array:
+        """By how much each character of each word changes the token count."""
+        bounds = ragged.bounds_of(pc.utf8_length(forms).to_numpy())
+        counts = np.fromiter(chain.from_iterable(map(self._word_counts, forms.to_pylist())), np.int32)
+        steps = np.diff(counts, prepend=0)
+        steps[bounds[:-1]] = counts[bounds[:-1]]
+        return ragged.as_lists(steps.astype(np.int16), bounds)
+
+    def _word_counts(self, word: str) -> list[int]:
+        """The tokens of each prefix of a word but the empty one."""
         word = word.replace(" ", _SPACE)
         pieces, may_follow = self._pieces, self._may_follow
         last, counts = [""], [0]
@@ -113,7 +121,7 @@ class _PrefixCounter:
                     break
             last.append(piece)
             counts.append(counts[start] + cost)
-        return [after - before for before, after in pairwise(counts)]
+        return counts[1:]
 
 
 @lru_cache(1)

@@ -88,7 +88,7 @@ def _blank_bytes(data: np.ndarray, spaces: str) -> np.ndarray:
 class FormMemo:
     """Remembers a function of word forms from slice to slice, and forgets the later half when it is full."""
 
-    def __init__(self, compute: Callable[[list[str]], list], returns: pa.DataType, max_bytes: int = 48 << 20):
+    def __init__(self, compute: Callable[[pa.Array], pa.Array], returns: pa.DataType, max_bytes: int = 48 << 20):
         self._compute, self._max_bytes = compute, max_bytes
         self._forms, self._values = pa.array([], pa.large_string()), pa.array([], returns)
 
@@ -101,8 +101,7 @@ class FormMemo:
         new = forms.filter(places < 0)
         places[places < 0] = len(self._forms) + np.arange(len(new))
 
-        chunks = (new[start : start + 4096].to_pylist() for start in range(0, len(new), 4096))
-        computed = [pa.array(self._compute(chunk), self._values.type) for chunk in chunks]
+        computed = [self._compute(new[start : start + 16_384]) for start in range(0, len(new), 16_384)]
         known_forms, values = pa.concat_arrays([self._forms, new]), pa.concat_arrays([self._values, *computed])
         kept = len(values) // 2 if known_forms.nbytes + values.nbytes > self._max_bytes else len(values)
         self._forms, self._values = known_forms[:kept], values[:kept]
