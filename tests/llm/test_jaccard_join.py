@@ -17,8 +17,8 @@ def compare_all(texts: list[str], length: int = 5, threshold: float = 0.8) -> li
     split = [text.lower().split() for text in texts]
     sets = [{tuple(own[at : at + length]) for at in range(max(len(own) - length + 1, 1))} for own in split]
     linked = np.array([[len(a & b) / len(a | b) >= threshold for b in sets] for a in sets])
-    connected = np.linalg.matrix_power(linked, len(texts))
-    return list(zip(range(len(texts)), connected.argmax(axis=1).tolist(), (linked.sum(axis=1) - 1).tolist(), strict=True))
+    classes = np.linalg.matrix_power(linked, len(texts)).argmax(axis=1)
+    return list(zip(range(len(texts)), classes.tolist(), (linked.sum(axis=1) - 1).tolist(), strict=True))
 
 
 def drifting_copies() -> list[str]:
@@ -50,7 +50,8 @@ def test_other_shingles_and_thresholds(documents):
 
 def test_a_pair_right_at_the_threshold_is_linked_and_one_just_below_is_not(documents):
     texts = [" ".join(words(seed, 104)[:length]) for seed, cut in enumerate([84, 83]) for length in (104, cut)]
-    assert_rows(jaccard_join(documents(enumerate(texts))).select("class_id", "n_links"), [(0, 1), (0, 1), (2, 0), (3, 0)])
+    joined = jaccard_join(documents(enumerate(texts)))
+    assert_rows(joined.select("class_id", "n_links"), [(0, 1), (0, 1), (2, 0), (3, 0)])
 
 
 def test_the_cut_off_is_where_the_posterior_falls_below_the_tolerance():

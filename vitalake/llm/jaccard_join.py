@@ -91,7 +91,9 @@ def _seat_in_tiles(nodes: DataFrame, similarity: Similarity, block_texts: int, b
     blocks = placed.select("node", F.expr(f"total_before div {block_bytes}").alias("block"))
 
     members = materialise(members.select("node", "bucket").join(blocks, "node"))
-    reach = members.groupBy("bucket").agg(F.sort_array(F.collect_set("block")).alias("blocks"))
+    # A node's buckets mostly reach the same blocks, so repeats go while those are still lists, of 256 at most.
+    stretches = members.groupBy("bucket", F.shiftright("block", 8))
+    reach = stretches.agg(F.sort_array(F.collect_set("block")).alias("blocks")).select("bucket", "blocks")
     others = lookup(members, reach, ["bucket"], "inner").select("node", "block", "blocks").distinct()
     seats = others.select("node", "block", F.explode("blocks").alias("other")).distinct()
     low, high = F.least("block", "other").alias("low_block"), F.greatest("block", "other").alias("high_block")
