@@ -42,7 +42,8 @@ def test_tiles_are_laid_longest_first_without_overlap(item, document, min_tile):
 @pytest.mark.parametrize("block_bytes", [150, 1 << 20], ids=["many blocks", "one block"])
 def test_seeds_lose_no_pair_that_tiling_would_find(documents, benchmark_of, block_bytes):
     chance = random.Random(1)
-    items, texts = ([chance.choices("abc", k=chance.randrange(longest)) for _ in range(n)] for n, longest in [(15, 16), (60, 30)])
+    items = [chance.choices("abc", k=chance.randrange(16)) for _ in range(15)]
+    texts = [chance.choices("abc", k=chance.randrange(30)) for _ in range(60)]
     docs, benchmark = documents(enumerate(map(" ".join, texts))), benchmark_of(enumerate(map(" ".join, items)))
     found = find_overlaps(docs, benchmark, block_bytes=block_bytes).select("key.doc_id", "item_id", "tiles").collect()
     tiled = ((d, i, tile_by_trying(item, text, 4)) for d, text in enumerate(texts) for i, item in enumerate(items))
@@ -62,7 +63,13 @@ def test_reordered_and_reformatted_passages_are_caught_but_scattered_words_are_n
     }
     docs = documents((n, f"{prose(n)} {' '.join(own)} {prose(n + 50)}") for n, own in planted.items())
     flagged = flag_contaminated(docs, find_overlaps(docs, benchmark_of([(9, " ".join(ITEM))])))
-    assert_rows(flagged, [(1, True, 9, 1), (2, True, 9, 1), (3, True, 9, 0.5), *((n, False, None, 0) for n in (4, 5, 6))])
+    clean = [(doc_id, False, None, 0) for doc_id in (4, 5, 6)]
+    assert_rows(flagged, [(1, True, 9, 1), (2, True, 9, 1), (3, True, 9, 0.5), *clean])
+
+
+def test_text_without_spaces_is_tiled_by_character(documents, benchmark_of):
+    found = find_overlaps(documents([(1, "前文五六七八中间一二三四后文")]), benchmark_of([(9, "一二三四五六七八")]))
+    assert found.select("coverage", "tiles").collect() == [(1, [(0, 8, 4), (4, 2, 4)])]
 
 
 def test_odd_rows(odd_docs, benchmark_of):

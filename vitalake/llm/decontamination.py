@@ -2,7 +2,7 @@
 
 A *tile* is a run of words that an item and a document share. Tiles are laid longest first, no word is used twice,
 and an item's *coverage* is the share of its words under a tile. Words are compared in lower case, by their letters
-and digits alone.
+and digits alone. In scripts that are written without spaces, each character is a word.
 
 Tiling is costly, so the documents are first joined to the benchmark on *seeds*, the hashes of the shortest possible
 tiles. The words under an item's shared seeds bound its coverage, and only pairs that may reach the threshold are tiled.
@@ -116,9 +116,10 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
 
 
 def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of each text's runs of letters and digits, in lower case, and their bounds."""
+    """The hashes of each text's words, and their bounds."""
     written = Words.split(texts)
     spaced = pc.replace_substring_regex(pc.utf8_lower(written.forms), r"[^\pL\pM\pN ]+", " ")
+    spaced = pc.replace_substring_regex(spaced, r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}]", r" \0 ")
     parts = Words.split(spaced, " ").lowered()
     return written.joined(ragged.as_lists(hash_strings(parts.forms)[parts.form_of], parts.bounds))
 
