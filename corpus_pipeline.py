@@ -5,6 +5,9 @@ the labels and the benchmark. Every stage but the last returns the columns of ``
 No documents give no rows, and texts of any length are read whole.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from vitalake.llm import queries
@@ -14,10 +17,11 @@ from vitalake.llm.jaccard_join import drop_near_duplicates
 from vitalake.llm.mixing import mixed_documents
 from vitalake.llm.toxicity import toxicity_score
 from vitalake.scratch import materialise
+from vitalake.session import build_session
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are likely to be toxic. Each row is judged by its text alone, a null one as empty."""
+    """Drop the documents that are likely to be toxic. Each row is scored by its text alone, a null one as empty."""
     score = toxicity_score("text", queries.toxicity_model(spark, sf_dir))
     return docs.select(DOCUMENT_COLUMNS).where(score < queries.TOXIC_FROM)
 
@@ -41,12 +45,12 @@ def mixed_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return mixed_documents(docs.select(DOCUMENT_COLUMNS), queries.weighted_mix(docs))
 
 
-def as_token_records(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write a record for each row to a new ``records-*`` folder under ``spark.checkpoint.dir``, and describe it.
+def as_token_records(spark: SparkSession, docs: DataFrame, sf_dir: str, path: str | None = None) -> DataFrame:
+    """Write a record for each row, by default to a new folder under ``spark.checkpoint.dir``, and describe it.
 
     Null ids come first, each repeat gets its own record, and a null or empty text gives the end id alone.
     """
-    return queries.encode_and_verify(docs)
+    return queries.encode_and_verify(docs, path)
 
 
 STAGES = [
@@ -58,9 +62,24 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, records_path: str | None = None) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet and read again for the next stage."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialise(stage(spark, docs, sf_dir))
+        options = {"path": records_path} if stage is as_token_records else {}
+        docs = materialise(stage(spark, docs, sf_dir, **options))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data-dir", required=True, help="the corpus, with the tables documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="a new folder for the records and their index")
+    parser.add_argument("--master", help="the Spark master, unless spark-submit names it")
+    options = parser.parse_args(arguments)
+    written = run(build_session(options.master), options.data_dir, options.output)
+    written.selectExpr("count(*) AS records", "sum(n_tokens) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()
