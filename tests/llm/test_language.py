@@ -1,6 +1,6 @@
 """Language identification on made-up languages, and its accuracy on held-out documents."""
 
-from itertools import pairwise, product
+from itertools import accumulate, pairwise, product
 
 import numpy as np
 import pytest
@@ -21,7 +21,10 @@ def model(frame):
 
 @pytest.fixture
 def identify(documents, model):
-    return lambda text, **settings: documents([(1, text)]).select(identify_language("text", model, **settings)).first()[0]
+    def one_text(text: str, **settings: float):
+        return documents([(1, text)]).select(identify_language("text", model, **settings)).first()[0]
+
+    return one_text
 
 
 def test_viterbi_finds_the_best_of_all_paths():
@@ -34,19 +37,21 @@ def test_viterbi_finds_the_best_of_all_paths():
 
         return max(product(range(3), repeat=len(own)), key=worth)
 
-    assert best_paths(scores, bounds, 0.7).tolist() == [lang for own in np.split(scores, bounds[1:-1]) for lang in best(own)]
+    expected = [lang for own in np.split(scores, bounds[1:-1]) for lang in best(own)]
+    assert best_paths(scores, bounds, 0.7).tolist() == expected
 
 
 def test_spans_of_a_mixed_text_are_counted_in_code_points(identify):
     parts = ["😀 " + prose(101, 40) + " 12 ", prose(102, 10, "south") + "\n", prose(103, 40) + " !"]
-    found, ends = identify("".join(parts)), np.cumsum(list(map(len, parts))).tolist()
-    assert found.spans == [(0, ends[0] - 1, "north"), (ends[0] - 1, ends[1] - 1, "south"), (ends[1] - 1, ends[2], "north")]
+    found, (first, second, end) = identify("".join(parts)), accumulate(map(len, parts))
+    assert found.spans == [(0, first - 1, "north"), (first - 1, second - 1, "south"), (second - 1, end, "north")]
     assert found.lang == "north" and 0.8 < found.score < 0.95
 
 
 def test_one_foreign_word_opens_a_span_only_by_its_script_or_without_a_penalty(identify):
     def languages(language: str, **settings: float) -> list[str]:
-        return [span.lang for span in identify(f"{prose(1, 9)} {prose(2, 1, language)} {prose(3, 9)}", **settings).spans]
+        text = f"{prose(1, 9)} {prose(2, 1, language)} {prose(3, 9)}"
+        return [span.lang for span in identify(text, **settings).spans]
 
     assert languages("south") == ["north"]
     assert languages("south", switch_penalty=0.0) == ["north", "south", "north"]
@@ -80,5 +85,6 @@ def test_held_out_labels_change_nothing(spark, tmp_path):
 
 
 def test_held_out_accuracy(spark, data_dir):
-    found = queries.document_languages(spark, data_dir).join(spark.read.parquet(f"{data_dir}/documents.parquet"), "doc_id")
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    found = queries.document_languages(spark, data_dir).join(docs, "doc_id")
     assert found.where("held_out").selectExpr("avg(int(lang = lang_pred))").first()[0] > 0.98

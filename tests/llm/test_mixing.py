@@ -60,7 +60,8 @@ def test_the_excess_of_small_sources_is_reshared_until_none_is_above(sized, shar
 
 def test_given_weights_and_sizes_and_a_source_without_a_weight(sized, frame):
     measured = mixing.measure_documents(sized([("a", 1), ("b", 1), ("c", 1), ("d", 1)]), F.lit(100))
-    targets = mixing.source_targets(measured, frame([("a", 0.3), ("b", 0.2), ("c", 0.0)], "source string, weight double"))
+    weights = frame([("a", 0.3), ("b", 0.2), ("c", 0.0)], "source string, weight double")
+    targets = mixing.source_targets(measured, weights)
     taken = mixing.amounts_taken(measured, mixing.schedule_mix(measured, targets))
     assert_rows(taken.select("source", "taken"), [("a", 240), ("b", 160), ("c", 0), ("d", 0)])
 
@@ -121,6 +122,6 @@ def test_the_query_meets_the_targets_of_its_sql_and_runs_no_python(spark, data_d
     mix = queries.source_mix(spark, data_dir)
     assert_matches_sql(mix.drop("taken"), sql.SOURCE_TARGETS, data_dir)
     sources = mix.join(spark.read.parquet(f"{data_dir}/documents.parquet"), "doc_id").groupBy("source", "target")
-    totals = sources.agg(F.sum("taken").alias("taken"), F.max(F.col("taken") - 3 * F.col("size")).alias("over")).collect()
-    assert all(abs(row.taken - row.target) <= 0.5 and row.over <= 0 for row in totals)
+    totals = sources.agg(F.sum("taken").alias("taken"), F.max(F.col("taken") - 3 * F.col("size")).alias("over"))
+    assert all(abs(row.taken - row.target) <= 0.5 and row.over <= 0 for row in totals.collect())
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plan_of(mix))

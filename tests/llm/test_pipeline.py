@@ -4,8 +4,10 @@ import pytest
 
 import corpus_pipeline
 from tests.llm.samples import ODD_ROWS, prose, with_clashing_columns, write_corpus
-from tests.support import rows_of
+from tests.support import assert_rows, rows_of
+from vitalake.llm.__main__ import main
 from vitalake.llm.corpus import DOCUMENT_COLUMNS, read_corpus_table
+from vitalake.llm.records import read_index, read_records
 from vitalake.scratch import materialise
 
 CLEAN = {doc_id: prose(doc_id, 100) for doc_id in range(100)}
@@ -26,7 +28,7 @@ def corpus(tmp_path_factory):
     )
 
 
-def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus):
+def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus, tmp_path):
     docs, kept = read_corpus_table(spark, corpus, "documents"), []
     for _, stage in corpus_pipeline.STAGES:
         assert docs.columns == DOCUMENT_COLUMNS
@@ -36,7 +38,15 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus):
     assert kept[:3] == [[*CLEAN, *COPIES, *LEAKS], [*CLEAN, *LEAKS], [*CLEAN]]
     assert (sum(doc_id % 4 == 0 for doc_id in kept[3]), len(kept[3])) == (71, 100)
     assert set(kept[3]) < set(CLEAN) and kept[4] == kept[3]
-    assert rows_of(corpus_pipeline.run(spark, corpus)) == rows_of(docs)
+
+    corpus_pipeline.main(["--data-dir", corpus, "--output", str(tmp_path)])
+    again = read_records(read_index(spark, str(tmp_path)), str(tmp_path))
+    assert rows_of(again.drop("token_ids")) == rows_of(docs.drop("n_tokens"))
+
+
+def test_a_single_query_runs_from_the_command_line(spark, corpus, tmp_path):
+    main(["benchmark_contamination", "--data-dir", corpus, "--output", f"{tmp_path}/result"])
+    assert_rows(spark.read.parquet(f"{tmp_path}/result").where("contaminated"), [(300, True, 1, 1)])
 
 
 @pytest.mark.parametrize(

@@ -41,7 +41,8 @@ def written(documents, configure, path, tokenizer_path):
 
 
 def encoded(tokenizer_path: str, texts: list[str | None], end_id: int = 2) -> list[list[int]]:
-    encodings = Tokenizer.from_file(tokenizer_path).encode_batch([text or "" for text in texts], add_special_tokens=False)
+    tokenizer = Tokenizer.from_file(tokenizer_path)
+    encodings = tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)
     return [[*encoding.ids, end_id] for encoding in encodings]
 
 
@@ -82,6 +83,7 @@ def test_a_seed_gives_a_repeatable_shuffle_of_all_records(spark, written, path):
 def test_a_damaged_record_is_noticed(spark, written, path, position):
     shard = min(Path(path).glob("*.records"))
     data = bytearray(shard.read_bytes())
+    # One bit is flipped on purpose.
     data[position] ^= 1
     shard.write_bytes(data)
     with pytest.raises(PythonException, match="checksum is wrong"):

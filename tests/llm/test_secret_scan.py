@@ -16,7 +16,8 @@ from vitalake.llm.secret_scan import find_secrets, randomness, samples_from_corp
 
 ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 FRAGMENTS = [
-    *"""token TOKEN= Secret: api_key apiKey=" passwd ſecret= = : ' " AKIA ZZ99ZZ 0123456789abcdef abcd 😀 é . ,""".split(),
+    *"""token TOKEN= Secret: api_key apiKey=" passwd ſecret= = : ' " . ,""".split(),
+    *"AKIA ZZ99ZZ 0123456789abcdef abcd 😀 é".split(),
     *[" ", " ", "\n"],
 ]
 
@@ -79,7 +80,8 @@ def test_the_ratio_adds_up_the_steps_of_both_models(spark, frame):
     samples = [("ab", True), ("aa", False), ("aa", False), (None, True), ("zz", None)]
     model = train_randomness_model(frame(samples, "sample string, is_random boolean"), smoothing=1)
     start_with_a, a_then_b = ((1 + 2 / 69) / 2) / ((2 + 5 / 71) / 3), ((1 + 2 / 69) / 2) / (1 / 71 / 3)
-    assert spark.range(1).select(randomness(F.lit("ab"), model)).first()[0] == pytest.approx(log(start_with_a * a_then_b))
+    (ratio,) = spark.range(1).select(randomness(F.lit("ab"), model)).first()
+    assert ratio == pytest.approx(log(start_with_a * a_then_b))
 
 
 def test_without_samples_only_the_patterns_find_anything(documents):
@@ -95,8 +97,8 @@ def test_odd_rows_and_a_long_text_with_many_secrets(scan):
 
 def test_the_query_keeps_guesses_out_of_the_digest(spark, tmp_path):
     texts = [*(prose(n) for n in range(30)), None, f"{random_key(1)} token={hashlib.md5().hexdigest()}"]
-    found = queries.document_secrets(spark, write_corpus(tmp_path, documents=[(*row, "", "", 0) for row in enumerate(texts)]))
-    rows = sorted(found.collect())
+    corpus = write_corpus(tmp_path, documents=[(*row, "", "", 0) for row in enumerate(texts)])
+    rows = sorted(queries.document_secrets(spark, corpus).collect())
     assert [row[:-1] for row in rows] == [digest_row(*row) for row in enumerate(texts)]
     assert [row.spans for row in rows[-2:]] == ["", "random:0:32,assign:33:71,hex:39:71,random:39:71"]
 

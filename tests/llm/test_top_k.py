@@ -57,7 +57,8 @@ def test_scores_are_exact_beyond_doubles_and_never_wrap_around():
 def test_vectors_with_null_or_infinite_components_take_no_part(spark, tmp_path):
     odd = [None, [1.0, None], [float("nan"), 1.0], [float("-inf"), 1.0]]
     rows = [(0, [1.0, -0.0001]), (1, [0.5, 2.0]), *enumerate(odd, 2), *((100 * n, v) for n, v in enumerate(odd, 1))]
-    assert_rows(queries.nearest_embeddings(spark, write_corpus(tmp_path, embeddings=rows)), [(0, 1, 1, 1024 * 512 - 2048)])
+    found = queries.nearest_embeddings(spark, write_corpus(tmp_path, embeddings=rows))
+    assert_rows(found, [(0, 1, 1, 1024 * 512 - 2048)])
 
 
 def test_the_query_matches_its_sql(spark, data_dir):

@@ -103,7 +103,8 @@ def train_language_model(
     candidates = scripts >= min_script_share
     candidates[~candidates.any(axis=1)] = True
     languages, documents = zip(*sizes or [(UNDETERMINED, 1)], strict=True)
-    return LanguageModel([*languages], np.log(np.divide(documents, sum(documents))), weights.astype(np.float32), candidates)
+    priors = np.log(np.divide(documents, sum(documents)))
+    return LanguageModel(list(languages), priors, weights.astype(np.float32), candidates)
 
 
 def identify_language(

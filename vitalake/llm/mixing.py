@@ -65,7 +65,7 @@ def source_targets(measured: DataFrame, weights: DataFrame, *, share: float = 1.
 
 
 def schedule_mix(measured: DataFrame, targets: DataFrame, *, block_size: int = 2048, seed: int = 0) -> DataFrame:
-    """The mix as pieces of documents: ``slot``, ``place``, ``source``, ``row``, ``key``, ``pass``, ``start``, ``length``.
+    """The mix in pieces: ``slot``, ``place``, ``source``, ``row``, ``key``, ``pass``, ``start``, ``length``.
 
     Read by ``slot`` and then by ``place``, the piece's offset in its block; it is ``length`` words from the document's
     word ``start`` on. Slot numbers have gaps. Every source gives its target to the nearest word, so its last block may

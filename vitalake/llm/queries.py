@@ -12,6 +12,7 @@ from vitalake.llm import decontamination, language, mixing, quality, records, se
 from vitalake.llm.corpus import in_fold, read_corpus_table
 from vitalake.llm.jaccard_join import jaccard_join
 from vitalake.operators.lookup import lookup
+from vitalake.operators.partitioning import spread
 from vitalake.scratch import scratch_path
 
 COUNTING_MODEL = "piece_bpe_32k.model"
@@ -27,7 +28,7 @@ def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str
     """Each document's tokens, whether they exceed the context, and how many of its characters fit."""
     counts = token_counts.prefix_counts("text", _tokenizer_path(COUNTING_MODEL, tokenizer_dir))
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
-    counted = _documents(spark, data_dir).select("doc_id", n_bytes.alias("n_bytes"), counts.alias("counts"))
+    counted = spread(_documents(spark, data_dir)).select("doc_id", n_bytes.alias("n_bytes"), counts.alias("counts"))
     return counted.select(
         "doc_id",
         "n_bytes",
@@ -48,7 +49,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language and the spans of each language in it, from a model that a quarter is held out of."""
     docs, held_out = _documents(spark, data_dir), in_fold(4, 2)
     found = language.identify_language("text", language.train_language_model(docs.where(~held_out)))
-    return docs.select("doc_id", held_out.alias("held_out"), found.alias("found")).select(
+    return spread(docs).select("doc_id", held_out.alias("held_out"), found.alias("found")).select(
         "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", _described("found.spans", "lang")
     )
 
@@ -131,7 +132,8 @@ def _training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _scores(spark: SparkSession, data_dir: str, score: Column, threshold: float) -> DataFrame:
-    scored = _documents(spark, data_dir).select("doc_id", in_fold(5, 0).alias("held_out"), score.alias("score"))
+    docs = spread(_documents(spark, data_dir))
+    scored = docs.select("doc_id", in_fold(5, 0).alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 

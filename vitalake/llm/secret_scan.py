@@ -103,7 +103,7 @@ def randomness(token: Column | str, model: RandomnessModel) -> Column:
 def find_secrets(
     text: Column | str, model: RandomnessModel, *, min_length: int = 16, min_log_ratio: float = 10.0
 ) -> Column:
-    """The secrets of a text as an array of ``start``, ``end`` and ``kind``, by start and then in the order of ``KINDS``.
+    """A text's secrets as an array of ``start``, ``end`` and ``kind``, by start and then in the order of ``KINDS``.
 
     Positions count code points from 0, end exclusive. Each pattern gives its leftmost matches that don't overlap,
     though matches of different kinds may. A token of ``min_length`` characters is ``random`` if its ``randomness``
@@ -160,7 +160,8 @@ def _spans(text: Column, kind: str, pattern: str, condition: Callable[[Column],
         place = F.lit(KINDS.index(kind)).alias("place")
         return F.struct(start.alias("start"), place, end.alias("end"), F.lit(kind).alias("kind"))
 
-    def judged(match: Column) -> Column:
-        return F.struct(F.length(match).alias("length"), (condition(match) if condition else F.lit(True)).alias("holds"))
+    def measured(match: Column) -> Column:
+        holds = condition(match) if condition else F.lit(True)
+        return F.struct(F.length(match).alias("length"), holds.alias("holds"))
 
-    return _bind(F.transform(F.regexp_extract_all(text, F.lit(pattern), 0), judged), located)
+    return _bind(F.transform(F.regexp_extract_all(text, F.lit(pattern), 0), measured), located)

@@ -76,7 +76,7 @@ def train_toxicity_model(
     well above the share of all documents. With labels of one class, every text gets that class, and with no labels 0.
     """
     sample = materialise(labelled_sample(docs, labels, "toxic", max_rows).withColumn("family", text_family("text")))
-    # Copies share a fold, so that none is judged by what was learnt from another.
+    # Copies share a fold, so that none is scored by what was learnt from another.
     sample = sample.withColumn("fold", F.pmod("family", F.lit(_FOLDS)))
     *without_fold, lexicon = learn_lexicons(sample, _FOLDS, min_strength=min_strength, max_terms=max_terms)
     folds = [
