@@ -9,7 +9,6 @@ so the table is worked out once for each distinct word.
 """
 
 from functools import lru_cache
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -29,6 +28,9 @@ _SPACE = "▁"
 # A code point that is in no piece. What follows it is encoded without the space that is put before a text.
 _BARRIER = "\U0010ffff"
 
+# How far two words are compared for a common start.
+_REUSED_CHARACTERS = 16
+
 # Spacing, case, compatibility characters and an unassigned one, on which a model that rewrites its input shows it.
 _PROBE = "  A ﬁne\tday,  Ａ① \U000e0fff\U000e0fff unbelievably\n "
 
@@ -84,7 +86,7 @@ class _PrefixCounter:
         self._pieces = {piece for number, piece in enumerate(pieces) if encode(piece) == [number]}
         if any(_SPACE in piece.lstrip(_SPACE) for piece in self._pieces):
             raise ValueError("the model has pieces that span several words")
-        self._longest = max(map(len, self._pieces))
+        self._endings = {piece[start:] for piece in self._pieces for start in range(len(piece))}
         self._ids = ids = lru_cache(1 << 16)(encode)
         self._may_follow = lru_cache(1 << 18)(lambda last, piece: encode(last + piece) == ids(last) + ids(piece))
         self._steps = FormMemo(self._steps_of_words, pa.list_(pa.int16()))
@@ -102,26 +104,34 @@ class _PrefixCounter:
     def _steps_of_words(self, forms: pa.Array) -> pa.Array:
         """By how much each character of each word changes the token count."""
         bounds = ragged.bounds_of(pc.utf8_length(forms).to_numpy())
-        counts = np.fromiter(chain.from_iterable(map(self._word_counts, forms.to_pylist())), np.int32)
+        counts = np.array(self._word_counts(pc.replace_substring(forms, " ", _SPACE).to_pylist()))
         steps = np.diff(counts, prepend=0)
         steps[bounds[:-1]] = counts[bounds[:-1]]
         return ragged.as_lists(steps.astype(np.int16), bounds)
 
-    def _word_counts(self, word: str) -> list[int]:
-        """The tokens of each prefix of a word but the empty one."""
-        word = word.replace(" ", _SPACE)
-        pieces, may_follow = self._pieces, self._may_follow
-        last, counts = [""], [0]
-        for end, piece in enumerate(word, 1):
-            # The character stands alone unless a longer piece fits, and takes a token a byte if it is unknown.
-            start, cost = end - 1, 1 if piece in pieces else len(self._ids(piece))
-            for earlier in range(end - 2, max(end - self._longest, 0) - 1, -1):
-                if (longer := word[earlier:end]) in pieces and may_follow(last[earlier], longer):
-                    start, piece, cost = earlier, longer, 1
-                    break
-            last.append(piece)
-            counts.append(counts[start] + cost)
-        return counts[1:]
+    def _word_counts(self, words: list[str]) -> list[int]:
+        """The tokens of each word's prefixes but the empty one. A word reuses the table of the one before it."""
+        pieces, endings, may_follow = self._pieces, self._endings, self._may_follow
+        last, counts, previous, found = [""], [0], "", []
+        for word in words:
+            shared = min(len(previous), len(word), _REUSED_CHARACTERS)
+            while word[:shared] != previous[:shared]:
+                shared -= 1
+            del last[shared + 1 :], counts[shared + 1 :]
+            for end in range(shared + 1, len(word) + 1):
+                start = end - 2
+                while start >= 0 and (piece := word[start:end]) in endings:
+                    if piece in pieces and may_follow(last[start], piece):
+                        break
+                    start -= 1
+                else:
+                    start, piece = end - 1, word[end - 1]
+                last.append(piece)
+                # A character that is no piece takes a token for each of its bytes.
+                counts.append(counts[start] + (1 if piece in pieces else len(self._ids(piece))))
+            found += counts[1:]
+            previous = word
+        return found
 
 
 @lru_cache(1)

@@ -86,7 +86,10 @@ def _blank_bytes(data: np.ndarray, spaces: str) -> np.ndarray:
 
 
 class FormMemo:
-    """Remembers a function of word forms from slice to slice, and forgets the later half when it is full."""
+    """Remembers a function of word forms from slice to slice, and forgets the later half when it is full.
+
+    The function is given new forms in sorted order, so it can share work between those that begin alike.
+    """
 
     def __init__(self, compute: Callable[[pa.Array], pa.Array], returns: pa.DataType, max_bytes: int = 48 << 20):
         self._compute, self._max_bytes = compute, max_bytes
@@ -98,8 +101,9 @@ class FormMemo:
         known = np.flatnonzero(asked_at >= 0)
         places = np.full(len(forms), -1)
         places[asked_at[known]] = known
-        new = forms.filter(places < 0)
-        places[places < 0] = len(self._forms) + np.arange(len(new))
+        unknown = np.flatnonzero(places < 0)
+        unknown = unknown[pc.sort_indices(forms.take(unknown)).to_numpy()]
+        new, places[unknown] = forms.take(unknown), len(self._forms) + np.arange(len(unknown))
 
         computed = [self._compute(new[start : start + 16_384]) for start in range(0, len(new), 16_384)]
         known_forms, values = pa.concat_arrays([self._forms, new]), pa.concat_arrays([self._values, *computed])
