@@ -91,8 +91,9 @@ def test_without_samples_only_the_patterns_find_anything(documents):
 
 
 def test_odd_rows_and_a_long_text_with_many_secrets(scan):
-    crowded = LONG_TEXT + " é passwd=abcdefgh" * 20_000 + " " + "f" * 100_000
-    assert scan([text for _, text in ODD_ROWS] + [crowded]) == [[]] * len(ODD_ROWS) + [pattern_spans(crowded)]
+    crowded = LONG_TEXT + " é passwd=abcdefgh" * 20_000 + " " + random.Random(1).randbytes(50_000).hex()
+    expected = [*pattern_spans(crowded), (len(crowded) - 100_000, len(crowded), "random")]
+    assert scan([text for _, text in ODD_ROWS] + [crowded]) == [[]] * len(ODD_ROWS) + [expected]
 
 
 def test_the_query_keeps_guesses_out_of_the_digest(spark, tmp_path):
