@@ -3,8 +3,8 @@
 import pytest
 
 from tests.awkward import awkward_tables
-from tests.samples import write_export
-from tests.support import assert_matches_sql, assert_same_table, run_sql
+from tests.samples import day, write_export
+from tests.support import assert_matches_sql, assert_same_table, counting_rows, run_sql
 from vitalake.analytics import queries as analytics
 from vitalake.analytics import reports
 from vitalake.analytics import sql as analytics_sql
@@ -12,8 +12,10 @@ from vitalake.feeds import queries as feeds
 from vitalake.feeds import sql as feeds_sql
 from vitalake.maintenance import queries as maintenance
 from vitalake.maintenance import sql as maintenance_sql
+from vitalake.plans import jobs
 from vitalake.plans import queries as plans
 from vitalake.plans import sql as plans_sql
+from vitalake.plans.trial import bronze_paths, new_lake, restore
 from vitalake.quality import queries as quality
 from vitalake.quality import sql as quality_sql
 from vitalake.sources.datasets import read_table
@@ -135,6 +137,13 @@ def test_rows_come_in_the_order_of_its_sql(spark, awkward_dir, query, columns):
     assert actual.select(columns).to_pylist() == expected.select(columns).to_pylist()
 
 
+def test_the_daily_merge_does_not_shuffle_silver(spark, data_dir):
+    lake = restore(new_lake(spark), data_dir, "stored_indicators")
+    with counting_rows(spark) as rows:
+        jobs.merge_day(spark, lake.base_path, lake.database, day(28), bronze_paths=bronze_paths(data_dir))
+    assert 0 < rows["shuffled"] < rows["wrote"] / 5
+
+
 def test_ranks_are_the_same_when_there_are_too_many_countries_for_a_window(spark, awkward_dir):
     ranks = reports.country_ranks(read_table(spark, awkward_dir, "stored_indicators"), max_window_rows=2)
     assert_matches_sql(ranks, analytics_sql.COUNTRY_RANKS, awkward_dir)

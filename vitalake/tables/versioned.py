@@ -29,6 +29,10 @@ from vitalake.tables.snapshot import WHOLE, Part, Snapshot
 
 log = logging.getLogger(__name__)
 
+# A load that takes this many times the stored files' size in memory has about a fifth of their rows. Beyond that, one
+# shuffle of both is quicker than a broadcast.
+_SMALL_LOAD_RATIO = 3
+
 
 class WriteConflict(RuntimeError):
     """Other writers changed the table first, on every attempt."""
@@ -136,7 +140,9 @@ class VersionedTable:
             sizes = _bytes_by_partition(caches.enter_context(cached(rows)), used, base)
             if not sizes and set(rule.written(rows)) <= set(base.schema.names):
                 return None
-            touched, route = base.only(sizes), upsert_small if sum(sizes.values()) <= self.broadcast_bytes else upsert
+            touched = base.only(sizes)
+            is_small = sum(sizes.values()) <= min(self.broadcast_bytes, _SMALL_LOAD_RATIO * self.size(touched))
+            route = upsert_small if is_small else upsert
             return touched, route(touched.read(self.spark, self.path), rows, rule, cluster_by=partition_by)
 
         with ExitStack() as caches:
