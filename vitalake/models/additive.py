@@ -119,11 +119,12 @@ def _trust(labels: Row, max_spreads: float) -> Column:
 def _scales(cells: DataFrame) -> DataFrame:
     """Each indicator's scale. ``asinh(value / unit)`` is a logarithm far above the unit and linear below it.
 
-    An indicator whose middle is a single value gets a spread of 1 on that scale.
+    A few cells, often of one country, understate the spread, so it is widened the more the fewer there are. That also
+    keeps it above 0 for an indicator whose middle is a single value.
     """
     low, median, high = F.col("low"), F.col("median"), F.col("high")
     unit = F.when(low > 0, median / 100).when(low < high, 3 * (high - low)).when(low < 0, -low).otherwise(1.0)
-    spread = F.when(low < high, (_compress(high) - _compress(low)) / 2).otherwise(1.0)
+    spread = F.hypot((_compress(high) - _compress(low)) / 2, 1 / F.sqrt("count"))
     ranges = _middle_range(cells, "indicator").withColumn("unit", unit)
     return ranges.select("indicator", "unit", _compress(median), spread)
 
@@ -139,13 +140,17 @@ def _scores(cells: DataFrame, scales: DataFrame, max_spreads: float) -> DataFram
 
 
 def _with_vectors(examples: DataFrame, scores: DataFrame, size: int) -> DataFrame:
-    """Each example's label, trust and sparse ``features`` vector.
+    """Each example's label, trust and sparse ``features`` vector, and an all but weightless row with every feature.
 
+    That row keeps any feature from being constant, for which Spark would give up its exact solver for a rough one.
     Spark has no function that builds a sparse vector, but it reads one from JSON, which keeps Python out of it.
     """
     entries = scores.groupBy(*COUNTRY_YEAR).agg(
         F.sort_array(F.collect_list(F.struct("position", "score"))).alias("entries")
     )
+    every_feature = f"transform(sequence(0, {size - 1}), n -> named_struct('position', n, 'score', 1D))"
+    weightless = examples.sparkSession.sql(f"SELECT 0D AS label, 1E-9 AS trust, {every_feature} AS entries")
+    rows = examples.join(entries, COUNTRY_YEAR, "left").select(weightless.columns).union(weightless)
     vector = F.struct(
         F.lit(0).alias("type"),
         F.lit(size).alias("size"),
@@ -153,4 +158,4 @@ def _with_vectors(examples: DataFrame, scores: DataFrame, size: int) -> DataFram
         F.coalesce("entries.score", F.array()).alias("values"),
     )
     decoded = F.from_json(F.to_json(F.struct(vector.alias("features"))), StructType().add("features", VectorUDT()))
-    return examples.join(entries, COUNTRY_YEAR, "left").select("label", "trust", decoded["features"].alias("features"))
+    return rows.select("label", "trust", decoded["features"].alias("features"))
