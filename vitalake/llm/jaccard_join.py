@@ -24,6 +24,7 @@ from vitalake.llm.tasks import map_texts, readable
 from vitalake.operators.components import label_components, least_connected
 from vitalake.operators.lookup import lookup
 from vitalake.operators.ordering import running_total
+from vitalake.operators.upsert import narrow_to_load
 from vitalake.scratch import materialise
 
 NEAR_COPIES = Similarity()
@@ -118,9 +119,10 @@ def _prune(seats: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _texts_of(likely: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
-    """The ``text`` and ``copies`` of each node that is still to be verified."""
-    wanted = nodes.select("node", "key", "copies").join(likely, "node", "semi")
-    texts = docs.select(document_key().alias("key"), "text").join(wanted, "key")
+    """The ``text`` and ``copies`` of each node that is to be verified. If these are few, no other is shuffled."""
+    wanted = materialise(nodes.select("node", "key", "copies").join(likely, "node", "semi"))
+    narrowed = narrow_to_load(docs.select("doc_id", "text"), wanted.select("key.doc_id"), ["doc_id"])
+    texts = narrowed.select(document_key().alias("key"), "text").join(wanted, "key")
     return texts.select("node", "copies", readable("text").alias("text")).distinct()
 
 
