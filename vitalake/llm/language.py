@@ -17,9 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalake.llm import ragged
-from vitalake.llm.tasks import SLICE_BYTES, map_texts, readable, slices
+from vitalake.llm.tasks import SLICE_BYTES, map_texts, prepare_workers, readable, slices
 from vitalake.llm.words import Words
-from vitalake.shipping import ship_library
 from vitalake.sources.literals import literal_table
 
 UNDETERMINED = "und"
@@ -82,7 +81,7 @@ def train_language_model(
     so only tables of a fixed size are shuffled and collected.
     """
     spark = docs.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     labelled = docs.select("lang", "text").dropna()
     sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(MAX_LANGUAGES + 1)
     if len(sizes) > MAX_LANGUAGES:

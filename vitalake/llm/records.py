@@ -31,11 +31,10 @@ from pyspark.sql import functions as F
 from vitalake import filesystem
 from vitalake.llm import ragged
 from vitalake.llm.encoding import shared_encoder
-from vitalake.llm.tasks import readable, slices
+from vitalake.llm.tasks import prepare_workers, readable, slices
 from vitalake.operators.lookup import lookup
 from vitalake.operators.ordering import sort_evenly, sum_before
 from vitalake.scratch import materialise
-from vitalake.shipping import ship_library
 
 _LENGTH, _CHECKSUM = struct.Struct("<Q"), struct.Struct("<I")
 _MASK_CONSTANT = 0xA282EAD8
@@ -80,7 +79,7 @@ def write_records(docs: DataFrame, path: str, tokenizer_path: str, end_id: int)
     if filesystem.list_names(spark, path):
         raise FileExistsError(f"{path} is not empty")
     filesystem.make_folder(spark, path)
-    ship_library(spark)
+    prepare_workers(spark)
 
     texts = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash"))
     ordered = sort_evenly(texts, "doc_id", "text_hash").select("doc_id", readable("text").alias("text"))
@@ -106,7 +105,7 @@ def read_records(index: DataFrame, path: str, *, seed: int | None = None, task_b
     fetches about ``task_bytes``. A damaged record fails the job.
     """
     spark = index.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     order = ["start"] if seed is None else [F.xxhash64(F.lit(seed), "start"), "start"]
     tasks = (index.agg(F.sum("n_bytes")).first()[0] or 0) // task_bytes + 1
     ordered = index.select(INDEX_COLUMNS).repartitionByRange(tasks, *order).sortWithinPartitions(*order)
@@ -118,7 +117,9 @@ def _shard_name(shard: int) -> str:
     return f"shard-{shard:05}.records"
 
 
-def _write_shard(path: str, definition: str, end_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _write_shard(
+    path: str, definition: str, end_id: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Write a task's documents to one file and give their index entries, with ``start`` counted within the file."""
     parts = (batch[part] for batch in batches for part in slices(pc.binary_length(batch["text"])))
     if (first := next(parts, None)) is None:

@@ -9,11 +9,25 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from vitalake.llm import ragged
 from vitalake.shipping import ship_library
 
 # The text that a task works on at once. Its working memory is some tens of times this.
 SLICE_BYTES = 4 << 20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Send the library to the Python workers, and have them fed in slices unless the session names a batch size.
+
+    Spark's own batches are sixteen times larger, and both sides of every task hold several copies of one. The setting
+    has to stay, since results are computed after an operator has returned.
+    """
+    ship_library(spark)
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, SLICE_BYTES)
+
 
 def readable(text: Column | str) -> Column:
     """The text as every operator reads it: null is empty, and bytes that aren't UTF-8 become U+FFFD."""
@@ -21,16 +35,18 @@ def readable(text: Column | str) -> Column:
 
 
 def slices(sizes: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
-    """Runs of rows whose sizes together exceed ``slice_bytes`` by one row's at most."""
-    starts = np.flatnonzero(np.diff(np.cumsum(sizes.to_numpy()) // slice_bytes, prepend=-1))
-    return (slice(start, stop) for start, stop in pairwise([*starts.tolist(), len(sizes)]))
+    """Runs of rows that exceed ``slice_bytes`` by their last one at most. Arrow returns its spare memory after each."""
+    starts = np.flatnonzero(np.diff(ragged.bounds_of(sizes.to_numpy())[:-1] // slice_bytes, prepend=-1))
+    for start, stop in pairwise([*starts.tolist(), len(sizes)]):
+        yield slice(start, stop)
+        pa.default_memory_pool().release_unused()
 
 
 def map_texts(
     text: Column | str, compute: Callable[[pa.Array], pa.Array], returns: str, slice_bytes: int = SLICE_BYTES
 ) -> Column:
     """A column of type ``returns``, for which ``compute`` turns slices of ``readable`` texts into one value each."""
-    ship_library(SparkSession.active())
+    prepare_workers(SparkSession.active())
 
     @F.arrow_udf(returns)
     def on_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
