@@ -68,6 +68,7 @@ def test_the_files_alone_hold_framed_records_in_id_order(written, path, tokenize
         sequences.append(ids)
         at += length + 16
     assert len(shards) > 1
+    assert sorted(Path(path).iterdir()) == [Path(path, "index"), *shards]
     assert sequences == encoded(tokenizer_path, written)
 
 

@@ -16,16 +16,15 @@ import struct
 import zlib
 from collections.abc import Iterator
 from functools import partial
-from itertools import chain, pairwise
+from itertools import pairwise
 from pathlib import Path
-from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitalake import filesystem
@@ -40,6 +39,7 @@ _LENGTH, _CHECKSUM = struct.Struct("<Q"), struct.Struct("<I")
 _MASK_CONSTANT = 0xA282EAD8
 
 INDEX_COLUMNS = ["doc_id", "start", "n_tokens", "shard", "offset", "n_bytes", "id_bytes"]
+_ENTRY_COLUMNS = [*INDEX_COLUMNS, "attempt"]
 
 
 class CorruptRecord(ValueError):
@@ -72,21 +72,27 @@ def write_records(docs: DataFrame, path: str, tokenizer_path: str, end_id: int)
     share an id each get a record, in the order of their texts' hashes. Other columns are ignored. No documents give
     an empty index. ``path`` must be shared by all executors, on a file system that PyArrow can open.
 
-    A task writes its shard under a private name and renames it when it is complete. A repeated task writes the
-    same bytes, so executors may be lost. The dataset is complete once its index is there.
+    Every attempt of a task writes a file of its own, and only those of the attempts that Spark accepted get their final
+    names. So executors may be lost, and tasks run twice. The dataset is complete once its index is there.
     """
     spark = docs.sparkSession
+    path = filesystem.qualify(spark, path)
     if filesystem.list_names(spark, path):
         raise FileExistsError(f"{path} is not empty")
-    filesystem.make_folder(spark, path)
     prepare_workers(spark)
 
     texts = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash"))
     ordered = sort_evenly(texts, "doc_id", "text_hash").select("doc_id", readable("text").alias("text"))
-    write = partial(_write_shard, filesystem.qualify(spark, path), Path(tokenizer_path).read_text("utf-8"), end_id)
-    entries = materialise(ordered.mapInArrow(write, ", ".join(f"{name} long" for name in INDEX_COLUMNS)))
+    definition, attempts = Path(tokenizer_path).read_text("utf-8"), filesystem.fresh_path(path, "_attempts")
+    filesystem.make_folder(spark, attempts)
+    try:
+        write = partial(_write_shard, attempts, definition, end_id)
+        entries = materialise(ordered.mapInArrow(write, ", ".join(f"{name} long" for name in _ENTRY_COLUMNS)))
+        shards = entries.groupBy("shard", "attempt").agg(F.sum("n_tokens").alias("n_tokens"))
+        shards.foreachPartition(partial(_publish_shards, attempts, path))
+    finally:
+        filesystem.discard(spark, attempts)
 
-    shards = entries.groupBy("shard").agg(F.sum("n_tokens").alias("n_tokens"))
     earlier = shards.select("shard", sum_before("n_tokens", Window.orderBy("shard")).alias("in_earlier_shards"))
     index = lookup(entries, earlier, ["shard"]).withColumn("start", F.col("in_earlier_shards") + F.col("start"))
     index.select(INDEX_COLUMNS).orderBy("start").write.parquet(f"{path}/index")
@@ -122,14 +128,13 @@ def _write_shard(
 ) -> Iterator[pa.RecordBatch]:
     """Write a task's documents to one file and give their index entries, with ``start`` counted within the file."""
     parts = (batch[part] for batch in batches for part in slices(pc.binary_length(batch["text"])))
-    if (first := next(parts, None)) is None:
-        return
-    encoder, shard = shared_encoder(definition), TaskContext.get().partitionId()
+    encoder, task = shared_encoder(definition), TaskContext.get()
+    shard, attempt = task.partitionId(), task.taskAttemptId()
     id_bytes = 2 if max(encoder.largest_id, end_id) < 1 << 16 else 4
     end, tokens = end_id.to_bytes(id_bytes, "little"), 0
     store, folder = filesystem.open_in_task(path)
-    with store.open_output_stream(unfinished := f"{folder}/_unfinished-{uuid4().hex}") as file:
-        for docs in chain([first], parts):
+    with store.open_output_stream(f"{folder}/{attempt}") as file:
+        for docs in parts:
             ids, bounds = encoder(docs["text"])
             ids = ids.astype(f"<u{id_bytes}", copy=False)
             records = [frame(ids[start:stop].tobytes() + end) for start, stop in pairwise(bounds.tolist())]
@@ -137,9 +142,16 @@ def _write_shard(
             starts, offsets = tokens + ragged.bounds_of(n_tokens), file.tell() + ragged.bounds_of(n_bytes)
             file.write(b"".join(records))
             tokens = starts[-1]
-            entries = np.broadcast_arrays(starts[:-1], n_tokens, shard, offsets[:-1], n_bytes, id_bytes)
-            yield pa.record_batch([docs["doc_id"], *entries], names=INDEX_COLUMNS)
-    store.move(unfinished, f"{folder}/{_shard_name(shard)}")
+            entries = np.broadcast_arrays(starts[:-1], n_tokens, shard, offsets[:-1], n_bytes, id_bytes, attempt)
+            yield pa.record_batch([docs["doc_id"], *entries], names=_ENTRY_COLUMNS)
+
+
+def _publish_shards(attempts: str, path: str, shards: Iterator[Row]) -> None:
+    """Move each shard's accepted file to its final name, unless an earlier try of this task has done so."""
+    (store, written), (_, folder) = map(filesystem.open_in_task, (attempts, path))
+    for row in shards:
+        if not store.get_file_info(target := f"{folder}/{_shard_name(row.shard)}").is_file:
+            store.move(f"{written}/{row.attempt}", target)
 
 
 def _fetch(path: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
