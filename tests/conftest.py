@@ -18,6 +18,10 @@ settings.load_profile("spark")
 _SETTINGS = {
     "spark.sql.shuffle.partitions": "4",
     "spark.sql.maxMetadataStringLength": "5000",
+    "spark.driver.memory": "3g",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "20",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.showConsoleProgress": "false",
     "spark.eventLog.enabled": "true",
     "spark.eventLog.compress": "false",

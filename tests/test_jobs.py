@@ -190,7 +190,7 @@ def test_clean_up_reports_the_lake_of_another_process_and_touches_none_of_its_fi
     assert {path: path.read_bytes() for path in files} == files
     ((folder, size),) = Lake.open(spark, str(base)).unused_folders().items()
     assert folder.endswith("/edition-0001") and size > 1000
-    assert f"no longer used, {size} bytes: {folder}" in capsys.readouterr().out
+    assert f"no longer used, {size} bytes: {folder}" in capsys.readouterr().err
 
 
 def test_queries_are_listed_and_run_by_name(spark, tmp_path, capsys):

@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import sys
 from collections.abc import Callable, Sequence
 from datetime import date
 from importlib import import_module
@@ -38,7 +39,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         _run(spark, options)
         if "base_path" in options:
             for folder, size in Lake.open(spark, options.base_path).unused_folders().items():
-                print(f"no longer used, {size} bytes: {folder}")
+                print(f"no longer used, {size} bytes: {folder}", file=sys.stderr)
 
 
 def available_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
