@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalake.analytics.cells import cells
-from vitalake.models import forecast, imputation, life_expectancy, linear, peers
+from vitalake.analytics.cells import cells, indicator_cells
+from vitalake.models import forecast, imputation, life_expectancy, linear, panel, peers
 from vitalake.models.additive import AdditiveModel
-from vitalake.schemas import DOCTOR_DENSITY
+from vitalake.schemas import DOCTOR_DENSITY, LIFE_EXPECTANCY
 from vitalake.scratch import scratch_path
 from vitalake.sources.datasets import read_silver, read_table
 
@@ -40,6 +40,12 @@ def life_expectancy_explained(spark: SparkSession, data_dir: str) -> DataFrame:
     return life_expectancy.explain(life_expectancy.train(*silver), *silver)
 
 
+def drug_deaths_panel_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How life expectancy moves with each drug's deaths, net of country differences and yearly trends."""
+    indicators, overdoses = read_silver(spark, data_dir)
+    return panel.death_effects(overdoses, indicator_cells(indicators, LIFE_EXPECTANCY, "life_expectancy"))
+
+
 def doctors_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Doctor density for every country-year, estimated from its other indicators."""
     return imputation.impute(cells(read_table(spark, data_dir, "stored_indicators")), DOCTOR_DENSITY)
