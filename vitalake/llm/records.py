@@ -24,7 +24,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitalake import filesystem
@@ -89,7 +89,8 @@ def write_records(docs: DataFrame, path: str, tokenizer_path: str, end_id: int)
         write = partial(_write_shard, attempts, definition, end_id)
         entries = materialise(ordered.mapInArrow(write, ", ".join(f"{name} long" for name in _ENTRY_COLUMNS)))
         shards = entries.groupBy("shard", "attempt").agg(F.sum("n_tokens").alias("n_tokens"))
-        shards.foreachPartition(partial(_publish_shards, attempts, path))
+        # Unlike foreachPartition, this reuses the Python workers that are there instead of starting a second set.
+        shards.mapInArrow(partial(_publish_shards, attempts, path), shards.schema).count()
     finally:
         filesystem.discard(spark, attempts)
 
@@ -146,12 +147,14 @@ def _write_shard(
             yield pa.record_batch([docs["doc_id"], *entries], names=_ENTRY_COLUMNS)
 
 
-def _publish_shards(attempts: str, path: str, shards: Iterator[Row]) -> None:
+def _publish_shards(attempts: str, path: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Move each shard's accepted file to its final name, unless an earlier try of this task has done so."""
     (store, written), (_, folder) = map(filesystem.open_in_task, (attempts, path))
-    for row in shards:
-        if not store.get_file_info(target := f"{folder}/{_shard_name(row.shard)}").is_file:
-            store.move(f"{written}/{row.attempt}", target)
+    for shards in batches:
+        for shard, attempt in zip(shards["shard"].to_pylist(), shards["attempt"].to_pylist(), strict=True):
+            if not store.get_file_info(target := f"{folder}/{_shard_name(shard)}").is_file:
+                store.move(f"{written}/{attempt}", target)
+        yield shards
 
 
 def _fetch(path: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
