@@ -8,6 +8,8 @@ from tests.support import assert_matches_sql, assert_rows, plan_of
 from vitalake.llm import queries, sql
 from vitalake.llm.top_k import SortedLists, top_inner_products
 
+NO_ID = np.array([-1])
+
 
 @pytest.fixture
 def vectors(frame):
@@ -33,11 +35,29 @@ def test_finds_the_best_among_many_ties(vectors, block_values):
 
 def test_the_search_stops_once_the_bound_cannot_beat_the_last_result():
     points, query = np.random.default_rng(2).integers(-10_000, 10_000, (20_000, 2)), np.array([3, -5])
-    _, scores, looked_at = SortedLists(np.arange(len(points)), points).search(query, 5, excluded_id=-1)
-    assert scores.tolist() == sorted(points @ query, reverse=True)[:5]
+    found, looked_at = SortedLists(np.arange(len(points)), points).search(query[None], 5, NO_ID)
+    assert found.score.tolist() == sorted(points @ query, reverse=True)[:5]
     assert looked_at < len(points) / 10
 
 
+def test_a_query_that_must_read_everything_does_not_hold_up_the_others():
+    points = np.random.default_rng(2).integers(-10_000, 10_000, (20_000, 2))
+    asked = np.array([[0, 0], *[[3, -5]] * 9])
+    _, scored = SortedLists(np.arange(len(points)), points).search(asked, 5, NO_ID.repeat(len(asked)))
+    assert len(points) < scored < 2 * len(points)
+
+
+@pytest.mark.parametrize("largest", [1, 3, 1000, 2**29], ids=["most tie", "many tie", "few tie", "beyond doubles"])
+def test_queries_that_read_together_find_what_scoring_every_pair_finds(largest):
+    chance = np.random.default_rng(largest)
+    for size, width, k in chance.integers(1, [200, 6, 12], (40, 3)).tolist():
+        ids, points = chance.permutation(size), chance.integers(-largest, largest + 1, (size, width))
+        found, _ = SortedLists(ids, points).search(points[:9], k, ids[:9])
+        stored = list(zip(ids.tolist(), points.tolist(), strict=True))
+        expected = [(query_id, vec_id, score) for query_id, _, vec_id, score in best_of_all(stored[:9], stored, k)]
+        assert list(zip(ids[found.query], found.vec_id, found.score, strict=True)) == expected
+
+
 def test_repeats_nulls_and_unequal_lengths(vectors):
     usable = [(1, [2, 1]), (2, [5]), (2, [5]), (3, []), (4, [-1, -1, 9]), *[(5, [-9, 0])] * 20]
     stored = vectors([*usable, (None, [9, 9]), (6, None)])
@@ -49,9 +69,9 @@ def test_repeats_nulls_and_unequal_lengths(vectors):
 
 def test_scores_are_exact_beyond_doubles_and_never_wrap_around():
     lists = SortedLists(np.arange(2), np.array([[2**31, 0], [2**31, 1]]))
-    assert lists.search(np.array([2**31, 1]), 1, excluded_id=-1)[1].tolist() == [2**62 + 1]
+    assert lists.search(np.array([[2**31, 1]]), 1, NO_ID)[0].score.tolist() == [2**62 + 1]
     with pytest.raises(OverflowError):
-        lists.search(np.array([2**32, 0]), 1, excluded_id=-1)
+        lists.search(np.array([[2**32, 0]]), 1, NO_ID)
 
 
 def test_vectors_with_null_or_infinite_components_take_no_part(spark, tmp_path):

@@ -4,9 +4,13 @@ Queries and candidates are hashed into blocks, and each task searches one block
 queries. It sorts the candidates along every dimension and reads down those lists, scoring each candidate that it
 meets. No unseen candidate can score more than the values at the current depth would, so the search ends once that
 bound falls below the k-th score. The blocks' winners are then merged.
+
+Some hundred queries read the lists together, so that one matrix product scores what they meet. Each has its own bound
+and leaves as soon as that allows.
 """
 
 from math import ceil
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +22,12 @@ from vitalake.shipping import ship_library
 
 _HIT_COLUMNS = ["query_id", "query_hash", "vec_id", "score"]
 
+# The most scores that a task holds at once, which decides how many queries read the lists together.
+_SCORES_AT_ONCE = 1 << 22
+
+# Below every real score: that of an empty rank, and of a query's own row.
+_NO_SCORE = np.iinfo(np.int64).min
+
 
 def quantise(vector: Column | str, scale: int) -> Column:
     """``floor(scale * x)`` for each component; null if the vector or a component is null or not finite."""
@@ -68,13 +78,16 @@ def _in_blocks(rows: DataFrame, block: str, block_values: int) -> tuple[DataFram
 def _search_block(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
     hits = [np.empty((0, len(_HIT_COLUMNS)), np.int64)]
     if queries.num_rows and candidates.num_rows:
-        width = max(pc.max(pc.list_value_length(side["vector"])).as_py() for side in (queries, candidates))
+        width = max(1, *(pc.max(pc.list_value_length(side["vector"])).as_py() for side in (queries, candidates)))
         rows = np.repeat(np.arange(candidates.num_rows), np.minimum(candidates["copies"].to_numpy(), k))
         lists = SortedLists(candidates["vec_id"].to_numpy()[rows], _matrix(candidates["vector"], width)[rows])
-        keys = zip(queries["vec_id"].to_pylist(), queries["hash"].to_pylist(), strict=True)
-        for (query_id, query_hash), vector in zip(keys, _matrix(queries["vector"], width), strict=True):
-            ids, scores, _ = lists.search(vector, k, excluded_id=query_id)
-            hits.append(np.column_stack(np.broadcast_arrays(query_id, query_hash, ids, scores)))
+        ids, hashes = queries["vec_id"].to_numpy(), queries["hash"].to_numpy()
+        vectors = _matrix(queries["vector"], width)
+        # Queries with the same signs read the same ends of the lists.
+        order, together = np.lexsort(np.sign(vectors).T), max(_SCORES_AT_ONCE // len(rows), 1)
+        for some in np.split(order, range(together, len(order), together)):
+            found, _ = lists.search(vectors[some], k, excluded_ids=ids[some])
+            hits.append(np.column_stack([ids[some][found.query], hashes[some][found.query], found.vec_id, found.score]))
     return pa.table(list(np.concatenate(hits).T), names=_HIT_COLUMNS)
 
 
@@ -85,40 +98,80 @@ def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
     return matrix
 
 
+class Hits(NamedTuple):
+    """Scored pairs of a query, given by its position, and a vector."""
+
+    query: np.ndarray
+    vec_id: np.ndarray
+    score: np.ndarray
+
+    def best_with(self, others: "Hits", k: int) -> "Hits":
+        """The best ``k`` of each query among both, by query and then best first."""
+        query, vec_id, score = map(np.append, self, others)
+        order = np.lexsort((vec_id, -score, query))
+        order = order[np.arange(len(order)) - np.searchsorted(query[order], query[order]) < k]
+        return Hits(query[order], vec_id[order], score[order])
+
+    def kth_scores(self, queries: int, k: int) -> np.ndarray:
+        """For a result of ``best_with``, the score that a vector must reach to enter each query's list."""
+        counts = np.bincount(self.query, minlength=queries)
+        return np.append(self.score, _NO_SCORE)[np.where(counts == k, np.cumsum(counts) - 1, -1)]
+
+
 class SortedLists:
     """A block of vectors with their order along each dimension."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         self._ids, self._vectors = ids, vectors
-        self._ascending = np.argsort(vectors.T, axis=1)
+        self._ascending = np.argsort(vectors, axis=0)
         self._largest = np.abs(vectors.astype(float)).max(axis=0)
 
-    def search(self, query: np.ndarray, k: int, excluded_id: int) -> tuple[np.ndarray, np.ndarray, int]:
-        """The ids and scores of the best ``k`` vectors, and how many vectors were looked at to find them."""
-        if np.abs(query.astype(float)) @ self._largest >= 2.0**63:
-            raise OverflowError("an inner product may not fit 64 bits; quantise with a smaller scale")
-        dimensions = np.flatnonzero(query)[:, None]
-        seen = self._ids == excluded_id
-        best = scores = np.empty(0, np.int64)
-        depth = 0
-        while not seen.all():
-            # A list is read from its high end if the query weighs it positively, and in strides that double.
-            depths = np.arange(depth, depth := min(2 * depth + k, len(seen)))
-            met = self._ascending[dimensions, np.where(query[dimensions] > 0, -1 - depths, depths)]
-            is_met = np.full(len(seen), not len(dimensions))
-            is_met[met] = True
-            new = np.flatnonzero(is_met & ~seen)
-            seen |= is_met
-            best, scores = self._leaders(np.append(best, new), np.append(scores, self._vectors[new] @ query), k)
-            bound = (self._vectors[met[:, -1:], dimensions] * query[dimensions]).sum()
+    def search(self, queries: np.ndarray, k: int, excluded_ids: np.ndarray) -> tuple[Hits, int]:
+        """The best ``k`` vectors for each row of ``queries``, and how many pairs were scored to find them."""
+        number_type = self._exact_type(queries)
+        best, kth = Hits(*np.empty((3, 0), np.int64)), np.full(len(queries), _NO_SCORE)
+        searching, seen = np.arange(len(queries)), np.zeros(len(self._ids), bool)
+        depth = scored = 0
+        while len(searching) and not seen.all():
+            asked = queries[searching]
+            stride = slice(depth, depth := min(2 * depth + k, len(seen)))
+            new = np.flatnonzero(self._met(asked, stride) & ~seen)
+            scores = (asked.astype(number_type) @ self._vectors[new].astype(number_type).T).astype(np.int64)
+            scores[excluded_ids[searching, None] == self._ids[new]] = _NO_SCORE
+            seen[new], scored = True, scored + scores.size
+
+            rows, columns = _contenders(scores, kth[searching], k)
+            best = best.best_with(Hits(searching[rows], self._ids[new[columns]], scores[rows, columns]), k)
+            kth = best.kth_scores(len(queries), k)
             # An unseen vector that only reaches the k-th score could still win the tie by its id.
-            if len(best) == k and bound < scores[-1]:
-                break
-        return self._ids[best], scores, int(seen.sum())
-
-    def _leaders(self, rows: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        if len(rows) > k:
-            close = scores >= np.partition(scores, -k)[-k]
-            rows, scores = rows[close], scores[close]
-        order = np.lexsort((self._ids[rows], -scores))[:k]
-        return rows[order], scores[order]
+            searching = searching[self._bounds(asked, depth) >= kth[searching]]
+        return best, scored
+
+    def _exact_type(self, queries: np.ndarray) -> type:
+        """Doubles, which multiply much faster, if they hold every partial sum exactly, and otherwise integers."""
+        reach = (np.abs(queries.astype(float)) @ self._largest).max()
+        if reach >= 2.0**63:
+            raise OverflowError("an inner product may not fit 64 bits; quantise with a smaller scale")
+        return np.float64 if reach < 2.0**52 else np.int64
+
+    def _met(self, queries: np.ndarray, stride: slice) -> np.ndarray:
+        """Marks the vectors at these depths: from a list's high end for a positive weight, its low end for a negative.
+
+        The last stride marks all, since a query of zeros reads no list.
+        """
+        met = np.full(len(self._ids), stride.stop == len(self._ids))
+        met[self._ascending[::-1][stride, (queries > 0).any(axis=0)]] = True
+        met[self._ascending[stride, (queries < 0).any(axis=0)]] = True
+        return met
+
+    def _bounds(self, queries: np.ndarray, depth: int) -> np.ndarray:
+        """For each query, the most that a vector can score which none of its lists has shown down to this depth."""
+        low, high = np.take_along_axis(self._vectors, self._ascending[[depth - 1, -depth]], axis=0)
+        return (queries * np.where(queries > 0, high, low)).sum(axis=1)
+
+
+def _contenders(scores: np.ndarray, kth: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and columns of the scores that may enter the best ``k`` of their row, whose last is ``kth`` so far."""
+    if scores.shape[1] > k and (kth == _NO_SCORE).any():
+        kth = np.maximum(kth, np.partition(scores, -k, axis=1)[:, -k])
+    return np.nonzero(scores >= np.maximum(kth, _NO_SCORE + 1)[:, None])
