@@ -52,6 +52,19 @@ def test_seeds_lose_no_pair_that_tiling_would_find(documents, benchmark_of, bloc
     assert sorted(found) == expected
 
 
+def test_a_document_that_holds_the_whole_benchmark_gives_each_item_at_its_place(documents, benchmark_of):
+    items = [prose(seed, 30) for seed in range(3000)]
+    found = find_overlaps(documents([(1, " and ".join(items))]), benchmark_of(enumerate(items)))
+    assert sorted(found.select("item_id", "tiles").collect()) == [(n, [(0, 31 * n, 30)]) for n in range(len(items))]
+
+
+def test_no_tile_reaches_across_unshared_words_or_into_the_next_document(documents, benchmark_of):
+    texts = [[*ITEM[:20], "between", *ITEM[20:]], ITEM[:19], ITEM[19:38]]
+    docs = documents(enumerate(map(" ".join, texts))).coalesce(1)
+    found = find_overlaps(docs, benchmark_of([(1, " ".join(ITEM))]))
+    assert found.select("key.doc_id", "tiles").collect() == [(0, [(0, 0, 20), (20, 21, 20)])]
+
+
 def test_reordered_and_reformatted_passages_are_caught_but_scattered_words_are_not(documents, benchmark_of):
     planted = {
         1: [*ITEM[30:], "between", *ITEM[10:30], *ITEM[:10]],

@@ -6,6 +6,7 @@ and digits alone. In scripts that are written without spaces, each character is
 
 Tiling is costly, so the documents are first joined to the benchmark on *seeds*, the hashes of the shortest possible
 tiles. The words under an item's shared seeds bound its coverage, and only pairs that may reach the threshold are tiled.
+Tiles can lie only under those seeds, so a long document that quotes thousands of items isn't searched anew for each.
 The benchmark is broadcast in blocks of a bounded size and the corpus is scanned once a block, without a shuffle.
 """
 
@@ -37,6 +38,9 @@ _MATCHES_IN_SQL = (
 # A table of this many bits of each seed's hash turns most of a document's seeds away without a search.
 _SIEVE_BITS = 22
 
+# Stand-ins for words that no tile may include. They differ between the sides, so they never match.
+_TAKEN_IN_ITEM, _TAKEN_IN_DOCUMENT = 1, 2
+
 
 def find_overlaps(
     docs: DataFrame, benchmark: DataFrame, *, threshold: float = 0.5, min_tile: int = 4, block_bytes: int = 8 << 20
@@ -81,8 +85,8 @@ def lay_tiles(item: np.ndarray, document: np.ndarray, min_tile: int) -> list[tup
     while longest >= min_tile and (tile := _longest_match(item, document, min_tile, longest)):
         tiles.append(tile)
         in_item, in_document, length = tile
-        # Marked words get a value that differs between the sides, so that no later match includes them.
-        item[in_item : in_item + length], document[in_document : in_document + length] = 1, 2
+        item[in_item : in_item + length] = _TAKEN_IN_ITEM
+        document[in_document : in_document + length] = _TAKEN_IN_DOCUMENT
         longest = min(length, len(item) - sum(laid[2] for laid in tiles))
     return tiles
 
@@ -142,22 +146,37 @@ class _Items:
         seeds = KarpRabin(words).windows(self._min_tile)
         hits = np.flatnonzero(self._sieve[seeds >> 64 - _SIEVE_BITS])
         hits = hits[self._seeds.take(np.searchsorted(self._seeds, seeds[hits]), mode="clip") == seeds[hits]]
-        return pa.array(
-            [
-                list(self._covered(words[bounds[n] : bounds[n + 1]], seeds[hits[a:b]], threshold)) if a < b else []
-                for n, (a, b) in enumerate(pairwise(np.searchsorted(hits, bounds).tolist()))
-            ],
-            _MATCHES,
-        )
-
-    def _covered(self, document: np.ndarray, seeds: np.ndarray, threshold: float) -> Iterator[tuple]:
-        """The id, coverage and tiles of each item that a document with these seeds covers enough."""
-        first, after = (np.searchsorted(self._seeds, np.unique(seeds), side) for side in ("left", "right"))
-        starts = self._seed_starts[ragged.ranges(first, after - first)]
-        under_seeds = np.unique(starts[:, None] + np.arange(self._min_tile))
+        found = [[] for _ in range(len(texts))]
+        for number, (first, after) in enumerate(pairwise(np.searchsorted(hits, bounds).tolist())):
+            if first < after:
+                start, end, own = bounds[number], bounds[number + 1], hits[first:after]
+                own = own[own + self._min_tile <= end]
+                own = own[np.argsort(seeds[own])]
+                found[number] += self._covered(words[start:end], seeds[own], own - start, threshold)
+        return pa.array(found, _MATCHES)
+
+    def _covered(self, document: np.ndarray, seeds: np.ndarray, places: np.ndarray, least: float) -> Iterator[tuple]:
+        """The id, coverage and tiles of each item that a document covers enough, given its sorted seeds' places."""
+        under_seeds = self._words_under(self._seed_starts[_where_equal(self._seeds, seeds)])
         items, most = np.unique(np.searchsorted(self._bounds, under_seeds, "right") - 1, return_counts=True)
-        for number in items[most / (self._bounds[items + 1] - self._bounds[items]) >= threshold]:
+        for number in items[most / (self._bounds[items + 1] - self._bounds[items]) >= least]:
             item = self._words[self._bounds[number] : self._bounds[number + 1]]
-            tiles = lay_tiles(item, document, self._min_tile)
-            if tiles and (coverage := sum(tile[2] for tile in tiles) / len(item)) >= threshold:
+            shared = places[_where_equal(seeds, KarpRabin(item).windows(self._min_tile))]
+            tiles = self._tiles_within(item, document, self._words_under(shared))
+            if tiles and (coverage := sum(tile[2] for tile in tiles) / len(item)) >= least:
                 yield self._ids[number], coverage, tiles
+
+    def _words_under(self, seed_starts: np.ndarray) -> np.ndarray:
+        return np.unique(seed_starts[:, None] + np.arange(self._min_tile))
+
+    def _tiles_within(self, item: np.ndarray, document: np.ndarray, places: np.ndarray) -> list[tuple[int, int, int]]:
+        """``lay_tiles`` on the document's words at these ascending places. No tile reaches across a gap."""
+        gaps = np.flatnonzero(np.diff(places) > 1) + 1
+        excerpt, origins = np.insert(document[places], gaps, _TAKEN_IN_DOCUMENT), np.insert(places, gaps, -1)
+        return [(start, int(origins[at]), length) for start, at, length in lay_tiles(item, excerpt, self._min_tile)]
+
+
+def _where_equal(ascending: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The positions in a sorted array of all values that are wanted."""
+    first, after = (np.searchsorted(ascending, np.unique(wanted), side) for side in ("left", "right"))
+    return ragged.ranges(first, after - first)
