@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitalake.scratch import materialise
 from vitalake.sources.datasets import table_path
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -25,10 +26,14 @@ def repeat_documents(docs: DataFrame, decided: DataFrame, key: Column | None = N
 
     ``decided`` has a row for each document, keyed by ``document_key`` unless another key is given. Rows that share
     a key pool their times, and one of them stands for all.
+
+    The texts are shuffled once and stream past a hash table of their partition's decisions. They are sorted only if a
+    key repeats, so that its rows are reduced to one before the shuffle.
     """
     keyed = docs.select((document_key() if key is None else key).alias("key"), F.struct("*").alias("document"))
-    times = decided.groupBy("key").agg(F.sum("times").alias("times")).where("times > 0")
-    chosen = keyed.dropDuplicates(["key"]).join(times, "key")
+    pooled = materialise(decided.groupBy("key").agg(F.sum("times").alias("times"), F.count("*").alias("rows")))
+    distinct = keyed if pooled.where("rows > 1").isEmpty() else keyed.dropDuplicates(["key"])
+    chosen = distinct.join(pooled.where("times > 0").hint("shuffle_hash"), "key")
     # Two levels, so that no array grows with the number of copies.
     batches = chosen.withColumn("left", F.explode(F.sequence("times", F.lit(1), F.lit(-_COPIES_AT_ONCE))))
     copies = F.sequence(F.lit(1), F.least("left", F.lit(_COPIES_AT_ONCE)))
