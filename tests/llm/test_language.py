@@ -8,7 +8,8 @@ import pytest
 from tests.llm.samples import ODD_ROWS, SYLLABLES, prose, with_clashing_columns, write_corpus
 from tests.support import assert_rows, rows_of
 from vitalake.llm import queries
-from vitalake.llm.language import best_paths, identify_language, train_language_model
+from vitalake.llm.language import identify_language, train_language_model
+from vitalake.llm.viterbi import best_paths
 
 TRAINING = [(prose(seed, 80, lang), lang) for lang in SYLLABLES for seed in range(40 if lang == "north" else 20)]
 
@@ -41,6 +42,25 @@ def test_viterbi_finds_the_best_of_all_paths():
     assert best_paths(scores, bounds, 0.7).tolist() == expected
 
 
+def path_word_by_word(scores: np.ndarray, penalty: float) -> list[int]:
+    totals = list(accumulate(scores, lambda before, own: own + np.maximum(before, before.max() - penalty)))
+    path = []
+    for total in reversed(totals):
+        path.append(path[-1] if path and total[path[-1]] >= total.max() - penalty else total.argmax())
+    return path[::-1]
+
+
+@pytest.mark.parametrize("chunk_words", [1, 3, 16, 512])
+@pytest.mark.parametrize("penalty", [0, 2, 9, 1000])
+def test_cutting_texts_into_chunks_changes_no_path_even_where_many_tie(chunk_words, penalty):
+    bounds = np.array([0, 0, 1, 17, 17, 200, 900, 900])
+    scores = np.random.default_rng(penalty).integers(-2, 1, (900, 3)).astype(float)
+    scores[300:600] = 0
+    expected = [lang for own in np.split(scores, bounds[1:-1]) for lang in path_word_by_word(own, penalty)]
+    assert best_paths(scores, bounds, penalty, chunk_words=chunk_words).tolist() == expected
+    assert best_paths(scores[:0], bounds[:2], penalty, chunk_words=chunk_words).tolist() == []
+
+
 def test_spans_of_a_mixed_text_are_counted_in_code_points(identify):
     parts = ["😀 " + prose(101, 40) + " 12 ", prose(102, 10, "south") + "\n", prose(103, 40) + " !"]
     found, (first, second, end) = identify("".join(parts)), accumulate(map(len, parts))

@@ -8,7 +8,6 @@ costs a penalty. A document's language is the one whose spans hold most of its l
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +17,7 @@ from pyspark.sql import functions as F
 
 from vitalake.llm import ragged
 from vitalake.llm.tasks import SLICE_BYTES, map_texts, prepare_workers, readable, slices
+from vitalake.llm.viterbi import best_paths
 from vitalake.llm.words import Words
 from vitalake.sources.literals import literal_table
 
@@ -127,29 +127,6 @@ def identify_language(
     )
 
 
-def best_paths(scores: np.ndarray, bounds: np.ndarray, penalty: float) -> np.ndarray:
-    """Viterbi: for each word the language on its text's best path, given a row of scores for each word.
-
-    All texts advance together, one word a step. They are ordered by length, so those still going are a prefix.
-    """
-    lengths = np.diff(bounds)
-    step = ragged.ranges(0, lengths)
-    steps = ragged.bounds_of(np.bincount(step))
-    place = steps[step] + np.repeat(np.argsort(np.argsort(-lengths, kind="stable")), lengths)
-    moves = [(slice(a, a + c - b), slice(b, c)) for (a, b), (_, c) in pairwise(pairwise(steps.tolist()))]
-
-    best = np.empty(scores.shape[::-1], np.float32)
-    best[:, place] = scores.T
-    for before, now in moves:
-        arrived = best[:, before]
-        best[:, now] += np.maximum(arrived - arrived.max(axis=0), -penalty)
-
-    path, worth_staying, places = best.argmax(axis=0), best - best.max(axis=0) >= -penalty, np.arange(len(place))
-    for before, now in reversed(moves):
-        np.copyto(path[before], path[now], where=worth_staying[path[now], places[before]])
-    return path[place]
-
-
 @cache
 def _script_table() -> np.ndarray:
     """For each code point, its script's number from 1, or 0 if it is no letter."""
