@@ -32,7 +32,10 @@ def plan_of(frame: DataFrame) -> str:
 
 @contextmanager
 def counting_rows(spark: SparkSession) -> Iterator[Counter]:
-    """After the block, how many rows its tasks ``read``, ``shuffled`` and ``wrote``, from Spark's event log."""
+    """After the block, how many rows its tasks ``read``, ``shuffled`` and ``wrote``, from Spark's event log.
+
+    ``peak_bytes`` is the most memory that one of them took for sorting, grouping and joining.
+    """
     (path,) = Path(spark.conf.get("spark.eventLog.dir")).glob(f"{spark.sparkContext.applicationId}*")
     events, totals = spark._jsc.sc().listenerBus(), Counter()
     events.waitUntilEmpty()
@@ -45,6 +48,7 @@ def counting_rows(spark: SparkSession) -> Iterator[Counter]:
                 totals["read"] += task["Input Metrics"]["Records Read"]
                 totals["shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
                 totals["wrote"] += task["Output Metrics"]["Records Written"]
+                totals["peak_bytes"] = max(totals["peak_bytes"], task["Peak Execution Memory"])
 
 
 def lose_executor_data(spark: SparkSession) -> None:

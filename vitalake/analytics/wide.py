@@ -1,6 +1,6 @@
 """Wide tables for exploring and modelling, with one column per indicator."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalake.analytics.cells import cells
@@ -12,15 +12,22 @@ from vitalake.schemas import COUNTRY_YEAR, GOLD_INDICATORS, INDICATOR_KEY
 def pivot_all(indicators: DataFrame) -> DataFrame:
     """Per country and year, the mean of every indicator, or 0. Only the codes are collected, as the schema.
 
-    The narrow means are brought together by country and year before they are pivoted. Left to itself, ``pivot``
-    would shuffle a full-width row for nearly every cell.
+    A country-year is gathered as the list of the cells that it has, and gets its full width only on its way out.
+    ``pivot`` would hold a full-width row in memory for every country-year of a task, however few cells are filled.
     """
     codes = sorted(row.indicator for row in indicators.select("indicator").dropna().distinct().collect())
     names = [code_to_column(code, taken=COUNTRY_YEAR) for code in codes]
+    positions = indicators.sparkSession.tvf.posexplode(text_array(codes)).toDF("position", "indicator")
     means = indicators.groupBy(*INDICATOR_KEY).agg(F.avg("value").alias("value"))
-    wide = means.repartition(*COUNTRY_YEAR).groupBy(*COUNTRY_YEAR).pivot("indicator", codes).max("value")
-    return wide.toDF(*COUNTRY_YEAR, *names).selectExpr(
-        *COUNTRY_YEAR, *(f"coalesce({quote(name)}, 0D) AS {quote(name)}" for name in names)
+    cell = F.when(F.col("position").isNotNull(), F.struct("position", "value"))
+    gathered = (
+        means.join(F.broadcast(positions), "indicator", "left")
+        .repartition(*COUNTRY_YEAR)
+        .groupBy(*COUNTRY_YEAR)
+        .agg(F.sort_array(F.collect_list(cell)).alias("filled"))
+    )
+    return gathered.withColumn("figures", _with_zeros(F.col("filled"), len(codes))).selectExpr(
+        *COUNTRY_YEAR, *(f"coalesce(figures[{position}], 0D) AS {quote(name)}" for position, name in enumerate(names))
     )
 
 
@@ -56,3 +63,15 @@ def repaired_gold_figures(indicators: DataFrame) -> DataFrame:
         .groupBy(*COUNTRY_YEAR)
         .agg(*figures, F.count_if(F.col("origin") != "observed").alias("estimated_figures"))
     )
+
+
+def _with_zeros(filled: Column, width: int) -> Column:
+    """Ascending pairs of position and value as ``width`` values, with 0 in the other positions."""
+
+    def zeros(after: Column, before: Column) -> Column:
+        return F.array_repeat(F.lit(0.0), before - F.coalesce(after["position"] + 1, F.lit(0)))
+
+    def up_to(cell: Column, index: Column) -> Column:
+        return F.concat(zeros(F.get(filled, index - 1), cell["position"]), F.array(cell["value"]))
+
+    return F.concat(F.flatten(F.transform(filled, up_to)), zeros(F.try_element_at(filled, F.lit(-1)), F.lit(width)))
