@@ -7,12 +7,13 @@ from uuid import uuid4
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.samples import day, deaths_row, economy_row, health_row, overdose_row, variable
-from tests.support import assert_rows
+from tests.samples import day, deaths_row, economy_row, health_row, overdose_row, variable, write_export
+from tests.support import assert_rows, counting_rows, rows_of
 from vitalake import cli
-from vitalake.plans import incremental, jobs
+from vitalake.plans import incremental, jobs, trial
 from vitalake.plans.lake import Lake
 from vitalake.schemas import INDICATORS, LIFE_EXPECTANCY
+from vitalake.sources.datasets import read_table
 from vitalake.streaming import refine
 from vitalake.streaming.drill import PlannedStop
 from vitalake.streaming.runner import ONE_LOAD, Pace
@@ -167,3 +168,17 @@ def test_gold_follows_updates_in_silver_and_catches_up_after_a_stop(spark, lake,
         gold.select("country", "whosis_000001", "ny_gdp_pcap_cd", "last_run"),
         [("AA", 70, 5, 1), ("BB", 60, 0, 0), (None, 70, 0, 2), ("CC", 0, 9, 3)],
     )
+
+
+def test_weeks_arrive_whole_and_in_turn_from_one_scan_of_the_export(spark, lake, tmp_path_factory):
+    exported = [economy_row(ingestion_date=day(number)) for number in (1, 7, 7, 8, 14, 22, 31)]
+    data_dir = write_export(tmp_path_factory.mktemp("export"), wb_bronze=exported)
+    bronze = read_table(spark, data_dir, "wb_bronze")
+    arrivals, read = trial.weekly_arrivals(lake, data_dir, ["wb"], 4), 0
+    for week, last_day in enumerate([7, 14, 21, 31], 1):
+        with counting_rows(spark) as rows:
+            assert next(arrivals) == week
+        read += rows["read"]
+        assert rows_of(lake.bronze_rows("wb")) == rows_of(bronze.where(bronze.ingestion_date <= day(last_day)))
+    assert list(arrivals) == []
+    assert read == len(exported)

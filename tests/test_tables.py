@@ -16,7 +16,7 @@ from vitalake.operators.upsert import MergeRule, upsert_small
 from vitalake.schemas import INDICATOR_KEY, INDICATORS, dated, text_schema
 from vitalake.scratch import materialise
 from vitalake.session import in_parallel
-from vitalake.tables import catalog
+from vitalake.tables import catalog, versioned
 from vitalake.tables.appended import AppendedTable
 from vitalake.tables.loads import Load
 from vitalake.tables.versioned import VersionedTable, WriteConflict
@@ -108,6 +108,37 @@ def test_a_merge_scans_the_stored_rows_twice_at_most(spark, table, figures, broa
     assert rows["shuffled"] < most_shuffled
 
 
+def test_a_large_merge_sorts_no_stored_row_and_gives_each_task_one_partition(table, figures, monkeypatch):
+    def write(rows, path, partition_by):
+        planned.append(rows)
+        rows.write.parquet(path, partitionBy=partition_by)
+
+    planned, years = [], [2000, 2003, None]
+    stored = [("X", f"C{number}", years[number % 3], 1.0) for number in range(60)]
+    load = [("X", "C0", 2000, 5.0), ("X", "new", 2003, 6.0), ("X", "C2", None, 7.0)]
+    table = replace(table, broadcast_bytes=0).create()
+    table.replace(figures(*stored))
+    monkeypatch.setattr(versioned, "write_partitioned", write)
+    table.merge(figures(*load), RULE)
+
+    assert_rows(table.read(), [*load, *stored[1:]])
+    plan = plan_of(planned[0])
+    assert not re.search("Sort|Window", plan)
+    assert plan.count("Exchange") == 2
+    assert_rows(planned[0].selectExpr("year", "spark_partition_id()").distinct(), [(None, 0), (2000, 1), (2003, 2)])
+
+
+def test_a_large_load_is_dealt_over_as_many_tasks_as_its_size_needs(spark, frame, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "_TASK_LOAD_BYTES", 1000)
+    schema = dated(text_schema(["name", "cell"]))
+    table = VersionedTable(spark, str(tmp_path), schema, "ingestion_date", broadcast_bytes=0).create()
+    stored, load = ([(f"{number:03d}", cell, day(1 + number % 2)) for number in range(100)] for cell in "ab")
+    table.replace(frame(stored, schema))
+    table.merge(frame(load, schema), MergeRule(["name", "ingestion_date"]))
+    assert_rows(table.read(), load)
+    assert len(table.read().inputFiles()) == 6
+
+
 def test_the_second_scan_of_a_small_merge_reads_only_the_keys(loaded, figures):
     plan = plan_of(upsert_small(loaded.read(), figures(*OLD), RULE))
     scans = sorted(re.findall(r"ReadSchema: struct<(.*)>", plan))

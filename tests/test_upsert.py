@@ -9,7 +9,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, plan_of
-from vitalake.operators.upsert import MergeRule, narrow_to_load, upsert, upsert_small
+from vitalake.operators.upsert import MergeRule, narrow_to_load, upsert, upsert_large, upsert_small
 
 STORED = "name string, year int, value int"
 ARRIVING = f"{STORED}, day int"
@@ -19,7 +19,12 @@ names = st.sampled_from(["a", "A", "b", "c", None])
 years = st.integers(1, 3)
 values = st.none() | st.integers(0, 3)
 
-on_both_routes = pytest.mark.parametrize("merge", [upsert, upsert_small])
+
+def by_hash_join(stored, arriving, rule, **options):
+    return upsert_large(stored, arriving, rule, task=F.pmod(F.hash(*rule.keys), F.lit(3)), tasks=3, **options)
+
+
+on_every_route = pytest.mark.parametrize("merge", [upsert, upsert_small, by_hash_join])
 
 
 def merge_row_by_row(stored: list[tuple], arriving: list[tuple], nulls_match: bool) -> list[tuple]:
@@ -35,8 +40,14 @@ def merge_row_by_row(stored: list[tuple], arriving: list[tuple], nulls_match: bo
 
 @pytest.mark.parametrize(
     "route",
-    [upsert, partial(upsert, hot_group_rows=3, cluster_by="year"), partial(upsert_small, cluster_by="year")],
-    ids=["window", "hot keys", "broadcast"],
+    [
+        upsert,
+        partial(upsert, hot_group_rows=3, cluster_by="year"),
+        partial(upsert_small, cluster_by="year"),
+        by_hash_join,
+        partial(by_hash_join, hot_group_rows=3),
+    ],
+    ids=["window", "hot keys", "broadcast", "hash join", "hash join with hot keys"],
 )
 @given(
     stored=st.lists(st.tuples(names, years, values), min_size=10, max_size=20),
@@ -49,7 +60,7 @@ def test_matches_a_merge_row_by_row(frame, route, stored, arriving, nulls_match)
     assert_rows(merged, merge_row_by_row(stored, arriving, nulls_match))
 
 
-@on_both_routes
+@on_every_route
 def test_new_columns_are_added_and_unwritten_ones_kept(frame, merge):
     stored = frame([(1, 10, "one"), (2, 20, "two")], "id int, value int, note string")
     arriving = frame([(2, 21, "kg"), (3, 30, "km")], "id bigint, value bigint, `the.unit` string")
@@ -58,7 +69,7 @@ def test_new_columns_are_added_and_unwritten_ones_kept(frame, merge):
     assert_rows(merged, [(1, 10, "one", None), (2, 21, "two", "kg"), (3, 30, None, "km")])
 
 
-@on_both_routes
+@on_every_route
 def test_only_newer_rows_replace_stored_ones_if_asked(frame, merge):
     stored = frame([("a", 1, 10, 5), ("b", 1, 10, 5), ("c", 1, 10, 5)], ARRIVING)
     arriving = frame([("a", 1, 99, 4), ("b", 1, 11, 5), ("c", 1, 1, 6)], ARRIVING)
@@ -66,7 +77,7 @@ def test_only_newer_rows_replace_stored_ones_if_asked(frame, merge):
     assert_rows(merged, [("a", 1, 10, 5), ("b", 1, 11, 5), ("c", 1, 1, 6)])
 
 
-@on_both_routes
+@on_every_route
 def test_a_strict_merge_fails_only_where_repeats_meet_a_stored_row(frame, merge):
     rule = MergeRule(KEYS, strict=True)
     repeats = [("a", 1, 2), ("a", 1, 3)]
@@ -82,7 +93,11 @@ def test_one_shuffle_merges_and_sorts_for_the_write(frame):
     assert plan_of(merged).count("Exchange") == 1
 
 
-@pytest.mark.parametrize("merge", [partial(upsert, hot_group_rows=10_000), upsert_small], ids=["shuffle", "broadcast"])
+@pytest.mark.parametrize(
+    "merge",
+    [partial(upsert, hot_group_rows=10_000), upsert_small, partial(by_hash_join, hot_group_rows=10_000)],
+    ids=["shuffle", "broadcast", "hash join"],
+)
 def test_a_key_with_a_third_of_the_rows_stays_spread_over_tasks(spark, merge):
     rows = spark.range(0, 90_000, numPartitions=6).selectExpr("if(id % 3 = 0, 0, id) AS key", "id AS value")
     merged = merge(rows, rows.withColumn("value", -F.col("value") - 1), MergeRule(["key"]))

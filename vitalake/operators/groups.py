@@ -1,6 +1,7 @@
 """The totals and the greatest rows of groups, when a single group may hold a large share of the rows."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -43,13 +44,17 @@ def with_group_totals(
             part, group = part.repartition(quote(cluster_by), "_bucket"), Window.partitionBy(*columns, "_bucket")
         return part.withColumns({name: aggregate.over(group) for name, aggregate in aggregates.items()}).drop("_bucket")
 
-    hot = _hot_hashes(rows, keys, hot_group_rows)
+    hot = hot_hashes([rows], keys, hot_group_rows)
     if not hot:
         return by_window(rows)
     is_hot = key_hash(keys).isin(hot)
-    totals = rows.where(is_hot).groupBy(*columns).agg(*(total.alias(name) for name, total in aggregates.items()))
-    crowded = lookup(rows.where(is_hot), F.broadcast(totals), keys, nulls_match=True)
-    return by_window(rows.where(~is_hot)).unionByName(crowded)
+    return by_window(rows.where(~is_hot)).unionByName(with_broadcast_totals(rows.where(is_hot), keys, aggregates))
+
+
+def with_broadcast_totals(rows: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Column]) -> DataFrame:
+    """``with_group_totals`` for the rows of a few groups, which stay in their tasks."""
+    totals = rows.groupBy(*map(quote, keys)).agg(*(total.alias(name) for name, total in aggregates.items()))
+    return lookup(rows, F.broadcast(totals), keys, nulls_match=True)
 
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -66,8 +71,10 @@ def key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*map(quote, keys))
 
 
-def _hot_hashes(rows: DataFrame, keys: Sequence[str], hot_group_rows: int) -> list[int]:
+def hot_hashes(parts: Sequence[DataFrame], keys: Sequence[str], hot_group_rows: int) -> list[int]:
+    """The ``key_hash`` of each group that a sample shows to be hot, in all parts together."""
     sightings = min(_SIGHTINGS, hot_group_rows)
-    counts = rows.sample(sightings / hot_group_rows, seed=0).groupBy(key_hash(keys)).count()
+    samples = (rows.sample(sightings / hot_group_rows, seed=0).select(key_hash(keys).alias("hash")) for rows in parts)
+    counts = reduce(DataFrame.union, samples).groupBy("hash").count()
     largest = counts.where(F.col("count") >= sightings).orderBy(F.desc("count")).take(MAX_HOT_GROUPS)
     return [hashed for hashed, _ in largest]

@@ -2,6 +2,11 @@
 
 from pyspark.sql import DataFrame
 
+from vitalake.session import default_settings
+
+# A task writes to its partitions' files side by side, and sorts its rows only once it has met this many.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "5"}
+
 
 def spread(rows: DataFrame, *, drop_repeats: bool = False) -> DataFrame:
     """Deal rows that are costly to decode to all cores, if they come from too few files to occupy them.
@@ -17,3 +22,9 @@ def spread(rows: DataFrame, *, drop_repeats: bool = False) -> DataFrame:
 def rebalanced(rows: DataFrame, partition_by: str | None) -> DataFrame:
     """Rows ready for a partitioned write: a large partition is split, and the pieces of a small one are joined."""
     return rows.hint("rebalance", partition_by) if partition_by else rows
+
+
+def write_partitioned(rows: DataFrame, path: str, partition_by: str | None) -> None:
+    """Write Parquet with a folder per partition, without a sort in tasks that hold few partitions."""
+    with default_settings(rows.sparkSession, _OPEN_FILES):
+        rows.write.parquet(path, partitionBy=partition_by)

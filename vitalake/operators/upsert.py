@@ -1,13 +1,13 @@
 """MERGE as a DataFrame operator: update every matched row, insert every unmatched one."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalake.functions.names import quote
-from vitalake.operators.groups import HOT_GROUP_ROWS, key_hash, with_group_totals
+from vitalake.operators.groups import HOT_GROUP_ROWS, hot_hashes, key_hash, with_broadcast_totals, with_group_totals
 from vitalake.operators.lookup import lookup
 from vitalake.operators.partitioning import rebalanced
 
@@ -15,6 +15,9 @@ from vitalake.operators.partitioning import rebalanced
 SMALL_LOAD_ROWS = 2_000_000
 SMALL_LOAD_SHARE = 0.1
 
+# The rows of a key with about this many or more are never gathered into one list.
+MAX_LISTED_ROWS = 20_000
+
 
 @dataclass(frozen=True)
 class MergeRule:
@@ -60,15 +63,40 @@ def upsert(
     """
     keys = sorted(rule.keys, key=lambda key: key != cluster_by)
     load, ranks = _ranked_load(stored, arriving, rule)
-    written = rule.written(arriving)
-    both = stored.withColumn("_stored", F.lit(True)).unionByName(load, allowMissingColumns=True)
 
-    arrived = F.col("_stored").isNull()
-    totals = {"_winner": F.max(F.when(arrived, F.struct(*ranks, *map(quote, written)))), "_known": F.max("_stored")}
-    if rule.strict:
-        totals["_arrivals"] = F.count_if(arrived)
-    rows = with_group_totals(both, keys, totals, cluster_by=cluster_by, hot_group_rows=hot_group_rows)
-    return _updated(rows.where(~(arrived & _matched(rule))), rule, written).drop("_stored", *ranks, *totals)
+    def with_totals(both: DataFrame, totals: dict[str, Column]) -> DataFrame:
+        return with_group_totals(both, keys, totals, cluster_by=cluster_by, hot_group_rows=hot_group_rows)
+
+    return _merged_by_totals(stored, load, rule, ranks, rule.written(arriving), with_totals)
+
+
+def upsert_large(
+    stored: DataFrame,
+    arriving: DataFrame,
+    rule: MergeRule,
+    *,
+    task: Column,
+    tasks: int,
+    hot_group_rows: int = MAX_LISTED_ROWS,
+) -> DataFrame:
+    """``upsert`` without sorting the stored rows, for a load that was measured to fit the memory of ``tasks`` tasks.
+
+    One shuffle deals both sides by ``task``, a number below ``tasks`` that depends on the keys alone. Each task hashes
+    its share of the load, and its stored rows stream past. The rows of hot keys stay where they are.
+    """
+    load, ranks = _ranked_load(stored, arriving, rule)
+    written, widened = rule.written(arriving), insert_all(stored, arriving.limit(0), rule)
+    hot = hot_hashes([stored, load], rule.keys, hot_group_rows)
+    is_hot = key_hash(rule.keys).isin(hot)
+
+    def dealt(rows: DataFrame) -> DataFrame:
+        return rows.where(~is_hot).withColumn("_task", task.cast("int")).repartitionById(tasks, "_task")
+
+    def with_totals(both: DataFrame, totals: dict[str, Column]) -> DataFrame:
+        return with_broadcast_totals(both.where(is_hot), rule.keys, totals)
+
+    merged = _merged_by_join(dealt(widened), dealt(load), rule, ranks, written).select(*map(quote, widened.columns))
+    return merged.unionByName(_merged_by_totals(stored, load, rule, ranks, written, with_totals)) if hot else merged
 
 
 def upsert_small(
@@ -120,6 +148,47 @@ def _ranked_load(stored: DataFrame, arriving: DataFrame, rule: MergeRule) -> tup
     return arriving.withColumns(ranks).select(*columns, *ranks), list(ranks)
 
 
+def _merged_by_totals(
+    stored: DataFrame,
+    load: DataFrame,
+    rule: MergeRule,
+    ranks: Sequence[str],
+    written: Sequence[str],
+    with_totals: Callable[[DataFrame, dict[str, Column]], DataFrame],
+) -> DataFrame:
+    """Merge a ranked load by giving every row of both sides the totals of its key."""
+    both = stored.withColumn("_stored", F.lit(True)).unionByName(load, allowMissingColumns=True)
+    arrived = F.col("_stored").isNull()
+    totals = {"_winner": F.max(F.when(arrived, F.struct(*ranks, *map(quote, written)))), "_known": F.max("_stored")}
+    if rule.strict:
+        totals["_arrivals"] = F.count_if(arrived)
+    rows = with_totals(both, totals)
+    return _updated(rows.where(~(arrived & _matched(rule))), rule, written).drop("_stored", *ranks, *totals)
+
+
+def _merged_by_join(
+    stored: DataFrame, load: DataFrame, rule: MergeRule, ranks: Sequence[str], written: Sequence[str]
+) -> DataFrame:
+    """Merge a ranked load within each ``_task``, as one list per key. A list that meets no stored row is inserted."""
+    theirs = {key: f"_key_{position}" for position, key in enumerate(rule.keys)}
+    lists = (
+        load.groupBy("_task", *map(quote, rule.keys))
+        .agg(F.collect_list(F.struct(*ranks, *map(quote, written))).alias("_rows"))
+        .withColumns({"_winner": F.array_max("_rows"), "_arrivals": F.size("_rows")})
+        .withColumnsRenamed({**theirs, "_task": "_load_task"})
+    )
+    same_key = [F.expr(f"{quote(key)} {'<=>' if rule.nulls_match else '='} {other}") for key, other in theirs.items()]
+    joined = stored.withColumn("_known", F.lit(True)).join(
+        lists.hint("shuffle_hash"), [F.col("_task") == F.col("_load_task"), *same_key], "full"
+    )
+    is_new = F.col("_known").isNull()
+    rows = joined.withColumn("_new", F.explode_outer(F.when(_matched(rule), None).when(is_new, F.col("_rows"))))
+    inserted = {key: F.col(other) for key, other in theirs.items()} | {name: F.col("_new")[name] for name in written}
+    return _updated(rows, rule, written).withColumns(
+        {name: F.when(is_new, value).otherwise(_column(name)) for name, value in inserted.items()}
+    )
+
+
 def _updated(rows: DataFrame, rule: MergeRule, written: Sequence[str]) -> DataFrame:
     """Rows with the values of their key's ``_winner``, where the rule lets it replace their own."""
     winner, updates = F.col("_winner"), _matched(rule)

@@ -11,7 +11,15 @@ from vitalake.functions.json_text import member_count
 from vitalake.operators.profile import count_values
 from vitalake.plans import incremental, jobs
 from vitalake.plans.lake import INDICATOR_FEEDS
-from vitalake.plans.trial import STORED_TABLES, bronze_paths, counterparts, landings, new_lake, restore, weekly_loads
+from vitalake.plans.trial import (
+    STORED_TABLES,
+    bronze_paths,
+    counterparts,
+    landings,
+    new_lake,
+    restore,
+    weekly_arrivals,
+)
 from vitalake.schemas import ECONOMY, HEALTH, INGESTION_DATE, OVERDOSE
 from vitalake.scratch import scratch_path
 from vitalake.session import in_parallel
@@ -104,11 +112,8 @@ def gold_rerun_unchanged(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge both CSV feeds in four weekly runs, each of which redoes only its own country-years in gold."""
     lake = restore(new_lake(spark), data_dir, "stored_indicators")
-    loads = {feed: weekly_loads(read_table(spark, data_dir, f"{feed}_bronze"), 4) for feed in INDICATOR_FEEDS}
-    for run in range(4):
-        arrivals = (partial(own[run].write.parquet, lake.bronze(feed).path, "append") for feed, own in loads.items())
-        in_parallel(spark, *arrivals)
-        means = incremental.refresh_touched(spark, lake.base_path, lake.database, run + 1)
+    for run in weekly_arrivals(lake, data_dir, INDICATOR_FEEDS, 4):
+        means = incremental.refresh_touched(spark, lake.base_path, lake.database, run)
     return means
 
 

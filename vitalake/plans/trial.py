@@ -1,12 +1,15 @@
 """Trial runs: export a lake, and set up a private one from the export, so that jobs can be tried without harm."""
 
+from collections.abc import Iterable, Iterator
 from datetime import date
 from functools import partial
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitalake import filesystem
+from vitalake.operators.partitioning import write_partitioned
 from vitalake.plans.lake import Lake
 from vitalake.schemas import FEEDS, INGESTION_DATE
 from vitalake.scratch import scratch_path
@@ -76,11 +79,37 @@ def two_loads(bronze: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def weekly_loads(bronze: DataFrame, count: int) -> list[DataFrame]:
     """Bronze rows as ``count`` loads of a week each. The first and the last also take all rows beyond them."""
-    week = F.floor(F.datediff(INGESTION_DATE, F.lit(SECOND_WEEK_FROM)) / 7) + 1
-    return [bronze.where(F.least(F.greatest(week, F.lit(0)), F.lit(count - 1)) == number) for number in range(count)]
+    return [bronze.where(_week(count) == number) for number in range(count)]
+
+
+def weekly_arrivals(lake: Lake, data_dir: str, feeds: Iterable[str], count: int) -> Iterator[int]:
+    """At each step, add the next of the feeds' ``weekly_loads`` to the lake's bronze and yield its number, from 1.
+
+    The export is read once. Each week's files wait outside the lake until it is their turn.
+    """
+    spark = lake.spark
+    waiting = {feed: scratch_path(spark, "weeks") for feed in feeds}
+
+    def split(feed: str) -> None:
+        bronze = read_table(spark, data_dir, f"{feed}_bronze")
+        write_partitioned(bronze.withColumn("week", _week(count)), waiting[feed], "week")
+
+    in_parallel(spark, *(partial(split, feed) for feed in waiting))
+    for week in range(count):
+        for feed, path in waiting.items():
+            for name in filesystem.list_names(spark, f"{path}/week={week}"):
+                filesystem.publish(spark, f"{path}/week={week}/{name}", f"{lake.bronze(feed).path}/week-{week}-{name}")
+        yield week + 1
+    for path in waiting.values():
+        filesystem.discard(spark, path)
 
 
 def two_deliveries(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Landed files as an earlier and a later delivery."""
     earlier = F.col("landed_at").cast("date") < SECOND_DELIVERY_FROM
     return files.where(earlier), files.where(~earlier)
+
+
+def _week(count: int) -> Column:
+    week = F.floor(F.datediff(INGESTION_DATE, F.lit(SECOND_WEEK_FROM)) / 7) + 1
+    return F.least(F.greatest(week, F.lit(0)), F.lit(count - 1))

@@ -57,6 +57,16 @@ class Snapshot:
         value = f"coalesce(CAST({quote(self.partition_by)} AS STRING), '__HIVE_DEFAULT_PARTITION__')"
         return f"concat({text_literal(self.partition_by)}, '=', {value})"
 
+    def partition_number_sql(self, partitions: Collection[str]) -> str:
+        """SQL that numbers some partitions from 0, for the rows that belong in one of them."""
+        if not self.partition_by:
+            return "0"
+        data_type = self.schema[self.partition_by].dataType.simpleString()
+        # The name of the null partition sorts last, so no other partition gets its number.
+        values = (f"try_cast({text_literal(name.rpartition('=')[2])} AS {data_type})" for name in sorted(partitions))
+        position = f"array_position(array({', '.join(values)}), {quote(self.partition_by)})"
+        return f"coalesce({position}, 0) % {len(partitions)}"
+
     def contains(self, load: Load | None) -> bool:
         return load is not None and self.last_loads.get(load.writer, -1) >= load.number
 

@@ -7,6 +7,7 @@ version. Like Spark's own checkpoints, this needs a file system that renames ato
 """
 
 import logging
+import math
 import random
 import time
 from collections.abc import Callable
@@ -19,9 +20,10 @@ from pyspark.sql.types import DateType, IntegralType, NumericType, StructType
 
 from vitalake import filesystem
 from vitalake.functions.names import quote
+from vitalake.operators.groups import key_hash
 from vitalake.operators.lookup import lookup
-from vitalake.operators.partitioning import rebalanced
-from vitalake.operators.upsert import MergeRule, insert_all, upsert, upsert_small
+from vitalake.operators.partitioning import rebalanced, write_partitioned
+from vitalake.operators.upsert import MergeRule, insert_all, upsert_large, upsert_small
 from vitalake.session import cached
 from vitalake.tables import catalog
 from vitalake.tables.loads import Load
@@ -33,6 +35,13 @@ log = logging.getLogger(__name__)
 # shuffle of both is quicker than a broadcast.
 _SMALL_LOAD_RATIO = 3
 
+# A task of a large merge hashes at most so much of the load, and rewrites about so much of the stored files. Below
+# that, every core gets a few tasks as long as they are worth starting.
+_TASK_LOAD_BYTES = 64 * 1024 * 1024
+_TASK_FILE_BYTES = 64 * 1024 * 1024
+_LEAST_TASK_BYTES = 4 * 1024 * 1024
+_TASKS_PER_CORE = 3
+
 
 class WriteConflict(RuntimeError):
     """Other writers changed the table first, on every attempt."""
@@ -141,9 +150,12 @@ class VersionedTable:
             if not sizes and set(rule.written(rows)) <= set(base.schema.names):
                 return None
             touched = base.only(sizes)
-            is_small = sum(sizes.values()) <= min(self.broadcast_bytes, _SMALL_LOAD_RATIO * self.size(touched))
-            route = upsert_small if is_small else upsert
-            return touched, route(touched.read(self.spark, self.path), rows, rule, cluster_by=partition_by)
+            stored, file_bytes = touched.read(self.spark, self.path), self.size(touched)
+            if sum(sizes.values()) <= min(self.broadcast_bytes, _SMALL_LOAD_RATIO * file_bytes):
+                return touched, upsert_small(stored, rows, rule, cluster_by=partition_by)
+            each = _tasks_per_partition(sizes, file_bytes, self.spark.sparkContext.defaultParallelism)
+            task = F.expr(base.partition_number_sql(sizes)) * each + F.pmod(key_hash(rule.keys), F.lit(each))
+            return touched, upsert_large(stored, rows, rule, task=task, tasks=each * len(sizes))
 
         with ExitStack() as caches:
             self._rewrite(merged, load)
@@ -185,7 +197,7 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame, partition_by: str | None) -> Part:
         with filesystem.writing(self.spark, self.path, "data") as path:
-            rows.write.parquet(path, partitionBy=partition_by)
+            write_partitioned(rows, path, partition_by)
         folders = (name for name in filesystem.list_names(self.spark, path) if "=" in name) if partition_by else [WHOLE]
         return Part(path.rpartition("/")[2], rows.columns, list(folders))
 
@@ -224,6 +236,13 @@ class VersionedTable:
         return version
 
 
+def _tasks_per_partition(load_bytes: dict[str, int], file_bytes: int, cores: int) -> int:
+    """Over how many tasks a large merge deals each partition that its load touches."""
+    for_cores = min(_TASKS_PER_CORE * cores, (sum(load_bytes.values()) + file_bytes) / _LEAST_TASK_BYTES)
+    in_all = max(for_cores, file_bytes / _TASK_FILE_BYTES)
+    return math.ceil(max(in_all / len(load_bytes), max(load_bytes.values()) / _TASK_LOAD_BYTES))
+
+
 def _bytes_by_partition(rows: DataFrame, columns: list[str], table: Snapshot) -> dict[str, int]:
     """For each partition of a table that some rows fall in, about what these columns of them take in memory."""
     varying = (name for name in columns if not isinstance(rows.schema[name].dataType, NumericType | DateType))
