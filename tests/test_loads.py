@@ -1,6 +1,7 @@
 """What counts as one load, and the jobs that merge, withdraw or follow single loads. All rows are made up."""
 
 from dataclasses import replace
+from functools import partial, reduce
 from itertools import count
 from uuid import uuid4
 
@@ -10,6 +11,8 @@ from pyspark.errors import StreamingQueryException
 from tests.samples import day, deaths_row, economy_row, health_row, overdose_row, variable, write_export
 from tests.support import assert_rows, counting_rows, rows_of
 from vitalake import cli
+from vitalake.maintenance import journal
+from vitalake.operators.groups import with_group_totals
 from vitalake.plans import incremental, jobs, trial
 from vitalake.plans.lake import Lake
 from vitalake.schemas import INDICATORS, LIFE_EXPECTANCY
@@ -69,6 +72,14 @@ def stop(*_) -> None:
     raise PlannedStop
 
 
+def merged_by_hand(stored: list[tuple], load: list[tuple]) -> list[tuple]:
+    """Stored (country, value) rows after a load of (country, value, day) rows."""
+    known = {country for country, _ in stored} - {None}
+    winners = {country: value for country, value, _ in sorted(load, key=lambda row: (row[2], row[1]))}
+    updated = [(country, winners.get(country, value) if country in known else value) for country, value in stored]
+    return updated + [(country, value) for country, value, _ in load if country not in known]
+
+
 def assert_one_load(lake: Lake, feed: str) -> None:
     assert_rows((lake.overdoses if feed == "overdose" else lake.indicators).read(), ONE_LOAD_CASES[feed][1])
 
@@ -148,6 +159,41 @@ def test_withdrawn_loads_leave_what_the_others_alone_would_have_given(lake, fram
         run("withdraw", "--feed", "wb", "--load", "9")
 
 
+def test_withdrawals_cope_with_null_repeated_and_hot_keys_and_an_empty_load(spark, lake, frame, arrive, monkeypatch):
+    stored = [("OLD", 1.0), ("OLD", 1.0), (None, 2.0), ("", 3.0)]
+    loads = {
+        1: [("NEW", 10, 1), ("NEW", 10, 1), ("OLD", 11, 1), (None, 12, 1), (None, 12, 1)],
+        2: [],
+        3: [("NEW", 31, 1), ("NEW", 30, 2), ("NEW", 29, 2), ("OLD", 33, 1), ("OLD", 32, 2), (None, 34, 1), ("", 35, 1)],
+    }
+    lake.indicators.create().replace(frame([("E.1", country, 2010, value) for country, value in stored], INDICATORS))
+    for load in loads.values():
+        rows = (economy_row(country_iso3=code, value=str(value), ingestion_date=day(on)) for code, value, on in load)
+        arrive("wb", economy_row(indicator_code=None), *rows)
+        jobs.run_journalled_silver(spark, lake.base_path, lake.database, "wb")
+
+    monkeypatch.setattr(journal, "with_group_totals", partial(with_group_totals, hot_group_rows=4))
+    for number in (2, 1, 3):
+        del loads[number]
+        repaired = jobs.withdraw_load(spark, lake.base_path, lake.database, "wb", number)
+        assert_rows(repaired.select("country", "value"), reduce(merged_by_hand, loads.values(), stored))
+
+
+def test_a_withdrawal_works_out_its_keys_and_their_history_once(spark, lake, frame, arrive, configure):
+    countries = [f"C{number}" for number in range(1000)]
+    lake.indicators.create().replace(frame([("E.1", country, 2010, 0.0) for country in countries], INDICATORS))
+    for value in "12":
+        arrive("wb", *(economy_row(country_iso3=country, value=value) for country in countries))
+        jobs.run_journalled_silver(spark, lake.base_path, lake.database, "wb")
+
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with counting_rows(spark) as rows:
+        repaired = jobs.withdraw_load(spark, lake.base_path, lake.database, "wb", 1)
+    assert_rows(repaired, [("E.1", country, 2010, 2) for country in countries])
+    assert rows["read"] < 8 * len(countries)
+    assert rows["shuffled"] < 11 * len(countries)
+
+
 def test_gold_follows_updates_in_silver_and_catches_up_after_a_stop(spark, lake, frame, arrive, run, monkeypatch):
     def refresh() -> None:
         run("refresh-touched", "--run-number", str(next(runs)))

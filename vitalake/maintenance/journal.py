bad_load_rollback: work out a withdrawal's history once

Symptom: Withdrawing one load took about half of the query's CPU, more than merging all three.
Evidence: Nested self-joins put the keys' history into the replay's plan twelve times, that plan ran for the hot-key sample and again for the write, and the load's keys were read from the journal three times.
Fix: One pass of group totals now marks each key's earliest rows, with hot keys set apart. The keys and the marked rows are computed once, and journal rows that can't matter are dropped in the scan.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1712 -> 1194 s, shuffle 6.41 -> 4.58 GB, spill 0.00 -> 0.00 GB, read 5.19 -> 2.90 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 7847 -> 5506 s, shuffle 36.85 -> 26.52 GB, spill 1.61 -> 1.65 GB, read 39.75 -> 19.39 GB, longest task 52 -> 53 s, peak JVM execution memory of a task 1342 -> 1275 MB; with hot keys, at 1 GB of input CPU 1604 -> 1250 s, shuffle 6.10 -> 4.54 GB, spill 0.00 -> 0.00 GB, read 5.14 -> 3.02 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitalake import filesystem
+from vitalake.operators.groups import with_group_totals
 from vitalake.operators.lookup import lookup
 from vitalake.operators.upsert import MergeRule, upsert
 from vitalake.schemas import INDICATOR_KEY, INDICATORS, INGESTION_DATE, dated
@@ -47,9 +48,15 @@ class Journal:
         withdrawn = [int(name) for name in filesystem.list_names(spark, marks)]
 
         entries = self._entries.read(merged, _ENTRIES)
-        keys = entries.where(F.col("load") == number).select(*INDICATOR_KEY).distinct()
-        with cached(lookup(entries, keys, INDICATOR_KEY, "semi", nulls_match=True)) as history:
-            self.table.update_keys(keys, lambda _: _replayed(history, withdrawn))
+        load, was_stored = F.col("load"), F.col("was_stored")
+        # The load's own rows only name the keys, and no later load found one of those keys in its original state.
+        needed = entries.where((was_stored & (load <= number)) | (~was_stored & (load != number)))
+        with (
+            cached(entries.where(load == number).select(*INDICATOR_KEY).distinct()) as keys,
+            cached(lookup(needed, keys, INDICATOR_KEY, "semi", nulls_match=True)) as history,
+            cached(_remaining(history, withdrawn)) as remaining,
+        ):
+            self.table.update_keys(keys, lambda _: _replayed(remaining))
 
     @property
     def _entries(self) -> Backlog:
@@ -69,19 +76,32 @@ class Journal:
         self._entries.add(entries.withColumn("load", F.lit(load.number + 1)).select(_ENTRIES.names), load)
 
 
-def _replayed(history: DataFrame, withdrawn: list[int]) -> DataFrame:
-    """The rows that merging the remaining loads in turn gives, from a single merge.
+def _remaining(history: DataFrame, withdrawn: list[int]) -> DataFrame:
+    """The entries that count without the withdrawn loads, and for each whether it ``is_earliest`` for its key.
 
-    A key's rows are those that it had before its first load, or else those of its first remaining load. All later
-    loads only update them, so the last one decides.
+    A key's earliest rows are those that it had before its first load, or else those of its first remaining load.
     """
+    load, was_stored = F.col("load"), F.col("was_stored")
+    remains = ~was_stored & ~load.isin(withdrawn)
+    firsts = {
+        "first": F.min(load),
+        "first_stored": F.min(F.when(was_stored, load)),
+        "first_remaining": F.min(F.when(remains, load)),
+    }
+    is_original = was_stored & (load == F.col("first"))
+    has_originals = F.col("first_stored") == F.col("first")
+    is_earliest = F.when(has_originals, is_original).otherwise(load == F.col("first_remaining"))
+    return (
+        with_group_totals(history, INDICATOR_KEY, firsts)
+        .where(is_original | remains)
+        .select(*INDICATORS.names, *_REPLAY.precedence, is_earliest.alias("is_earliest"))
+    )
+
+
+def _replayed(remaining: DataFrame) -> DataFrame:
+    """The rows that merging the remaining loads in turn gives, from a single merge.
 
-    def earliest_and_later(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        firsts = rows.groupBy(*INDICATOR_KEY).agg(F.min("load").alias("first"))
-        marked = lookup(rows, firsts, INDICATOR_KEY, nulls_match=True)
-        return marked.where("load = first").drop("first"), marked.where("load > first").drop("first")
-
-    originals = earliest_and_later(history)[0].where("was_stored").withColumn("load", F.lit(0))
-    remaining = history.where(~F.col("was_stored") & ~F.col("load").isin(withdrawn))
-    earliest, later = earliest_and_later(originals.union(remaining))
-    return upsert(earliest.select(INDICATORS.names), later, _REPLAY)
+    All later loads only update a key's earliest rows, so the last one decides.
+    """
+    is_earliest = F.col("is_earliest")
+    return upsert(remaining.where(is_earliest).select(INDICATORS.names), remaining.where(~is_earliest), _REPLAY)
