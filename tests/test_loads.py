@@ -20,6 +20,7 @@ from vitalake.sources.datasets import read_table
 from vitalake.streaming import refine
 from vitalake.streaming.drill import PlannedStop
 from vitalake.streaming.runner import ONE_LOAD, Pace
+from vitalake.tables.newest import appended_batches
 from vitalake.tables.versioned import VersionedTable
 
 ALAND = {1: ("Aland", "AA")}
@@ -216,6 +217,22 @@ def test_gold_follows_updates_in_silver_and_catches_up_after_a_stop(spark, lake,
     )
 
 
+@pytest.mark.parametrize("pace", [ONE_LOAD, Pace.by_files(1)], ids=["whole", "files"])
+def test_a_refresh_rewrites_silver_once_for_both_feeds(spark, lake, frame, arrive, pace):
+    stored = [("H1", f"C{number}", 2010, 1.0) for number in range(5000)]
+    lake.indicators.create().replace(frame(stored, INDICATORS))
+    arrive("who", health_row(country_code="C0", numeric="2"))
+    arrive("wb", economy_row(indicator_code=GDP, value="3"))
+    with counting_rows(spark) as rows:
+        for number in (1, 2):
+            gold = incremental.refresh_touched(spark, lake.base_path, lake.database, number, pace)
+    assert_rows(lake.indicators.read(), [("H1", "C0", 2010, 2), (GDP, "AA", 2010, 3), *stored[1:]])
+    assert_rows(gold.select("country", "ny_gdp_pcap_cd", "last_run"), [("AA", 3, 1)])
+    assert rows["wrote"] < 1.1 * len(stored)
+    assert rows["read"] < 4.1 * len(stored)
+    assert appended_batches(lake.indicators).loads() == []
+
+
 def test_weeks_arrive_whole_and_in_turn_from_one_scan_of_the_export(spark, lake, tmp_path_factory):
     exported = [economy_row(ingestion_date=day(number)) for number in (1, 7, 7, 8, 14, 22, 31)]
     data_dir = write_export(tmp_path_factory.mktemp("export"), wb_bronze=exported)

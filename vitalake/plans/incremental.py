@@ -13,10 +13,11 @@ from vitalake.plans.lake import INDICATOR_FEEDS, Lake
 from vitalake.schemas import COUNTRY_YEAR, INDICATORS, INGESTION_DATE, dated
 from vitalake.session import cached
 from vitalake.streaming.readers import read_table_stream
-from vitalake.streaming.refine import refine_indicators
+from vitalake.streaming.refine import FIGURE_MERGE, refine_indicators
 from vitalake.streaming.runner import ONE_LOAD, Pace, run_stream
 from vitalake.tables.appended import AppendedTable
 from vitalake.tables.loads import Load
+from vitalake.tables.paired import PairedMerges
 
 _TOUCHED = dated(StructType([INDICATORS[name] for name in COUNTRY_YEAR]).add("last_run", "integer"))
 _MEANS_MERGE = MergeRule(COUNTRY_YEAR, nulls_match=True)
@@ -37,6 +38,8 @@ def refresh_touched(
     So a run that stops between silver and gold is caught up by the next. ``last_run`` is the number of the last run
     that touched a row. A gold table without that column, such as the full gold job leaves, is first rebuilt with 0.
     Use this job in place of the two feeds' silver jobs, whose loads leave no notes.
+
+    Silver is rewritten once for both loads, unless they share an indicator.
     """
     lake = Lake.open(spark, base_path, database).with_bronze(bronze_paths)
     silver, descriptions, means = (table.create() for table in (lake.indicators, lake.descriptions, lake.gold_health))
@@ -53,9 +56,11 @@ def refresh_touched(
             fresh = gold.health_indicators(silver.read_keys(touched.select(*COUNTRY_YEAR)))
             means.merge(lookup(fresh, touched, COUNTRY_YEAR, nulls_match=True), _MEANS_MERGE, load)
 
+    figures = PairedMerges(silver, dated(INDICATORS))
     for feed, clean in INDICATOR_FEEDS.items():
         pending, checkpoint = lake.bronze_stream(feed, pace), lake.checkpoint(f"{feed}_silver")
-        refine_indicators(pending, clean, silver, descriptions, checkpoint, pace, before_merge=note)
+        refine_indicators(pending, clean, figures, descriptions, checkpoint, pace, before_merge=note)
+    figures.flush(FIGURE_MERGE)
     run_stream(read_table_stream(spark, notes.path, notes.schema), redo, lake.checkpoint("gold_health_touched"))
     silver.register()
     descriptions.register()

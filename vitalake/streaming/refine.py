@@ -18,6 +18,7 @@ from vitalake.session import cached, in_parallel
 from vitalake.streaming.runner import ONE_LOAD, Pace, run_stream
 from vitalake.tables.backlog import Backlog
 from vitalake.tables.loads import Load
+from vitalake.tables.paired import PairedMerges
 from vitalake.tables.snapshot import Snapshot
 from vitalake.tables.versioned import VersionedTable
 
@@ -32,7 +33,7 @@ OVERDOSE_MERGE = MergeRule(OVERDOSE_KEY, columns=["country_name", *DEATH_COLUMNS
 def refine_indicators(
     bronze: DataFrame,
     clean: Cleaner,
-    figures: VersionedTable,
+    figures: VersionedTable | PairedMerges,
     descriptions: VersionedTable,
     checkpoint_path: str,
     pace: Pace = ONE_LOAD,
