@@ -22,6 +22,10 @@ from vitalake.sources.lines import BYTE_ORDER_MARK, chomp, filled_lines, is_fill
 
 _UP_TO_FIRST_TEXT = rf"\A{BYTE_ORDER_MARK}?+(?:[^\S\n]*+\n)*+"
 
+# Headers are broadcast up to this size. A file takes about so many bytes for its path and name, and four a column.
+_BROADCAST_BYTES = 16 * 1024 * 1024
+_FILE_BYTES = 400
+
 
 def with_header(files: DataFrame) -> DataFrame:
     """Add to whole files their ``header``, the list of its cells; null if a file has only blank lines."""
@@ -48,24 +52,25 @@ def rows_of_lines(lines: DataFrame, schema: StructType, *carried: str) -> Iterat
     """The records among ``located_lines`` in the columns of ``schema``, then the ``carried`` ones.
 
     Files of any size are read in splits: one pass finds the headers, and the second joins them to the lines. The
-    headers stay cached inside the block, so their size is known and the lines aren't shuffled unless there are too
-    many files to broadcast. Both passes must see the same splits, as they do in the batch of a stream.
+    headers' names stay cached inside the block, so each is parsed once, and the lines aren't shuffled unless there are
+    too many files to broadcast. Both passes must see the same splits, as they do in the batch of a stream.
     """
     lines = lines.withColumn("_place", F.struct("split_start", F.monotonically_increasing_id()))
     headers = (
         lines.groupBy("file_uri")
         .agg(F.min(F.struct("_place", "line")).alias("first"))
-        .withColumn("_names", _names(cells(F.col("first.line"))))
         .select(
             "file_uri",
             file_name_of(F.col("file_uri")).alias("file_name"),
             F.col("first._place").alias("_header_place"),
-            _positions(schema).alias("_positions"),
+            _names(cells(F.col("first.line"))).alias("_names"),
         )
     )
     with cached(headers):
-        headers.count()
-        records = lookup(lines, headers, ["file_uri"], "inner").where(F.col("_place") != F.col("_header_place"))
+        layouts = headers.withColumn("_positions", _positions(schema)).drop("_names")
+        if headers.count() * (_FILE_BYTES + 4 * len(schema)) <= _BROADCAST_BYTES:
+            layouts = F.broadcast(layouts)
+        records = lookup(lines, layouts, ["file_uri"], "inner").where(F.col("_place") != F.col("_header_place"))
         yield _placed_cells(records, schema, carried)
 
 
